@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from gaugeline import schemas
 from gaugeline.formats import JSON_LINES, PARQUET, csv_format
 from gaugeline.jobs.plant_run import STAGE_NAMES, run_plant
 from gaugeline.plans import catalog
@@ -14,9 +15,9 @@ from gaugeline.plant import MAIN_FEEDS, Feed
 from gaugeline.session import build_session
 from gaugeline.sinks import Sink, connectors
 from gaugeline.sinks.console import Console
-from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable
-from gaugeline.sources.streams import line_stream, message_stream
-from gaugeline.streaming.ingest import MESSAGE_KEY, ingest_topics, ingest_with_quarantine
+from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable, file_topic
+from gaugeline.sources.streams import KAFKA_PREFIX, line_stream, message_stream, parquet_stream
+from gaugeline.streaming.ingest import MESSAGE_KEY, ingest_topics, ingest_with_quarantine, republish
 from gaugeline.streaming.runner import Run
 from gaugeline.streaming.telemetry import store_running_profiles, telemetry_folder
 from gaugeline.streaming.views import LIVE_VIEWS, WRITE_INTERVAL
@@ -41,6 +42,13 @@ def open_sink(spark: SparkSession, target: str, key: Sequence[str] = (), updates
     return connectors.mongo_collection(address._replace(path="/").geturl(), database, table, key)
 
 
+def open_topic(spark: SparkSession, target: str, topic: str) -> Sink:
+    """An outgoing topic, on a broker or below a folder."""
+    if target.startswith(KAFKA_PREFIX):
+        return connectors.kafka_topic(target.removeprefix(KAFKA_PREFIX), topic)
+    return file_topic(spark, target, topic)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds = [Feed(*feed) for feed in args.feed] if args.feed else MAIN_FEEDS
     target, run = open_sink(spark, args.target, MESSAGE_KEY), Run(args.checkpoint, args.every)
@@ -69,6 +77,12 @@ def _store_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     run.into(line_stream(spark, args.source), open_sink(spark, args.target)).awaitTermination()
 
 
+def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    readings = parquet_stream(spark, args.source, schemas.STORED_READINGS)
+    topic = open_topic(spark, args.target, args.topic)
+    republish(readings, "doc_id", topic, Run(args.checkpoint, args.every)).awaitTermination()
+
+
 def _run_plant(spark: SparkSession, args: argparse.Namespace) -> None:
     run_plant(spark, args.data, args.output, args.stages).show(truncate=False)
 
@@ -94,10 +108,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    def stream(name: str, action: Callable, purpose: str, source: str) -> argparse.ArgumentParser:
+    def stream(
+        name: str, action: Callable, purpose: str, source: str, target: str = _TARGET_HELP
+    ) -> argparse.ArgumentParser:
         subparser = command(name, action, purpose)
         subparser.add_argument("--source", required=True, help=source)
-        subparser.add_argument("--target", required=True, help=_TARGET_HELP)
+        subparser.add_argument("--target", required=True, help=target)
         subparser.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
         timing = subparser.add_mutually_exclusive_group()
         timing.add_argument("--every", default=WRITE_INTERVAL, help="time between batches (default: %(default)s)")
@@ -117,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("view", choices=LIVE_VIEWS)
     stream("profile", _profile_files, "store running machine profiles", "folder of headerless telemetry CSV files")
     stream("lines", _store_lines, "store every line of a text feed", "socket://host:port, or a folder")
+    outgoing = stream(
+        "republish", _republish, "publish stored readings", "readings in Parquet", "kafka://host:port, or a folder"
+    )
+    outgoing.add_argument("--topic", required=True, help="name of the outgoing topic")
 
     plant = command("run", _run_plant, "run the plant's stages in order and report their row counts")
     plant.add_argument("--data", required=True, help="folder with the plant's tables")

@@ -33,7 +33,8 @@ class FileFormat:
 
 def csv_format(header: bool, separator: str = ",") -> FileFormat:
     """CSV as in RFC 4180. Every value survives, except that empty text becomes null."""
-    both = {**EXACT_TIMES, "header": str(header), "sep": separator, "escape": '"'}
+    # Left to guess the line end, a reader takes the first that it meets, even one inside a field.
+    both = {**EXACT_TIMES, "header": str(header), "sep": separator, "escape": '"', "lineSep": "\n"}
     return FileFormat(
         "csv",
         write_options={

@@ -16,17 +16,6 @@ def sample_stddev(value: Sql) -> Sql:
     return f"CASE WHEN {varies(value)} THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0D END"
 
 
-def correlation(left: Sql, right: Sql) -> Sql:
-    """Pearson correlation over the rows that have both values.
-
-    It is null with fewer than two such rows or a side that is constant on them, where Spark's
-    ``corr`` would fail the job with a division by zero.
-    """
-    x, y = only_if(present(right), left), only_if(present(left), right)
-    ratio = f"nanvl(try_divide(covar_pop({left}, {right}), stddev_pop({x}) * stddev_pop({y})), NULL)"
-    return only_if(f"{varies(x)} AND {varies(y)}", f"sign({ratio}) * least(abs({ratio}), 1D)")
-
-
 def last_present(value: Sql, order: Sql) -> Sql:
     """The non-null value that comes last in the given order; null if there is none."""
     return f"max_by({value}, {only_if(present(value), order)})"

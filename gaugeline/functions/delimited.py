@@ -8,7 +8,8 @@ from gaugeline.functions.values import Sql, literal, only_if
 
 # A comma and the field after it, in which commas between double quotes do not count.
 _FIELD = literal(r',((?:[^,"]++|"[^"]*+"?)*+)')
-_MEASURE = literal(r"\A(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z")
+# Of the texts made of these characters, a cast accepts exactly the decimal numbers.
+_NUMBER_CHARACTERS = literal(r"\A[0123456789.eE+-]+\z")
 _COUNTER = literal(r"\A\d{1,18}\z")
 
 
@@ -20,16 +21,16 @@ def split_fields(line: Sql) -> Sql:
 def field_text(fields: Sql, index: int) -> Sql:
     """One field without the quotes around it; null if it is empty or the line is too short."""
     field = f"get({fields}, {index})"
+    unquoted = only_if(f"length({field}) > 2", f"substr({field}, 2, length({field}) - 2)")
     return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN {field} LIKE '"%"' THEN substr({field}, 2, length({field}) - 2)
-        ELSE {field}
+        WHEN startswith({field}, '"') AND {field} LIKE '"%"' THEN {unquoted}
+        WHEN {field} != '' THEN {field}
     END"""
 
 
 def parse_measure(text: Sql) -> Sql:
     """Read a decimal number or ``NaN``; anything else is null."""
-    return only_if(f"{text} RLIKE {_MEASURE}", f"try_cast({text} AS double)")
+    return only_if(f"{text} RLIKE {_NUMBER_CHARACTERS} OR {text} = 'NaN'", f"try_cast({text} AS double)")
 
 
 def parse_counter(text: Sql) -> Sql:

@@ -1,11 +1,7 @@
-"""Strict decoding of the JSON readings that devices send.
+"""Strict decoding of the JSON readings that devices send."""
 
-A reading is ``struct<ts: string, machine_name: string, value: double>``. It is null unless the
-text is exactly one JSON object, and a field is null, by itself, if its member is absent or of
-another JSON type.
-"""
-
-from gaugeline.functions.values import Sql, literal, only_if, quoted
+from gaugeline.functions.times import parse_precise_time
+from gaugeline.functions.values import Sql, let, literal, only_if, quoted, struct_of
 
 # Spark's default text form of a timestamp stops at milliseconds and follows the session's zone.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -13,47 +9,50 @@ EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "end_of_payload_5d1c7e"
 
-# The layout that devices normally send: ts, machine_name and one number, with nothing escaped.
+# How a payload normally begins, up to the machine's name. One numeric member follows the name.
+_USUAL_START = '{"ts": "yyyy-MM-dd HH:mm:ss.SSSSSS", "machine_name": "'
+# The name has no quote, escape or control character, nor U+FFFD, which stands in for invalid UTF-8.
 _USUAL_LAYOUT = literal(
-    r'\A\{"ts": ?"[\d :.-]*", ?"machine_name": ?"[^"\\\x00-\x1f]*", ?'
-    r'"(?!ts")[a-z]+": ?-?(?:0|[1-9]\d*)(?:\.\d+)?\}\z'
+    r'\A\{"ts": "[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}", "machine_name": "[\]-\x{D7FF}#-\[ ]*", '
+    r'"(?!ts")[a-z]+": -?(?!0\d)\d+(?:\.\d+)?\}\z'
 )
 
 
-def payload_text(payload: Sql) -> Sql:
-    """The payload as text; null unless it is valid UTF-8."""
-    return f"try_validate_utf8(string({payload}))"
+def parse_reading(payload: Sql, member: str) -> Sql:
+    """Decode a binary payload into ``struct<timestamp, machine, value>``.
+
+    The fields come from the members ``ts``, ``machine_name`` and ``member``. The struct is null
+    unless the payload is exactly one UTF-8 JSON object. A field is null, by itself, if its member
+    is absent or of another JSON type. Payloads in the usual layout are simply cut apart, which is
+    several times faster than parsing them; the JSON parser takes all others.
+    """
+    usual = f"string({payload}) RLIKE {_USUAL_LAYOUT}"
+    return f"if({usual}, {_cut_usual_layout(payload, member)}, {_parse_any_layout(payload, member)})"
+
+
+def _cut_usual_layout(payload: Sql, member: str) -> Sql:
+    time_start, time_end = _USUAL_START.index("y"), _USUAL_START.rindex("S") + 1
+    time = f"string(substring({payload}, {time_start + 1}, {time_end - time_start}))"
+    from_name = f"string(substring({payload}, {len(_USUAL_START) + 1}))"
+    last_word = f"substring_index(string(substring({payload}, 1, octet_length({payload}) - 1)), ' ', -1)"
+    member_name = literal(f'"{member}":')
+    return struct_of(
+        timestamp=f"try_cast({time} || 'Z' AS timestamp)",
+        machine=f"""substring_index({from_name}, '"', 1)""",
+        value=only_if(f"contains({from_name}, {member_name})", f"try_cast({last_word} AS double)"),
+    )
 
 
-def parse_reading(text: Sql, member: str) -> Sql:
-    """Decode any text into a reading whose ``value`` comes from ``member``."""
+def _parse_any_layout(payload: Sql, member: str) -> Sql:
     # from_json ignores whatever follows the first value. Inside a list that ends in a known mark,
     # trailing text either breaks the list or displaces the mark.
-    listed = f"""'[' || {text} || ',{{"{_END_MARK}":true}}]'"""
+    listed = f"""'[' || try_validate_utf8(string({payload})) || ',{{"{_END_MARK}":true}}]'"""
     # A string field would accept any JSON value as text; a variant remembers the type.
-    schema = f"array<struct<ts: string, machine_name: variant, {quoted(member)}: double, {_END_MARK}: boolean>>"
+    members = f"ts: string, machine_name: variant, {quoted(member)}: double, {_END_MARK}: boolean"
+    items = f"from_json({listed}, {literal(f'array<struct<{members}>>')}, {_STRICT_JSON})"
     name = only_if("schema_of_variant(items[0].machine_name) = 'STRING'", "string(items[0].machine_name)")
     reading = only_if(
         f"size(items) = 2 AND items[1].{_END_MARK} AND items[0] IS NOT NULL",
-        _reading("items[0].ts", name, f"items[0].{quoted(member)}"),
+        struct_of(timestamp=parse_precise_time("items[0].ts"), machine=name, value=f"items[0].{quoted(member)}"),
     )
-    return f"transform(array(from_json({listed}, {literal(schema)}, {_STRICT_JSON})), items -> {reading})[0]"
-
-
-def usual_pieces(text: Sql) -> Sql:
-    """The text cut at its quotes if it has the usual layout, else null.
-
-    Such text needs no JSON parser, and cutting it is several times faster.
-    """
-    return only_if(f"{text} RLIKE {_USUAL_LAYOUT}", f"""split({text}, '"')""")
-
-
-def reading_from_pieces(pieces: Sql, member: str) -> Sql:
-    """What ``parse_reading`` would give, taken from the result of ``usual_pieces``."""
-    number = f"try_cast(btrim(get({pieces}, 10), ': }}') AS double)"
-    value = only_if(f"get({pieces}, 9) = {literal(member)}", number)
-    return _reading(f"get({pieces}, 3)", f"get({pieces}, 7)", value)
-
-
-def _reading(ts: Sql, machine_name: Sql, value: Sql) -> Sql:
-    return f"named_struct('ts', {ts}, 'machine_name', {machine_name}, 'value', {value})"
+    return let("items", items, reading)

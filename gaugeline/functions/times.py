@@ -69,11 +69,6 @@ def floor_time(time: Sql, step: int) -> Sql:
     return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {step}))"
 
 
-def shift_time(time: Sql, micros: int) -> Sql:
-    """The time so many microseconds later."""
-    return f"timestamp_micros(unix_micros({time}) + {micros})"
-
-
 def utc_date(time: Sql) -> Sql:
     """The calendar day of a time."""
     return f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY // SECOND})))"

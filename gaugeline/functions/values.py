@@ -29,6 +29,16 @@ def named(**expressions: Sql) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
+def struct_of(**fields: Sql) -> Sql:
+    """A struct whose fields are named by the keywords."""
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """Evaluate ``value`` once and offer it to ``body`` under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def all_of(conditions: Iterable[Sql]) -> Sql:
     """True where every condition is."""
     return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from gaugeline.functions.times import instant
 from gaugeline.functions.values import named
 from gaugeline.operators.cleaning import timed_readings, with_event_time
-from gaugeline.operators.decoding import decode_telemetry_lines
 from gaugeline.operators.lookups import Span
 from gaugeline.plant import MEASURES
 from gaugeline.sinks.archive import DailyArchive
@@ -25,13 +24,13 @@ def comparable_readings(telemetry: DataFrame) -> DataFrame:
     return timed_readings(telemetry).selectExpr("datetime", "nullif(machine_id, '') AS machine_id", *MEASURES, "date")
 
 
-def backfill(archive: DailyArchive, lines: DataFrame) -> DataFrame:
-    """Merge dropped lines into an archive of ``comparable_readings`` without making duplicates.
+def backfill(archive: DailyArchive, telemetry: DataFrame) -> DataFrame:
+    """Merge late and resent telemetry into an archive of ``comparable_readings`` without making duplicates.
 
     Returns each day's row count before and after, as counted in the archive.
     """
     before = materialize(archive.read().groupBy("date").agg(*named(before="count(*)", after="0L")), "day-counts")
-    archive.add_missing(comparable_readings(decode_telemetry_lines(lines)))
+    archive.add_missing(comparable_readings(telemetry))
     counts = before.unionByName(archive.read().selectExpr("date", "0L AS before", "1L AS after"))
     return counts.groupBy("date").agg(
         *named(rows_before="sum(before)", rows_added="sum(after) - sum(before)", rows_after="sum(after)")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gaugeline.formats import JSON_LINES
-from gaugeline.functions.values import has_text, present
-from gaugeline.operators.columns import derive
+from gaugeline.functions.values import has_text, named, present
 from gaugeline.operators.lookups import PAGE_SIZE, Span, first_page, page_in_span
 from gaugeline.operators.merging import latest_fields
 from gaugeline.plant import DOCUMENT_BASE_URL, MAIN_FEEDS
@@ -48,13 +47,18 @@ def answer_list_request(
 def answer_range_request(
     documents: DataFrame, request: str, path: str, size: int = PAGE_SIZE, base_url: str = DOCUMENT_BASE_URL
 ) -> DataFrame:
-    """Write the first page inside a span as JSON documents, each with the requested ``range``."""
+    """Write one JSON object with the requested ``range`` and, as its ``response``, the first page inside it.
+
+    Returns that page as written.
+    """
     span = Span.parse(request)
-    page = page_in_span(documents, span, size, base_url)
-    return _write_answer(derive(page, range=f"array('{span.start_stamp}', '{span.end_stamp}')"), path)
+    bounds = f"array('{span.start_stamp}', '{span.end_stamp}')"
+    answer = named(range=bounds, response="sort_array(collect_list(struct(*)))")
+    written = _write_answer(page_in_span(documents, span, size, base_url).agg(*answer), path)
+    return written.selectExpr("inline(response)")
 
 
-def _write_answer(page: DataFrame, path: str) -> DataFrame:
-    answer = SnapshotTable(page.sparkSession, path, file_format=JSON_LINES)
-    answer.write(page)
+def _write_answer(rows: DataFrame, path: str) -> DataFrame:
+    answer = SnapshotTable(rows.sparkSession, path, file_format=JSON_LINES)
+    answer.write(rows)
     return answer.read()

@@ -6,18 +6,17 @@ repeated aggregation.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from gaugeline import settings
 from gaugeline.functions.aggregates import sample_stddev
-from gaugeline.functions.values import Sql, is_finite, named, number, present
-from gaugeline.operators.columns import derive, derive_once
+from gaugeline.functions.values import Sql, is_finite, let, named, number, present, struct_of
+from gaugeline.operators.columns import derive_once
 from gaugeline.operators.skew import Lookup
 from gaugeline.storage import materialize
 
-_RESULT = ("machine_id", "readings", "kept", "rounds", "mean", "stddev")
-
 
 def clipped_baselines(telemetry: DataFrame, measure: str = "volt", deviations: float = 3) -> DataFrame:
     """Per machine, remove the values beyond so many standard deviations, again and again until stable.
@@ -35,55 +34,56 @@ def clipped_baselines(telemetry: DataFrame, measure: str = "volt", deviations: f
     if large.isEmpty():
         return _clip_packed(values, deviations)
     sized = Lookup(large, "machine_id").join_to(values, "left")
+    large_values = materialize(sized.where(present("readings")).drop("readings"), "large-values")
     small = _clip_packed(sized.where("readings IS NULL"), deviations)
-    return small.unionByName(_clip_spread(values, large, deviations))
+    return small.unionByName(_clip_spread(large_values, large, deviations))
+
+
+def _stays(value: Sql, deviations: float) -> Sql:
+    """Whether a value outlasts the next clipping of what ``state`` describes.
+
+    What remains of a machine is always all of its values from ``state.low`` to ``state.high``.
+    """
+    near = f"abs({value} - state.mean) <= {number(deviations)} * state.stddev"
+    return f"({value} >= state.low AND {value} <= state.high AND (coalesce(state.stddev, 0D) = 0 OR {near}))"
 
 
-def _is_kept(value: Sql, mean: Sql, stddev: Sql, deviations: float) -> Sql:
-    return f"(coalesce({stddev}, 0D) = 0 OR abs({value} - {mean}) <= {number(deviations)} * {stddev})"
+def _is_stable(deviations: float) -> Sql:
+    return f"({_stays('state.low', deviations)} AND {_stays('state.high', deviations)})"
 
 
-def _let(name: str, value: Sql, body: Sql) -> Sql:
-    """Evaluate ``value`` once and offer it to ``body`` under a name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _state(kept: Sql, rounds: Sql, mean: Sql, stddev: Sql, low: Sql, high: Sql) -> Sql:
+    return struct_of(kept=kept, rounds=rounds, mean=mean, stddev=stddev, low=low, high=high)
 
 
-def _describe(values: Sql, rounds: Sql) -> Sql:
-    """A list of values together with its mean and sample standard deviation."""
+def _result(machines: DataFrame) -> DataFrame:
+    return machines.select("machine_id", "readings", "state.kept", "state.rounds", "state.mean", "state.stddev")
+
+
+def _state_of_list(values: Sql, rounds: Sql) -> Sql:
+    # Summed as distances from the first value, equal values give exactly that value as their mean.
     mean = "xs[0] + aggregate(xs, 0D, (total, x) -> total + (x - xs[0])) / size(xs)"
     stddev = "sqrt(try_divide(aggregate(xs, 0D, (total, x) -> total + (x - m) * (x - m)), size(xs) - 1))"
-    state = f"named_struct('kept', xs, 'mean', m, 'stddev', {stddev}, 'rounds', {rounds})"
-    return _let("xs", values, _let("m", mean, state))
+    state = _state("bigint(size(xs))", rounds, "m", stddev, "array_min(xs)", "array_max(xs)")
+    return let("xs", values, let("m", mean, state))
 
 
 def _clip_packed(values: DataFrame, deviations: float) -> DataFrame:
-    def is_kept(value: Sql) -> Sql:
-        return _is_kept(value, "state.mean", "state.stddev", deviations)
-
-    # The list is sorted, so it is stable when both its ends stay. Every step before that removes
-    # a value, so there cannot be more steps than values.
-    stable = f"{is_kept('state.kept[0]')} AND {is_kept('element_at(state.kept, -1)')}"
-    clipped = _describe(f"filter(state.kept, v -> {is_kept('v')})", "state.rounds + 1")
-    final = f"aggregate(packed, {_describe('packed', '0')}, (state, step) -> if({stable}, state, {clipped}))"
-    machines = values.groupBy("machine_id").agg(*named(readings="count(*)", packed="sort_array(collect_list(value))"))
-    settled = derive_once(machines, final=final).select("machine_id", "readings", "final.*")
-    return derive(settled, kept="bigint(size(kept))").select(*_RESULT)
+    clipped = _state_of_list(f"filter(packed, v -> {_stays('v', deviations)})", "state.rounds + 1")
+    step = f"(state, unused) -> if({_is_stable(deviations)}, state, {clipped})"
+    machines = values.groupBy("machine_id").agg(*named(readings="count(*)", packed="collect_list(value)"))
+    # Each step before the stable state removes a value, so one step per value is always enough.
+    return _result(derive_once(machines, state=f"aggregate(packed, {_state_of_list('packed', '0')}, {step})"))
 
 
 def _clip_spread(values: DataFrame, machines: DataFrame, deviations: float) -> DataFrame:
-    def is_kept(value: Sql) -> Sql:
-        return _is_kept(value, "mean", "stddev", deviations)
-
-    # What remains of a machine is always all of its values from ``low`` to ``high``.
-    active = derive(machines, rounds="-1", mean="0D", stddev="0D", low="double('-inf')", high="double('inf')")
-    stable = f"{is_kept('low')} AND {is_kept('high')}"
+    remaining = Lookup(machines, "machine_id").join_to(values)
     settled = []
-    while not active.isEmpty():
-        remaining = Lookup(active, "machine_id").join_to(values).where(f"value BETWEEN low AND high AND {is_kept('value')}")
-        described = remaining.groupBy("machine_id", "readings", *named(rounds="rounds + 1")).agg(
-            *named(kept="count(*)", mean="avg(value)", stddev=sample_stddev("value"), low="min(value)", high="max(value)")
-        )
-        states = materialize(described, "clipping")
-        settled.append(states.where(stable).select(*_RESULT))
-        active = states.where(f"NOT ({stable})")
-    return reduce(DataFrame.union, settled)
+    for rounds in count():
+        state = _state("count(*)", str(rounds), "avg(value)", sample_stddev("value"), "min(value)", "max(value)")
+        states = materialize(remaining.groupBy("machine_id", "readings").agg(*named(state=state)), "clipping")
+        settled.append(states.where(_is_stable(deviations)))
+        active = Lookup(states.where(f"NOT {_is_stable(deviations)}"), "machine_id")
+        if active.is_empty:
+            return _result(reduce(DataFrame.union, settled))
+        remaining = active.join_to(values).where(_stays("value", deviations))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.values import Sql, literal, quoted
+from gaugeline.functions.values import Sql, literal, quoted, struct_of
 
 
 def select_columns(rows: DataFrame, columns: Sequence[str | Column], pattern: str | None = None) -> DataFrame:
@@ -57,14 +57,12 @@ def derive_once(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that mentions it.
     It does not look through a generator, so the values are passed through a one-row one.
     """
-    return rows.selectExpr("*", f"inline(array({_struct(expressions)}))")
+    staged = {name: f"_staged_{index}" for index, name in enumerate(expressions)}
+    computed = derive(rows, **{staged[name]: expression for name, expression in expressions.items()})
+    return computed.selectExpr("*", f"inline(array({struct_of(**staged)}))").drop(*staged.values())
 
 
 def stack_rows(rows: DataFrame, keep: Sequence[str], label: str, cases: Mapping[str, Mapping[str, Sql]]) -> DataFrame:
     """Turn each row into one row per case: the kept columns, the case's name and its values."""
-    structs = ", ".join(_struct({label: literal(name), **values}) for name, values in cases.items())
+    structs = ", ".join(struct_of(**{label: literal(name)}, **values) for name, values in cases.items())
     return rows.selectExpr(*map(quoted, keep), f"inline(array({structs}))")
-
-
-def _struct(fields: Mapping[str, Sql]) -> Sql:
-    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline import schemas
-from gaugeline.functions import payloads
 from gaugeline.functions.delimited import field_text, parse_counter, parse_measure, split_fields
-from gaugeline.functions.times import parse_epoch, parse_precise_time
+from gaugeline.functions.payloads import EXACT_TIMES, parse_reading
+from gaugeline.functions.times import parse_epoch
 from gaugeline.functions.values import Sql, literal, only_if, present, quoted
 from gaugeline.operators.columns import derive, derive_once
 from gaugeline.plant import MAIN_FEEDS, Feed
@@ -49,27 +49,19 @@ def decode_readings(
     """
 
     def by_feed(choice: Callable[[Feed], Sql]) -> Sql:
-        return "CASE _feed " + " ".join(f"WHEN {n} THEN {choice(feed)}" for n, feed in enumerate(feeds)) + " END"
-
-    def reading(feed: Feed) -> Sql:
-        quick = payloads.reading_from_pieces("_pieces", feed.member)
-        return f"if(_pieces IS NOT NULL, {quick}, {payloads.parse_reading('_text', feed.member)})"
+        return f"CASE {' '.join(f'WHEN {topic_matches(feed.pattern)} THEN {choice(feed)}' for feed in feeds)} END"
 
     if not keep_strays:
         messages = messages.where(" OR ".join(topic_matches(feed.pattern) for feed in feeds))
-    routes = " ".join(f"WHEN {topic_matches(feed.pattern)} THEN {n}" for n, feed in enumerate(feeds))
-    rows = derive(messages, _feed=f"CASE {routes} END", _text=payloads.payload_text("payload"))
-    rows = derive(rows, _pieces=payloads.usual_pieces("_text"))
-    rows = derive(rows, _reading=by_feed(reading))
-    rows = derive_once(
-        rows,
-        timestamp=parse_precise_time("_reading.ts"),
-        machine="_reading.machine_name",
+    parsed = derive_once(messages, _reading=by_feed(lambda feed: parse_reading("payload", feed.member)))
+    return derive(
+        parsed,
+        timestamp="_reading.timestamp",
+        machine="_reading.machine",
         measure=by_feed(lambda feed: literal(feed.measure)),
         value="_reading.value",
         well_formed="_reading IS NOT NULL",
-    )
-    return rows.drop("_feed", "_text", "_pieces", "_reading")
+    ).drop("_reading")
 
 
 def name_measures(readings: DataFrame, feeds: Sequence[Feed], keep: Sequence[str] = ()) -> DataFrame:
@@ -113,11 +105,11 @@ def encode_messages(rows: DataFrame, key: str) -> DataFrame:
 
     Null columns are left out, times keep their microseconds, and NaN and the infinities are strings.
     """
-    value = F.to_json(F.struct("*"), {**payloads.EXACT_TIMES, "ignoreNullFields": "true"})
+    value = F.to_json(F.struct("*"), {**EXACT_TIMES, "ignoreNullFields": "true"})
     return rows.select(F.expr(f"string({quoted(key)}) AS key"), value.alias("value"))
 
 
 def decode_published(messages: DataFrame, schema: str) -> DataFrame:
     """Add the columns that a consumer gets back from the messages of ``encode_messages``."""
-    row = F.from_json(F.expr("string(value)"), schema, payloads.EXACT_TIMES)
+    row = F.from_json(F.expr("string(value)"), schema, EXACT_TIMES)
     return messages.withColumn("_row", row).select("*", "_row.*").drop("_row")

@@ -1,15 +1,14 @@
 """Requests of the read service: pages of documents and spans of time."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gaugeline.functions.values import literal
+from gaugeline.functions.values import literal, named, quoted
 from gaugeline.operators.columns import derive
 from gaugeline.plant import DOCUMENT_BASE_URL
 
@@ -52,8 +51,9 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in an order, numbered by ``position``. Each task keeps only its own first ones."""
     if count < 1:
         raise ValueError(f"a page holds at least one row, not {count}")
-    top = rows.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    entry = f"struct({', '.join(map(quoted, order))}, struct(*) AS _row)"
+    page = rows.orderBy(*map(quoted, order)).limit(count).agg(*named(entries=f"sort_array(collect_list({entry}))"))
+    return page.selectExpr("posexplode(entries._row)").selectExpr("pos + 1 AS position", "col.*")
 
 
 def with_links(documents: DataFrame, base_url: str = DOCUMENT_BASE_URL) -> DataFrame:

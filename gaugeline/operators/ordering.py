@@ -1,28 +1,33 @@
 """Sorting and numbering a whole table without passing it through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import settings
-from gaugeline.functions.values import named, quoted
+from gaugeline.functions.values import quoted
+from gaugeline.sources.tables import literal_table
 from gaugeline.storage import materialize
 
 # Spark numbers its output files with five digits; one more would break their name order.
 MAX_SORTED_FILES = 100_000
 
 
-def sort_into_ranges(rows: DataFrame, order: Sequence[str | Column], ranges: int | None = None) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort rows into consecutive ranges of about equal size, one per partition.
 
     Unlike with ``orderBy``, rows that tie may be spread over neighbouring ranges, by the input
     partition that they come from, so that a mass of equal rows does not end up in one task.
     Written out, the ranges are files that give the sorted rows when read in name order.
     """
-    ranges = min(ranges or settings.shuffle_partitions(rows.sparkSession), MAX_SORTED_FILES)
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *order, "_origin")
-    return spread.drop("_origin").sortWithinPartitions(*order)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    if settings.shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
+        ranges = marked.repartitionByRange(MAX_SORTED_FILES, *order, "_origin")
+    else:
+        ranges = marked.repartitionByRange(*order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
 def number_in_file_order(stored: DataFrame, name: str = "position") -> DataFrame:
@@ -32,11 +37,10 @@ def number_in_file_order(stored: DataFrame, name: str = "position") -> DataFrame
     sizes, at most ``MAX_SORTED_FILES``, are brought together; the rows stay where they are.
     """
     located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    sizes = located.groupBy("_file").agg(*named(_size="count(*)"))
-    ends = sizes.withColumn("_end", F.sum("_size").over(Window.orderBy("_file")))
-    return located.join(F.broadcast(ends), "_file").selectExpr(
-        f"_end - _size + _index + 1 AS {quoted(name)}", *map(quoted, stored.columns)
-    )
+    sizes = dict(sorted(located.groupBy("_file").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=1)))
+    files = F.broadcast(literal_table(stored.sparkSession, starts, "_file string, _start bigint"))
+    return located.join(files, "_file").selectExpr(f"_start + _index AS {quoted(name)}", *map(quoted, stored.columns))
 
 
 def with_positions(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:

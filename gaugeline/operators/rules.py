@@ -1,29 +1,33 @@
 """Checking limits that are kept as a small table of rules."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gaugeline.functions.values import is_finite, literal, named
-from gaugeline.operators.columns import derive, stack_rows
+from gaugeline.functions.values import Sql, all_of, is_finite, literal, named, number, quoted
+from gaugeline.operators.columns import stack_rows
 from gaugeline.plant import PROBE_LIMIT, PROBE_RANGE, VOLT_HIGH, VOLT_ON, VOLT_RANGE, WATCHED_PROBE
-from gaugeline.sources.tables import literal_table
+
+# Every rule becomes part of the query plan, so a rule table cannot be arbitrarily long.
+MAX_RULES = 1000
+
+RULE_SCHEMA = """
+    rule string, source string, sensor string, band struct<low: double, high: double, inclusive: boolean>
+"""
 
 
 class Band(NamedTuple):
-    """The values from ``low`` to ``high``, with or without the two ends."""
+    """The values from ``low`` to ``high``, with or without the ends. A missing end is open."""
 
-    low: float = -math.inf
-    high: float = math.inf
+    low: float | None = None
+    high: float | None = None
     inclusive: bool = False
 
 
 class Rule(NamedTuple):
-    """A named band for one sensor column of one table."""
+    """A named band for one sensor column of one table: a row of ``RULE_SCHEMA``."""
 
     rule: str
     source: str
@@ -31,8 +35,6 @@ class Rule(NamedTuple):
     band: Band
 
 
-RULE_SCHEMA = "rule string, source string, sensor string, band struct<low: double, high: double, inclusive: boolean>"
-
 PLANT_RULES = (
     Rule("volt_in_range", "telemetry", "volt", Band(*VOLT_RANGE, inclusive=True)),
     Rule("volt_on", "telemetry", "volt", Band(low=VOLT_ON)),
@@ -43,21 +45,31 @@ PLANT_RULES = (
 )
 
 
-def rule_hits(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = PLANT_RULES) -> DataFrame:
+def rule_hits(tables: Mapping[str, DataFrame], rule_table: DataFrame) -> DataFrame:
     """Count, for every rule, the finite readings that were ``checked`` and the ``hits`` in its band.
 
-    Each table is scanned once, for the columns that its rules name. The rules are broadcast:
-    they are the caller's own list and do not grow with the data.
+    The rules of a table turn into one aggregation over the columns that they name, so each
+    table is scanned once and no reading is joined or shuffled.
     """
-
-    def values_of(source: str) -> DataFrame:
-        sensors = {rule.sensor: {"value": f"double({rule.sensor})"} for rule in rules if rule.source == source}
-        return derive(stack_rows(tables[source], [], "sensor", sensors), source=literal(source))
-
-    values = reduce(DataFrame.unionByName, map(values_of, dict.fromkeys(rule.source for rule in rules)))
-    rule_table = literal_table(values.sparkSession, rules, RULE_SCHEMA)
-    checks = values.where(is_finite("value")).join(F.broadcast(rule_table), ["source", "sensor"])
-    inside = "if(band.inclusive, value BETWEEN band.low AND band.high, value > band.low AND value < band.high)"
-    # The bare rules are added so that one without any reading is still reported.
-    reported = checks.unionByName(rule_table, allowMissingColumns=True).groupBy("rule", "sensor")
-    return reported.agg(*named(checked="count(value)", hits=f"count_if({inside})"))
+    rules = [Rule(*row) for row in rule_table.select(*Rule._fields).take(MAX_RULES + 1)]
+    if not 0 < len(rules) <= MAX_RULES or len({rule.rule for rule in rules}) < len(rules):
+        raise ValueError(f"a rule table holds 1 to {MAX_RULES} rules with different names")
+    sources = dict.fromkeys(rule.source for rule in rules)
+    counts = (_count_hits(tables[name], [rule for rule in rules if rule.source == name]) for name in sources)
+    return reduce(DataFrame.union, counts)
+
+
+def _is_hit(rule: Rule) -> Sql:
+    value, equal = quoted(rule.sensor), "=" if rule.band.inclusive else ""
+    ends = {">": rule.band.low, "<": rule.band.high}
+    inside = [f"{value} {side}{equal} {number(end)}" for side, end in ends.items() if end is not None]
+    return all_of([is_finite(value), *inside])
+
+
+def _count_hits(readings: DataFrame, rules: list[Rule]) -> DataFrame:
+    counts, cases = {}, {}
+    for n, rule in enumerate(rules):
+        counts[f"checked_{n}"] = f"count_if({is_finite(quoted(rule.sensor))})"
+        counts[f"hits_{n}"] = f"count_if({_is_hit(rule)})"
+        cases[rule.rule] = {"sensor": literal(rule.sensor), "checked": f"checked_{n}", "hits": f"hits_{n}"}
+    return stack_rows(readings.agg(*named(**counts)), [], "rule", cases)

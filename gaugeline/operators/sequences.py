@@ -20,9 +20,6 @@ from gaugeline.operators.ordering import sort_into_ranges
 from gaugeline.operators.skew import hot_keys, rows_in, rows_not_in
 from gaugeline.storage import materialize
 
-# Slices are dealt to tasks by hash, so several per task are needed to even out the load.
-_SLICES_PER_PARTITION = 4
-
 
 @dataclass(frozen=True)
 class _Fold:
@@ -69,10 +66,11 @@ class Sequences:
         hot = hot_keys(rows if sized_by is None else sized_by, key)
         if hot is None:
             return cls(key_columns, order_columns, rows, None)
-        slices = _SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession)
-        ranges = sort_into_ranges(rows_in(rows, hot), key_columns + order_columns, slices)
+        ranges = sort_into_ranges(rows_in(rows, hot), key_columns + order_columns)
         sliced = derive(ranges, _slice="spark_partition_id()", _row="monotonically_increasing_id()")
-        return cls(key_columns, order_columns, rows_not_in(rows, hot), materialize(sliced, "slices"))
+        # One slice per task: hashing the slice numbers would let them collide.
+        dealt = materialize(sliced, "slices").repartitionById(settings.shuffle_partitions(rows.sparkSession), "_slice")
+        return cls(key_columns, order_columns, rows_not_in(rows, hot), dealt)
 
     def previous(self, name: str, *columns: str) -> Self:
         """Add a struct with some columns of the row just before."""

@@ -1,15 +1,14 @@
 """Finding keys that are too large for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import settings
-from gaugeline.functions.values import named, quoted
-from gaugeline.storage import materialize
+from gaugeline.functions.values import all_of, named, only_if, quoted
+from gaugeline.operators.columns import derive
+from gaugeline.sources.tables import literal_table
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -19,12 +18,16 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     input, so the result is marked for broadcasting. Costs one count over the key columns.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*map(quoted, key)).agg(*named(_rows="count(*)"))
-    total, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
-    limit = max(settings.threshold(spark, settings.HOT_KEY_ROWS), total // settings.shuffle_partitions(spark))
-    if largest <= limit:
-        return None
-    return F.broadcast(materialize(sizes.where(f"_rows > {limit}").drop("_rows"), "hot-keys"))
+    partitions = settings.shuffle_partitions(spark)
+    sizes = rows.groupBy(*map(quoted, key)).agg(*named(_size="count(*)"))
+    is_large = f"_size > {settings.threshold(spark, settings.HOT_KEY_ROWS)}"
+    large = derive(sizes, _large=only_if(is_large, f"struct({', '.join(map(quoted, key))})"))
+    # Beside the large keys this gives two rows without a key: the small keys together, and the total.
+    ranking = large.rollup("_large").agg(*named(_size="sum(_size)")).orderBy(F.desc("_size"))
+    top = ranking.limit(partitions + 2).selectExpr("_size", "_large IS NOT NULL AS _is_key", "_large.*")
+    found = top.toArrow().to_pylist()
+    hot = [row for row in found if row["_is_key"] and row["_size"] * partitions > found[0]["_size"]]
+    return F.broadcast(literal_table(spark, hot, top.drop("_size", "_is_key").schema)) if hot else None
 
 
 def rows_in(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _same_values(columns: Sequence[str]) -> Column:
-    return reduce(and_, (F.expr(f"ours.{name} <=> theirs.{name}") for name in map(quoted, columns)))
+    return F.expr(all_of(f"ours.{name} <=> theirs.{name}" for name in map(quoted, columns)))
 
 
 class Lookup:
@@ -52,6 +55,7 @@ class Lookup:
         self._facts = facts
         self._key = key
         size = facts.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        self.is_empty = size == 0
         self._small = size <= settings.threshold(facts.sparkSession, settings.BROADCAST_BYTES)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:

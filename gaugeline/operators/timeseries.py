@@ -137,8 +137,8 @@ def episodes_above(
         .max_before("last_opened", opens)
         .rows()
     )
-    episodes = runs.where(f"value > {limit}").groupBy("unit_id", *named(episode_start=f"coalesce({opens}, last_opened)"))
-    return episodes.agg(
+    above = derive(runs.where(f"value > {limit}"), episode_start=f"coalesce({opens}, last_opened)")
+    return above.groupBy("unit_id", "episode_start").agg(
         *named(
             episode_end="max(date_time)",
             points="count(*)",

@@ -2,20 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.formats import csv_format
+from gaugeline.formats import TEXT, csv_format
 from gaugeline.jobs import archiving, loads
 from gaugeline.operators.cleaning import clean_telemetry, timed_readings
 from gaugeline.operators.ordering import number_in_file_order, sort_into_ranges
 from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import MEASURES
 from gaugeline.sinks.archive import DailyArchive
+from gaugeline.sources.files import read_telemetry_files
+from gaugeline.sources.replay import as_files
 from gaugeline.sources.tables import read_table
 
 
 def telemetry_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dropped files, quarantine their bad lines and report each file's quality."""
     work = Workspace(spark)
-    lines = read_table(spark, data_dir, "telemetry_lines")
+    lines = read_table(spark, data_dir, "telemetry_lines", spread=True)
     return loads.validate_telemetry_files(lines, work.table("telemetry"), work.table("quarantine"))
 
 
@@ -38,7 +40,8 @@ def archive_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dropped files into the daily archive without duplicates, and count each day's rows."""
     archive = DailyArchive(spark, Workspace(spark).path("archive"))
     archive.add_missing(archiving.comparable_readings(read_table(spark, data_dir, "telemetry")))
-    return archiving.backfill(archive, read_table(spark, data_dir, "telemetry_lines"))
+    dropped = as_files(read_table(spark, data_dir, "telemetry_lines").select("line_text"), TEXT)
+    return archiving.backfill(archive, read_telemetry_files(spark, dropped))
 
 
 def archive_range_scan(spark: SparkSession, data_dir: str, span: str = "20250301060000to20250303180000") -> DataFrame:

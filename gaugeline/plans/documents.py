@@ -21,13 +21,16 @@ from gaugeline.sources.tables import read_table
 def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents, write the waiting updates into them, and return the collection."""
     work = Workspace(spark)
-    collection = KeyedTable(spark, work.path("documents"), ["doc_id"], keep_fields=True, max_pending=0)
+    collection = KeyedTable(spark, work.path("documents"), ["doc_id"], keep_fields=True)
     collection.write(read_table(spark, data_dir, "iot_documents"))
     documents.upsert_documents(read_table(spark, data_dir, "iot_updates"), collection, work.table("rejects"))
+    collection.compact()
     return collection.read()
 
 
-def keyed_table_append(spark: SparkSession, data_dir: str, keyspace: str = "plant", name: str = "readings") -> DataFrame:
+def keyed_table_append(
+    spark: SparkSession, data_dir: str, keyspace: str = "plant", name: str = "readings"
+) -> DataFrame:
     """Append the stored readings to a wide-column table with one row per machine and time."""
     work = Workspace(spark)
     table = wide_column_table(spark, work.path("keyspaces"), keyspace, name, documents.READING_KEY)
@@ -43,21 +46,23 @@ def document_first_page(
     return documents.answer_list_request(collection, Workspace(spark).path("answer"), size, base_url)
 
 
-def document_range_lookup(spark: SparkSession, data_dir: str, span: str = "20250301060000to20250301180000") -> DataFrame:
+def document_range_lookup(
+    spark: SparkSession, data_dir: str, span: str = "20250301060000to20250301180000"
+) -> DataFrame:
     """The read service's answer to a range request: the first documents strictly inside a span."""
     collection = read_table(spark, data_dir, "iot_documents")
-    return documents.answer_range_request(collection, span, Workspace(spark).path("answer")).drop("range")
+    return documents.answer_range_request(collection, span, Workspace(spark).path("answer"))
 
 
 def mixed_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read documents with different fields as one table, and list the shapes among them."""
-    collection = as_files(read_table(spark, data_dir, "stored_readings"), JSON_LINES)
+    collection = as_files(read_table(spark, data_dir, "stored_readings", spread=True), JSON_LINES)
     return document_shapes(read_documents(spark, collection, schemas.STORED_READINGS))
 
 
 def json_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the documents as JSON lines, and return what a reader of those files gets."""
-    return Workspace(spark).stored(read_table(spark, data_dir, "iot_documents"), JSON_LINES)
+    return Workspace(spark).stored(read_table(spark, data_dir, "iot_documents", spread=True), JSON_LINES)
 
 
 def readings_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:

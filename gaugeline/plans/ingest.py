@@ -12,11 +12,11 @@ from gaugeline.jobs.plant_run import run_plant
 from gaugeline.operators.clocks import with_latency
 from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import decode_published
+from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import KNOWN_FEEDS, MAIN_FEEDS, SIDE_TOPICS, TEMPERATURE_FEED
 from gaugeline.sinks import Sink
 from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.tables import AppendTable, file_topic
-from gaugeline.plans.workspace import Workspace
 from gaugeline.sources import streams
 from gaugeline.sources.replay import Deliveries, as_files
 from gaugeline.sources.tables import read_table, table_path
@@ -39,7 +39,7 @@ def multi_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_crash_recovery(spark: SparkSession, data_dir: str, cut_off: datetime = DRILL_CUT_OFF) -> DataFrame:
     """Crash the topic ingest just after a write, resume it, and audit the stored offsets."""
     work = Workspace(spark)
-    log = read_table(spark, data_dir, "sensor_messages")
+    log = read_table(spark, data_dir, "sensor_messages", spread=True)
     phases = Deliveries(derive(log, phase=f"if(received_at < {instant(cut_off)}, 'early', 'late')"), "phase", PARQUET)
     messages = streams.file_stream(spark).schema(schemas.MESSAGES).parquet(phases.inbox, recursiveFileLookup=True)
     readings = ingest.topic_readings(messages)

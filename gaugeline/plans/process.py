@@ -8,17 +8,17 @@ from gaugeline.formats import csv_format
 from gaugeline.jobs.loads import load_process_sensors
 from gaugeline.operators.cleaning import drop_negative
 from gaugeline.operators.profiles import summarize_columns
-from gaugeline.operators.rules import PLANT_RULES, Rule, rule_hits
+from gaugeline.operators.rules import PLANT_RULES, RULE_SCHEMA, Rule, rule_hits
 from gaugeline.operators.timeseries import episodes_above
 from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import PROCESS_SENSORS, WATCHED_PROBE
 from gaugeline.sources.replay import as_files
-from gaugeline.sources.tables import read_table
+from gaugeline.sources.tables import literal_table, read_table
 
 
 def process_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sensors' CSV export with inferred types, drop negative readings and flag the limits."""
-    export = as_files(read_table(spark, data_dir, "process_sensors"), csv_format(header=True))
+    export = as_files(read_table(spark, data_dir, "process_sensors", spread=True), csv_format(header=True))
     return load_process_sensors(spark, export, Workspace(spark).table("summary"))
 
 
@@ -35,5 +35,5 @@ def overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literal_rule_hits(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = PLANT_RULES) -> DataFrame:
     """How many readings were checked against each of the plant's rules, and how many met it."""
-    sources = {rule.source for rule in rules}
-    return rule_hits({name: read_table(spark, data_dir, name) for name in sources}, rules)
+    tables = {name: read_table(spark, data_dir, name) for name in {rule.source for rule in rules}}
+    return rule_hits(tables, literal_table(spark, rules, RULE_SCHEMA))

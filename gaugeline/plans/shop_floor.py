@@ -14,7 +14,7 @@ from gaugeline.sources.tables import read_table
 
 def shop_floor_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export, tidy it, link each event to its predecessor by quantity, and store that."""
-    events = read_table(spark, data_dir, "shop_floor")
+    events = read_table(spark, data_dir, "shop_floor", spread=True)
     export = as_files(events.toDF(*StructType.fromDDL(schemas.SHOP_FLOOR_EXPORT).names), csv_format(header=True))
     transitions = Workspace(spark).table("transitions")
     load_shop_floor(spark, export, transitions)
@@ -23,7 +23,7 @@ def shop_floor_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_floor_csv_export(spark: SparkSession, data_dir: str, header: bool = True) -> DataFrame:
     """Export the events as CSV files, and return what a reader of those files gets."""
-    return Workspace(spark).stored(read_table(spark, data_dir, "shop_floor"), csv_format(header))
+    return Workspace(spark).stored(read_table(spark, data_dir, "shop_floor", spread=True), csv_format(header))
 
 
 def previous_event_by_start(spark: SparkSession, data_dir: str) -> DataFrame:

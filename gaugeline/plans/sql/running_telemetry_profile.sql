@@ -26,4 +26,4 @@ WITH profiles AS (
     WHERE machine_id IS NOT NULL
     GROUP BY machine_id
 )
-SELECT * FROM profiles WHERE NOT isnan(COLUMNS(* EXCLUDE (machine_id)))
+SELECT * FROM profiles WHERE isfinite(COLUMNS(* EXCLUDE (machine_id)))

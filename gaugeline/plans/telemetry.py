@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.formats import TEXT
 from gaugeline.functions.times import utc_date
-from gaugeline.operators import moments, profiles, sketches, timeseries
+from gaugeline.operators import correlations, moments, profiles, sketches, timeseries
 from gaugeline.plans.workspace import Workspace
 from gaugeline.sources.replay import Deliveries, as_files
 from gaugeline.sources.streams import stream_table
@@ -26,12 +26,12 @@ MEANS_PER_MACHINE = """
 
 def telemetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means, extremes and sensor correlations of every sound machine over the whole history."""
-    return profiles.machine_profiles(read_table(spark, data_dir, "telemetry"))
+    return correlations.machine_profiles(read_table(spark, data_dir, "telemetry"))
 
 
 def machine_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor pair's correlation per machine with its support, also for faulty machines."""
-    return profiles.pair_correlations(read_table(spark, data_dir, "telemetry"))
+    return correlations.pair_correlations(read_table(spark, data_dir, "telemetry"))
 
 
 def sql_machine_averages(spark: SparkSession, data_dir: str, question: str = MEANS_PER_MACHINE) -> DataFrame:

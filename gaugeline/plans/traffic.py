@@ -16,22 +16,22 @@ def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each machine's temperature readings arrive."""
-    log = read_table(spark, data_dir, "sensor_messages")
+    log = read_table(spark, data_dir, "sensor_messages", spread=True)
     return traffic.lateness(on_topics(log, patterns=[TEMPERATURE_FEED.pattern]))
 
 
 def message_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages, resends and restarts per device, from the message counters."""
-    return traffic.message_losses(read_table(spark, data_dir, "csv_messages"))
+    return traffic.message_losses(read_table(spark, data_dir, "csv_messages", spread=True))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail of the delay from device to broker, per topic and hour."""
-    log = read_table(spark, data_dir, "sensor_messages")
+    log = read_table(spark, data_dir, "sensor_messages", spread=True)
     return sketches.latency_percentiles(decode_readings(log, [ANY_TOPIC_FEED]))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that send at least one percent of all messages."""
-    log = read_table(spark, data_dir, "sensor_messages")
+    log = read_table(spark, data_dir, "sensor_messages", spread=True)
     return sketches.heavy_senders(decode_readings(log, [ANY_TOPIC_FEED]))

@@ -1,5 +1,7 @@
 """Tuning thresholds, read from the Spark session so that a cluster can set them once."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # A key with at most this many rows is never split across tasks.
@@ -8,6 +10,8 @@ HOT_KEY_ROWS = "spark.gaugeline.hotKeyRows"
 BROADCAST_BYTES = "spark.gaugeline.broadcastBytes"
 # The most numbers of one key that are packed into a single row to be iterated on.
 PACKED_VALUES = "spark.gaugeline.packedValues"
+# Overrides ``state_partitions``.
+STATE_PARTITIONS = "spark.gaugeline.statePartitions"
 
 _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024, PACKED_VALUES: 100_000}
 
@@ -18,5 +22,18 @@ def threshold(spark: SparkSession, name: str) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts a shuffle divides its rows, before Spark coalesces small ones."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many stores a new stream divides its state, for good.
+
+    Every store is saved after every batch and none is ever coalesced. So one machine gets one
+    per core, while a cluster, which may still grow, gets at least its shuffle partitions.
+    """
+    context = spark.sparkContext
+    one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
+    fitting = context.defaultParallelism if one_machine else max(context.defaultParallelism, shuffle_partitions(spark))
+    return int(spark.conf.get(STATE_PARTITIONS, str(fitting)))

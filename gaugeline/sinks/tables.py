@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,7 @@ from gaugeline import storage
 from gaugeline.formats import PARQUET, FileFormat, Schema
 from gaugeline.operators.columns import derive, select_columns
 from gaugeline.operators.merging import latest_fields, latest_rows
+from gaugeline.operators.skew import rows_in, rows_not_in
 from gaugeline.sources.tables import literal_table
 
 _FINISHED = "_FINISHED"
@@ -68,8 +70,8 @@ class FileTable:
         storage.touch(self.spark, f"{folder}/{_FINISHED}")
 
     def _finished(self, token: str = "*") -> Iterator[str]:
-        marks = storage.find_last_first(self.spark, self.path, f"write.*.{token}/{_FINISHED}")
-        return (mark.removesuffix(f"/{_FINISHED}") for mark in marks)
+        folders = storage.find_last_first(self.spark, self.path, f"write.*.{token}")
+        return (folder for folder in folders if storage.exists(self.spark, f"{folder}/{_FINISHED}"))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -111,8 +113,8 @@ class KeyedTable(FileTable):
 
     A write has at most one row per key. That row replaces the stored one, or with
     ``keep_fields`` only sets its non-null fields. Writes are kept as they come, so their cost
-    follows the changes and not the table, and ``read`` applies them. Once ``max_pending`` have
-    piled up, the next write merges them into a new full copy.
+    follows the changes and not the table, and ``read`` applies them to the last full copy. Once
+    more than ``max_pending`` have piled up, the table is compacted.
     """
 
     def __init__(
@@ -122,15 +124,34 @@ class KeyedTable(FileTable):
         key: Sequence[str],
         schema: Schema | None = None,
         keep_fields: bool = False,
-        max_pending: int = 32,
+        max_pending: int = 64,
     ):
         super().__init__(spark, path, schema)
         self.key = tuple(key)
-        self._resolve = latest_fields if keep_fields else latest_rows
+        self._keep_fields = keep_fields
         self._max_pending = max_pending
 
     def read(self) -> DataFrame:
-        return self._merge([self._read([folder]) for folder in self.live_folders()] or [self._read([])])
+        folders = self.live_folders()
+        full = self._read(folders[-1:])
+        if len(folders) < 2:
+            return full
+        writes = (derive(self._read([folder]), _written=str(_number_of(folder))) for folder in folders[:-1])
+        versions = reduce(DataFrame.unionByName, writes)
+        # While these keys are few Spark broadcasts them, and the full copy is not shuffled.
+        changed = select_columns(versions, self.key)
+        fields = [name for name in full.columns if name not in self.key]
+        if self._keep_fields:
+            versions = versions.unionByName(derive(rows_in(full, changed), _written="0"))
+            current = latest_fields(versions, self.key, fields, "_written")
+        else:
+            current = latest_rows(versions, self.key, fields, "_written")
+        return rows_not_in(full, changed).unionByName(current)
+
+    def compact(self) -> None:
+        """Store the table as one full copy, so that reading it needs no merge."""
+        if len(self.live_folders()) > 1:
+            self._add_folder(self.read(), "full", "")
 
     def live_folders(self) -> list[str]:
         folders = []
@@ -141,22 +162,10 @@ class KeyedTable(FileTable):
         return folders
 
     def _store(self, rows: DataFrame, token: str) -> None:
-        stored = self.live_folders()
-        if 0 < len(stored) <= self._max_pending:
-            self._add_folder(rows, "changes", token)
-        else:
-            self._add_folder(self._merge([rows, *(self._read([folder]) for folder in stored)]), "full", token)
-
-    def _merge(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        newest, *older = newest_first
-        if not older:
-            return newest
-        versions = derive(newest, _age="0")
-        for age, rows in enumerate(older, start=1):
-            versions = versions.unionByName(derive(rows, _age=str(age)), allowMissingColumns=True)
-        columns = [name for name in versions.columns if name != "_age"]
-        fields = [name for name in columns if name not in self.key]
-        return select_columns(self._resolve(versions, self.key, fields, "-_age"), columns)
+        earlier = len(self.live_folders())
+        self._add_folder(rows, "changes" if earlier else "full", token)
+        if earlier > self._max_pending:
+            self.compact()
 
 
 def wide_column_table(spark: SparkSession, root: str, keyspace: str, table: str, key: Sequence[str]) -> KeyedTable:

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.formats import JSON_LINES
+from gaugeline.operators.decoding import decode_telemetry_lines
 
 
 def read_csv(
@@ -34,6 +35,12 @@ def read_shop_floor_export(spark: SparkSession, path: str) -> DataFrame:
     return export.toDF(*StructType.fromDDL(schemas.SHOP_FLOOR).names)
 
 
+def read_telemetry_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read the gateways' headerless CSV files by ``schemas.TELEMETRY``; a malformed field is null."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line_text")
+    return decode_telemetry_lines(lines).select(StructType.fromDDL(schemas.TELEMETRY).names)
+
+
 def read_documents(spark: SparkSession, path: str, known_fields: str) -> DataFrame:
     """Read JSON documents that have different fields as one table, with null for an absent field.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from gaugeline import schemas
 from gaugeline.functions.values import Sql, literal
 from gaugeline.operators.decoding import topic_matches
-from gaugeline.sources.tables import table_path
+from gaugeline.sources.tables import spread_single_file, table_path
 from gaugeline.storage import streamable
 
 KAFKA_PREFIX = "kafka://"
@@ -45,9 +45,14 @@ def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamR
     return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file, or a growing folder of them, as a stream from its beginning."""
+    return spread_single_file(file_stream(spark).schema(schema).parquet(streamable(spark, path)), path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` as a stream from its beginning."""
-    return file_stream(spark).schema(schemas.TABLES[name]).parquet(streamable(spark, table_path(data_dir, name)))
+    return parquet_stream(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def kafka_options(servers: str, topics: Sequence[str] = (), patterns: Sequence[str] = ()) -> dict[str, str]:
@@ -76,8 +81,7 @@ def message_stream(
     if source.startswith(KAFKA_PREFIX):
         options = kafka_options(source.removeprefix(KAFKA_PREFIX), topics, patterns)
         return as_messages(provider_stream(spark, "kafka", options=options), KAFKA_COLUMNS)
-    log = file_stream(spark).schema(schemas.MESSAGES).parquet(streamable(spark, source))
-    return on_topics(log, topics, patterns)
+    return on_topics(parquet_stream(spark, source, schemas.MESSAGES), topics, patterns)
 
 
 def provider_stream(

@@ -7,18 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gaugeline import schemas
+from gaugeline import schemas, storage
 from gaugeline.formats import Schema
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 160 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of ``schemas.TABLES`` from a data folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of ``schemas.TABLES`` from a data folder. Ask for ``spread`` before costly work on each row."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return spread_single_file(rows, path) if spread else rows
+
+
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of one moderate Parquet file out to all cores; folders and large files stay as they are.
+
+    Such a file is usually a single row group, so one task would decode or format all of it.
+    """
+    spark = rows.sparkSession
+    size = storage.size_in_bytes(spark, path) if storage.is_file(spark, path) else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: Schema) -> DataFrame:

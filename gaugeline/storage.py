@@ -19,14 +19,31 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return files.getUri().getScheme() == "file"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    files, location = _resolve(spark, path)
+    return files.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file."""
+    files, location = _resolve(spark, path)
+    return files.isFile(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def _escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def streamable(spark: SparkSession, path: str) -> str:
     """The path as a file stream accepts it: a folder as it is, a single file as a glob for just that file."""
-    files, location = _resolve(spark, path)
-    return f"{_escaped(path[:-1])}[{path[-1]}]" if files.isFile(location) else path
+    return f"{_escaped(path[:-1])}[{path[-1]}]" if is_file(spark, path) else path
 
 
 def find_last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, SECOND, floor_time
 from gaugeline.functions.values import literal, named, present
+from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import IS_COMPLETE
 from gaugeline.plant import MAIN_FEEDS, Feed
 
@@ -24,29 +25,33 @@ def on_whole_seconds(temperatures: DataFrame, lateness: str = "1 minute") -> Dat
     return temperatures.select("machine", *seconds).withWatermark("timestamp_update", lateness)
 
 
-def window_averages(temperatures: DataFrame, size: str = "1 minute") -> DataFrame:
+def window_report(temperatures: DataFrame, size: str = "1 minute") -> DataFrame:
     """Each machine's mean temperature per window of event time, however late a reading comes."""
-    windows = temperatures.groupBy("machine", F.window("timestamp", size))
-    return windows.agg(*named(readings="count(*)", avg_temperature="avg(value)")).selectExpr(
-        "machine", "window.start AS window_start", "window.end AS window_end", "readings", "avg_temperature"
-    )
+    windows = temperatures.groupBy("machine", F.window("timestamp", size)).agg(*named(avg_temperature="avg(value)"))
+    bounds = named(timestamp="window.start", window_start="window.start", window_end="window.end")
+    return windows.select("machine", *bounds, "avg_temperature")
 
 
-def closed_window_averages(
-    temperatures: DataFrame, size: str = "1 minute", lateness: str = "2 minutes"
-) -> DataFrame:
-    """``window_averages`` of the complete readings, for append mode.
+def closed_window_averages(temperatures: DataFrame, seconds: int = 60, lateness: str = "2 minutes") -> DataFrame:
+    """Each machine's count and mean of complete readings per window of event time, for append mode.
 
     A window is emitted once, when the newest time seen is ``lateness`` past its end. Its state
     is then released, and readings that still arrive for it are dropped.
     """
-    return window_averages(temperatures.where(IS_COMPLETE).withWatermark("timestamp", lateness), size)
-
-
-def window_report(temperatures: DataFrame, size: str = "1 minute") -> DataFrame:
-    """``window_averages`` as dashboards read them, with the window's start as ``timestamp``."""
-    return window_averages(temperatures, size).selectExpr(
-        "machine", "window_start AS timestamp", "window_start", "window_end", "avg_temperature"
+    # Spark's watermark starts at 1970, so a clock that was reset to before then would count as
+    # late from the outset. Its windows close together with the first one of 1970 instead.
+    readings = derive(
+        temperatures.where(IS_COMPLETE),
+        closing_time="greatest(timestamp, timestamp_seconds(0))",
+        window_start=floor_time("timestamp", seconds * SECOND),
+    ).withWatermark("closing_time", lateness)
+    windows = readings.groupBy("machine", "window_start", F.window("closing_time", f"{seconds} seconds"))
+    return windows.agg(*named(readings="count(*)", avg_temperature="avg(value)")).selectExpr(
+        "machine",
+        "window_start",
+        f"timestamp_seconds(unix_seconds(window_start) + {seconds}) AS window_end",
+        "readings",
+        "avg_temperature",
     )
 
 

@@ -1,14 +1,14 @@
 """Starting streams so that they can be stopped and resumed without losing or repeating input."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline import storage
+from gaugeline import settings, storage
+from gaugeline.session import session_settings
 from gaugeline.sinks import Sink
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -49,31 +49,23 @@ class Run:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-        with _stream_defaults(stream.sparkSession, self.checkpoint):
+        spark = stream.sparkSession
+        with session_settings(spark, _stream_settings(spark, self.checkpoint)):
             query = writer.start(checkpointLocation=self.checkpoint)
         query_id.set_result(query.id)
         return query
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a starting query copies them."""
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that a starting query copies from the session; the session's own choices prevail."""
     defaults = {
         # State that never expires has to live on disk, not on the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Partitions with state are never coalesced, so their number should fit the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     if storage.is_local(spark, checkpoint):
         # The default manager starts several shell processes for every local file that it renames.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    chosen = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    return {**chosen, "spark.sql.shuffle.partitions": str(settings.state_partitions(spark))}

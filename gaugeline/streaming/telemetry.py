@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.values import finite, named, present
 from gaugeline.operators import moments
+from gaugeline.operators.correlations import profile_parts, profiles_from_parts
 from gaugeline.operators.decoding import decode_telemetry_lines
-from gaugeline.operators.profiles import machine_profiles, observed_ranges, out_of_range
+from gaugeline.operators.profiles import observed_ranges, out_of_range
 from gaugeline.operators.skew import Lookup
 from gaugeline.plant import MEASURES
 from gaugeline.sinks import Sink
@@ -32,9 +33,10 @@ def store_running_profiles(telemetry: DataFrame, snapshots: Sink, run: Run) -> S
     """After every batch, append all machines' profiles so far, marked with the ``batch_id``."""
 
     def append(batch: Batch) -> None:
-        snapshots.write(batch.rows.selectExpr(f"{batch.number}L AS batch_id", "*"), batch.token)
+        profiles = profiles_from_parts(batch.rows)
+        snapshots.write(profiles.selectExpr(f"{batch.number}L AS batch_id", "*"), batch.token)
 
-    return run.each_batch(machine_profiles(telemetry), append, mode="complete")
+    return run.each_batch(profile_parts(telemetry), append, mode="complete")
 
 
 def store_daily_snapshot(spark: SparkSession, folder: str, snapshots: Sink, checkpoint: str) -> StreamingQuery:

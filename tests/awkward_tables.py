@@ -11,25 +11,55 @@ from datetime import datetime, timedelta
 
 from tests.support import INF, NAN
 
-ODD_NAMES = [None, "", " ", "m-1 ", " m-1", "M-1", "m–1", "é", "é", "烘箱", "😀", "～", "10", "#1", "null", "\\N"]
-ODD_LABELS = [*ODD_NAMES, "a,b", 'say "hi"', '"', '""', "end\\", '\\"', "two\nlines", "cr\rhere", "crlf\r\nhere", "\t", "x" * 9000]
+# The last two sort differently by code point than by UTF-16 unit.
+NON_ASCII = ["m–1", "é", "e\N{COMBINING ACUTE ACCENT}", "烘箱", "😀", "～"]
+ODD_NAMES = [None, "", " ", "m-1 ", " m-1", "M-1", *NON_ASCII, "10", "#1", "null", "\\N"]
+QUOTED_TEXTS = ["a,b", 'say "hi"', '"', '""', "end\\", '\\"']
+ODD_LABELS = [*ODD_NAMES, *QUOTED_TEXTS, "two\nlines", "cr\rhere", "crlf\r\nhere", "\t", "x" * 9000]
+
 ODD_NUMBERS = [None, None, NAN, INF, -INF, 0.0, -0.0, -1.0, 10.0, 22.0, 24.0, 30.0, 200.0, 1e6]
-ODD_NUMBER_TEXTS = ["", "NaN", "nan", "Inf", "Infinity", " 1", "1 ", "1.5V", "1d", "0x1p3", "+2.5", "-1e2", "5.", ".5", '"7"', '""', '"1,5"']
-ODD_TIME_TEXTS = [
-    None, "", "n/a", "2025-02-30 01:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1 10:00:00",
-    "2025-03-01T10:00:00", "2025-03-01 10:00:00.5", "2025-03-01 10:00:00.1234567", " 2025-03-01 10:00:00",
-    "2025-03-01 10:00:00\n", "2025-03-01 10:00:00Z", "2025-03-01", "0000-01-01 00:00:00", "٢٠٢٥-03-01 10:00:00",
-    "2000-01-01 00:00:07", "1969-12-31 23:59:59", "1969-12-31 23:50:59.9995", "2024-02-29 23:59:59",
-    "2025-01-30 08:00:00", "2025-07-31 18:00:00", "2025-03-01 06:00:00", "2025-03-03 18:00:00", "2025-03-09 02:30:00",
+NOT_NUMBERS = ["", '""', "nan", "Inf", "Infinity", " 1", "1 ", "1.5V", "1d", "0x1p3", "1e", "+-1", ".", '"1,5"']
+ODD_NUMBER_TEXTS = [*NOT_NUMBERS, "NaN", "+2.5", "-1e2", "5.", ".5", '"7"']
+
+NOT_TIMES = [
+    None,
+    "",
+    "n/a",
+    "2025-02-30 01:00:00",
+    "2025-03-01 24:00:00",
+    "2025-03-01 10:00:60",
+    "2025-3-1 10:00:00",
+    "2025-03-01T10:00:00",
+    "2025-03-01 10:00:00.1234567",
+    " 2025-03-01 10:00:00",
+    "2025-03-01 10:00:00\n",
+    "2025-03-01 10:00:00Z",
+    "2025-03-01",
+    "0000-01-01 00:00:00",
+    "２０２５-03-01 10:00:00",
+]
+PAST_TIME_TEXTS = [
+    "2025-03-01 10:00:00.5",
+    "2000-01-01 00:00:07",
+    "1969-12-31 23:59:59",
+    "1969-12-31 23:50:59.9995",
+    "2024-02-29 23:59:59",
+    "2025-01-30 08:00:00",
+    "2025-03-01 06:00:00",
+    "2025-03-03 18:00:00",
 ]
+ODD_TIME_TEXTS = [*NOT_TIMES, *PAST_TIME_TEXTS, "2025-03-09 02:30:00", "2025-07-31 18:00:00"]
 ODD_TIMES = [None, None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_500), datetime(2025, 3, 9, 2, 30)]
+
 ODD_PAYLOADS = [
-    None, b"", b" ", b"{}", b"[]", b"null", b"7", b"ping", b"\xff\xfe\x00", b'{"ts": "2025', b'{"temp": NaN}',
-    b"{'temp': 1}", b'{"temp": 1,}', b'{"temp": 1} x', b'{"temp": 1}{"temp": 2}', b'{"temp": 1},{"temp": 2}',
-    b'{"temp": 1}]', b'[{"temp": 1}]', b'{"machine_name": "\xff", "temp": 1}', b'{"TEMP": 1, "Ts": "x"}',
-    b'{"board": {"temp": 3, "machine_name": "m-1"}}', b'{"temp": 01}',
+    *(None, b"", b" ", b"{}", b"[]", b"null", b"7", b"ping", b"\xff\xfe\x00", b'{"ts": "2025'),
+    *(b'{"temp": NaN}', b"{'temp': 1}", b'{"temp": 1,}', b'{"temp": 01}', b'{"TEMP": 1, "Ts": "x"}'),
+    *(b'{"temp": 1} x', b'{"temp": 1}{"temp": 2}', b'{"temp": 1},{"temp": 2}', b'{"temp": 1}]', b'[{"temp": 1}]'),
+    b'{"ts": "2025-03-08 11:50:00.000000", "machine_name": "\xff", "temp": 1}',
+    b'{"board": {"temp": 3, "machine_name": "m-1"}}',
 ]
-TOPICS = ["topic-machine1"] * 6 + ["topic-machine2", "topic-machine3"] * 3 + ["machine1", "topic-1", "topic-machine10", "Topic-Machine1", ""]
+OTHER_TOPICS = ["machine1", "topic-1", "topic-machine10", "Topic-Machine1", ""]
+TOPICS = ["topic-machine1"] * 6 + ["topic-machine2", "topic-machine3"] * 3 + OTHER_TOPICS
 
 
 class _Dirt(random.Random):
@@ -58,7 +88,8 @@ class _Dirt(random.Random):
 def _reading(dirt):
     machine = dirt.name()
     time = datetime(2025, 3, 2) + timedelta(minutes=30 * dirt.randrange(300), seconds=dirt.mostly(0, [1, -1]))
-    measures = [dirt.mostly(round(dirt.gauss(mean, 15), 3), [None, -1.0, 10.0, 900.0], 0.04) for mean in (180, 450, 100, 40)]
+    normal = [round(dirt.gauss(mean, 15), 3) for mean in (180, 450, 100, 40)]
+    measures = [dirt.mostly(value, [None, -1.0, 10.0, 900.0], 0.04) for value in normal]
     if machine not in ("m-1", "m-2", "m-3", "m-4", "m-5"):
         measures[dirt.randrange(4)] = dirt.number(0.3)
     if machine == "m-3":
@@ -73,20 +104,28 @@ def _line(dirt, fields):
     texts = ["" if field is None else str(field).replace("\n", "") for field in fields]
     texts[-1] = dirt.mostly(texts[-1], ODD_NUMBER_TEXTS, 0.15 if fields[1] != "m-1" else 0)
     plain = ",".join(texts)
-    quoted = ",".join(f'"{text}"' for text in texts)
-    return dirt.mostly(plain, ["", " ", ",,,,,", "logger restarted", quoted, plain + ",ok", plain + ",", '"' + plain, ";".join(texts), ",".join(texts[:4])])
+    reshaped = [",".join(f'"{text}"' for text in texts), ";".join(texts), ",".join(texts[:4])]
+    damaged = [f"{plain},ok", f"{plain},", f'"{plain}']
+    return dirt.mostly(plain, ["", " ", ",,,,,", "logger restarted", *damaged, *reshaped])
+
+
+def _lines(dirt, telemetry):
+    texts = [_line(dirt, dirt.mostly(_reading(dirt), telemetry)) for _ in range(700)]
+    rows = [(f"gw {n % 4}é.csv", n, dirt.time(datetime(2025, 3, 10), 3600, 48), text) for n, text in enumerate(texts)]
+    return [*rows, ("blank.csv", 1, datetime(2025, 3, 14), "")]
 
 
 def _payload(dirt, received):
     sent = received - timedelta(seconds=dirt.mostly(0, [-45, 60, 61, 120, 121, 50_000], 0.3))
     members = {
-        "ts": dirt.mostly(str(sent), [*(text for text in ODD_TIME_TEXTS if text != "2025-07-31 18:00:00"), 5, {}]),
+        "ts": dirt.mostly(str(sent), [*NOT_TIMES, *PAST_TIME_TEXTS, 5, {}]),
         "machine_name": dirt.mostly(dirt.name(5), [7, True, ["m-1"], 'a"b\\', "line\nbreak"], 0.05),
     }
     for member in dirt.sample(["temp", "temp", "humd", "pres"], dirt.choice([1, 1, 3])):
         members[member] = dirt.mostly(dirt.randrange(-20, 20) / 4, [None, "5", "NaN", True, {"temp": 1}, [1], 3, 1e-7])
     order = dirt.mostly(members, [dict(reversed(members.items()))])
-    text = json.dumps(order, ensure_ascii=dirt.random() < 0.3, separators=dirt.mostly(None, [(",", ":"), (" , ", " : ")]))
+    spacing = dirt.mostly(None, [(",", ":"), (" , ", " : ")])
+    text = json.dumps(order, ensure_ascii=dirt.random() < 0.3, separators=spacing)
     return dirt.mostly(dirt.mostly(text, [f" {text}\r\n"]).encode(), ODD_PAYLOADS)
 
 
@@ -100,27 +139,36 @@ def _messages(dirt):
     return rows
 
 
-def _csv_messages(dirt):
-    rows = []
-    for offset in range(600):
-        step = dirt.randrange(80)
-        counter = dirt.mostly(step % 30, [None, "007", "-1", "1.0", "9" * 19, "?"])
-        epoch = dirt.mostly(f"{1741305600 + step}.25", [None, "0", "1741305600.", "1741305600.1234567", "9999999999.999999", "1e9"])
-        line = _line(dirt, [counter, epoch, dirt.name(5), dirt.number(), dirt.number(), dirt.number()])
-        payload = dirt.mostly(line, [None, "a\r", "a\r\nb", "\n", f"{line}\n"], 0.05)
-        rows.append((offset % 2, offset, dirt.time(datetime(2025, 3, 7), 1, 100), payload))
-    return rows
+def _csv_message(dirt, offset):
+    step = dirt.randrange(80)
+    counter = dirt.mostly(step % 30, [None, "007", "-1", "1.0", "9" * 19, "?"])
+    odd_epochs = [None, "0", "1741305600.", "1741305600.1234567", "9999999999.999999", "1e9"]
+    epoch = dirt.mostly(f"{1741305600 + step}.25", odd_epochs)
+    line = _line(dirt, [counter, epoch, dirt.name(5), dirt.number(), dirt.number(), dirt.number()])
+    payload = dirt.mostly(line, [None, "a\r", "a\r\nb", "\n", f"{line}\n"], 0.05)
+    return offset % 2, offset, dirt.time(datetime(2025, 3, 7), 1, 100), payload
+
+
+def _stored_reading(dirt, number):
+    time = dirt.mostly(dirt.time(datetime(2025, 3, 1), 30, 60), ODD_TIMES)
+    return f"{dirt.choice('dDé😀～')}{number}", time, dirt.name(), *dirt.sparse_measures()
 
 
-def _document_fields(dirt):
-    stamp = dirt.mostly(20250301050000 + 10000 * dirt.randrange(15), [None, 20250301, 2**63 - 1, -1, 20250301060001], 0.05)
+def _document(dirt, key):
+    public_id = dirt.mostly(f"r{dirt.randrange(99)}", ODD_NAMES, 0.4)
+    odd_stamps = [None, 20250301, 2**63 - 1, -1, 20250301060001]
+    stamp = dirt.mostly(20250301050000 + 10000 * dirt.randrange(15), odd_stamps, 0.05)
     updated = dirt.mostly(dirt.time(datetime(2025, 3, 1), 60, 5), ODD_TIMES)
-    return dirt.mostly(f"r{dirt.randrange(99)}", ODD_NAMES, 0.4), stamp, dirt.choice(ODD_LABELS), *dirt.sparse_measures(), updated
+    return key, public_id, stamp, dirt.choice(ODD_LABELS), *dirt.sparse_measures(), updated
+
+
+def _update(dirt, number):
+    return number, *_document(dirt, dirt.mostly(f"d{dirt.randrange(60, 100)}", [None, "d1", "d1", ""], 0.4))
 
 
 def _event(dirt, number):
     start = dirt.time(datetime(2025, 3, 4, 20), 1200, 120)
-    finish = start + timedelta(seconds=dirt.mostly(dirt.randrange(1, 3000), [0, 0.0004, -30, 1200, 200_000]))
+    duration = timedelta(seconds=dirt.mostly(dirt.randrange(1, 3000), [0, 0.0004, -30, 1200, 200_000]))
     odd_start = dirt.mostly(start, ODD_TIMES, 0.05) if number else start
     return (
         f"{dirt.mostly('e', ['E', 'é', '😀', '～', '#', ' '])}{number}",
@@ -129,7 +177,7 @@ def _event(dirt, number):
         dirt.choice(ODD_LABELS),
         dirt.mostly("assembly", ODD_NAMES),
         odd_start,
-        dirt.mostly(finish + ((odd_start or start) - start), [None]),
+        dirt.mostly((odd_start or start) + duration, [None]),
         dirt.mostly(dirt.randrange(4), [None, -3, 2**31 - 1], 0.2) if number else 2,
         dirt.mostly(dirt.choice(["setup", "produce", "check"]), ODD_NAMES),
         dirt.mostly("plant.Event", ODD_LABELS),
@@ -142,43 +190,37 @@ def _process_reading(dirt):
     level = dirt.mostly(dirt.randrange(235, 300), [220, 250, 282])
     probes = [dirt.mostly(level + n * dirt.randrange(9), [None, -5, 0], 0.05) for n in range(9)]
     unit = dirt.mostly(dirt.choice([1, 1, 2, 3, 4]), [None, 2**40])
-    return dirt.mostly(time, ODD_TIMES, 0.05), unit, *probes, dirt.number(0.02), dirt.mostly(dirt.random(), [None, -1.0])
+    moisture = dirt.mostly(dirt.random(), [None, -1.0])
+    return dirt.mostly(time, ODD_TIMES, 0.05), unit, *probes, dirt.number(0.02), moisture
 
 
-def _clock_texts(dirt):
-    twelve_hour = ["03/05/2025 12:00:00 AM", "03/05/2025 12:30:00 pm", "03/09/2025 02:30:00 aM", "12/31/1969 11:59:59 PM",
-                   "03/05/2025 00:10:00 AM", "03/05/2025 13:00:00 PM", "13/05/2025 01:00:00 PM", "02/29/2025 01:00:00 PM",
-                   "3/5/2025 01:00:00 PM", "03/05/2025 01:00:00PM"]
-    zoned = [f"{day} 14:07:09.250 {zone}" for day in ("05-Mar-2025", "05-jul-2025", "31-DEC-1969", "30-Feb-2025", "05-Mrz-2025")
-             for zone in ("UTC", "GMT", "CET", "JST", "EST", "cet", "PST", "CEST", "CET ")]
+def _clock_texts():
+    clocks = ["12:00:00 AM", "12:30:00 pm", "02:30:00 aM", "11:59:59 PM", "00:10:00 AM", "13:00:00 PM", "01:00:00PM"]
+    month_first = ["03/09/2025", "12/31/1969", "02/29/2025", "3/5/2025"]
+    twelve_hour = [f"{day} {clock}" for day in month_first for clock in clocks]
+    days = ["05-Mar-2025", "05-jul-2025", "31-DEC-1969", "30-Feb-2025", "05-Mrz-2025"]
+    zones = ["UTC", "GMT", "CET", "JST", "EST", "cet", "PST", "CEST", "CET "]
+    zoned = [f"{day} {clock} {zone}" for day in days for clock in ("14:07:09.250", "24:00:00.000") for zone in zones]
     near_halves = ["2025-06-30 11:59:30.9", "2025-06-30 12:00:30", "2025-06-30 12:00:29.999999", "2025-06-30 11:58:30"]
-    return [(str(n), text) for n, text in enumerate([*ODD_TIME_TEXTS, *twelve_hour, *zoned, *near_halves, "05-Mar-2025 24:00:00.000 UTC"])]
+    return [(str(n), text) for n, text in enumerate([*ODD_TIME_TEXTS, *twelve_hour, *zoned, *near_halves])]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for each of the plant's tables."""
     dirt = _Dirt(seed)
     telemetry = dirt.with_copies([_reading(dirt) for _ in range(1500)], hot_copies=300)
-    lines = [_line(dirt, dirt.mostly(_reading(dirt), telemetry)) for _ in range(700)]
+    process_sensors = dirt.with_copies([_process_reading(dirt) for _ in range(900)], hot_copies=50)
     names = [None, (None, None, None), *(tuple(dirt.choices(ODD_NAMES, k=3)) for _ in range(20))]
     return {
         "telemetry": [*telemetry, (None,) * 6],
-        "telemetry_lines": [
-            (f"gw {n % 4}é.csv", n, dirt.time(datetime(2025, 3, 10), 3600, 48), line) for n, line in enumerate(lines)
-        ] + [("blank.csv", 1, datetime(2025, 3, 14), "")],
+        "telemetry_lines": _lines(dirt, telemetry),
         "sensor_messages": _messages(dirt),
-        "csv_messages": _csv_messages(dirt),
-        "stored_readings": [
-            (f"{dirt.choice('dDé😀～')}{n}", dirt.mostly(dirt.time(datetime(2025, 3, 1), 30, 60), ODD_TIMES), dirt.name(), *dirt.sparse_measures())
-            for n in range(900)
-        ],
-        "iot_documents": [(f"d{n}", *_document_fields(dirt)) for n in range(80)],
-        "iot_updates": dirt.with_copies(
-            [(n, dirt.mostly(f"d{dirt.randrange(60, 100)}", [None, "d1", "d1", ""], 0.4), *_document_fields(dirt)) for n in range(200)],
-            hot_copies=20,
-        ),
+        "csv_messages": [_csv_message(dirt, offset) for offset in range(600)],
+        "stored_readings": [_stored_reading(dirt, number) for number in range(900)],
+        "iot_documents": [_document(dirt, f"d{number}") for number in range(80)],
+        "iot_updates": dirt.with_copies([_update(dirt, number) for number in range(200)], hot_copies=20),
         "shop_floor": dirt.with_copies([_event(dirt, number) for number in range(600)], hot_copies=300),
-        "process_sensors": [*dirt.with_copies([_process_reading(dirt) for _ in range(900)], hot_copies=50), (None,) * 13],
+        "process_sensors": [*process_sensors, (None,) * 13],
         "staff": [(dirt.name(), dirt.choice(names), dirt.name()) for _ in range(60)],
-        "clock_texts": _clock_texts(dirt),
+        "clock_texts": _clock_texts(),
     }

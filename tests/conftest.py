@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from gaugeline import settings
-from gaugeline.session import build_session
+from gaugeline.plans.sql import statement
+from gaugeline.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import ask_duckdb, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +50,26 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def large_scale_paths(spark):
+def expected(awkward_dir):
+    """Gives what a named query should return on the awkward tables, by its SQL statement."""
+    return lambda name: ask_duckdb(awkward_dir, statement(name))
+
+
+@pytest.fixture(params=["plant_dir", "tiny_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the folders above in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep the partitions of small shuffles apart, as those of large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def large_scale_paths(spark, uncoalesced):
     """Thresholds so low that small tables take the routes meant for hot keys and huge lookups."""
     lowered = {settings.HOT_KEY_ROWS: "5", settings.BROADCAST_BYTES: "0", settings.PACKED_VALUES: "60"}
     with session_settings(spark, lowered):

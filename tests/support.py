@@ -1,19 +1,20 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gaugeline import schemas
+from gaugeline.plans.sql import statement
 
 NAN, INF = math.nan, math.inf
 START = datetime(2025, 3, 1)
@@ -38,30 +39,19 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]], files: int
     return str(folder)
 
 
-def ask_duckdb(data_dir: str, statement: str) -> pa.Table:
+def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            if path.stem in schemas.TABLES and path.stem in statement:
+            if path.stem in schemas.TABLES and path.stem in sql:
                 connection.read_parquet(str(files)).to_table(path.stem)
-        return connection.sql(statement).to_arrow_table()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        return connection.sql(sql).to_arrow_table()
+
+
+def stated_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements, as input for a brute-force computation."""
+    return ask_duckdb(data_dir, statement(name)).to_pandas()
 
 
 def _plain(value):
