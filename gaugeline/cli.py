@@ -7,12 +7,12 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
-from gaugeline import schemas
+from gaugeline import schemas, settings
 from gaugeline.formats import JSON_LINES, PARQUET, csv_format
 from gaugeline.jobs.plant_run import STAGE_NAMES, run_plant
 from gaugeline.plans import catalog
 from gaugeline.plant import MAIN_FEEDS, Feed
-from gaugeline.session import build_session
+from gaugeline.session import build_session, session_settings
 from gaugeline.sinks import Sink, connectors
 from gaugeline.sinks.console import Console
 from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable, file_topic
@@ -88,7 +88,8 @@ def _run_plant(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = catalog()[args.name](spark, args.data)
+    with session_settings(spark, {settings.KEEP_DIR: args.keep} if args.keep else {}):
+        result = catalog()[args.name](spark, args.data)
     if args.output is None:
         result.show(truncate=False)
         return
@@ -146,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the plant's tables")
     query.add_argument("--output", help="folder for the result (default: print its first rows)")
+    query.add_argument("--keep", help="folder in which to keep models, rejects and other side outputs")
     query.add_argument("--format", choices=_FORMATS, default="parquet")
     command("list", None, "list the named queries")
     return parser

@@ -42,6 +42,8 @@ def csv_format(header: bool, separator: str = ",") -> FileFormat:
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "emptyValue": "",
+            # A line that starts with this character is quoted, or readers would take it for a byte order mark.
+            "comment": "\N{BYTE ORDER MARK}",
             "maxRecordsPerFile": str(_ROWS_PER_CSV_FILE),
         },
         read_options={**both, "multiLine": "true"},

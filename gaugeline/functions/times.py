@@ -38,18 +38,23 @@ def parse_precise_time(text: Sql) -> Sql:
     return _in_form(text, _PLAIN + r"(?:\.\d{1,6})?", f"try_cast({text} || 'Z' AS timestamp)")
 
 
+def parse_with_pattern(text: Sql, pattern: str, offset: Sql = "'Z'") -> Sql:
+    """Read a time by a Spark datetime pattern without a zone; it is UTC unless an ``offset`` is given."""
+    return f"try_to_timestamp({text} || ' ' || {offset}, {literal(f'{pattern} XXX')})"
+
+
 def parse_twelve_hour_time(text: Sql) -> Sql:
     """Read a time such as ``03/05/2025 02:07:09 PM``; the month comes first."""
     form = rf"\d\d/\d\d/{_YEAR} {_CLOCK} [AaPp][Mm]"
-    return _in_form(text, form, f"try_to_timestamp({text} || ' Z', 'MM/dd/yyyy hh:mm:ss a X')")
+    return _in_form(text, form, parse_with_pattern(text, "MM/dd/yyyy hh:mm:ss a"))
 
 
 def parse_zoned_time(text: Sql) -> Sql:
     """Read a time such as ``05-Mar-2025 14:07:09.250 CET`` in one of ``ZONE_OFFSETS``."""
     form = rf"\d\d-[A-Za-z]{{3}}-{_YEAR} {_CLOCK}\.\d{{3}} [A-Z]+"
     offsets = " ".join(f"WHEN '{zone}' THEN '{offset}'" for zone, offset in ZONE_OFFSETS.items())
-    with_offset = f"substring_index({text}, ' ', 2) || CASE substring_index({text}, ' ', -1) {offsets} END"
-    return _in_form(text, form, f"try_to_timestamp({with_offset}, 'dd-MMM-yyyy HH:mm:ss.SSSXXX')")
+    local_time, offset = f"substring_index({text}, ' ', 2)", f"CASE substring_index({text}, ' ', -1) {offsets} END"
+    return _in_form(text, form, parse_with_pattern(local_time, "dd-MMM-yyyy HH:mm:ss.SSS", offset))
 
 
 def parse_epoch(text: Sql) -> Sql:

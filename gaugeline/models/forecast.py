@@ -8,8 +8,9 @@ from gaugeline.models.linear import LinearModel, Term, measure_moments
 from gaugeline.operators.cleaning import timed_readings
 from gaugeline.operators.columns import derive
 
-# The inputs: means of the hourly values from so far back up to the hour before.
-_LOOK_BACK = {"last_hour": HOUR, "last_6_hours": 6 * HOUR, "last_24_hours": 24 * HOUR, "all_hours": "UNBOUNDED"}
+# The inputs: means of the hourly values from so far back up to the hour before. None reaches
+# beyond a day, since an older level misleads on a machine that is wearing out.
+_LOOK_BACK = {"last_hour": HOUR, "last_6_hours": 6 * HOUR, "last_24_hours": 24 * HOUR}
 # With fewer training cases the longer means add more noise than they remove.
 _CASES_FOR_ALL_INPUTS = 200
 _NO_CHANGE = LinearModel(0.0, (Term("last_hour", 0.0, 1.0),))

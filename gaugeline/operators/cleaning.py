@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugeline.functions.aggregates import varies
 from gaugeline.functions.times import parse_datetime, utc_date
-from gaugeline.functions.values import all_of, has_text, is_finite, named, number, present, quoted
-from gaugeline.operators.columns import derive, derive_once
+from gaugeline.functions.values import all_of, has_text, is_finite, literal, named, number, only_if, present, quoted
+from gaugeline.operators.columns import derive, derive_once, filter_rows
 from gaugeline.plant import MEASURES, VOLT_HIGH
 
 
 def drop_negative(rows: DataFrame, column: str) -> DataFrame:
     """Remove the rows in which a sensor reads below zero; rows without a reading stay."""
-    return rows.where(f"{quoted(column)} IS NULL OR {quoted(column)} >= 0")
+    return filter_rows(rows, f"{quoted(column)} IS NULL OR {quoted(column)} >= 0")
 
 
 def drop_missing(rows: DataFrame) -> DataFrame:
@@ -68,3 +69,14 @@ def compact_copies(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     content = [quoted(name) for name in documents.columns if name != key]
     collapsed = documents.groupBy(content).agg(*named(**{key: f"min({quoted(key)})"}, copies="count(*)"))
     return collapsed.select(quoted(key), *content, "copies")
+
+
+def conflicts(telemetry: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The machines and times that have several different readings, and the measures in which those differ."""
+    readings = timed_readings(telemetry.where(present("machine_id")))
+    versions = readings.groupBy("machine_id", "event_time", *measures).agg(*named(copies="count(*)"))
+    differing = [only_if(f"{varies(name)} OR count({name}) NOT IN (0, count(*))", literal(name)) for name in measures]
+    moments = versions.groupBy("machine_id", "event_time").agg(
+        *named(readings="sum(copies)", versions="count(*)", measures=f"concat_ws(',', {', '.join(differing)})")
+    )
+    return moments.where("versions > 1")

@@ -34,8 +34,14 @@ def rename_and_drop(rows: DataFrame, renames: Mapping[str, str], drops: Sequence
 
 
 def filter_rows(rows: DataFrame, condition: Sql, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows that meet a condition given as SQL text, optionally narrowed to some columns."""
-    matching = rows.where(condition)
+    """The rows that meet a condition given as SQL text, optionally narrowed to some columns.
+
+    Tests on text, times and integers are pushed down to the scan, but not those on floating-point
+    columns. NaN ranks above every number, yet many Parquet writers leave it out of their statistics,
+    so a scan would skip row groups whose only matches are NaN.
+    """
+    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    matching = derive(rows, **{name: f"nanvl({quoted(name)}, {quoted(name)})" for name in floating}).where(condition)
     return matching if columns is None else select_columns(matching, columns)
 
 

@@ -44,8 +44,8 @@ def _earlier_rows(partition: Sequence[Sql], order: Sequence[Sql]) -> Sql:
 class Sequences:
     """Rows in ascending order, nulls first, within each key. Null is a key like any other.
 
-    Each method adds a column computed from the rows before the current one; it is null on a
-    key's first row. ``rows()`` returns the result.
+    Each method adds a column computed from the rows before the current one, of which a key's
+    first row has none. ``rows()`` returns the result.
     """
 
     _key: tuple[Sql, ...]
@@ -88,6 +88,17 @@ class Sequences:
         """Add the greatest value among the earlier rows."""
         return self._fold(name, value, _MAX)
 
+    def run_start(self, name: str, time: Sql, continues: Sql) -> Self:
+        """Add the ``time`` of the first row of the run that a row belongs to.
+
+        A row starts a new run unless ``continues`` is true for it.
+        """
+        opening = f"if({continues}, NULL, {time})"
+        marked = self.last_before(name, opening)
+        start = {name: f"coalesce({opening}, {quoted(name)})"}
+        sliced = None if marked._sliced is None else derive(marked._sliced, **start)
+        return replace(marked, _whole=derive(marked._whole, **start), _sliced=sliced)
+
     def rows(self) -> DataFrame:
         """All rows with the added columns."""
         if self._sliced is None:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gaugeline import settings
 from gaugeline.functions.values import all_of, named, only_if, quoted
@@ -44,6 +45,13 @@ def _same_values(columns: Sequence[str]) -> Column:
     return F.expr(all_of(f"ours.{name} <=> theirs.{name}" for name in map(quoted, columns)))
 
 
+def _bytes_in_memory(rows: DataFrame) -> int:
+    # A row has a word per column and two of overhead. Values other than numbers lie behind those.
+    variable = [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    widths = [str(8 * (len(rows.columns) + 2)), *(f"coalesce(octet_length(string({name})), 0)" for name in variable)]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+
+
 class Lookup:
     """A stored table with one row per key, to be joined to far more and unevenly spread rows.
 
@@ -54,7 +62,7 @@ class Lookup:
     def __init__(self, facts: DataFrame, key: str):
         self._facts = facts
         self._key = key
-        size = facts.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        size = _bytes_in_memory(facts)
         self.is_empty = size == 0
         self._small = size <= settings.threshold(facts.sparkSession, settings.BROADCAST_BYTES)
 

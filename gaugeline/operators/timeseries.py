@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugeline.functions.aggregates import varies
 from gaugeline.functions.times import DAY, HOUR, SECOND, floor_time, micros_between, seconds_between
 from gaugeline.functions.values import finite, is_finite, named, only_if, present
 from gaugeline.operators.cleaning import timed_readings
@@ -127,18 +128,15 @@ def episodes_above(
     """
     readings = process_sensors.where(present("unit_id", "date_time")).where(f"{probe} >= 0")
     points = readings.groupBy("unit_id", "date_time").agg(*named(value=f"max({probe})"))
-    continues = (
-        f"before.value > {limit} AND {micros_between('before.date_time', 'date_time')} <= {max_gap_seconds * SECOND}"
-    )
-    opens = f"if({continues}, NULL, date_time)"
+    in_time = f"{micros_between('before.date_time', 'date_time')} <= {max_gap_seconds * SECOND}"
     runs = (
         Sequences.of(points, ["unit_id"], ["date_time"], sized_by=readings)
         .previous("before", "date_time", "value")
-        .max_before("last_opened", opens)
+        .run_start("episode_start", "date_time", continues=f"before.value > {limit} AND {in_time}")
         .rows()
     )
-    above = derive(runs.where(f"value > {limit}"), episode_start=f"coalesce({opens}, last_opened)")
-    return above.groupBy("unit_id", "episode_start").agg(
+    episodes = runs.where(f"value > {limit}").groupBy("unit_id", "episode_start")
+    return episodes.agg(
         *named(
             episode_end="max(date_time)",
             points="count(*)",
@@ -148,6 +146,26 @@ def episodes_above(
     )
 
 
+def stuck_runs(telemetry: DataFrame, min_times: int = 5, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The periods in which a sensor gave the same finite value at ``min_times`` or more successive times.
+
+    A time at which the machine reported no such value, or several different ones, ends a period.
+    """
+    readings = timed_readings(finite_measures(telemetry, measures))
+    agreed = {name: only_if(f"NOT {varies(name)}", f"min({name})") for name in measures}
+    points = readings.groupBy("machine_id", "event_time").agg(*named(**agreed))
+    runs = Sequences.of(points, ["machine_id"], ["event_time"], sized_by=telemetry).previous("before", *measures)
+    for name in measures:
+        runs = runs.run_start(f"{name}_since", "event_time", continues=f"before.{name} = {name}")
+    cases = {name: {"value": name, "stuck_from": f"{name}_since"} for name in measures}
+    # Dropping each run's first point leaves only repeats, so healthy sensors are not shuffled again.
+    repeats = stack_rows(runs.rows(), ["machine_id", "event_time"], "measure", cases).where("stuck_from < event_time")
+    periods = repeats.groupBy("machine_id", "measure", "stuck_from").agg(
+        *named(stuck_until="max(event_time)", times="count(*) + 1", value="min(value)")
+    )
+    return periods.where(f"times >= {min_times}")
+
+
 def activity_blocks(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """First time, last time and number of each machine's messages per block of ``gap_seconds``.
 
@@ -162,13 +180,11 @@ def activity_blocks(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
 def sessions_from_blocks(blocks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Join ``activity_blocks`` into sessions, which more than the gap of silence separates."""
-    opens = f"if({micros_between('heard_until', 'first_time')} <= {gap_seconds * SECOND}, NULL, first_time)"
+    in_time = f"{micros_between('before.last_time', 'first_time')} <= {gap_seconds * SECOND}"
     runs = (
         Sequences.of(blocks, ["machine"], ["block"])
-        .max_before("heard_until", "last_time")
-        .max_before("last_opened", opens)
+        .previous("before", "last_time")
+        .run_start("session_start", "first_time", continues=in_time)
         .rows()
     )
-    return runs.groupBy("machine", *named(session_start=f"coalesce({opens}, last_opened)")).agg(
-        *named(session_end="max(last_time)", messages="sum(messages)")
-    )
+    return runs.groupBy("machine", "session_start").agg(*named(session_end="max(last_time)", messages="sum(messages)"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gaugeline.functions.times import SECOND, floor_time
+from gaugeline.functions.times import DAY, MILLISECOND, SECOND, floor_time, millis_between
 from gaugeline.functions.values import named, present
 from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import decode_csv_messages, decode_readings
@@ -47,6 +47,24 @@ def lateness(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_health(readings: DataFrame, reset_days: int = 365) -> DataFrame:
+    """What each device's times say about its clock, judged against the broker's.
+
+    A time after its own arrival is ``ahead``; one such message moves the watermark, and so closes
+    windows, for every device. A time more than ``reset_days`` before its arrival was ``reset``.
+    """
+    timed = derive(readings.where(present("timestamp", "machine")), lead=millis_between("received_at", "timestamp"))
+    return timed.groupBy("machine").agg(
+        *named(
+            messages="count(*)",
+            ahead="count_if(lead > 0)",
+            max_ahead_ms="greatest(max(lead), 0)",
+            reset=f"count_if(lead < {-reset_days * DAY // MILLISECOND})",
+            whole_seconds=f"count_if(timestamp = {floor_time('timestamp', SECOND)})",
+        )
+    )
+
+
 def message_losses(csv_messages: DataFrame) -> DataFrame:
     """Count each device's resent and lost messages and its restarts, from its message counter.
 

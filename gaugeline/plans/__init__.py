@@ -2,8 +2,8 @@
 
 Each is a function of a session and a data folder with the tables of ``schemas.TABLES``. It wires
 operators, jobs and sinks together with the plant's usual settings and returns a DataFrame. What
-a query stores on the way goes to shared scratch space and lasts as long as the application; call
-the jobs with sinks of your own to keep it.
+a query stores on the way goes to a new ``Workspace``; to build on earlier results, call the jobs
+with sinks of your own.
 """
 
 import inspect

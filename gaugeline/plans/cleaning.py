@@ -59,3 +59,8 @@ def replace_measure_values(spark: SparkSession, data_dir: str, old: float = 10,
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry without its repeated rows."""
     return cleaning.drop_duplicates(read_table(spark, data_dir, "telemetry"))
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines and times with readings that contradict each other, which dropping repeats leaves in."""
+    return cleaning.conflicts(read_table(spark, data_dir, "telemetry"))

@@ -69,6 +69,11 @@ def telemetry_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.reporting_gaps(read_table(spark, data_dir, "telemetry"), TWO_HOURS)
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a machine's sensor gave the same value five or more times in a row."""
+    return timeseries.stuck_runs(read_table(spark, data_dir, "telemetry"))
+
+
 def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of reporting machines and of different readings, per day and overall."""
     return sketches.daily_distinct(read_table(spark, data_dir, "telemetry"))

@@ -20,6 +20,12 @@ def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.lateness(on_topics(log, patterns=[TEMPERATURE_FEED.pattern]))
 
 
+def device_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each device's clock ran ahead, had been reset or gave only whole seconds."""
+    log = read_table(spark, data_dir, "sensor_messages", spread=True)
+    return traffic.clock_health(decode_readings(log, [ANY_TOPIC_FEED]))
+
+
 def message_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages, resends and restarts per device, from the message counters."""
     return traffic.message_losses(read_table(spark, data_dir, "csv_messages", spread=True))

@@ -1,9 +1,11 @@
-"""Scratch space for one run of a named query."""
+"""Where one run of a named query stores its outputs."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline import settings
 from gaugeline.formats import PARQUET, FileFormat, Schema
 from gaugeline.sinks.tables import AppendTable, SnapshotTable
 from gaugeline.storage import scratch_folder
@@ -13,11 +15,16 @@ logger = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A new shared folder for a query's tables and for the progress of its one stream."""
+    """A new shared folder for a query's tables and for the progress of its one stream.
+
+    It lasts as long as the application, unless ``settings.KEEP_DIR`` names a place to keep it.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = scratch_folder(spark, "query")
+        keep_dir = spark.conf.get(settings.KEEP_DIR, None)
+        self._folder = f"{keep_dir}/{uuid.uuid4().hex}" if keep_dir else scratch_folder(spark, "query")
+        logger.info("storing in %s", self._folder)
         self.run = Run(self.path("progress"))
 
     def path(self, name: str) -> str:

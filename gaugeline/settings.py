@@ -1,4 +1,4 @@
-"""Tuning thresholds, read from the Spark session so that a cluster can set them once."""
+"""The library's settings, read from the Spark session so that a cluster can set them once."""
 
 import re
 
@@ -12,6 +12,8 @@ BROADCAST_BYTES = "spark.gaugeline.broadcastBytes"
 PACKED_VALUES = "spark.gaugeline.packedValues"
 # Overrides ``state_partitions``.
 STATE_PARTITIONS = "spark.gaugeline.statePartitions"
+# A folder in which named queries leave their models, rejects and other side outputs for good.
+KEEP_DIR = "spark.gaugeline.keepDir"
 
 _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024, PACKED_VALUES: 100_000}
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,8 @@ from gaugeline.session import session_settings
 from gaugeline.sinks import Sink
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# Queries start one at a time, because each borrows the session's settings to do so.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,9 @@ class Run:
             handle(Batch(rows, number, f"{query_id.result()}-{number}"))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
         spark = stream.sparkSession
-        with session_settings(spark, _stream_settings(spark, self.checkpoint)):
+        with _STARTING, session_settings(spark, _stream_settings(spark, self.checkpoint)):
+            writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
             query = writer.start(checkpointLocation=self.checkpoint)
         query_id.set_result(query.id)
         return query

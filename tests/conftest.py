@@ -9,7 +9,7 @@ from gaugeline import settings
 from gaugeline.plans.sql import statement
 from gaugeline.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import ask_duckdb, write_tables
+from tests.support import LARGE_SCALE_PATHS, UNCOALESCED, UNUSUAL_SESSION, ask_duckdb, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        settings.STATE_PARTITIONS: "3",
     }
     session = build_session("gaugeline-tests", "local[*]", options=options)
     yield session
@@ -63,21 +65,17 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def uncoalesced(spark):
-    """Keep the partitions of small shuffles apart, as those of large ones would be."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, UNCOALESCED):
         yield
 
 
 @pytest.fixture
-def large_scale_paths(spark, uncoalesced):
-    """Thresholds so low that small tables take the routes meant for hot keys and huge lookups."""
-    lowered = {settings.HOT_KEY_ROWS: "5", settings.BROADCAST_BYTES: "0", settings.PACKED_VALUES: "60"}
-    with session_settings(spark, lowered):
+def large_scale_paths(spark):
+    with session_settings(spark, LARGE_SCALE_PATHS):
         yield
 
 
 @pytest.fixture
 def unusual_session(spark):
-    """A zone with daylight saving and a half-hour offset, and lenient SQL semantics."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
+    with session_settings(spark, UNUSUAL_SESSION):
         yield

@@ -10,6 +10,7 @@ from gaugeline import cli
 from gaugeline.formats import csv_format
 from gaugeline.jobs import archiving, documents, loads
 from gaugeline.jobs.plant_run import run_plant
+from gaugeline.models.linear import LinearModel
 from gaugeline.operators.decoding import decode_telemetry_lines
 from gaugeline.operators.ordering import sort_into_ranges
 from gaugeline.plans import catalog
@@ -155,6 +156,13 @@ def test_command_query_stores_its_result(spark, tmp_path, awkward_dir, expected,
     assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), expected("telemetry_distinct_count"))
 
 
+def test_command_query_can_keep_a_trained_model_and_its_error(spark, tmp_path, tiny_dir):
+    cli.main(["query", "process_soft_sensor", "--data", tiny_dir, "--keep", str(tmp_path)])
+    [kept] = tmp_path.iterdir()
+    assert len(LinearModel.load(spark, str(kept / "model")).terms) == 10
+    assert SnapshotTable(spark, str(kept / "report")).read().first().rmse > 0
+
+
 def test_command_list_describes_every_query(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

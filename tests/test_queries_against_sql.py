@@ -1,10 +1,13 @@
 """Every query that SQL can state returns what DuckDB computes from its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gaugeline.plans import catalog
 from gaugeline.plans.sql import stated_queries, statement
-from tests.support import ask_duckdb, assert_rows
+from gaugeline.session import session_settings
+from tests.support import LARGE_SCALE_PATHS, UNUSUAL_SESSION, ask_duckdb, assert_rows
 
 QUERIES = catalog()
 
@@ -21,41 +24,48 @@ WITH_LARGE_SCALE_PATH = [
     "readings_as_of_alignment",
     "shop_floor_transitions",
     "stream_range_alerts",
+    "stuck_sensor_runs",
     "telemetry_outliers",
 ]
 
-
-def check(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), ask_duckdb(data_dir, statement(name))
-    assert result.columns == expected.column_names
-    assert_rows(result, expected)
-    return expected.num_rows
+# Each scenario's data folder, session settings and queries.
+SCENARIOS = {
+    "plant": ("plant_dir", {}, stated_queries()),
+    "awkward": ("awkward_dir", {}, stated_queries()),
+    "unusual_session": ("awkward_dir", UNUSUAL_SESSION, stated_queries()),
+    "large_scale_paths": ("awkward_dir", LARGE_SCALE_PATHS, WITH_LARGE_SCALE_PATH),
+    "empty": ("empty_dir", {}, stated_queries()),
+}
+CASES = [(scenario, name) for scenario, (_, _, names) in SCENARIOS.items() for name in names]
+
+
+def run_both(spark, data_dir, settings, name):
+    session = spark.newSession()
+    with session_settings(session, settings):
+        return QUERIES[name](session, data_dir).toArrow(), ask_duckdb(data_dir, statement(name))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, run side by side because one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {}
+    for case in selected:
+        folder, settings, _ = SCENARIOS[case["scenario"]]
+        data_dir = request.getfixturevalue(folder)
+        futures[case["scenario"], case["name"]] = pool.submit(run_both, spark, data_dir, settings, case["name"])
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
 def test_every_statement_belongs_to_a_query():
     assert set(stated_queries()) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_plant_tables(spark, plant_dir, name):
-    assert check(spark, plant_dir, name) > 0
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, awkward_dir, name) > 0
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_session_zone_and_ansi_mode_play_no_role(spark, awkward_dir, unusual_session, name):
-    check(spark, awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", WITH_LARGE_SCALE_PATH)
-def test_large_scale_paths(spark, awkward_dir, large_scale_paths, name):
-    check(spark, awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize(("scenario", "name"), CASES)
+def test_query_matches_its_statement(outcomes, scenario, name):
+    result, expected = outcomes[scenario, name].result()
+    assert result.column_names == expected.column_names
+    assert_rows(result, expected)
+    assert expected.num_rows > 0 or scenario == "empty"

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from gaugeline.plans import catalog
-from tests.support import physical_plan
+from gaugeline.plans.cleaning import high_voltage_readings
+from tests.support import NAN, assert_rows, physical_plan, write_tables
 
 SHUFFLES = {
     "voltage_flags": 0,
@@ -44,11 +45,20 @@ def test_the_final_plan_has_no_extra_shuffle_python_worker_or_nested_loop(spark,
 
 
 def test_a_condition_and_its_columns_reach_the_scan(spark, tiny_dir):
-    plan = plan_of(spark, tiny_dir, "high_voltage_readings")
-    assert "GreaterThan(volt,200.0)" in plan
+    plan = physical_plan(high_voltage_readings(spark, tiny_dir, "volt > 200 AND machine_id = 'm-1'"))
+    assert "EqualTo(machine_id,m-1)" in plan
     assert "ReadSchema: struct<datetime:string,machine_id:string,volt:double>" in plan
 
 
+def test_parquet_statistics_do_not_hide_nan_from_a_condition(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"telemetry": [(None, "m", volt, None, None, None) for volt in (1.0, NAN)]})
+    assert_rows(high_voltage_readings(spark, data_dir), [(None, "m", NAN)])
+
+
+def test_dropping_negative_readings_reaches_the_scan(spark, tiny_dir):
+    assert "GreaterThanOrEqual(t_data_1_1,0)" in plan_of(spark, tiny_dir, "process_sensor_summary")
+
+
 def test_a_span_reads_only_its_days(spark, tiny_dir):
     plan = plan_of(spark, tiny_dir, "archive_range_scan")
     assert re.search(r"PartitionFilters: \[[^]]*>= 2025-03-01[^]]*<= 2025-03-03", plan)
