@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.functions.aggregates import varies
 from gaugeline.functions.values import Sql, all_of, is_finite, named, number, present
-from gaugeline.operators.columns import derive
+from gaugeline.operators.columns import derive, derive_once
 from gaugeline.operators.skew import Lookup
 from gaugeline.plant import MEASURES
 
@@ -55,7 +55,7 @@ def _factored_moments(telemetry: DataFrame, measures: Sequence[str], min_reading
         return f"try_divide({correlation} - {explained(i, j)}, factor_{j}_{j})"
 
     for j in range(len(measures)):
-        machines = derive(machines, **{f"factor_{j}_{j}": f"sqrt(greatest(1 - {explained(j, j)}, 0D))"})
+        machines = derive_once(machines, **{f"factor_{j}_{j}": f"sqrt(greatest(1 - {explained(j, j)}, 0D))"})
         machines = derive(machines, **{f"factor_{i}_{j}": below_diagonal(i, j) for i in range(j + 1, len(measures))})
     return machines
 

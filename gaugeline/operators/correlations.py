@@ -6,13 +6,13 @@ by which measures they lack, so that each sensor is tracked once, and every pair
 together from those few parts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from gaugeline.functions.aggregates import last_present
 from gaugeline.functions.values import Sql, is_finite, named, only_if, present
-from gaugeline.operators.columns import derive, stack_rows
+from gaugeline.operators.columns import derive, derive_once, stack_rows
 from gaugeline.operators.profiles import finite_measures
 from gaugeline.plant import MEASURE_PAIRS, MEASURES
 
@@ -43,8 +43,8 @@ def profiles_from_parts(
         readings = f"sum({only_if(present(f'avg_{name}'), 'readings')})"
         statistics[f"avg_{name}"] = f"sum(readings * avg_{name}) / {readings}"
         statistics |= {f"{kind}_{name}": f"{kind}({kind}_{name})" for kind in ("min", "max")}
-    statistics |= {f"corr_{left}_{right}": _correlation(left, right) for left, right in pairs}
-    return _by_machine(parts, measures).agg(*named(**statistics)).where(is_finite(*statistics))
+    profiles = _merge_parts(parts, measures, pairs, statistics)
+    return profiles.where(f"forall(array({', '.join(profiles.columns[1:])}), x -> {is_finite('x')})")
 
 
 def machine_profiles(
@@ -61,19 +61,22 @@ def pair_correlations(telemetry: DataFrame, pairs: Pairs = MEASURE_PAIRS) -> Dat
     for left, right in pairs:
         pair = f"{left}_{right}"
         statistics[f"readings_{pair}"] = f"coalesce({_over_pair('sum', 'readings', left, right)}, 0)"
-        statistics[f"corr_{pair}"] = _correlation(left, right)
         cases[pair] = {"readings": f"readings_{pair}", "correlation": f"corr_{pair}"}
     parts = profile_parts(finite_measures(telemetry, measures), measures, pairs)
-    return stack_rows(_by_machine(parts, measures).agg(*named(**statistics)), ["machine_id"], "pair", cases)
+    return stack_rows(_merge_parts(parts, measures, pairs, statistics), ["machine_id"], "pair", cases)
 
 
-def _by_machine(parts: DataFrame, measures: Sequence[str]) -> GroupedData:
+def _merge_parts(parts: DataFrame, measures: Sequence[str], pairs: Pairs, statistics: Mapping[str, Sql]) -> DataFrame:
+    """Per machine, some aggregates of its parts and then the correlation of each pair."""
     # Measured from the mean of the largest part, the offsets are small and their squares do not cancel.
     offsets = {
         f"offset_{name}": f"avg_{name} - {last_present(f'avg_{name}', 'readings')} OVER (PARTITION BY machine_id)"
         for name in measures
     }
-    return derive(parts, **offsets).groupBy("machine_id")
+    ratios = {f"{left}_{right}": _correlation(left, right) for left, right in pairs}
+    machines = derive(parts, **offsets).groupBy("machine_id").agg(*named(**statistics, **ratios))
+    bounded = {f"corr_{pair}": only_if(is_finite(pair), f"greatest(least({pair}, 1D), -1D)") for pair in ratios}
+    return derive_once(machines, **bounded).drop(*ratios)
 
 
 def _over_pair(aggregate: str, value: Sql, left: str, right: str) -> Sql:
@@ -87,13 +90,13 @@ def _correlation(left: str, right: str) -> Sql:
         return _over_pair("sum", f"readings * ({value})", left, right)
 
     def co_moment(within: Sql, x: str, y: str) -> Sql:
-        of_means = f"{weighted_sum(f'offset_{x}')} * {weighted_sum(f'offset_{y}')} / {weighted_sum('1')}"
-        return f"({weighted_sum(f'{within} + offset_{x} * offset_{y}')} - {of_means})"
+        """The covariance within and between the parts, times the square of the count, which cancels."""
+        of_means = f"{weighted_sum(f'offset_{x}')} * {weighted_sum(f'offset_{y}')}"
+        return f"({weighted_sum('1D')} * {weighted_sum(f'{within} + offset_{x} * offset_{y}')} - {of_means})"
 
     def varies(name: str) -> Sql:
         return f"{_over_pair('min', f'min_{name}', left, right)} < {_over_pair('max', f'max_{name}', left, right)}"
 
     spreads = " * ".join(f"sqrt({co_moment(f'var_pop_{name}', name, name)})" for name in (left, right))
     ratio = f"try_divide({co_moment(f'covar_{left}_{right}', left, right)}, {spreads})"
-    defined = f"{varies(left)} AND {varies(right)} AND abs({ratio}) < double('Infinity')"
-    return only_if(defined, f"greatest(least({ratio}, 1D), -1D)")
+    return only_if(f"{varies(left)} AND {varies(right)}", ratio)

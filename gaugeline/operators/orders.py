@@ -50,6 +50,7 @@ def aged_quantities(events: DataFrame, min_age: int = SETTLING_SECONDS) -> DataF
     """
     bookings = events.where(present("date_start", "data_quantity"))
     second = "unix_seconds(date_start)"
+    # The steps sort by name, so a quantity that has just aged counts for a booking in that second.
     steps = {
         "aged": {"second": f"{second} + {min_age}", "record_id": "NULL", "date_start": "NULL"},
         "booked": {"second": second, "record_id": "record_id", "date_start": "date_start"},
@@ -57,7 +58,7 @@ def aged_quantities(events: DataFrame, min_age: int = SETTLING_SECONDS) -> DataF
     timeline = stack_rows(bookings, ["of_id", "data_quantity"], "step", steps)
     summed = (
         Sequences.of(timeline, ["of_id"], ["second", "step", "date_start", "record_id"], sized_by=bookings)
-        .sum_before("aged_sum", "if(step = 'aged', data_quantity, 0)")
+        .sum_before(aged_sum="if(step = 'aged', data_quantity, 0)")
         .rows()
     )
     return summed.where("step = 'booked'").selectExpr(
@@ -151,7 +152,7 @@ def busy_time(events: DataFrame) -> DataFrame:
         "*", f"explode(sequence(floor(start / {_DAY_MS}), floor((finish - 1) / {_DAY_MS}))) AS day"
     )
     pieces = derive(days, start=f"greatest(start, day * {_DAY_MS})", finish=f"least(finish, (day + 1) * {_DAY_MS})")
-    swept = Sequences.of(pieces, ["line_id", "day"], ["start"]).max_before("covered_until", "finish").rows()
+    swept = Sequences.of(pieces, ["line_id", "day"], ["start"]).max_before(covered_until="finish").rows()
     totals = swept.groupBy("line_id", "day").agg(
         *named(busy_ms="sum(greatest(finish - greatest(start, covered_until), 0))")
     )

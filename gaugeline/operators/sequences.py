@@ -5,7 +5,7 @@ ordinary keys, and they get exactly that. The rows of a hot key are instead cut
 slices. Each slice is a window of its own, and what the slices before it add up to is carried in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -35,17 +35,20 @@ _MAX = _Fold("max({})".format, "max({})".format, "greatest({}, {})".format)
 _LAST = _Fold("last({}, true)".format, lambda value: last_present(value, "_row"), "coalesce({1}, {0})".format)
 
 
-def _earlier_rows(partition: Sequence[Sql], order: Sequence[Sql]) -> Sql:
+def _over_earlier_rows(
+    rows: DataFrame, partition: Sequence[Sql], order: Sequence[Sql], fold: _Fold, values: Mapping[str, Sql]
+) -> DataFrame:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
+    window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
+    return derive(rows, **{name: f"{fold.running(value)} {window}" for name, value in values.items()})
 
 
 @dataclass(frozen=True)
 class Sequences:
     """Rows in ascending order, nulls first, within each key. Null is a key like any other.
 
-    Each method adds a column computed from the rows before the current one, of which a key's
-    first row has none. ``rows()`` returns the result.
+    The methods add one column per keyword, computed from the rows before the current one, of
+    which a key's first row has none. ``rows()`` returns the result.
     """
 
     _key: tuple[Sql, ...]
@@ -74,30 +77,27 @@ class Sequences:
 
     def previous(self, name: str, *columns: str) -> Self:
         """Add a struct with some columns of the row just before."""
-        return self.last_before(name, f"struct({', '.join(map(quoted, columns))})")
+        return self.last_before(**{name: f"struct({', '.join(map(quoted, columns))})"})
 
-    def last_before(self, name: str, value: Sql) -> Self:
+    def last_before(self, /, **values: Sql) -> Self:
         """Add the latest non-null value among the earlier rows."""
-        return self._fold(name, value, _LAST)
+        return self._fold(_LAST, values)
 
-    def sum_before(self, name: str, value: Sql) -> Self:
+    def sum_before(self, /, **values: Sql) -> Self:
         """Add the sum over the earlier rows."""
-        return self._fold(name, value, _SUM)
+        return self._fold(_SUM, values)
 
-    def max_before(self, name: str, value: Sql) -> Self:
+    def max_before(self, /, **values: Sql) -> Self:
         """Add the greatest value among the earlier rows."""
-        return self._fold(name, value, _MAX)
+        return self._fold(_MAX, values)
 
-    def run_start(self, name: str, time: Sql, continues: Sql) -> Self:
-        """Add the ``time`` of the first row of the run that a row belongs to.
-
-        A row starts a new run unless ``continues`` is true for it.
-        """
-        opening = f"if({continues}, NULL, {time})"
-        marked = self.last_before(name, opening)
-        start = {name: f"coalesce({opening}, {quoted(name)})"}
-        sliced = None if marked._sliced is None else derive(marked._sliced, **start)
-        return replace(marked, _whole=derive(marked._whole, **start), _sliced=sliced)
+    def run_start(self, time: Sql, /, **continues: Sql) -> Self:
+        """Add the ``time`` of the first row of a run. A row starts a new run unless the condition holds."""
+        openings = {name: f"if({condition}, NULL, {time})" for name, condition in continues.items()}
+        starts = {name: f"coalesce({opening}, {quoted(name)})" for name, opening in openings.items()}
+        marked = self.last_before(**openings)
+        sliced = None if marked._sliced is None else derive(marked._sliced, **starts)
+        return replace(marked, _whole=derive(marked._whole, **starts), _sliced=sliced)
 
     def rows(self) -> DataFrame:
         """All rows with the added columns."""
@@ -105,18 +105,23 @@ class Sequences:
             return self._whole
         return self._whole.unionByName(self._sliced.drop("_slice", "_row"))
 
-    def _fold(self, name: str, value: Sql, fold: _Fold) -> Self:
-        whole = derive(self._whole, **{name: f"{fold.running(value)} {_earlier_rows(self._key, self._order)}"})
-        sliced = None if self._sliced is None else self._fold_slices(name, value, fold)
+    def _fold(self, fold: _Fold, values: Mapping[str, Sql]) -> Self:
+        whole = _over_earlier_rows(self._whole, self._key, self._order, fold, values)
+        sliced = None if self._sliced is None else self._fold_slices(fold, values)
         return replace(self, _whole=whole, _sliced=sliced)
 
-    def _fold_slices(self, name: str, value: Sql, fold: _Fold) -> DataFrame:
+    def _fold_slices(self, fold: _Fold, values: Mapping[str, Sql]) -> DataFrame:
         part = (*self._key, "_slice")
+        inside = _over_earlier_rows(self._sliced, part, ["_row"], fold, values)
         # One row per slice, plus one for each hot key that begins inside a slice: safe to broadcast.
-        totals = self._sliced.groupBy(*part).agg(*named(_total=fold.total(value)))
-        carried = derive(totals, _carried=f"{fold.running('_total')} {_earlier_rows(self._key, ['_slice'])}")
-        inside = derive(self._sliced, _inside=f"{fold.running(value)} {_earlier_rows(part, ['_row'])}")
+        totals = self._sliced.groupBy(*part).agg(*named(**{name: fold.total(values[name]) for name in values}))
+        carried = _over_earlier_rows(totals, self._key, ["_slice"], fold, {name: quoted(name) for name in values})
         same_part = F.expr(all_of(f"inside.{column} <=> carried.{column}" for column in part))
-        joined = inside.alias("inside").join(F.broadcast(carried).alias("carried"), same_part)
-        result = f"{fold.combine('_carried', '_inside')} AS {quoted(name)}"
-        return joined.selectExpr("inside.*", result).drop("_inside")
+        return (
+            inside.alias("inside")
+            .join(F.broadcast(carried).alias("carried"), same_part)
+            .selectExpr(
+                *(f"inside.{name}" for name in map(quoted, self._sliced.columns)),
+                *(f"{fold.combine(f'carried.{name}', f'inside.{name}')} AS {name}" for name in map(quoted, values)),
+            )
+        )

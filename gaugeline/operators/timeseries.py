@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.functions.aggregates import varies
 from gaugeline.functions.times import DAY, HOUR, SECOND, floor_time, micros_between, seconds_between
-from gaugeline.functions.values import finite, is_finite, named, only_if, present
+from gaugeline.functions.values import finite, is_finite, named, only_if, present, struct_of
 from gaugeline.operators.cleaning import timed_readings
 from gaugeline.operators.columns import derive, stack_rows
 from gaugeline.operators.profiles import finite_measures
@@ -96,6 +96,7 @@ def align_as_of(readings: DataFrame, lead: str, others: Sequence[str], tolerance
     to the greatest ``doc_id``. Offers and requests are merged into one sequence per machine,
     so no pairs of readings are ever formed.
     """
+    # The roles sort by name, so at equal times all offers come before the requests.
     roles = {
         "offer": {lead: "NULL", **{name: finite(name) for name in others}},
         "request": {lead: finite(lead), **dict.fromkeys(others, "NULL")},
@@ -104,14 +105,13 @@ def align_as_of(readings: DataFrame, lead: str, others: Sequence[str], tolerance
     entries = stack_rows(located, ["doc_id", "machine", "event_time"], "role", roles)
     entries = entries.where(present(f"coalesce({', '.join((lead, *others))})"))
     sequences = Sequences.of(entries, ["machine"], ["event_time", "role", "doc_id"], sized_by=located)
-    columns = []
-    for name in others:
-        offer = f"latest_{name}"
-        sequences = sequences.last_before(offer, only_if(present(name), f"struct({name}, event_time)"))
-        fresh = f"{micros_between(f'{offer}.event_time', 'event_time')} <= {tolerance_seconds * SECOND}"
-        columns.append(f"{only_if(fresh, f'{offer}.{name}')} AS {name}")
-        columns.append(f"{only_if(fresh, f'{offer}.event_time')} AS {name}_time")
-    return sequences.rows().where("role = 'request'").selectExpr("doc_id", "machine", "event_time", lead, *columns)
+    offers = {f"latest_{name}": only_if(present(name), struct_of(value=name, time="event_time")) for name in others}
+    requests = sequences.last_before(**offers).rows().where("role = 'request'")
+    matches = {}
+    for name, offer in zip(others, offers):
+        fresh = f"{micros_between(f'{offer}.time', 'event_time')} <= {tolerance_seconds * SECOND}"
+        matches |= {name: only_if(fresh, f"{offer}.value"), f"{name}_time": only_if(fresh, f"{offer}.time")}
+    return requests.select("doc_id", "machine", "event_time", lead, *named(**matches))
 
 
 def episodes_above(
@@ -132,7 +132,7 @@ def episodes_above(
     runs = (
         Sequences.of(points, ["unit_id"], ["date_time"], sized_by=readings)
         .previous("before", "date_time", "value")
-        .run_start("episode_start", "date_time", continues=f"before.value > {limit} AND {in_time}")
+        .run_start("date_time", episode_start=f"before.value > {limit} AND {in_time}")
         .rows()
     )
     episodes = runs.where(f"value > {limit}").groupBy("unit_id", "episode_start")
@@ -154,12 +154,15 @@ def stuck_runs(telemetry: DataFrame, min_times: int = 5, measures: Sequence[str]
     readings = timed_readings(finite_measures(telemetry, measures))
     agreed = {name: only_if(f"NOT {varies(name)}", f"min({name})") for name in measures}
     points = readings.groupBy("machine_id", "event_time").agg(*named(**agreed))
-    runs = Sequences.of(points, ["machine_id"], ["event_time"], sized_by=telemetry).previous("before", *measures)
-    for name in measures:
-        runs = runs.run_start(f"{name}_since", "event_time", continues=f"before.{name} = {name}")
+    runs = (
+        Sequences.of(points, ["machine_id"], ["event_time"], sized_by=telemetry)
+        .previous("before", *measures)
+        .run_start("event_time", **{f"{name}_since": f"before.{name} = {name}" for name in measures})
+        .rows()
+    )
     cases = {name: {"value": name, "stuck_from": f"{name}_since"} for name in measures}
     # Dropping each run's first point leaves only repeats, so healthy sensors are not shuffled again.
-    repeats = stack_rows(runs.rows(), ["machine_id", "event_time"], "measure", cases).where("stuck_from < event_time")
+    repeats = stack_rows(runs, ["machine_id", "event_time"], "measure", cases).where("stuck_from < event_time")
     periods = repeats.groupBy("machine_id", "measure", "stuck_from").agg(
         *named(stuck_until="max(event_time)", times="count(*) + 1", value="min(value)")
     )
@@ -184,7 +187,7 @@ def sessions_from_blocks(blocks: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     runs = (
         Sequences.of(blocks, ["machine"], ["block"])
         .previous("before", "last_time")
-        .run_start("session_start", "first_time", continues=in_time)
+        .run_start("first_time", session_start=in_time)
         .rows()
     )
     return runs.groupBy("machine", "session_start").agg(*named(session_end="max(last_time)", messages="sum(messages)"))

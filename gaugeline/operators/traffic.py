@@ -35,7 +35,7 @@ def lateness(messages: DataFrame) -> DataFrame:
         readings.selectExpr("topic", "received_at", "unix_millis(timestamp) AS sent", "machine"), "arrivals"
     )
     # Messages that arrive together are taken oldest first, so none of them makes another look late.
-    seen = Sequences.of(arrivals, ["topic"], ["received_at", "sent"]).max_before("newest", "sent").rows()
+    seen = Sequences.of(arrivals, ["topic"], ["received_at", "sent"]).max_before(newest="sent").rows()
     return derive(seen, lag="greatest(newest - sent, 0)").groupBy("machine").agg(
         *named(
             readings="count(*)",

@@ -1,5 +1,7 @@
 """An archive with one folder per day."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from gaugeline.operators.skew import rows_in, rows_not_in
@@ -30,10 +32,16 @@ class DailyArchive(SnapshotTable):
             # An anti join could broadcast only the archive. Finding the known rows first lets Spark
             # broadcast the offer when it measures it as small, so that the archive is not shuffled.
             missing = rows_not_in(offered, rows_in(stored, offered))
-            self._writer(missing.to(stored.schema)).mode("append").save(folders[0])
+            self._append(missing.to(stored.schema), folders[0])
         finally:
             offered.unpersist()
 
+    def _append(self, rows: DataFrame, folder: str) -> None:
+        # Appends stage their files under an attempt number that is otherwise always 0, so this one
+        # would also commit whatever a killed one left behind.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").save(folder)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers the stragglers of a day into few files and splits a large day among tasks.
         return super()._writer(rows.hint("rebalance", "date")).partitionBy("date")

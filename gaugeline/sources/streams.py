@@ -30,6 +30,7 @@ KAFKA_COLUMNS = {
 }
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+_BATCH_MESSAGES_PER_CORE = 5_000_000
 
 
 def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
@@ -80,6 +81,7 @@ def message_stream(
     """
     if source.startswith(KAFKA_PREFIX):
         options = kafka_options(source.removeprefix(KAFKA_PREFIX), topics, patterns)
+        options["maxOffsetsPerTrigger"] = str(spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE)
         return as_messages(provider_stream(spark, "kafka", options=options), KAFKA_COLUMNS)
     return on_topics(parquet_stream(spark, source, schemas.MESSAGES), topics, patterns)
 

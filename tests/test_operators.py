@@ -148,16 +148,16 @@ def test_sliced_sequences_match_a_plain_loop(spark, large_scale_paths, seed):
     sequences = (
         Sequences.of(literal_table(spark, rows, "key string, place int, value int"), ["key"], ["place"])
         .previous("before", "place")
-        .sum_before("total", "value")
-        .max_before("peak", "value")
-        .last_before("latest", "value")
+        .sum_before(total="value")
+        .max_before(peak="value")
+        .last_before(latest="value")
     )
     assert_rows(sequences.rows(), expected)
 
 
 def test_no_task_gets_a_hot_key_even_if_all_its_rows_are_copies(spark, large_scale_paths):
     rows = spark.range(0, 30_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS place")
-    assert largest_task(Sequences.of(rows, ["key"], ["place"]).sum_before("earlier", "1").rows()) < 4000
+    assert largest_task(Sequences.of(rows, ["key"], ["place"]).sum_before(earlier="1").rows()) < 4000
 
 
 def test_equal_rows_are_sorted_by_several_tasks_and_numbered_without_gaps(spark, uncoalesced):

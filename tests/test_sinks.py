@@ -12,7 +12,7 @@ from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from gaugeline.sources.tables import literal_table
 from tests.awkward_tables import ODD_LABELS
-from tests.support import INF, NAN, assert_rows, at
+from tests.support import INF, NAN, assert_rows, at, write_parquet
 
 KEYED = "k string, a int, b int"
 DAY_1, DAY_2, DAY_3 = (date(2025, 3, day) for day in (1, 2, 3))
@@ -108,6 +108,17 @@ def test_adding_to_an_archive_touches_only_days_that_gain_a_row(spark, tmp_path)
     assert f"date={DAY_1}" not in {path.parent.name for path in after - before}
 
 
+def test_files_left_by_a_killed_merge_do_not_reach_the_archive(spark, tmp_path):
+    archive = DailyArchive(spark, str(tmp_path))
+    archive.write(literal_table(spark, [("old", DAY_1)], "name string, date date"))
+    [folder] = tmp_path.iterdir()
+    # Where a task leaves its output until the whole job commits.
+    finished_task = folder / "_temporary" / "0" / "task_202503010000_0001_m_000000"
+    write_parquet(finished_task / f"date={DAY_1}" / "part-0.parquet", [("new",)], "name string")
+    archive.add_missing(literal_table(spark, [("new", DAY_1)], "name string, date date"))
+    assert_rows(archive.read(), [("old", DAY_1), ("new", DAY_1)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = storage.scratch_folder(spark, "test"), storage.scratch_folder(spark, "test")
     assert first != second
