@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 from gaugeline import schemas, settings
 from gaugeline.formats import JSON_LINES, PARQUET, csv_format
+from gaugeline.jobs.archiving import backfill
+from gaugeline.jobs.loads import validate_telemetry_files
 from gaugeline.jobs.plant_run import STAGE_NAMES, run_plant
 from gaugeline.plans import catalog
 from gaugeline.plant import MAIN_FEEDS, Feed
 from gaugeline.session import build_session, session_settings
 from gaugeline.sinks import Sink, connectors
+from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.console import Console
 from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable, file_topic
+from gaugeline.sources.files import read_numbered_lines, read_telemetry_files
 from gaugeline.sources.streams import KAFKA_PREFIX, line_stream, message_stream, parquet_stream
 from gaugeline.streaming.ingest import MESSAGE_KEY, ingest_topics, ingest_with_quarantine, republish
 from gaugeline.streaming.runner import Run
@@ -24,6 +28,7 @@ from gaugeline.streaming.views import LIVE_VIEWS, WRITE_INTERVAL
 
 _FORMATS = {"parquet": PARQUET, "json": JSON_LINES, "csv": csv_format(header=True)}
 _SOURCE_HELP = "kafka://host:port, or the path of a message log in Parquet"
+_FOLDER_HELP = "folder of headerless telemetry CSV files"
 _TARGET_HELP = "a folder, mongodb://host/database.collection, cassandra://host/keyspace.table or 'console'"
 
 
@@ -83,6 +88,19 @@ def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     republish(readings, "doc_id", topic, Run(args.checkpoint, args.every)).awaitTermination()
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    accepted, quarantine = (SnapshotTable(spark, f"{args.output}/{name}") for name in ("telemetry", "quarantine"))
+    report = SnapshotTable(spark, f"{args.output}/report")
+    report.write(validate_telemetry_files(read_numbered_lines(spark, args.source), accepted, quarantine))
+    report.read().show(truncate=False)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive = DailyArchive(spark, args.archive, schemas.ARCHIVED_TELEMETRY)
+    days = backfill(archive, read_telemetry_files(spark, args.source))
+    days.where("rows_added > 0").orderBy("date").show(truncate=False)
+
+
 def _run_plant(spark: SparkSession, args: argparse.Namespace) -> None:
     run_plant(spark, args.data, args.output, args.stages).show(truncate=False)
 
@@ -132,13 +150,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--quarantine", help="keep faulty messages in this target instead of storing nulls")
     view = stream("view", _keep_view, "keep a live aggregate of the topics in a keyed table", _SOURCE_HELP)
     view.add_argument("view", choices=LIVE_VIEWS)
-    stream("profile", _profile_files, "store running machine profiles", "folder of headerless telemetry CSV files")
+    stream("profile", _profile_files, "store running machine profiles", _FOLDER_HELP)
     stream("lines", _store_lines, "store every line of a text feed", "socket://host:port, or a folder")
     outgoing = stream(
         "republish", _republish, "publish stored readings", "readings in Parquet", "kafka://host:port, or a folder"
     )
     outgoing.add_argument("--topic", required=True, help="name of the outgoing topic")
 
+    validate = command("validate", _validate, "sort dropped files into typed rows and quarantined lines")
+    validate.add_argument("--source", required=True, help=_FOLDER_HELP)
+    validate.add_argument("--output", required=True, help="folder for the rows, the quarantine and the report")
+    merge = command("backfill", _backfill, "merge dropped files into the daily archive without duplicates")
+    merge.add_argument("--source", required=True, help=_FOLDER_HELP)
+    merge.add_argument("--archive", required=True, help="folder of the archive; created if there is none")
     plant = command("run", _run_plant, "run the plant's stages in order and report their row counts")
     plant.add_argument("--data", required=True, help="folder with the plant's tables")
     plant.add_argument("--output", required=True, help="folder for the stages' results")

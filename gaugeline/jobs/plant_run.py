@@ -3,16 +3,18 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.functions.values import literal, named
 from gaugeline.jobs.loads import screen_process_readings
 from gaugeline.operators.decoding import decode_telemetry_lines
 from gaugeline.operators.orders import link_previous, tidy_events
 from gaugeline.sinks.tables import AppendTable, SnapshotTable
 from gaugeline.sources.streams import stream_table
-from gaugeline.sources.tables import literal_table, read_table
+from gaugeline.sources.tables import read_table
 from gaugeline.streaming.ingest import ingest_topics
 from gaugeline.streaming.runner import Run
 from gaugeline.streaming.telemetry import store_running_profiles
@@ -72,12 +74,19 @@ def run_plant(spark: SparkSession, data_dir: str, output: str, stages: Sequence[
     """
     if not stages or not set(stages) <= set(STAGE_NAMES):
         raise ValueError(f"choose stages among {', '.join(STAGE_NAMES)}, not {list(stages)}")
-    lines = []
+    reports = []
     for number, stage in enumerate(STAGES, start=1):
         if stage.name not in stages:
             continue
         started = time.monotonic()
         stored = stage.store(stage.read(spark, data_dir, stage.table), f"{output}/{stage.name}")
         logger.info("stage %s took %.1f s", stage.name, time.monotonic() - started)
-        lines.append((number, stage.name, read_table(spark, data_dir, stage.table).count(), stored.count()))
-    return literal_table(spark, lines, "stage_no int, stage string, rows_in bigint, rows_out bigint")
+        reports.append(_row_counts(number, stage.name, read_table(spark, data_dir, stage.table), stored))
+    return reduce(DataFrame.union, reports)
+
+
+def _row_counts(number: int, name: str, taken: DataFrame, stored: DataFrame) -> DataFrame:
+    rows = taken.selectExpr("false AS stored").union(stored.selectExpr("true AS stored"))
+    return rows.agg(
+        *named(stage_no=str(number), stage=literal(name), rows_in="count_if(NOT stored)", rows_out="count_if(stored)")
+    )

@@ -20,11 +20,20 @@ def _usable(sensor: str) -> Sql:
     return only_if(f"{is_finite(sensor)} AND {sensor} >= 0", f"double({sensor})")
 
 
-_INPUTS = {f"usable_{sensor}": _usable(sensor) for sensor in PROCESS_SENSORS if sensor != WATCHED_PROBE}
+def _usable_or_neighbour(sensor: str) -> Sql:
+    same_zone = [probe for probe in PROBES if probe.rpartition("_")[0] == sensor.rpartition("_")[0]]
+    neighbours = [probe for probe in same_zone if probe not in (sensor, WATCHED_PROBE)]
+    return f"coalesce({', '.join(map(_usable, [sensor, *neighbours]))})"
+
+
+_INPUTS = {f"usable_{sensor}": _usable_or_neighbour(sensor) for sensor in PROCESS_SENSORS if sensor != WATCHED_PROBE}
 
 
 def train_soft_sensor(readings: DataFrame) -> LinearModel:
-    """Learn the watched probe from the other sensors. A broken input counts as its mean."""
+    """Learn the watched probe from the other sensors.
+
+    A broken input is replaced by another probe of its zone, and by its own mean if there is none.
+    """
     examples = derive(readings, **_INPUTS, target=_usable(WATCHED_PROBE)).where(present("target"))
     return LinearModel.fit(measure_moments(examples, [*_INPUTS, "target"]), list(_INPUTS))
 

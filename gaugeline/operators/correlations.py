@@ -10,13 +10,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugeline.functions.aggregates import last_present
-from gaugeline.functions.values import Sql, is_finite, named, only_if, present
+from gaugeline.functions.values import Sql, all_of, is_finite, named, only_if, present
 from gaugeline.operators.columns import derive, derive_once, stack_rows
 from gaugeline.operators.profiles import finite_measures
 from gaugeline.plant import MEASURE_PAIRS, MEASURES
 
-Pairs = Sequence[tuple[str, str]]
+Pair = tuple[str, str]
+Pairs = Sequence[Pair]
 
 
 def profile_parts(
@@ -35,8 +35,8 @@ def profiles_from_parts(
 ) -> DataFrame:
     """Mean and extremes of each measure and the correlation of each pair, per machine.
 
-    A machine is left out unless all of these are finite: so is one with a single reading, and
-    one with a sensor that is constant, is missing or reports NaN or an infinity.
+    A machine is kept only if all of these are finite. That leaves out one with a single reading,
+    and one with a sensor that is constant, is missing or reports NaN or an infinity.
     """
     statistics = {}
     for name in measures:
@@ -57,46 +57,45 @@ def machine_profiles(
 def pair_correlations(telemetry: DataFrame, pairs: Pairs = MEASURE_PAIRS) -> DataFrame:
     """Each machine's correlation per sensor pair over finite readings, with their number."""
     measures = sorted({name for pair in pairs for name in pair})
-    statistics, cases = {}, {}
-    for left, right in pairs:
-        pair = f"{left}_{right}"
-        statistics[f"readings_{pair}"] = f"coalesce({_over_pair('sum', 'readings', left, right)}, 0)"
-        cases[pair] = {"readings": f"readings_{pair}", "correlation": f"corr_{pair}"}
+    statistics = {f"readings_{_label(pair)}": f"coalesce({_over_pair('sum', 'readings', pair)}, 0)" for pair in pairs}
+    cases = {label: {"readings": f"readings_{label}", "correlation": f"corr_{label}"} for label in map(_label, pairs)}
     parts = profile_parts(finite_measures(telemetry, measures), measures, pairs)
     return stack_rows(_merge_parts(parts, measures, pairs, statistics), ["machine_id"], "pair", cases)
 
 
 def _merge_parts(parts: DataFrame, measures: Sequence[str], pairs: Pairs, statistics: Mapping[str, Sql]) -> DataFrame:
     """Per machine, some aggregates of its parts and then the correlation of each pair."""
-    # Measured from the mean of the largest part, the offsets are small and their squares do not cancel.
-    offsets = {
-        f"offset_{name}": f"avg_{name} - {last_present(f'avg_{name}', 'readings')} OVER (PARTITION BY machine_id)"
-        for name in measures
-    }
-    ratios = {f"{left}_{right}": _correlation(left, right) for left, right in pairs}
+    offsets = {_offset(name, pair): _distance_from_pair_mean(name, pair) for pair in pairs for name in pair}
+    ratios = {_label(pair): _correlation(pair) for pair in pairs}
     machines = derive(parts, **offsets).groupBy("machine_id").agg(*named(**statistics, **ratios))
     bounded = {f"corr_{pair}": only_if(is_finite(pair), f"greatest(least({pair}, 1D), -1D)") for pair in ratios}
     return derive_once(machines, **bounded).drop(*ratios)
 
 
-def _over_pair(aggregate: str, value: Sql, left: str, right: str) -> Sql:
-    return f"{aggregate}({only_if(present(f'covar_{left}_{right}'), value)})"
+def _over_pair(aggregate: str, value: Sql, pair: Pair) -> Sql:
+    """An aggregate over the parts that have both measures of a pair."""
+    return f"{aggregate}({only_if(present(f'covar_{_label(pair)}'), value)})"
 
 
-def _correlation(left: str, right: str) -> Sql:
-    """Pearson's correlation; null where a side is constant, on which Spark's ``corr`` fails the job."""
+def _label(pair: Pair) -> str:
+    return "_".join(pair)
+
+
+def _offset(name: str, pair: Pair) -> str:
+    return f"offset_{name}_in_{_label(pair)}"
 
-    def weighted_sum(value: Sql) -> Sql:
-        return _over_pair("sum", f"readings * ({value})", left, right)
 
-    def co_moment(within: Sql, x: str, y: str) -> Sql:
-        """The covariance within and between the parts, times the square of the count, which cancels."""
-        of_means = f"{weighted_sum(f'offset_{x}')} * {weighted_sum(f'offset_{y}')}"
-        return f"({weighted_sum('1D')} * {weighted_sum(f'{within} + offset_{x} * offset_{y}')} - {of_means})"
+def _distance_from_pair_mean(name: str, pair: Pair) -> Sql:
+    total, count = _over_pair("sum", f"readings * avg_{name}", pair), _over_pair("sum", "readings", pair)
+    return f"avg_{name} - {total} OVER (PARTITION BY machine_id) / {count} OVER (PARTITION BY machine_id)"
+
+
+def _correlation(pair: Pair) -> Sql:
+    """Pearson's correlation; null where a side is constant, on which Spark's ``corr`` fails the job."""
 
-    def varies(name: str) -> Sql:
-        return f"{_over_pair('min', f'min_{name}', left, right)} < {_over_pair('max', f'max_{name}', left, right)}"
+    def co_moment(within_part: Sql, x: str, y: str) -> Sql:
+        return _over_pair("sum", f"readings * ({within_part} + {_offset(x, pair)} * {_offset(y, pair)})", pair)
 
-    spreads = " * ".join(f"sqrt({co_moment(f'var_pop_{name}', name, name)})" for name in (left, right))
-    ratio = f"try_divide({co_moment(f'covar_{left}_{right}', left, right)}, {spreads})"
-    return only_if(f"{varies(left)} AND {varies(right)}", ratio)
+    varied = (f"{_over_pair('min', f'min_{name}', pair)} < {_over_pair('max', f'max_{name}', pair)}" for name in pair)
+    spreads = " * ".join(f"sqrt({co_moment(f'var_pop_{name}', name, name)})" for name in pair)
+    return only_if(all_of(varied), f"try_divide({co_moment(f'covar_{_label(pair)}', *pair)}, {spreads})")

@@ -19,7 +19,7 @@ from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.tables import AppendTable, file_topic
 from gaugeline.sources import streams
 from gaugeline.sources.replay import Deliveries, as_files
-from gaugeline.sources.tables import read_table, table_path
+from gaugeline.sources.tables import read_table, spread_single_file, table_path
 from gaugeline.storage import streamable
 from gaugeline.streaming import ingest, recovery
 
@@ -78,9 +78,11 @@ def socket_line_ingest(spark: SparkSession, data_dir: str, source: str | None =
 
 def provider_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all known topics through a stream provider that is given by name, address and options."""
-    address = streamable(spark, table_path(data_dir, "sensor_messages"))
-    rows = streams.provider_stream(spark, "parquet", address, {"maxFilesPerTrigger": "10000"}, schemas.MESSAGES)
-    return Workspace(spark).appended(ingest.topic_readings(streams.as_messages(rows), KNOWN_FEEDS))
+    log = table_path(data_dir, "sensor_messages")
+    options = {"maxFilesPerTrigger": "10000"}
+    rows = streams.provider_stream(spark, "parquet", streamable(spark, log), options, schemas.MESSAGES)
+    messages = spread_single_file(streams.as_messages(rows), log)
+    return Workspace(spark).appended(ingest.topic_readings(messages, KNOWN_FEEDS))
 
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ Declaring them spares every job a pass over its input, and streams cannot start
 
 TELEMETRY = "datetime string, machine_id string, volt double, rotate double, pressure double, vibration double"
 
+ARCHIVED_TELEMETRY = f"{TELEMETRY}, date date"
+
 TELEMETRY_LINES = "file_name string, line_no bigint, landed_at timestamp, line_text string"
 
 MESSAGES = "topic string, topic_partition bigint, msg_offset bigint, received_at timestamp, payload binary"

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from gaugeline import schemas
 from gaugeline.formats import JSON_LINES
 from gaugeline.operators.decoding import decode_telemetry_lines
+from gaugeline.operators.sequences import Sequences
 
 
 def read_csv(
@@ -41,6 +42,22 @@ def read_telemetry_files(spark: SparkSession, path: str) -> DataFrame:
     return decode_telemetry_lines(lines).select(StructType.fromDDL(schemas.TELEMETRY).names)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``schemas.TELEMETRY_LINES``: every line with its file, number and time of landing.
+
+    A large file is read, and its lines are numbered, by several tasks.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS landed_at",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )
+    counted = Sequences.of(lines, ["file_name"], ["block", "place"]).sum_before(earlier="1").rows()
+    return counted.selectExpr("file_name", "coalesce(earlier, 0) + 1 AS line_no", "landed_at", "line_text")
+
+
 def read_documents(spark: SparkSession, path: str, known_fields: str) -> DataFrame:
     """Read JSON documents that have different fields as one table, with null for an absent field.
 

@@ -145,6 +145,21 @@ def test_command_republish_sends_each_reading_once(spark, tmp_path, awkward_dir,
     assert_rows(published.select("key"), table("stored_readings").select("doc_id"))
 
 
+def test_command_validate_names_the_faulty_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("2025-03-01 00:00:00,m,1,2,3,4\n\n2025-03-01 00:00:00,m,1V,2,3,4\n")
+    cli.main(["validate", "--source", str(tmp_path / "a.csv"), "--output", str(tmp_path / "out")])
+    quarantine = SnapshotTable(spark, str(tmp_path / "out" / "quarantine")).read()
+    assert_rows(quarantine.select("line_no", "reason"), [(3, "bad_measure")])
+
+
+def test_command_backfill_starts_and_extends_an_archive(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for day in (1, 2):
+        (tmp_path / "in" / f"{day}.csv").write_text(f"2025-03-0{day} 00:00:00,m,1,2,3,4\n" * 2)
+        cli.main(["backfill", "--source", str(tmp_path / "in"), "--archive", str(tmp_path / "archive")])
+        assert DailyArchive(spark, str(tmp_path / "archive")).read().count() == day
+
+
 def test_command_run_takes_only_the_chosen_stages(spark, tmp_path, tiny_dir, capsys):
     cli.main(["run", "--data", tiny_dir, "--output", str(tmp_path), "--stages", "transform"])
     assert [path.name for path in tmp_path.iterdir()] == ["transform"]

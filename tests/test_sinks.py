@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -125,6 +126,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_connector_appends_and_reads_through_its_provider(spark, tmp_path):
     store = connectors.Connector("orc", {"path": str(tmp_path / "store")})
     store.write(spark.range(2))

@@ -6,10 +6,12 @@ import pytest
 
 from gaugeline import schemas
 from gaugeline.jobs.loads import load_process_sensors
+from gaugeline.session import session_settings
+from gaugeline.settings import HOT_KEY_ROWS
 from gaugeline.sinks.tables import SnapshotTable
 from gaugeline.sources import files, streams
-from gaugeline.sources.tables import literal_table
-from tests.support import NAN, assert_rows, at
+from gaugeline.sources.tables import literal_table, spread_single_file
+from tests.support import NAN, assert_rows, at, physical_plan, write_parquet
 
 EXPORT_HEADER = "_id,ofId,lineId,lineLabel,shopFloorType,dateStart,dateFinish,data.quantity,data.type,_class,prodStatus"
 
@@ -46,6 +48,24 @@ def test_no_field_of_a_document_is_lost(spark, tmp_path):
     assert_rows(documents.distinct(), [("a", 1.0, None, None), (None, NAN, None, True)])
 
 
+@pytest.mark.parametrize("hot_key_rows", ["100", "100000"])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, uncoalesced, hot_key_rows):
+    for name, count in [("large", 3000), ("small", 40)]:
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, count + 1)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", HOT_KEY_ROWS: hot_key_rows}):
+        lines = files.read_numbered_lines(spark, str(tmp_path))
+        assert lines.dtypes == literal_table(spark, [], schemas.TELEMETRY_LINES).dtypes
+        assert_rows(lines.selectExpr("count(*)", "count_if(string(line_no) = line_text)"), [(3040, 3040)])
+
+
+def test_only_a_single_file_is_dealt_out_to_the_cores(spark, tmp_path):
+    path = tmp_path / "folder" / "rows.parquet"
+    write_parquet(path, [(n / 7,) for n in range(200_000)], "value double")
+    rows = spark.read.parquet(str(path))
+    assert "Exchange" in physical_plan(spread_single_file(rows, str(path)))
+    assert spread_single_file(rows, str(path.parent)) is rows
+
+
 def test_kafka_subscribes_to_names_from_the_earliest_message():
     assert streams.kafka_options("broker.example:9092", topics=["a", "b"]) == {
         "kafka.bootstrap.servers": "broker.example:9092",
