@@ -19,6 +19,7 @@ from gaugeline.sources.streams import file_stream, on_topics, stream_table
 from gaugeline.sources.tables import read_table, table_path
 from gaugeline.streaming import views
 from gaugeline.streaming.aggregates import closed_window_averages, on_whole_seconds
+from gaugeline.streaming.runner import Run
 
 
 def _caught_up(spark: SparkSession, data_dir: str, view: views.LiveView) -> DataFrame:
@@ -75,8 +76,9 @@ def late_data_average(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = reader.parquet(deliveries.inbox, recursiveFileLookup=True)
     minutes = closed_window_averages(decode_readings(messages, [TEMPERATURE_FEED]))
     closed = work.collection("minutes", minutes.schema)
+    run = Run(work.run.checkpoint, input_bytes=deliveries.total_bytes)
     for _ in deliveries:
-        work.run.into(minutes, closed).awaitTermination()
+        run.into(minutes, closed).awaitTermination()
     return closed.read()
 
 

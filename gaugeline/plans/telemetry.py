@@ -10,6 +10,7 @@ from gaugeline.sources.replay import Deliveries, as_files
 from gaugeline.sources.streams import stream_table
 from gaugeline.sources.tables import read_table
 from gaugeline.streaming import telemetry as folder_jobs
+from gaugeline.streaming.runner import Run
 
 TWO_HOURS = 7200
 
@@ -103,8 +104,9 @@ def profile_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "telemetry_lines")
     deliveries = Deliveries(lines.selectExpr("line_text", f"{utc_date('landed_at')} AS landed_on"), "landed_on", TEXT)
     snapshots = work.collection("snapshots", folder_jobs.DAILY_SNAPSHOT)
+    run = Run(work.run.checkpoint, input_bytes=deliveries.total_bytes)
     for _ in deliveries:
-        folder_jobs.store_daily_snapshot(spark, deliveries.inbox, snapshots, work.run.checkpoint).awaitTermination()
+        folder_jobs.store_daily_snapshot(spark, deliveries.inbox, snapshots, run).awaitTermination()
     return snapshots.read()
 
 

@@ -16,6 +16,7 @@ STATE_PARTITIONS = "spark.gaugeline.statePartitions"
 KEEP_DIR = "spark.gaugeline.keepDir"
 
 _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024, PACKED_VALUES: 100_000}
+_INPUT_BYTES_PER_STORE = 4 * 1024 * 1024
 
 
 def threshold(spark: SparkSession, name: str) -> int:
@@ -29,13 +30,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def state_partitions(spark: SparkSession) -> int:
+def state_partitions(spark: SparkSession, input_bytes: int | None = None) -> int:
     """Into how many stores a new stream divides its state, for good.
 
     Every store is saved after every batch and none is ever coalesced. So one machine gets one
-    per core, while a cluster, which may still grow, gets at least its shuffle partitions.
+    per core, while a cluster, which may still grow, gets at least its shuffle partitions. If the
+    size of the whole input is known, as in a replay, there are no more stores than it can fill.
     """
     context = spark.sparkContext
     one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
     fitting = context.defaultParallelism if one_machine else max(context.defaultParallelism, shuffle_partitions(spark))
+    if input_bytes is not None:
+        fitting = min(fitting, 2 + input_bytes // _INPUT_BYTES_PER_STORE)
     return int(spark.conf.get(STATE_PARTITIONS, str(fitting)))

@@ -24,17 +24,18 @@ class DailyArchive(SnapshotTable):
         if not folders:
             self.write(rows.distinct())
             return
-        offered = rows.distinct().persist()
+        rows.persist()
         try:
-            days = [f"DATE '{day}'" for (day,) in offered.select("date").dropna().distinct().collect()]
+            days = [f"DATE '{day}'" for (day,) in rows.select("date").dropna().distinct().collect()]
             same_days = f"date IS NULL OR date IN ({', '.join(days) or 'NULL'})"
             stored = self.file_format.read(self.spark, folders, self.schema or rows.schema).where(same_days)
+            offered = rows.distinct()
             # An anti join could broadcast only the archive. Finding the known rows first lets Spark
             # broadcast the offer when it measures it as small, so that the archive is not shuffled.
             missing = rows_not_in(offered, rows_in(stored, offered))
             self._append(missing.to(stored.schema), folders[0])
         finally:
-            offered.unpersist()
+            rows.unpersist()
 
     def _append(self, rows: DataFrame, folder: str) -> None:
         # Appends stage their files under an attempt number that is otherwise always 0, so this one

@@ -32,6 +32,7 @@ class Deliveries:
         folder = storage.scratch_folder(self._spark, "deliveries")
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
         file_format.writer(rows).partitionBy(by).save(self._waiting)
+        self.total_bytes = storage.size_in_bytes(self._spark, self._waiting)
         storage.make_folder(self._spark, self.inbox)
 
     def __iter__(self) -> Iterator[str]:

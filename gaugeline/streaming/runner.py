@@ -32,11 +32,13 @@ class Run:
 
     With ``every``, such as ``"5 seconds"``, it runs on that timer until it is stopped. Without,
     it takes what has arrived and ends. Either way the next run on the same ``checkpoint`` goes
-    on from there, and an error in a sink fails the query.
+    on from there, and an error in a sink fails the query. ``input_bytes`` is the size of all
+    that the stream will ever read, where that is known.
     """
 
     checkpoint: str
     every: str | None = None
+    input_bytes: int | None = None
 
     def into(self, stream: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Start writing a stream's new (``append``), changed (``update``) or all (``complete``) rows."""
@@ -52,23 +54,23 @@ class Run:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         spark = stream.sparkSession
-        with _STARTING, session_settings(spark, _stream_settings(spark, self.checkpoint)):
+        with _STARTING, session_settings(spark, _stream_settings(spark, self)):
             writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
             query = writer.start(checkpointLocation=self.checkpoint)
         query_id.set_result(query.id)
         return query
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """The settings that a starting query copies from the session; the session's own choices prevail."""
+def _stream_settings(spark: SparkSession, run: Run) -> dict[str, str]:
+    """The settings that a starting query copies. A store or manager that the session names is kept."""
     defaults = {
         # State that never expires has to live on disk, not on the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if storage.is_local(spark, checkpoint):
+    if storage.is_local(spark, run.checkpoint):
         # The default manager starts several shell processes for every local file that it renames.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
     chosen = {name: spark.conf.get(name, value) for name, value in defaults.items()}
-    return {**chosen, "spark.sql.shuffle.partitions": str(settings.state_partitions(spark))}
+    return {**chosen, "spark.sql.shuffle.partitions": str(settings.state_partitions(spark, run.input_bytes))}

@@ -39,10 +39,10 @@ def store_running_profiles(telemetry: DataFrame, snapshots: Sink, run: Run) -> S
     return run.each_batch(profile_parts(telemetry), append, mode="complete")
 
 
-def store_daily_snapshot(spark: SparkSession, folder: str, snapshots: Sink, checkpoint: str) -> StreamingQuery:
+def store_daily_snapshot(spark: SparkSession, folder: str, snapshots: Sink, run: Run) -> StreamingQuery:
     """Take in the latest delivery and append every machine's running means as that day's snapshot.
 
-    Run it once after each delivery. A delivery is a subfolder ``landed_on=<day>`` of ``folder``.
+    Run it without a timer, once after each delivery: a new subfolder ``landed_on=<day>`` of ``folder``.
     """
     means = {f"avg_{name}": f"avg({finite(name)})" for name in MEASURES}
     machines = telemetry_folder(spark, folder, whole_backlog=True).groupBy("machine_id")
@@ -59,7 +59,7 @@ def store_daily_snapshot(spark: SparkSession, folder: str, snapshots: Sink, chec
         finally:
             totals.unpersist()
 
-    return Run(checkpoint).each_batch(running, append, mode="complete")
+    return run.each_batch(running, append, mode="complete")
 
 
 def refresh_statistics(telemetry: DataFrame, summary: SnapshotTable, run: Run) -> StreamingQuery:
