@@ -21,6 +21,9 @@ from gaugeline.operators.skew import rows_in, rows_not_in
 from gaugeline.sources.tables import literal_table
 
 _FINISHED = "_FINISHED"
+_NO_TOKEN = "direct"
+# Changes are merged into a new full copy once they have grown to this share of the last one.
+_SHARE_WORTH_A_COPY = 0.25
 
 
 class FileTable:
@@ -40,14 +43,14 @@ class FileTable:
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Store the rows, unless a write with this token has finished already."""
-        if token is not None and not re.fullmatch(r"[\w-]+", token):
-            raise ValueError(f"a token consists of letters, digits, '_' and '-', not {token!r}")
+        if token is not None and (token == _NO_TOKEN or not re.fullmatch(r"[\w-]+", token)):
+            raise ValueError(f"{token!r} is no token: use letters, digits, '_' and '-', and not {_NO_TOKEN!r}")
         self.schema = self.schema or rows.schema
-        if token and next(self._finished(token), None):
+        if token and next(self._finished(token=token), None):
             # A stateful stream saves its state as a batch is computed, so it is computed regardless.
             rows.write.format("noop").mode("append").save()
         else:
-            self._store(rows, token or "")
+            self._store(rows, token or _NO_TOKEN)
 
     def read(self) -> DataFrame:
         """The table as it is stored now."""
@@ -65,12 +68,12 @@ class FileTable:
 
     def _add_folder(self, rows: DataFrame, kind: str, token: str) -> None:
         last = next(storage.find_last_first(self.spark, self.path, "write.*"), None)
-        folder = f"{self.path}/write.{_number_of(last) + 1 if last else 1:010d}.{kind}.{token}".rstrip(".")
+        folder = f"{self.path}/write.{_number_of(last) + 1 if last else 1:010d}.{kind}.{token}"
         self._writer(rows).save(folder)
         storage.touch(self.spark, f"{folder}/{_FINISHED}")
 
-    def _finished(self, token: str = "*") -> Iterator[str]:
-        folders = storage.find_last_first(self.spark, self.path, f"write.*.{token}")
+    def _finished(self, kind: str = "*", token: str = "*") -> Iterator[str]:
+        folders = storage.find_last_first(self.spark, self.path, f"write.*.{kind}.{token}")
         return (folder for folder in folders if storage.exists(self.spark, f"{folder}/{_FINISHED}"))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -113,8 +116,9 @@ class KeyedTable(FileTable):
 
     A write has at most one row per key. That row replaces the stored one, or with
     ``keep_fields`` only sets its non-null fields. Writes are kept as they come, so their cost
-    follows the changes and not the table, and ``read`` applies them to the last full copy. Once
-    more than ``max_pending`` have piled up, the table is compacted.
+    follows the changes and not the table, and ``read`` applies them to the last full copy.
+    Once more than ``max_pending`` have piled up they are merged into one, and a new full copy is
+    made only when they have become large beside the old one.
     """
 
     def __init__(
@@ -136,36 +140,48 @@ class KeyedTable(FileTable):
         full = self._read(folders[-1:])
         if len(folders) < 2:
             return full
-        writes = (derive(self._read([folder]), _written=str(_number_of(folder))) for folder in folders[:-1])
-        versions = reduce(DataFrame.unionByName, writes)
+        versions = self._versions(folders[:-1])
         # While these keys are few Spark broadcasts them, and the full copy is not shuffled.
         changed = select_columns(versions, self.key)
-        fields = [name for name in full.columns if name not in self.key]
         if self._keep_fields:
             versions = versions.unionByName(derive(rows_in(full, changed), _written="0"))
-            current = latest_fields(versions, self.key, fields, "_written")
-        else:
-            current = latest_rows(versions, self.key, fields, "_written")
-        return rows_not_in(full, changed).unionByName(current)
+        return rows_not_in(full, changed).unionByName(self._latest(versions))
 
     def compact(self) -> None:
         """Store the table as one full copy, so that reading it needs no merge."""
         if len(self.live_folders()) > 1:
-            self._add_folder(self.read(), "full", "")
+            self._add_folder(self.read(), "full", _NO_TOKEN)
 
     def live_folders(self) -> list[str]:
-        folders = []
+        pending = []
         for folder in self._finished():
-            folders.append(folder)
-            if _kind_of(folder) == "full":
+            if _kind_of(folder) != "full":
+                pending.append(folder)
+            if _kind_of(folder) != "changes":
                 break
-        return folders
+        return [*pending, *islice(self._finished("full"), 1)]
 
     def _store(self, rows: DataFrame, token: str) -> None:
-        earlier = len(self.live_folders())
+        earlier = self.live_folders()
         self._add_folder(rows, "changes" if earlier else "full", token)
-        if earlier > self._max_pending:
+        if len(earlier) > self._max_pending:
+            self._merge_pending()
+
+    def _merge_pending(self) -> None:
+        *pending, full = self.live_folders()
+        pending_bytes = sum(storage.size_in_bytes(self.spark, folder) for folder in pending)
+        if pending_bytes >= _SHARE_WORTH_A_COPY * storage.size_in_bytes(self.spark, full):
             self.compact()
+        else:
+            self._add_folder(self._latest(self._versions(pending)), "merged", _NO_TOKEN)
+
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        writes = (derive(self._read([folder]), _written=str(_number_of(folder))) for folder in folders)
+        return reduce(DataFrame.unionByName, writes)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        fields = [name for name in versions.columns if name not in (*self.key, "_written")]
+        return (latest_fields if self._keep_fields else latest_rows)(versions, self.key, fields, "_written")
 
 
 def wide_column_table(spark: SparkSession, root: str, keyspace: str, table: str, key: Sequence[str]) -> KeyedTable:

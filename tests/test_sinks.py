@@ -91,6 +91,19 @@ def test_keyed_writes(spark, tmp_path, keep_fields, expected, max_pending):
     assert len(table.live_folders()) <= max_pending + 1
 
 
+@pytest.mark.parametrize("keep_fields", [False, True])
+def test_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, keep_fields):
+    table = KeyedTable(spark, str(tmp_path), ["k"], keep_fields=keep_fields, max_pending=2)
+    table.write(spark.range(100_000).selectExpr("string(id) AS k", "int(id) AS a", "0 AS b"))
+    for step in range(6):
+        table.write(literal_table(spark, [(str(step), None, 1), ("new", step, 1)], KEYED))
+    assert len(list(tmp_path.glob("*.full.*"))) == 1
+    assert len(table.live_folders()) <= 3
+    assert table.read().count() == 100_001
+    changed = [(str(step), step if keep_fields else None, 1) for step in range(6)]
+    assert_rows(table.read().where("b = 1"), [*changed, ("new", 5, 1)])
+
+
 def test_adding_to_an_archive_touches_only_days_that_gain_a_row(spark, tmp_path):
     schema = "name string, value double, date date"
     stored = [(None, NAN, DAY_1), ("a", 0.0, DAY_1), ("a", 1.0, DAY_2), ("a", 1.0, None)]
