@@ -43,16 +43,21 @@ def _cut_usual_layout(payload: Sql, member: str) -> Sql:
     )
 
 
-def _parse_any_layout(payload: Sql, member: str) -> Sql:
+def _is_one_object(text: Sql) -> Sql:
     # from_json ignores whatever follows the first value. Inside a list that ends in a known mark,
-    # trailing text either breaks the list or displaces the mark.
-    listed = f"""'[' || try_validate_utf8(string({payload})) || ',{{"{_END_MARK}":true}}]'"""
+    # trailing text either breaks the list or displaces the mark. No other member is asked for,
+    # because from_json forgives syntax errors inside the members that it extracts.
+    listed = f"""'[' || {text} || ',{{"{_END_MARK}":true}}]'"""
+    items = f"from_json({listed}, 'array<struct<{_END_MARK}: boolean>>', {_STRICT_JSON})"
+    return let("items", items, f"size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1).{_END_MARK}")
+
+
+def _parse_any_layout(payload: Sql, member: str) -> Sql:
     # A string field would accept any JSON value as text; a variant remembers the type.
-    members = f"ts: string, machine_name: variant, {quoted(member)}: double, {_END_MARK}: boolean"
-    items = f"from_json({listed}, {literal(f'array<struct<{members}>>')}, {_STRICT_JSON})"
-    name = only_if("schema_of_variant(items[0].machine_name) = 'STRING'", "string(items[0].machine_name)")
-    reading = only_if(
-        f"size(items) = 2 AND items[1].{_END_MARK} AND items[0] IS NOT NULL",
-        struct_of(timestamp=parse_precise_time("items[0].ts"), machine=name, value=f"items[0].{quoted(member)}"),
+    schema = literal(f"ts string, machine_name variant, {quoted(member)} double")
+    name = only_if("schema_of_variant(members.machine_name) = 'STRING'", "string(members.machine_name)")
+    reading = struct_of(timestamp=parse_precise_time("members.ts"), machine=name, value=f"members.{quoted(member)}")
+    return only_if(
+        _is_one_object(f"try_validate_utf8(string({payload}))"),
+        let("members", f"from_json(string({payload}), {schema}, {_STRICT_JSON})", reading),
     )
-    return let("items", items, reading)

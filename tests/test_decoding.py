@@ -6,7 +6,9 @@ All payloads and lines are made up, and most are corrupted on purpose.
 import json
 import re
 from datetime import datetime
+from itertools import product
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -40,7 +42,7 @@ def payloads(draw):
     }
     payload = json.dumps(members, ensure_ascii=draw(st.booleans())).encode()
     place = draw(st.integers(0, len(payload)))
-    damage = draw(st.sampled_from([b"", b'"', b"}", b",", b" ", b"\xc3", b"0"]))
+    damage = draw(st.sampled_from([b"", b'"', b"}", b",", b" ", b"\xc3", b"0", b"\n", b"\\x"]))
     return draw(st.sampled_from([payload, payload, payload[:place] + damage + payload[place + 1 :], payload + damage]))
 
 
@@ -69,16 +71,40 @@ def decoded_in_python(payload):
     return real_time(members.get("ts")), machine, temperature, True
 
 
-@few_large_examples
-@given(st.lists(payloads(), min_size=60, max_size=60))
-def test_json_payloads(spark, generated):
-    sent = [*generated, *ODD_PAYLOADS, b'\xef\xbb\xbf{"temp": 1}', b'{"temp": 1, "temp": 2}']
-    log = literal_table(spark, [("topic-machine1", 0, n, at(0), body) for n, body in enumerate(sent)], schemas.MESSAGES)
-    readings = decoding.decode_readings(log, [TEMPERATURE_FEED])
+def assert_decoded_as_in_python(spark, sent):
+    messages = [("topic-machine1", 0, offset, at(0), body) for offset, body in enumerate(sent)]
+    readings = decoding.decode_readings(literal_table(spark, messages, schemas.MESSAGES), [TEMPERATURE_FEED])
     expected = [(body, *decoded_in_python(body)) for body in sent]
     assert_rows(readings.select("payload", "timestamp", "machine", "value", "well_formed"), expected, tolerance=0)
 
 
+@few_large_examples
+@given(st.lists(payloads(), min_size=60, max_size=60))
+def test_generated_payloads(spark, generated):
+    assert_decoded_as_in_python(spark, generated)
+
+
+def test_odd_payloads(spark):
+    assert_decoded_as_in_python(spark, [*ODD_PAYLOADS, b'\xef\xbb\xbf{"temp": 1}', b'{"temp": 1, "temp": 2}'])
+
+
+@pytest.mark.parametrize(
+    "members",
+    [
+        {"ts": "2025-03-01 10:00:00.000001", "machine_name": "m-1", "temp": -10.5},
+        {"temp": "fault", "board": {"temp": [1, "a"]}, "ts": "2025-03-01 10:00:00", "machine_name": "é"},
+        {"machine_name": ["m", {"a": 1}], "ts": {"a": "b"}, "temp": [1, {"b": "c"}]},
+    ],
+)
+def test_every_payload_that_is_cut_off_or_damaged_in_one_place(spark, members):
+    intact = json.dumps(members).encode()
+    damages = [b"", b"\\x", b"\\u1", *(bytes([byte]) for byte in b'"\\{}[],: 0e.-x\n\x00\xc3')]
+    sent = [intact[:place] for place in range(len(intact))]
+    for place, damage, width in product(range(len(intact) + 1), damages, (0, 1)):
+        sent.append(intact[:place] + damage + intact[place + width :])
+    assert_decoded_as_in_python(spark, sent)
+
+
 def fields_in_python(line):
     fields, inside_quotes = [""], False
     for character in line:

@@ -65,7 +65,8 @@ def test_a_span_reads_only_its_days(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "costly_step"), [("approx_latency_percentiles", "from_json"), ("telemetry_reporting_gaps", "RLIKE")]
+    ("name", "costly_step"),
+    [("approx_latency_percentiles", "from_json(StructField(ts"), ("telemetry_reporting_gaps", "RLIKE")],
 )
 def test_filters_do_not_repeat_the_parsing(spark, tiny_dir, name, costly_step):
     assert plan_of(spark, tiny_dir, name).count(costly_step) == 1
