@@ -10,6 +10,9 @@ from gaugeline.functions.payloads import EXACT_TIMES
 
 Schema = str | StructType
 
+# A quote inside a field is doubled. Unless the second option is set, the reader drops NUL from quoted fields.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A CSV file whose fields may hold line breaks cannot be split, so one task has to read all of it.
 _ROWS_PER_CSV_FILE = 1_000_000
 
@@ -34,7 +37,7 @@ class FileFormat:
 def csv_format(header: bool, separator: str = ",") -> FileFormat:
     """CSV as in RFC 4180. Every value survives, except that empty text becomes null."""
     # Left to guess the line end, a reader takes the first that it meets, even one inside a field.
-    both = {**EXACT_TIMES, "header": str(header), "sep": separator, "escape": '"', "lineSep": "\n"}
+    both = {**EXACT_TIMES, **CSV_QUOTING, "header": str(header), "sep": separator, "lineSep": "\n"}
     return FileFormat(
         "csv",
         write_options={

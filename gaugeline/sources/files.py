@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugeline import schemas
-from gaugeline.formats import JSON_LINES
+from gaugeline.formats import CSV_QUOTING, JSON_LINES
 from gaugeline.operators.decoding import decode_telemetry_lines
 from gaugeline.operators.sequences import Sequences
 
@@ -18,14 +18,13 @@ def read_csv(
     With one, a file whose header differs from it fails the job. Allow ``line_breaks`` inside
     quoted fields only where they occur, because such files cannot be split among tasks.
     """
-    return spark.read.options(timeZone="UTC").csv(
+    return spark.read.options(**CSV_QUOTING, timeZone="UTC").csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
         header=True,
         sep=separator,
-        escape='"',
         multiLine=line_breaks,
     )
 

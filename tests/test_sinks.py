@@ -1,6 +1,7 @@
 """Stored tables, archives and file formats."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from gaugeline.formats import JSON_LINES, PARQUET, csv_format
 from gaugeline.sinks import connectors
 from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from gaugeline.sources.files import read_csv
 from gaugeline.sources.tables import literal_table
 from tests.awkward_tables import ODD_LABELS
 from tests.support import INF, NAN, assert_rows, at, write_parquet
@@ -40,6 +42,18 @@ def test_every_value_survives_an_export(spark, tmp_path, unusual_session, file_f
         assert_rows(table.read(), rows, tolerance=0)
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path, header):
+    alphabet = 'a ,"\\#\r\n\x00\N{BYTE ORDER MARK}'
+    rows = [("".join(letters),) * 3 for length in range(1, 5) for letters in product(alphabet, repeat=length)]
+    schema = "first string, middle string, last string"
+    table = SnapshotTable(spark, str(tmp_path), file_format=csv_format(header))
+    table.write(literal_table(spark, rows, schema))
+    assert_rows(table.read(), rows)
+    if header:
+        assert_rows(read_csv(spark, table.live_folders()[0], schema, line_breaks=True), rows)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.write(spark.range(3))
