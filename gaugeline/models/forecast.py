@@ -11,8 +11,10 @@ from gaugeline.operators.columns import derive
 # The inputs: means of the hourly values from so far back up to the hour before. None reaches
 # beyond a day, since an older level misleads on a machine that is wearing out.
 _LOOK_BACK = {"last_hour": HOUR, "last_6_hours": 6 * HOUR, "last_24_hours": 24 * HOUR}
-# With fewer training cases the longer means add more noise than they remove.
+# The longer means are used only with this many training cases, and if they remove this share of the
+# squared error that the last hour alone leaves. Otherwise they would mostly fit noise.
 _CASES_FOR_ALL_INPUTS = 200
+_GAIN_FOR_ALL_INPUTS = 0.1
 _NO_CHANGE = LinearModel(0.0, (Term("last_hour", 0.0, 1.0),))
 
 
@@ -35,7 +37,8 @@ def train_forecast(cases: DataFrame) -> LinearModel:
     """Fit one autoregression for the fleet; without evidence, the forecast is the hour before."""
     inputs = list(_LOOK_BACK)
     moments = measure_moments(cases, [*inputs, "actual"])
-    model = LinearModel.fit(moments, inputs if moments.count >= _CASES_FOR_ALL_INPUTS else inputs[:1])
+    helpful = moments.residual_variance(len(inputs)) < (1 - _GAIN_FOR_ALL_INPUTS) * moments.residual_variance(1)
+    model = LinearModel.fit(moments, inputs if helpful and moments.count >= _CASES_FOR_ALL_INPUTS else inputs[:1])
     return model if model.terms else _NO_CHANGE
 
 

@@ -1,4 +1,4 @@
-"""Whether a shop-floor event counts as producing: a logistic regression on what the event looks like."""
+"""Whether a shop-floor event counts as producing, judged by its kind, duration, quantity and line."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -6,13 +6,13 @@ from typing import Self
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.times import seconds_between
 from gaugeline.functions.values import named, number, present
 from gaugeline.operators.columns import derive
-from gaugeline.sources.tables import literal_table
-from gaugeline.storage import materialize
+from gaugeline.operators.skew import Lookup
+from gaugeline.storage import exists, materialize
 
 _DURATION = seconds_between("date_start", "date_finish")
 
@@ -28,7 +28,7 @@ _FEATURES = {
 _SLOTS = 1 << 15
 # The weights' prior variance. It shrinks what is learnt about rarely seen kinds and lines.
 _PRIOR_VARIANCE = 0.5
-_LEAST_PROBABILITY = 1e-6
+_LEAST_PROBABILITY = 1e-12
 
 
 def distinct_events(shop_floor: DataFrame) -> DataFrame:
@@ -42,41 +42,66 @@ def _vectorize(cases: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_SLOTS).transform(cases)
 
 
+def _rates_by_kind(cases: DataFrame) -> DataFrame:
+    kinds = cases.groupBy("kind").agg(*named(events="sum(events)", producing="sum(events * label)"))
+    return derive(kinds, rate="(producing + 1) / (events + 2)")
+
+
+def _fit_if_supported(cases: DataFrame, rates: DataFrame) -> LogisticRegressionModel | None:
+    """The regression, if it beats the rates by more than its further weights would by chance (Akaike)."""
+    loss_of_rates = "-sum(producing * ln(rate) + (events - producing) * ln(1 - rate))"
+    total, producing, simple_loss = rates.selectExpr("sum(events)", "sum(producing)", loss_of_rates).first()
+    if not total or producing in (0, total):
+        return None
+    learner = LogisticRegression(
+        weightCol="events", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
+    )
+    regression = learner.fit(_vectorize(cases))
+    further_weights = cases.selectExpr("approx_count_distinct(line)").first()[0] + len(_FEATURES)
+    gain = simple_loss - total * regression.summary.objectiveHistory[-1]
+    return regression if gain > further_weights else None
+
+
 @dataclass(frozen=True)
 class StatusModel:
-    """A trained classifier of shop-floor events."""
+    """Each kind's smoothed rate of producing, and a regression in its place where the data support one."""
 
-    regression: LogisticRegressionModel
+    rates: DataFrame
+    regression: LogisticRegressionModel | None
 
     @classmethod
     def train(cls, events: DataFrame) -> Self:
         """Learn from the events that have a status. The optimiser iterates over cases, not events."""
         labelled = events.where(present("prod_status"))
         counted = labelled.groupBy(*named(**_FEATURES, label="double(prod_status)")).agg(*named(events="count(*)"))
-        # One featureless event of each status keeps the fit defined if a status was never seen.
-        smoothing = literal_table(events.sparkSession, [(0.0, 1), (1.0, 1)], "label double, events bigint")
-        cases = materialize(counted.unionByName(smoothing, allowMissingColumns=True), "status-cases")
-        total = cases.selectExpr("sum(events)").first()[0]
-        learner = LogisticRegression(
-            weightCol="events", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
-        )
-        return cls(learner.fit(_vectorize(cases)))
+        cases = materialize(counted, "status-cases")
+        rates = _rates_by_kind(cases)
+        return cls(rates.select("kind", "rate"), _fit_if_supported(cases, rates))
 
     def score(self, events: DataFrame) -> DataFrame:
         """Add the ``probability`` that each event was producing, and the ``predicted`` status."""
-        classified = self.regression.transform(_vectorize(derive(events, **_FEATURES)))
-        chances = classified.select(*events.columns, vector_to_array(classified["probability"]).alias("probability"))
-        bounded = f"least(greatest(probability[1], {number(_LEAST_PROBABILITY)}), {number(1 - _LEAST_PROBABILITY)})"
-        return derive(derive(chances, probability=bounded), predicted="probability >= 0.5")
-
-    def save(self, path: str) -> None:
-        """Store the model in a folder that does not exist yet."""
-        self.regression.save(path)
+        described = derive(events, **_FEATURES)
+        if self.regression is None:
+            rated = Lookup(self.rates, "kind").join_to(described, "left")
+        else:
+            classified = self.regression.transform(_vectorize(described))
+            rated = classified.withColumn("rate", vector_to_array(classified["probability"])[1])
+        least, greatest = number(_LEAST_PROBABILITY), number(1 - _LEAST_PROBABILITY)
+        probability = named(probability=f"least(greatest(coalesce(rate, 0.5D), {least}), {greatest})")
+        return derive(rated.select(*events.columns, *probability), predicted="probability >= 0.5")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder that holds none yet."""
+        self.rates.write.parquet(f"{path}/rates")
+        if self.regression is not None:
+            self.regression.write().session(spark).save(f"{path}/regression")
 
     @classmethod
-    def load(cls, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
-        return cls(LogisticRegressionModel.load(path))
+        folder = f"{path}/regression"
+        regression = LogisticRegressionModel.read().session(spark).load(folder) if exists(spark, folder) else None
+        return cls(spark.read.parquet(f"{path}/rates"), regression)
 
 
 def classification_error(scored: DataFrame) -> DataFrame:

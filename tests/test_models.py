@@ -270,10 +270,13 @@ def test_classifier_is_as_good_as_the_rate_of_each_kind(spark, any_dir):
         assert log_loss(judged.prod_status, judged.probability) <= 1.02 * baseline
 
 
-def test_stored_classifier_scores_unseen_events_without_their_status(spark, tiny_dir, tmp_path):
-    events = status.distinct_events(read_table(spark, tiny_dir, "shop_floor"))
-    status.StatusModel.train(events).save(str(tmp_path / "model"))
+@pytest.mark.parametrize(("folder", "has_signal"), [("plant_dir", True), ("awkward_dir", False)])
+def test_stored_classifier_scores_unseen_events_without_their_status(spark, request, tmp_path, folder, has_signal):
+    events = status.distinct_events(read_table(spark, request.getfixturevalue(folder), "shop_floor"))
+    status.StatusModel.train(events).save(spark, str(tmp_path))
+    model = status.StatusModel.load(spark, str(tmp_path))
+    assert (model.regression is not None) == has_signal
     unseen = [("a", flag, "never seen", 10**12, at(9), at(0), -4) for flag in (True, False, None)]
-    scored = status.StatusModel.load(str(tmp_path / "model")).score(literal_table(spark, unseen, events.schema))
+    scored = model.score(literal_table(spark, unseen, events.schema))
     [(probability,)] = rows_of(scored.select("probability").distinct())
     assert 0 < probability < 1
