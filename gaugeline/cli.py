@@ -181,8 +181,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job ends the process with its error."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in catalog().items():
-            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        print("".join(f"{name:30} {query.__doc__.splitlines()[0]}\n" for name, query in catalog().items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gaugeline").setLevel(logging.INFO)
