@@ -4,6 +4,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +69,16 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if there is one already."""
+    files, location = _resolve(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
     files, origin = _resolve(spark, source)
@@ -84,10 +96,14 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeline-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="gaugeline-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -99,6 +115,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        files, location = _resolve(spark, path)
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
