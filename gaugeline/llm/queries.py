@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import byte_bpe, quality_rules
 from gaugeline.llm.decontamination import find_benchmark_passages
+from gaugeline.llm.extraction import extract_main_text, fit_block_classifier
 from gaugeline.llm.labels import is_held_out
+from gaugeline.llm.line_quality import score_quality, train_line_model
 from gaugeline.llm.near_duplicates import JaccardJoin
 from gaugeline.llm.substrings import remove_repeated_passages
 from gaugeline.llm.suffix_tree import score_with_tree, train_suffix_tree
+from gaugeline.llm.token_counts import count_tokens
+from gaugeline.llm.toxicity import learn_lexicon, score_toxicity
 from gaugeline.llm.vocabularies import tokenizer_file
 from gaugeline.sources.tables import table_path
 
@@ -23,6 +27,8 @@ TABLES = {
     "labels": "doc_id long, quality int, toxic int",
 }
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +47,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"), "longest_repeat")
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its article as plain text, without menus, adverts, comments and the like."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_classifier(pages)).select("page_id", "url", "text", "n_chars")
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near copies and how many documents share 80 % or more of its word 5-grams."""
     return JaccardJoin().classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
@@ -70,6 +82,24 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return byte_bpe.decode_tokens(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
 
 
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality by a random field over its lines, learnt from two thirds of the labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = train_line_model(documents, _training_labels(spark, data_dir))
+    return _predictions(score_quality(documents, model), cutoff=0.5)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its size in bytes and in tokens, and whether it exceeds a context of 1,024 tokens."""
+    vocabulary = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir).read_text(encoding="utf-8")
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in 10-word windows of benchmark items, and a digest of those items."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -81,3 +111,19 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity by a weighted lexicon, learnt from two thirds of the labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    lexicon = learn_lexicon(documents, _training_labels(spark, data_dir))
+    return _predictions(score_toxicity(documents, lexicon), cutoff=0.7)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(3))
+
+
+def _predictions(scored: DataFrame, cutoff: float) -> DataFrame:
+    predicted = (F.col("score") >= cutoff).cast("int")
+    return scored.select("doc_id", is_held_out(3).alias("held_out"), "score", predicted.alias("predicted"))
