@@ -35,7 +35,8 @@ PRIOR_WEIGHTS = {
 
 _MOST_LOG_ODDS = 4.0
 _MARKED_CONTENT, _OUTSIDE_CONTENT, _MARKED_BOILERPLATE = 5.0, -4.5, -10.0
-_SMOOTHNESS, _ACROSS_REGIONS, _FAR_STEPS = 3.0, 0.1, 8
+# What it costs to label two siblings differently. That falls with the square of the distance in the tree.
+_SIBLING_COST, _ACROSS_REGIONS, _FAR_STEPS = 2.0, 0.05, 8
 _CAPACITY_UNITS = 100
 
 
@@ -130,7 +131,7 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
         element = block.element
         for earlier in {index - 1, last_of_family.get(element.parent, -1)} - {-1}:
             other = blocks[earlier].element
-            strength = _SMOOTHNESS / (1 + element.steps_to(other, _FAR_STEPS))
+            strength = _SIBLING_COST / max(element.steps_to(other, _FAR_STEPS) / 2, 1) ** 2
             if other.region is not element.region:
                 strength *= _ACROSS_REGIONS
             yield earlier, index, round(_CAPACITY_UNITS * strength)
