@@ -35,8 +35,9 @@ PRIOR_WEIGHTS = {
 
 _MOST_LOG_ODDS = 4.0
 _MARKED_CONTENT, _OUTSIDE_CONTENT, _MARKED_BOILERPLATE = 5.0, -4.5, -10.0
-# What it costs to label two siblings differently. That falls with the square of the distance in the tree.
-_SIBLING_COST, _ACROSS_REGIONS, _FAR_STEPS = 2.0, 0.05, 8
+# What it costs to label two siblings differently: two such neighbours outweigh the classifier, one does not.
+# The cost falls with the square of the distance in the tree, and to a small share between regions.
+_SIBLING_COST, _ACROSS_REGIONS, _FAR_STEPS = 2.5, 0.05, 8
 _CAPACITY_UNITS = 100
 
 
