@@ -29,9 +29,11 @@ class FileFormat:
         """A writer for these rows, which by default refuses a path that exists."""
         return rows.write.format(self.name).options(**self.write_options)
 
-    def read(self, spark: SparkSession, paths: str | Sequence[str], schema: Schema | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, paths: str | Sequence[str], schema: Schema | None = None, **options: str
+    ) -> DataFrame:
         """Read files or folders; without a schema, Spark infers one."""
-        return spark.read.load(paths, self.name, schema, **self.read_options)
+        return spark.read.load(paths, self.name, schema, **self.read_options, **options)
 
 
 def csv_format(header: bool, separator: str = ",") -> FileFormat:

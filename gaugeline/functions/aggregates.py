@@ -16,6 +16,11 @@ def sample_stddev(value: Sql) -> Sql:
     return f"CASE WHEN {varies(value)} THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0D END"
 
 
+def weighted_mean(value: Sql, weight: Sql) -> Sql:
+    """The mean of values that each stand for ``weight`` readings; null if there are none."""
+    return f"try_divide(sum({value} * {weight}), sum({weight}))"
+
+
 def last_present(value: Sql, order: Sql) -> Sql:
     """The non-null value that comes last in the given order; null if there is none."""
     return f"max_by({value}, {only_if(present(value), order)})"

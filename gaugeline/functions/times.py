@@ -79,6 +79,19 @@ def utc_date(time: Sql) -> Sql:
     return f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY // SECOND})))"
 
 
+def utc_hour(time: Sql) -> Sql:
+    """The hour of the day, from 0 to 23."""
+    return f"int(pmod(unix_micros({time}), {DAY}) DIV {HOUR})"
+
+
+def as_stamp(time: Sql) -> Sql:
+    """A time as the number with the digits ``YYYYMMDDHHMMSS``."""
+    second = f"pmod(unix_seconds({time}), {HOUR // SECOND})"
+    clock = f"{utc_hour(time)} * 10000 + {second} DIV 60 * 100 + {second} % 60"
+    day = f"year({utc_date(time)}) * 10000L + month({utc_date(time)}) * 100 + day({utc_date(time)})"
+    return f"(({day}) * 1000000 + {clock})"
+
+
 def seconds_between(start: Sql, end: Sql) -> Sql:
     """``end`` minus ``start``, each first cut down to whole seconds."""
     return f"(unix_seconds({end}) - unix_seconds({start}))"

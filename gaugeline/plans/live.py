@@ -7,13 +7,11 @@ from gaugeline.formats import PARQUET
 from gaugeline.functions.times import DAY, utc_date
 from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import decode_readings
-from gaugeline.operators.ordering import newest_first
 from gaugeline.operators.profiles import counts_and_means
 from gaugeline.operators.timeseries import sessions_from_blocks
 from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import KNOWN_FEEDS, TEMPERATURE_FEED
 from gaugeline.sinks.console import Console
-from gaugeline.sinks.tables import KeyedTable
 from gaugeline.sources.replay import Deliveries
 from gaugeline.sources.streams import file_stream, on_topics, stream_table
 from gaugeline.sources.tables import read_table, table_path
@@ -24,20 +22,20 @@ from gaugeline.streaming.runner import Run
 
 def _caught_up(spark: SparkSession, data_dir: str, view: views.LiveView) -> DataFrame:
     work = Workspace(spark)
-    table = KeyedTable(spark, work.path("view"), view.key)
+    table = view.table(spark, work.path("view"))
     messages = view.subscribe(spark, table_path(data_dir, "sensor_messages"))
     view.keep_current(messages, table, work.run.checkpoint, every=None).awaitTermination()
-    return table.read()
+    return view.read(table)
 
 
 def minute_temperature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's mean temperature per minute, newest first, corrected as late messages arrive."""
-    return _caught_up(spark, data_dir, views.MINUTE_REPORT).orderBy(newest_first("timestamp", "machine"))
+    return _caught_up(spark, data_dir, views.MINUTE_REPORT)
 
 
 def per_second_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's mean temperature per whole second, newest first."""
-    return _caught_up(spark, data_dir, views.SECOND_AVERAGES).orderBy(newest_first("timestamp", "machine"))
+    return _caught_up(spark, data_dir, views.SECOND_AVERAGES)
 
 
 def changed_rows_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +80,20 @@ def late_data_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.read()
 
 
-def console_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each known topic's message count and mean value after every batch; return the last print."""
+def console_stream_preview(
+    spark: SparkSession, data_dir: str, mode: str = "complete", max_rows: int | None = None
+) -> DataFrame:
+    """After every batch, print each known topic's count and mean value, or in ``append`` mode the new readings.
+
+    Returns the last aggregate, or all readings.
+    """
+    if mode not in ("complete", "append"):
+        raise ValueError(f"the mode is 'complete' or 'append', not {mode!r}")
     work = Workspace(spark)
     readings = decode_readings(stream_table(spark, data_dir, "sensor_messages"), KNOWN_FEEDS)
-    topics = counts_and_means(readings, "topic", ["value"])
-    printed = work.table("printed")
-    work.run.into(topics, Console(then=printed), mode="complete").awaitTermination()
+    if mode == "complete":
+        stream, printed = counts_and_means(readings, "topic", ["value"]), work.table("printed")
+    else:
+        stream, printed = readings.select("topic", "timestamp", "machine", "value"), work.collection("printed")
+    work.run.into(stream, Console(max_rows, then=printed), mode).awaitTermination()
     return printed.read()

@@ -1,9 +1,9 @@
 """An archive with one folder per day."""
 
-import secrets
-
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline import storage
+from gaugeline.formats import PARQUET, FileFormat, Schema
 from gaugeline.operators.skew import rows_in, rows_not_in
 from gaugeline.sinks.tables import SnapshotTable
 
@@ -11,38 +11,34 @@ from gaugeline.sinks.tables import SnapshotTable
 class DailyArchive(SnapshotTable):
     """Rows stored in one folder per value of their ``date`` column; null dates get their own.
 
-    A filter on ``date`` reads only the matching folders.
+    A filter on ``date`` reads only the matching folders. With ``hourly``, a day is divided by a column ``hour``.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema | None = None,
+        file_format: FileFormat = PARQUET,
+        hourly: bool = False,
+    ):
+        super().__init__(spark, path, schema, file_format, ["date", "hour"] if hourly else ["date"])
+
     def add_missing(self, rows: DataFrame) -> None:
         """Add one copy of each row that the archive does not hold yet; null equals null.
 
-        Only the days of these rows are read, and only days that gain a row are written to. The
+        Only the folders of these rows are read, and only those that gain a row are written to. The
         archive itself is the record of what was added, so a stopped merge can simply be rerun.
         """
-        folders = self.live_folders()
-        if not folders:
+        if not self._is_written():
             self.write(rows.distinct())
             return
-        rows.persist()
-        try:
-            days = [f"DATE '{day}'" for (day,) in rows.select("date").dropna().distinct().collect()]
-            same_days = f"date IS NULL OR date IN ({', '.join(days) or 'NULL'})"
-            stored = self.file_format.read(self.spark, folders, self.schema or rows.schema).where(same_days)
-            offered = rows.distinct()
+        with storage.cached(rows):
+            stored, offered = self.read_partitions_of(rows), rows.distinct()
             # An anti join could broadcast only the archive. Finding the known rows first lets Spark
             # broadcast the offer when it measures it as small, so that the archive is not shuffled.
-            missing = rows_not_in(offered, rows_in(stored, offered))
-            self._append(missing.to(stored.schema), folders[0])
-        finally:
-            rows.unpersist()
-
-    def _append(self, rows: DataFrame, folder: str) -> None:
-        # Appends stage their files under an attempt number that is otherwise always 0, so this one
-        # would also commit whatever a killed one left behind.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").save(folder)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+            self._commit(rows_not_in(offered, rows_in(stored, offered)).to(stored.schema), token=None)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers the stragglers of a day into few files and splits a large day among tasks.
-        return super()._writer(rows.hint("rebalance", "date")).partitionBy("date")
+        return rows.hint("rebalance", *self.partitions)

@@ -3,28 +3,31 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugeline import storage
+from gaugeline.functions.payloads import EXACT_TIMES
 from gaugeline.sinks import Sink
 
 
 @dataclass(frozen=True)
 class Console:
-    """Prints each batch's size and first rows, and hands the whole batch on to another sink if given.
+    """Prints each batch's size and its rows, one JSON object per line, and hands it on to another sink if given.
 
-    Spark's own console sink gathers a whole batch in one place before it prints any of it. This
-    one fetches only what it shows, so it is safe on a stream of any volume.
+    All rows are printed unless ``max_rows`` is set. Spark's own console sink gathers a whole batch
+    in one place before it prints any of it; this one fetches a partition at a time.
     """
 
-    max_rows: int = 20
+    max_rows: int | None = None
     then: Sink | None = None
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Print one batch."""
-        rows.persist()
-        try:
-            print(f"Batch {token or ''}: {rows.count()} rows")
-            rows.show(self.max_rows, truncate=False)
+        with storage.cached(rows):
+            print(f"{rows.count()} rows" + (f" in batch {token}" if token else ""))
+            shown = rows if self.max_rows is None else rows.limit(self.max_rows)
+            lines = shown.select(F.to_json(F.struct("*"), {**EXACT_TIMES, "ignoreNullFields": "false"}))
+            for (line,) in lines.toLocalIterator():
+                print(line)
             if self.then:
                 self.then.write(rows, token)
-        finally:
-            rows.unpersist()

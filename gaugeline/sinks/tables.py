@@ -1,17 +1,20 @@
-"""Collections kept as plain files, on any file system that Spark can reach.
+"""Collections kept as plain folders of files, which any tool can read and a file stream can follow.
 
-Every write goes to a new, numbered folder and counts once that folder is marked as finished.
-Nothing is overwritten, renamed or deleted. A reader therefore never sees half a write, a failed
-run leaves the earlier result intact, and a write whose token has finished before is skipped.
-A table has one writer at a time.
+A write is staged in a hidden folder, and its files are moved into place only when it is complete.
+So a failed write changes nothing, and moves that were cut off are finished when the table is next
+used. A write whose token was stored before is skipped. A table has one writer at a time.
+
+Replaced files leave the folder. Those that this run made are removed. The library removes nothing
+else, so those of earlier runs go to ``<path>.replaced``, which is the owner's to clear.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import islice
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gaugeline import storage
 from gaugeline.formats import PARQUET, FileFormat, Schema
@@ -20,105 +23,147 @@ from gaugeline.operators.merging import latest_fields, latest_rows
 from gaugeline.operators.skew import rows_in, rows_not_in
 from gaugeline.sources.tables import literal_table
 
-_FINISHED = "_FINISHED"
-_NO_TOKEN = "direct"
-# Changes are merged into a new full copy once they have grown to this share of the last one.
-_SHARE_WORTH_A_COPY = 0.25
+_DATA_FILE = "part-*"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FileTable:
     """What the kinds of table below have in common.
 
     ``schema`` is needed to read text formats that another process wrote, and to read a table
-    that may not have been written yet, which is then empty.
+    that may not have been written yet, which is then empty. Each of the ``partitions``, date or
+    integer columns, makes a level of subfolders.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema | None = None,
+        file_format: FileFormat = PARQUET,
+        partitions: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.file_format = file_format
+        self.partitions = tuple(partitions)
+        self._pending, self._finished = f"{self.path}/_pending", f"{self.path}/_writes"
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Store the rows, unless a write with this token has finished already."""
-        if token is not None and (token == _NO_TOKEN or not re.fullmatch(r"[\w-]+", token)):
-            raise ValueError(f"{token!r} is no token: use letters, digits, '_' and '-', and not {_NO_TOKEN!r}")
+        """Store the rows, unless a write with this token has been stored already."""
+        if token is not None and not re.fullmatch(r"[\w-]+", token):
+            raise ValueError(f"{token!r} is no token: use letters, digits, '_' and '-'")
         self.schema = self.schema or rows.schema
-        if token and next(self._finished(token=token), None):
+        if self._is_written() and token and storage.exists(self.spark, f"{self._finished}/{token}"):
             # A stateful stream saves its state as a batch is computed, so it is computed regardless.
             rows.write.format("noop").mode("append").save()
         else:
-            self._store(rows, token or _NO_TOKEN)
+            self._store(rows, token)
 
     def read(self) -> DataFrame:
-        """The table as it is stored now."""
-        return self._read(self.live_folders())
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table, newest first. All others may be cleaned away."""
-        return list(self._finished())
+        """The table as it is stored now. Use the result before the next write replaces its files."""
+        return self._read([""] if self._is_written() else [])
 
-    def _store(self, rows: DataFrame, token: str) -> None:
-        self._add_folder(rows, "rows", token)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self.file_format.writer(rows)
-
-    def _add_folder(self, rows: DataFrame, kind: str, token: str) -> None:
-        last = next(storage.find_last_first(self.spark, self.path, "write.*"), None)
-        folder = f"{self.path}/write.{_number_of(last) + 1 if last else 1:010d}.{kind}.{token}"
-        self._writer(rows).save(folder)
-        storage.touch(self.spark, f"{folder}/{_FINISHED}")
-
-    def _finished(self, kind: str = "*", token: str = "*") -> Iterator[str]:
-        folders = storage.find_last_first(self.spark, self.path, f"write.*.{kind}.{token}")
-        return (folder for folder in folders if storage.exists(self.spark, f"{folder}/{_FINISHED}"))
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the subfolders that these rows belong in; the others are not even listed."""
+        self.schema = self.schema or rows.schema
+        if not (self.partitions and self._is_written()):
+            return self.read()
+        levels = ", ".join(f"'{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')" for name in self.partitions)
+        folders = [folder for (folder,) in rows.selectExpr(f"concat_ws('/', {levels})").distinct().collect()]
+        return self._read([folder for folder in folders if storage.exists(self.spark, f"{self.path}/{folder}")])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            return self.file_format.read(self.spark, folders, self.schema)
+    def rewrite(
+        self,
+        stored: DataFrame,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        token: str | None = None,
+    ) -> None:
+        """Replace the files in which ``affected`` finds any of the ``stored`` rows by ``change`` of all their rows."""
+        name = f"substring_index(_metadata.file_path, '/', {-1 - len(self.partitions)})"
+        located = derive(stored, _file=name if stored.inputFiles() else "''")
+        files = [file for (file,) in affected(located).select("_file").distinct().collect()]
+        self._commit(change(self._read(files)), token, files)
+
+    def _store(self, rows: DataFrame, token: str | None) -> None:
+        self._commit(rows, token)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(self, rows: DataFrame, token: str | None, replaced: Sequence[str] = ()) -> None:
+        if not storage.exists(self.spark, self._finished) and self._data_files(self.path):
+            raise FileExistsError(f"{self.path} holds data files that this library did not write")
+        name = storage.own_name(uuid.uuid4().hex)
+        staging = f"{self.path}/_{name}"
+        try:
+            self.file_format.writer(self._arranged(rows)).partitionBy(*self.partitions).save(staging)
+        except Exception:
+            storage.remove_own(self.spark, staging)
+            raise
+        moves = {f"_{name}/{file}": storage.own_name(file) for file in self._data_files(staging)}
+        record = {"token": token or name, "moves": moves, "replaced": replaced}
+        storage.make_folder(self.spark, self._finished)
+        storage.write_bytes(self.spark, f"{staging}/_record", json.dumps(record).encode())
+        storage.move(self.spark, f"{staging}/_record", self._pending)
+        self._finish(record)
+        storage.remove_own(self.spark, staging)
+
+    def _finish(self, record: dict) -> None:
+        for staged, final in record["moves"].items():
+            storage.move(self.spark, f"{self.path}/{staged}", f"{self.path}/{final}")
+        for file in record["replaced"]:
+            if not storage.remove_own(self.spark, f"{self.path}/{file}"):
+                storage.move(self.spark, f"{self.path}/{file}", f"{self.path}.replaced/{file}")
+        storage.move(self.spark, self._pending, f"{self._finished}/{record['token']}")
+
+    def _is_written(self) -> bool:
+        if storage.exists(self.spark, self._pending):
+            self._finish(json.loads(storage.read_bytes(self.spark, self._pending)))
+        return storage.exists(self.spark, self._finished)
+
+    def _data_files(self, folder: str) -> list[str]:
+        pattern = [*(f"{name}=*" for name in self.partitions), _DATA_FILE]
+        found = storage.find(self.spark, folder, "/".join(pattern))
+        return ["/".join(path.split("/")[-len(pattern) :]) for path in found]
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if names:
+            base = {"basePath": self.path} if self.partitions else {}
+            paths = [f"{self.path}/{name}" for name in names]
+            return self.file_format.read(self.spark, paths, self.schema, pathGlobFilter=_DATA_FILE, **base)
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return literal_table(self.spark, [], self.schema)
 
 
-def _name_parts(folder: str) -> list[str]:
-    return folder.rpartition("/")[2].split(".")
-
-
-def _number_of(folder: str) -> int:
-    return int(_name_parts(folder)[1])
-
-
-def _kind_of(folder: str) -> str:
-    return _name_parts(folder)[2]
-
-
 class AppendTable(FileTable):
-    """A collection to which every write adds its rows."""
+    """A collection to which every write adds its rows, at a cost that does not depend on what it holds."""
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the latest write, such as the newest of a series of snapshots."""
-        return self._read(list(islice(self._finished(), 1)))
+        if not self._is_written():
+            return self._read([])
+        record = json.loads(storage.read_bytes(self.spark, storage.newest_in(self.spark, self._finished)))
+        return self._read(list(record["moves"].values()))
 
 
 class SnapshotTable(FileTable):
     """A table or export that every write replaces as a whole."""
 
-    def live_folders(self) -> list[str]:
-        return list(islice(self._finished(), 1))
+    def _store(self, rows: DataFrame, token: str | None) -> None:
+        self._commit(rows, token, self._data_files(self.path))
 
 
 class KeyedTable(FileTable):
     """A table with one row per key, in which null is a key like any other.
 
-    A write has at most one row per key. That row replaces the stored one, or with
-    ``keep_fields`` only sets its non-null fields. Writes are kept as they come, so their cost
-    follows the changes and not the table, and ``read`` applies them to the last full copy.
-    Once more than ``max_pending`` have piled up they are merged into one, and a new full copy is
-    made only when they have become large beside the old one.
+    A write has at most one row per key. That row replaces the stored one, or with ``keep_fields``
+    only sets its non-null fields, or is reduced with it to one row by ``combine``. Only the files
+    that hold a written key are rewritten, each sorted by ``order``. The key must determine the
+    ``partitions``; then only the written ones are searched.
     """
 
     def __init__(
@@ -128,60 +173,34 @@ class KeyedTable(FileTable):
         key: Sequence[str],
         schema: Schema | None = None,
         keep_fields: bool = False,
-        max_pending: int = 64,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        partitions: Sequence[str] = (),
+        order: Sequence[Column] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partitions=partitions)
         self.key = tuple(key)
-        self._keep_fields = keep_fields
-        self._max_pending = max_pending
+        self._combine = combine or partial(self._latest, latest_fields if keep_fields else latest_rows)
+        self._order = order
 
-    def read(self) -> DataFrame:
-        folders = self.live_folders()
-        full = self._read(folders[-1:])
-        if len(folders) < 2:
-            return full
-        versions = self._versions(folders[:-1])
-        # While these keys are few Spark broadcasts them, and the full copy is not shuffled.
-        changed = select_columns(versions, self.key)
-        if self._keep_fields:
-            versions = versions.unionByName(derive(rows_in(full, changed), _written="0"))
-        return rows_not_in(full, changed).unionByName(self._latest(versions))
-
-    def compact(self) -> None:
-        """Store the table as one full copy, so that reading it needs no merge."""
-        if len(self.live_folders()) > 1:
-            self._add_folder(self.read(), "full", _NO_TOKEN)
-
-    def live_folders(self) -> list[str]:
-        pending = []
-        for folder in self._finished():
-            if _kind_of(folder) != "full":
-                pending.append(folder)
-            if _kind_of(folder) != "changes":
-                break
-        return [*pending, *islice(self._finished("full"), 1)]
-
-    def _store(self, rows: DataFrame, token: str) -> None:
-        earlier = self.live_folders()
-        self._add_folder(rows, "changes" if earlier else "full", token)
-        if len(earlier) > self._max_pending:
-            self._merge_pending()
-
-    def _merge_pending(self) -> None:
-        *pending, full = self.live_folders()
-        pending_bytes = sum(storage.size_in_bytes(self.spark, folder) for folder in pending)
-        if pending_bytes >= _SHARE_WORTH_A_COPY * storage.size_in_bytes(self.spark, full):
-            self.compact()
-        else:
-            self._add_folder(self._latest(self._versions(pending)), "merged", _NO_TOKEN)
+    def _store(self, rows: DataFrame, token: str | None) -> None:
+        keys = select_columns(rows, self.key)
+
+        def merged(old: DataFrame) -> DataFrame:
+            versions = derive(rows_in(old, keys), _written="0").unionByName(derive(rows, _written="1"))
+            return rows_not_in(old, keys).unionByName(self._combine(versions)).hint("rebalance", *self.partitions)
+
+        if not self._is_written():
+            self._commit(rows, token)
+            return
+        with storage.cached(rows):
+            self.rewrite(self.read_partitions_of(rows), lambda stored: rows_in(stored, keys), merged, token)
 
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        writes = (derive(self._read([folder]), _written=str(_number_of(folder))) for folder in folders)
-        return reduce(DataFrame.unionByName, writes)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.partitions, *self._order) if self._order else rows
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _latest(self, reduction: Callable[..., DataFrame], versions: DataFrame) -> DataFrame:
         fields = [name for name in versions.columns if name not in (*self.key, "_written")]
-        return (latest_fields if self._keep_fields else latest_rows)(versions, self.key, fields, "_written")
+        return reduction(versions, self.key, fields, "_written")
 
 
 def wide_column_table(spark: SparkSession, root: str, keyspace: str, table: str, key: Sequence[str]) -> KeyedTable:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline import storage
 from gaugeline.formats import FileFormat
+from gaugeline.functions.values import literal, quoted
 
 
 def as_files(rows: DataFrame, file_format: FileFormat) -> str:
@@ -18,6 +19,17 @@ def as_files(rows: DataFrame, file_format: FileFormat) -> str:
     return folder
 
 
+def as_text_files(rows: DataFrame, column: str) -> str:
+    """Write a column's texts as lines, like ``as_files``.
+
+    Readers drop a byte order mark at the start of a file. So each file begins with a mark of its
+    own, and a first line that starts with that character keeps it.
+    """
+    mark = literal("\N{BYTE ORDER MARK}")
+    lines = rows.selectExpr(f"if(monotonically_increasing_id() % {1 << 33} = 0, {mark}, '') || {quoted(column)}")
+    return as_files(lines, FileFormat("text", {"maxRecordsPerFile": "0"}))
+
+
 class Deliveries:
     """Recorded rows that appear in an ``inbox`` folder one delivery at a time.
 
@@ -36,7 +48,7 @@ class Deliveries:
         storage.make_folder(self._spark, self.inbox)
 
     def __iter__(self) -> Iterator[str]:
-        for path in sorted(storage.find_last_first(self._spark, self._waiting, f"{self._by}=*")):
+        for path in storage.find(self._spark, self._waiting, f"{self._by}=*"):
             label = path.rpartition("=")[2]
             storage.move(self._spark, path, f"{self.inbox}/{self._by}={label}")
             yield label

@@ -9,9 +9,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stands in the name of every table file that this run makes, and so tells them from all others.
+_RUN_MARK = uuid.uuid4().hex[:16]
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -48,12 +51,16 @@ def streamable(spark: SparkSession, path: str) -> str:
     return f"{_escaped(path[:-1])}[{path[-1]}]" if is_file(spark, path) else path
 
 
-def find_last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """Paths below ``folder`` that match a glob pattern, lazily and in descending name order."""
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, in name order."""
     files, location = _resolve(spark, f"{_escaped(folder)}/{pattern}")
-    found = files.globStatus(location) or ()
-    for index in reversed(range(len(found))):
-        yield found[index].getPath().toString()
+    return [found.getPath().toString() for found in files.globStatus(location) or ()]
+
+
+def newest_in(spark: SparkSession, folder: str) -> str:
+    """The entry of a folder that was written last."""
+    files, location = _resolve(spark, folder)
+    return max(files.listStatus(location), key=lambda found: found.getModificationTime()).getPath().toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -63,10 +70,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if there is one already."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     files, location = _resolve(spark, path)
-    files.create(location, False).close()
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -80,13 +91,26 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that is still free."""
+    """Move a file or folder to a path that is still free. A source that is gone counts as moved already."""
     files, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
-    if files.exists(destination) or not files.rename(origin, destination):
+    files.mkdirs(destination.getParent())
+    if files.exists(origin) and (files.exists(destination) or not files.rename(origin, destination)):
         raise OSError(f"could not move {source} to {target}")
 
 
+def own_name(name: str) -> str:
+    """The name for a file or folder that this run makes, with a mark before its extensions."""
+    stem, dot, extensions = name.partition(".")
+    return f"{stem}-{_RUN_MARK}{dot}{extensions}"
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder only if this run made it, under an ``own_name``, and tell whether it did."""
+    files, location = _resolve(spark, path)
+    return _RUN_MARK in location.getName() and files.delete(location, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -127,6 +151,19 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute rows only once within a block. Rows that are cached already stay so."""
+    if rows.is_cached:
+        yield
+        return
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 

@@ -6,16 +6,21 @@ broker reaches its state as one row per task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import MINUTE, SECOND, floor_time
-from gaugeline.functions.values import literal, named, present
+from gaugeline.functions.values import Sql, literal, named, only_if, present
 from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import IS_COMPLETE
 from gaugeline.plant import MAIN_FEEDS, Feed
 
 
+def _mean_and_count(measure: str, value: Sql = "value") -> list[Column]:
+    """A mean as ``avg_<measure>``, and as ``n_<measure>`` the weight that it has when merged with another."""
+    return named(**{f"avg_{measure}": f"avg({value})", f"n_{measure}": f"count({value})"})
+
+
 def on_whole_seconds(temperatures: DataFrame, lateness: str = "1 minute") -> DataFrame:
     """Declare the whole second, ``timestamp_update``, as the stream's event time.
 
@@ -27,9 +32,9 @@ def on_whole_seconds(temperatures: DataFrame, lateness: str = "1 minute") -> Dat
 
 def window_report(temperatures: DataFrame, size: str = "1 minute") -> DataFrame:
     """Each machine's mean temperature per window of event time, however late a reading comes."""
-    windows = temperatures.groupBy("machine", F.window("timestamp", size)).agg(*named(avg_temperature="avg(value)"))
+    windows = temperatures.groupBy("machine", F.window("timestamp", size)).agg(*_mean_and_count("temperature"))
     bounds = named(timestamp="window.start", window_start="window.start", window_end="window.end")
-    return windows.select("machine", *bounds, "avg_temperature")
+    return windows.select("machine", *bounds, "avg_temperature", "n_temperature")
 
 
 def closed_window_averages(temperatures: DataFrame, seconds: int = 60, lateness: str = "2 minutes") -> DataFrame:
@@ -58,7 +63,7 @@ def closed_window_averages(temperatures: DataFrame, seconds: int = 60, lateness:
 def second_averages(temperatures: DataFrame) -> DataFrame:
     """Each machine's mean temperature per whole second; readings without a time share a null second."""
     seconds = temperatures.groupBy("machine", *named(timestamp=floor_time("timestamp", SECOND)))
-    return seconds.agg(*named(avg_temperature="avg(value)"))
+    return seconds.agg(*_mean_and_count("temperature"))
 
 
 def measure_totals(readings: DataFrame) -> DataFrame:
@@ -81,6 +86,7 @@ def measures_by_minute(readings: DataFrame, feeds: Sequence[Feed] = MAIN_FEEDS)
 
     Being one aggregate and not a join, it does not mind one topic running ahead of the others.
     """
-    means = {f"avg_{feed.measure}": f"avg(if(measure = {literal(feed.measure)}, value, NULL))" for feed in feeds}
+    values = {feed.measure: only_if(f"measure = {literal(feed.measure)}", "value") for feed in feeds}
+    means = [column for measure, value in values.items() for column in _mean_and_count(measure, value)]
     minute = named(window_start=floor_time("timestamp", MINUTE))
-    return readings.where(IS_COMPLETE).groupBy("machine", *minute).agg(*named(readings="count(*)", **means))
+    return readings.where(IS_COMPLETE).groupBy("machine", *minute).agg(*named(readings="count(*)"), *means)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gaugeline import schemas
-from gaugeline.functions.times import utc_date
+from gaugeline import schemas, storage
+from gaugeline.functions.times import utc_date, utc_hour
 from gaugeline.functions.values import named
 from gaugeline.operators.decoding import (
     IS_COMPLETE,
@@ -25,7 +25,7 @@ from gaugeline.streaming.runner import Batch, Run
 # A message's place in the broker's log, which identifies it.
 MESSAGE_KEY = ("topic", "topic_partition", "msg_offset")
 
-UNIQUE_READING = "machine string, measure string, timestamp timestamp, value double, date date"
+UNIQUE_READING = "machine string, measure string, timestamp timestamp, value double, date date, hour int"
 
 
 def topic_readings(messages: DataFrame, feeds: Sequence[Feed] = MAIN_FEEDS) -> DataFrame:
@@ -55,12 +55,10 @@ def ingest_with_quarantine(
     """Store sound readings, and keep every other message with its reason and its original bytes."""
 
     def route(batch: Batch) -> None:
-        judged = batch.rows.persist()
-        try:
+        judged = batch.rows
+        with storage.cached(judged):
             accepted.write(name_measures(judged.where("reason IS NULL"), feeds, MESSAGE_KEY), batch.token)
             quarantine.write(judged.where("reason IS NOT NULL").select(*MESSAGE_KEY, "reason", "payload"), batch.token)
-        finally:
-            judged.unpersist()
 
     needed = (*MESSAGE_KEY, "timestamp", "machine", "measure", "value", "reason")
     judged = judge_messages(messages, feeds).selectExpr(*needed, "if(reason IS NULL, NULL, payload) AS payload")
@@ -73,10 +71,11 @@ def ingest_once(
     """Store each different complete reading once, however much later a device sends it again.
 
     A copy may come at any time, so stream state would have to hold every reading for ever.
-    Instead each batch is checked against the stored days that its readings belong to.
+    Instead each batch is checked against the hours of an hourly archive that its readings belong to.
     """
     complete = decode_readings(messages, feeds).where(IS_COMPLETE)
-    readings = complete.select("machine", "measure", "timestamp", "value", *named(date=utc_date("timestamp")))
+    folders = named(date=utc_date("timestamp"), hour=utc_hour("timestamp"))
+    readings = complete.select("machine", "measure", "timestamp", "value", *folders)
     return run.each_batch(readings, lambda batch: archive.add_missing(batch.rows))
 
 

@@ -14,7 +14,7 @@ from gaugeline.plant import MEASURES
 from gaugeline.sinks import Sink
 from gaugeline.sinks.tables import SnapshotTable
 from gaugeline.sources.streams import line_stream
-from gaugeline.storage import materialize
+from gaugeline.storage import cached, materialize
 from gaugeline.streaming.runner import Batch, Run
 
 DAILY_SNAPSHOT = """
@@ -33,7 +33,7 @@ def store_running_profiles(telemetry: DataFrame, snapshots: Sink, run: Run) -> S
     """After every batch, append all machines' profiles so far, marked with the ``batch_id``."""
 
     def append(batch: Batch) -> None:
-        profiles = profiles_from_parts(batch.rows)
+        profiles = profiles_from_parts(batch.rows, allow_infinite=True)
         snapshots.write(profiles.selectExpr(f"{batch.number}L AS batch_id", "*"), batch.token)
 
     return run.each_batch(profile_parts(telemetry), append, mode="complete")
@@ -49,15 +49,13 @@ def store_daily_snapshot(spark: SparkSession, folder: str, snapshots: Sink, run:
     running = machines.agg(*named(last_delivery="max(landed_on)", readings="count(*)", **means))
 
     def append(batch: Batch) -> None:
-        totals = batch.rows.persist()
-        try:
+        totals = batch.rows
+        with cached(totals):
             # Lines without a machine stay in until here, because they too tell the delivery's day.
             day = totals.selectExpr("max(last_delivery)").first()[0]
             marks = (F.expr(f"{batch.number}L AS batch_id"), F.lit(day).cast("date").alias("snapshot_date"))
             snapshot = totals.where(present("machine_id")).select(*marks, "machine_id", "readings", *means)
             snapshots.write(snapshot, batch.token)
-        finally:
-            totals.unpersist()
 
     return run.each_batch(running, append, mode="complete")
 

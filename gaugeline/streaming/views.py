@@ -1,27 +1,34 @@
 """Live views: running aggregates of the topics that are kept in keyed tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline import storage
+from gaugeline.functions.aggregates import weighted_mean
+from gaugeline.functions.times import utc_date
+from gaugeline.functions.values import Sql, named
+from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import decode_readings
+from gaugeline.operators.ordering import newest_first
+from gaugeline.operators.skew import rows_in
 from gaugeline.operators.timeseries import activity_blocks
 from gaugeline.plant import MAIN_FEEDS, TEMPERATURE_FEED, Feed
 from gaugeline.sinks import Sink
+from gaugeline.sinks.tables import KeyedTable
 from gaugeline.sources.streams import message_stream
 from gaugeline.streaming import aggregates
-from gaugeline.streaming.runner import Run
-
-WRITE_INTERVAL = "5 seconds"
+from gaugeline.streaming.runner import WRITE_INTERVAL, Batch, Run
 
 
 @dataclass(frozen=True)
 class LiveView:
     """An aggregate of the decoded readings of some feeds, with one row per ``key``.
 
-    A view has no watermark: a message corrects its row however late it arrives.
+    A view has no watermark: a message corrects its row however late it arrives. This kind is for
+    keys that do not grow with time, and keeps its rows in stream state.
     """
 
     feeds: Sequence[Feed]
@@ -32,23 +39,116 @@ class LiveView:
         """The messages that the view needs, from a broker or a recorded log."""
         return message_stream(spark, source, patterns=[feed.pattern for feed in self.feeds])
 
-    def of(self, messages: DataFrame) -> DataFrame:
-        """The view of a stream or a table of messages."""
-        return self.aggregate(decode_readings(messages, self.feeds))
+    def table(self, spark: SparkSession, path: str) -> KeyedTable:
+        """The table in a folder that holds the view."""
+        return KeyedTable(spark, path, self.key)
+
+    def forwarding_to(self, spark: SparkSession, target: Sink, checkpoint: str) -> Sink:
+        """What to keep current so that any other store with the view's key is sent the changed rows."""
+        return target
+
+    def keep_current(
+        self, messages: DataFrame, table: Sink, checkpoint: str, every: str | None = WRITE_INTERVAL
+    ) -> StreamingQuery:
+        """On a timer, write just what changed to the result of ``table`` or ``forwarding_to``."""
+        return Run(checkpoint, every).into(self.aggregate(decode_readings(messages, self.feeds)), table, mode="update")
+
+    def read(self, table: KeyedTable) -> DataFrame:
+        """The view as it is stored now."""
+        return table.read()
+
+
+@dataclass(frozen=True)
+class TimedView(LiveView):
+    """A view whose key is a machine and a time, and so grows for ever.
+
+    It keeps no stream state. Each batch is aggregated by itself, and the aggregates in ``merge`` join
+    that with the stored rows of just the days that it touches. ``weights`` are stored only for that.
+    """
+
+    merge: Mapping[str, Sql]
+    weights: Sequence[str] = ()
+
+    def table(self, spark: SparkSession, path: str) -> KeyedTable:
+        def combine(versions: DataFrame) -> DataFrame:
+            return versions.groupBy(*self.key, "date").agg(*named(**self.merge))
+
+        return KeyedTable(spark, path, self.key, combine=combine, partitions=["date"], order=self._order())
+
+    def forwarding_to(self, spark: SparkSession, target: Sink, checkpoint: str) -> Sink:
+        return _Forwarding(self, self.table(spark, f"{checkpoint}/totals"), target)
 
     def keep_current(
         self, messages: DataFrame, table: Sink, checkpoint: str, every: str | None = WRITE_INTERVAL
     ) -> StreamingQuery:
-        """On a timer, write just the rows that changed to a table with the view's key."""
-        return Run(checkpoint, every).into(self.of(messages), table, mode="update")
+        def add(batch: Batch) -> None:
+            table.write(derive(self.aggregate(batch.rows), date=utc_date(self.key[-1])), batch.token)
+
+        readings = decode_readings(messages, self.feeds).select("machine", "timestamp", "measure", "value")
+        return Run(checkpoint, every).each_batch(readings, add)
+
+    def read(self, table: KeyedTable) -> DataFrame:
+        return self.report(table.read())
+
+    def report(self, stored: DataFrame) -> DataFrame:
+        """Stored rows without their bookkeeping, newest first."""
+        return stored.drop("date", *self.weights).orderBy(self._order())
+
+    def _order(self) -> list[Column]:
+        return newest_first(self.key[-1], *self.key[:-1])
+
+
+@dataclass(frozen=True)
+class _Forwarding:
+    """Merges a batch into a view's table and sends on the rows that it changed."""
+
+    view: TimedView
+    totals: KeyedTable
+    target: Sink
+
+    def write(self, rows: DataFrame, token: str | None = None) -> None:
+        with storage.cached(rows):
+            self.totals.write(rows, token)
+            changed = rows_in(self.totals.read_partitions_of(rows), rows.select(*self.view.key))
+            self.target.write(self.view.report(changed), token)
+
+
+def _merged_means(*measures: str) -> dict[str, Sql]:
+    means = {f"avg_{name}": weighted_mean(f"avg_{name}", f"n_{name}") for name in measures}
+    return means | {f"n_{name}": f"sum(n_{name})" for name in measures}
+
 
+_MEASURES = [feed.measure for feed in MAIN_FEEDS]
 
-MINUTE_REPORT = LiveView([TEMPERATURE_FEED], aggregates.window_report, ["machine", "window_start"])
-SECOND_AVERAGES = LiveView([TEMPERATURE_FEED], aggregates.second_averages, ["machine", "timestamp"])
 MEASURE_TOTALS = LiveView(MAIN_FEEDS, aggregates.measure_totals, ["machine", "measure"])
 LATEST_VALUES = LiveView(MAIN_FEEDS, aggregates.latest_values, ["machine", "measure"])
-MEASURES_BY_MINUTE = LiveView(MAIN_FEEDS, aggregates.measures_by_minute, ["machine", "window_start"])
-ACTIVITY_BLOCKS = LiveView(MAIN_FEEDS, activity_blocks, ["machine", "block"])
+MINUTE_REPORT = TimedView(
+    [TEMPERATURE_FEED],
+    aggregates.window_report,
+    ["machine", "window_start"],
+    merge={"timestamp": "min(timestamp)", "window_end": "min(window_end)", **_merged_means("temperature")},
+    weights=["n_temperature"],
+)
+SECOND_AVERAGES = TimedView(
+    [TEMPERATURE_FEED],
+    aggregates.second_averages,
+    ["machine", "timestamp"],
+    merge=_merged_means("temperature"),
+    weights=["n_temperature"],
+)
+MEASURES_BY_MINUTE = TimedView(
+    MAIN_FEEDS,
+    aggregates.measures_by_minute,
+    ["machine", "window_start"],
+    merge={"readings": "sum(readings)", **_merged_means(*_MEASURES)},
+    weights=[f"n_{name}" for name in _MEASURES],
+)
+ACTIVITY_BLOCKS = TimedView(
+    MAIN_FEEDS,
+    activity_blocks,
+    ["machine", "block"],
+    merge={"first_time": "min(first_time)", "last_time": "max(last_time)", "messages": "sum(messages)"},
+)
 
 LIVE_VIEWS = {
     "minute-report": MINUTE_REPORT,

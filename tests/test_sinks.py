@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
 from gaugeline import storage
@@ -51,7 +52,7 @@ def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path, hea
     table.write(literal_table(spark, rows, schema))
     assert_rows(table.read(), rows)
     if header:
-        assert_rows(read_csv(spark, table.live_folders()[0], schema, line_breaks=True), rows)
+        assert_rows(read_csv(spark, table.path, schema, line_breaks=True), rows)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -73,6 +74,67 @@ def test_writing_leaves_other_files_in_the_folder_alone(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_a_folder_with_foreign_data_is_refused(spark, tmp_path):
+    write_parquet(tmp_path / "part-0.parquet", [(1,)], "id long")
+    with pytest.raises(FileExistsError):
+        SnapshotTable(spark, str(tmp_path)).write(spark.range(3))
+    assert [path.name for path in tmp_path.iterdir()] == ["part-0.parquet"]
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES, csv_format(header=True)])
+@pytest.mark.parametrize("kind", [SnapshotTable, DailyArchive])
+def test_other_tools_read_a_rewritten_folder_once(spark, tmp_path, kind, file_format):
+    rows = [("a", DAY_1), ("b", DAY_2)]
+    for written in ([*rows, ("gone", DAY_3)], rows):
+        kind(spark, str(tmp_path), file_format=file_format).write(literal_table(spark, written, "name string, date date"))
+    assert_rows(spark.read.load(str(tmp_path), file_format.name, "name string, date date", header=True), rows)
+    assert_rows(duckdb.sql(f"SELECT name, date FROM '{tmp_path}/**/*.{file_format.name}'").fetchall(), rows)
+
+
+def test_replaced_files_are_removed_only_if_this_run_made_them(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path / "table"))
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(storage, "_RUN_MARK", "earlier")
+        table.write(spark.range(3))
+    inherited = {path.name for path in data_files(tmp_path)}
+    table.write(spark.range(4))
+    table.write(spark.range(5))
+    assert {path.name for path in data_files(tmp_path / "table.replaced")} == inherited
+    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/table/**/*.parquet'").fetchall() == [(5,)]
+
+
+@pytest.mark.parametrize("moves_made", range(4))
+def test_a_write_cut_off_between_its_moves_counts_once_when_replayed(spark, tmp_path, monkeypatch, moves_made):
+    def totals():
+        return KeyedTable(spark, str(tmp_path), ["date"], schema, combine=add_up, partitions=["date"])
+
+    def add_up(versions):
+        return versions.groupBy("date").sum("n").withColumnRenamed("sum(n)", "n")
+
+    def move_until_cut_off(*arguments):
+        next(allowance)
+        move(*arguments)
+
+    schema, allowance, move = "n long, date date", iter(range(moves_made)), storage.move
+    batch = literal_table(spark, [(1, DAY_1), (1, DAY_2)], schema)
+    totals().write(batch, "first")
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(storage, "move", move_until_cut_off)
+        totals().write(batch, "second")
+    totals().write(batch, "second")
+    assert_rows(spark.read.parquet(str(tmp_path)), [(2, DAY_1), (2, DAY_2)])
+
+
+def test_an_append_never_lists_what_earlier_writes_left(spark, tmp_path, monkeypatch):
+    table, searched, find = AppendTable(spark, str(tmp_path)), [], storage.find
+    table.write(spark.range(1), "job-0")
+    monkeypatch.setattr(storage, "find", lambda _, folder, pattern: searched.append(folder) or find(spark, folder, pattern))
+    for token in ("job-1", "job-0"):
+        table.write(spark.range(1), token)
+    assert [Path(folder).parent for folder in searched] == [tmp_path]
+    assert table.read().count() == 2
+
+
 def test_a_token_is_stored_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "a folder.with odd=name"))
     for token in ("job-1", "job-11", "job-1", None, None):
@@ -88,7 +150,6 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path
         AppendTable(spark, str(tmp_path / "missing")).read()
 
 
-@pytest.mark.parametrize("max_pending", [0, 1, 32])
 @pytest.mark.parametrize(
     ("keep_fields", "expected"),
     [
@@ -96,23 +157,24 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path
         (True, [("x", 4, 5), (None, 7, 2), ("y", 3, 3), ("z", None, None)]),
     ],
 )
-def test_keyed_writes(spark, tmp_path, keep_fields, expected, max_pending):
-    table = KeyedTable(spark, str(tmp_path), ["k"], keep_fields=keep_fields, max_pending=max_pending)
+def test_keyed_writes(spark, tmp_path, keep_fields, expected):
+    table = KeyedTable(spark, str(tmp_path), ["k"], keep_fields=keep_fields)
     table.write(literal_table(spark, [("x", 1, 1), (None, 2, 2), ("y", 3, 3)], KEYED))
     table.write(literal_table(spark, [("x", 4, None), ("z", None, None)], KEYED))
     table.write(literal_table(spark, [("x", None, 5), (None, 7, None)], KEYED))
     assert_rows(table.read(), expected)
-    assert len(table.live_folders()) <= max_pending + 1
+    assert_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("keep_fields", [False, True])
 def test_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, keep_fields):
-    table = KeyedTable(spark, str(tmp_path), ["k"], keep_fields=keep_fields, max_pending=2)
-    table.write(spark.range(100_000).selectExpr("string(id) AS k", "int(id) AS a", "0 AS b"))
+    table = KeyedTable(spark, str(tmp_path), ["k"], keep_fields=keep_fields)
+    table.write(spark.range(0, 100_000, 1, 10).selectExpr("string(id) AS k", "int(id) AS a", "0 AS b"))
+    before = data_files(tmp_path)
     for step in range(6):
         table.write(literal_table(spark, [(str(step), None, 1), ("new", step, 1)], KEYED))
-    assert len(list(tmp_path.glob("*.full.*"))) == 1
-    assert len(table.live_folders()) <= 3
+    assert len(before & data_files(tmp_path)) == 9
+    assert len(data_files(tmp_path)) <= 11
     assert table.read().count() == 100_001
     changed = [(str(step), step if keep_fields else None, 1) for step in range(6)]
     assert_rows(table.read().where("b = 1"), [*changed, ("new", 5, 1)])
@@ -139,22 +201,28 @@ def test_adding_to_an_archive_touches_only_days_that_gain_a_row(spark, tmp_path)
 def test_files_left_by_a_killed_merge_do_not_reach_the_archive(spark, tmp_path):
     archive = DailyArchive(spark, str(tmp_path))
     archive.write(literal_table(spark, [("old", DAY_1)], "name string, date date"))
-    [folder] = tmp_path.iterdir()
-    # Where a task leaves its output until the whole job commits.
-    finished_task = folder / "_temporary" / "0" / "task_202503010000_0001_m_000000"
-    write_parquet(finished_task / f"date={DAY_1}" / "part-0.parquet", [("new",)], "name string")
+    write_parquet(tmp_path / "_staged-by-a-killed-run" / f"date={DAY_1}" / "part-0.parquet", [("new",)], "name string")
     archive.add_missing(literal_table(spark, [("new", DAY_1)], "name string, date date"))
     assert_rows(archive.read(), [("old", DAY_1), ("new", DAY_1)])
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=None)
+    assert storage.shared_root(cluster) == "hdfs:///shared"
     first, second = storage.scratch_folder(spark, "test"), storage.scratch_folder(spark, "test")
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert first.startswith(storage.shared_root(spark))
+
+
+def test_a_temporary_folder_goes_with_its_block(spark):
+    with storage.temporary_folder(spark, "test") as folder:
+        storage.write_bytes(spark, f"{folder}/note", b"text")
+    assert not storage.exists(spark, folder)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
