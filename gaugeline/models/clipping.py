@@ -1,8 +1,7 @@
 """A machine's normal level of a measure, found by clipping outliers until none is left.
 
-Machines with few values are each packed into one row and clipped to the end inside it, all in a
-single shuffle. The values of larger machines stay spread over the cluster and are clipped by
-repeated aggregation.
+The readings are reduced to each machine's different values with their counts. These stay spread
+over the cluster, and every pass aggregates those of the machines that are not stable yet.
 """
 
 from functools import reduce
@@ -10,10 +9,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from gaugeline import settings
-from gaugeline.functions.aggregates import sample_stddev
-from gaugeline.functions.values import Sql, is_finite, let, named, number, present, struct_of
-from gaugeline.operators.columns import derive_once
+from gaugeline.functions.aggregates import varies, weighted_mean
+from gaugeline.functions.values import Sql, is_finite, named, number, present
+from gaugeline.operators.columns import derive
 from gaugeline.operators.skew import Lookup
 from gaugeline.storage import materialize
 
@@ -26,64 +24,36 @@ def clipped_baselines(telemetry: DataFrame, measure: str = "volt", deviations: f
     """
     if deviations < 1:
         raise ValueError(f"clipping at {deviations} deviations could remove every value")
-    values = telemetry.where(present("machine_id")).where(is_finite(measure))
-    values = values.selectExpr("machine_id", f"{measure} AS value")
-    sizes = values.groupBy("machine_id").agg(*named(readings="count(*)"))
-    limit = settings.threshold(telemetry.sparkSession, settings.PACKED_VALUES)
-    large = materialize(sizes.where(f"readings > {limit}"), "large-machines")
-    if large.isEmpty():
-        return _clip_packed(values, deviations)
-    sized = Lookup(large, "machine_id").join_to(values, "left")
-    large_values = materialize(sized.where(present("readings")).drop("readings"), "large-values")
-    small = _clip_packed(sized.where("readings IS NULL"), deviations)
-    return small.unionByName(_clip_spread(large_values, large, deviations))
 
+    def stays(value: Sql) -> Sql:
+        return f"(coalesce(stddev, 0D) = 0 OR abs({value} - mean) <= {number(deviations)} * stddev)"
 
-def _stays(value: Sql, deviations: float) -> Sql:
-    """Whether a value outlasts the next clipping of what ``state`` describes.
-
-    What remains of a machine is always all of its values from ``state.low`` to ``state.high``.
-    """
-    near = f"abs({value} - state.mean) <= {number(deviations)} * state.stddev"
-    return f"({value} >= state.low AND {value} <= state.high AND (coalesce(state.stddev, 0D) = 0 OR {near}))"
-
-
-def _is_stable(deviations: float) -> Sql:
-    return f"({_stays('state.low', deviations)} AND {_stays('state.high', deviations)})"
-
-
-def _state(kept: Sql, rounds: Sql, mean: Sql, stddev: Sql, low: Sql, high: Sql) -> Sql:
-    return struct_of(kept=kept, rounds=rounds, mean=mean, stddev=stddev, low=low, high=high)
+    readings = telemetry.where(present("machine_id")).where(is_finite(measure))
+    values = materialize(readings.groupBy("machine_id", *named(value=measure)).agg(*named(n="count(*)")), "values")
+    is_stable = f"{stays('low')} AND {stays('high')}"
+    remaining, settled = derive(values, readings="bigint(NULL)"), []
+    for step in count():
+        machines = _describe(remaining, values)
+        settled.append(derive(machines.where(is_stable), rounds=str(step)))
+        unstable = Lookup(machines.where(f"NOT ({is_stable})"), "machine_id")
+        if unstable.is_empty:
+            return reduce(DataFrame.union, settled).select("machine_id", "readings", "kept", "rounds", "mean", "stddev")
+        remaining = unstable.join_to(values).where(f"value BETWEEN low AND high AND {stays('value')}")
 
 
-def _result(machines: DataFrame) -> DataFrame:
-    return machines.select("machine_id", "readings", "state.kept", "state.rounds", "state.mean", "state.stddev")
+def _describe(remaining: DataFrame, values: DataFrame) -> DataFrame:
+    """The mean first and the squares around it second, so that the result does not depend on how rows are spread.
 
-
-def _state_of_list(values: Sql, rounds: Sql) -> Sql:
-    # Summed as distances from the first value, equal values give exactly that value as their mean.
-    mean = "xs[0] + aggregate(xs, 0D, (total, x) -> total + (x - xs[0])) / size(xs)"
-    stddev = "sqrt(try_divide(aggregate(xs, 0D, (total, x) -> total + (x - m) * (x - m)), size(xs) - 1))"
-    state = _state("bigint(size(xs))", rounds, "m", stddev, "array_min(xs)", "array_max(xs)")
-    return let("xs", values, let("m", mean, state))
-
-
-def _clip_packed(values: DataFrame, deviations: float) -> DataFrame:
-    clipped = _state_of_list(f"filter(packed, v -> {_stays('v', deviations)})", "state.rounds + 1")
-    step = f"(state, unused) -> if({_is_stable(deviations)}, state, {clipped})"
-    machines = values.groupBy("machine_id").agg(*named(readings="count(*)", packed="collect_list(value)"))
-    # Each step before the stable state removes a value, so one step per value is always enough.
-    return _result(derive_once(machines, state=f"aggregate(packed, {_state_of_list('packed', '0')}, {step})"))
-
-
-def _clip_spread(values: DataFrame, machines: DataFrame, deviations: float) -> DataFrame:
-    remaining = Lookup(machines, "machine_id").join_to(values)
-    settled = []
-    for rounds in count():
-        state = _state("count(*)", str(rounds), "avg(value)", sample_stddev("value"), "min(value)", "max(value)")
-        states = materialize(remaining.groupBy("machine_id", "readings").agg(*named(state=state)), "clipping")
-        settled.append(states.where(_is_stable(deviations)))
-        active = Lookup(states.where(f"NOT {_is_stable(deviations)}"), "machine_id")
-        if active.is_empty:
-            return _result(reduce(DataFrame.union, settled))
-        remaining = active.join_to(values).where(_stays("value", deviations))
+    What remains of a machine is always all of its ``values`` from ``low`` to ``high``.
+    """
+    summary = {
+        "readings": "coalesce(max(readings), sum(n))",
+        "kept": "sum(n)",
+        "low": "min(value)",
+        "high": "max(value)",
+        "mean": f"if({varies('value')}, {weighted_mean('value', 'n')}, min(value))",
+    }
+    centres = Lookup(materialize(remaining.groupBy("machine_id").agg(*named(**summary)), "means"), "machine_id")
+    centred = centres.join_to(values).where("value BETWEEN low AND high").groupBy("machine_id", *summary)
+    stddev = "sqrt(try_divide(sum(n * (value - mean) * (value - mean)), kept - 1))"
+    return materialize(centred.agg(*named(stddev=stddev)), "clipping")

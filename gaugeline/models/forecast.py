@@ -8,13 +8,11 @@ from gaugeline.models.linear import LinearModel, Term, measure_moments
 from gaugeline.operators.cleaning import timed_readings
 from gaugeline.operators.columns import derive
 
-# The inputs: means of the hourly values from so far back up to the hour before. None reaches
+# The inputs are the hour before and how far the means over these spans lie from it. No span reaches
 # beyond a day, since an older level misleads on a machine that is wearing out.
-_LOOK_BACK = {"last_hour": HOUR, "last_6_hours": 6 * HOUR, "last_24_hours": 24 * HOUR}
-# The longer means are used only with this many training cases, and if they remove this share of the
-# squared error that the last hour alone leaves. Otherwise they would mostly fit noise.
-_CASES_FOR_ALL_INPUTS = 200
-_GAIN_FOR_ALL_INPUTS = 0.1
+_LOOK_BACK = {"drift_6_hours": 6 * HOUR, "drift_24_hours": 24 * HOUR}
+# The drifts' weights are shrunk as if so many further cases had shown them to be of no use.
+_PRIOR_CASES = 300
 _NO_CHANGE = LinearModel(0.0, (Term("last_hour", 0.0, 1.0),))
 
 
@@ -28,18 +26,19 @@ def hourly_cases(telemetry: DataFrame, measure: str = "vibration") -> DataFrame:
         *named(actual=f"avg({measure})")
     )
     window = "OVER (PARTITION BY machine_id ORDER BY clock RANGE BETWEEN {} PRECEDING AND 1 PRECEDING)"
-    inputs = {name: f"avg(actual) {window.format(span)}" for name, span in _LOOK_BACK.items()}
-    cases = derive(derive(hours, clock="unix_micros(hour_start)"), **inputs)
+    last_hour = f"avg(actual) {window.format(HOUR)}"
+    drifts = {name: f"avg(actual) {window.format(span)} - {last_hour}" for name, span in _LOOK_BACK.items()}
+    cases = derive(derive(hours, clock="unix_micros(hour_start)"), last_hour=last_hour, **drifts)
     return cases.where(present("last_hour")).drop("clock")
 
 
 def train_forecast(cases: DataFrame) -> LinearModel:
-    """Fit one autoregression for the fleet; without evidence, the forecast is the hour before."""
-    inputs = list(_LOOK_BACK)
+    """Fit one ridge autoregression for the fleet; where the cases determine none, the forecast is the hour before."""
+    inputs = ["last_hour", *_LOOK_BACK]
     moments = measure_moments(cases, [*inputs, "actual"])
-    helpful = moments.residual_variance(len(inputs)) < (1 - _GAIN_FOR_ALL_INPUTS) * moments.residual_variance(1)
-    model = LinearModel.fit(moments, inputs if helpful and moments.count >= _CASES_FOR_ALL_INPUTS else inputs[:1])
-    return model if model.terms else _NO_CHANGE
+    if not moments.covariance[0, 0]:
+        return _NO_CHANGE
+    return LinearModel.fit(moments, inputs, prior_cases=[0, *[_PRIOR_CASES] * len(_LOOK_BACK)])
 
 
 def forecast(cases: DataFrame, model: LinearModel) -> DataFrame:

@@ -24,20 +24,20 @@ class Moments(NamedTuple):
     mean: np.ndarray
     covariance: np.ndarray
 
-    def weights(self, inputs: int) -> np.ndarray:
-        """Least-squares weights of the leading columns for the last; a constant input gets 0."""
+    def weights(self, inputs: int, prior_cases: float | Sequence[float] = 0) -> np.ndarray:
+        """Least-squares weights of the leading columns for the last; a constant input gets 0.
+
+        Each weight is shrunk as if ``prior_cases`` further rows had shown its input to have no effect.
+        """
         spread = np.sqrt(np.diag(self.covariance)[:inputs])
         used = np.flatnonzero(np.isfinite(spread) & (spread > 0))
         scale = spread[used]
         correlation = self.covariance[np.ix_(used, used)] / np.outer(scale, scale)
+        correlation += np.diag(np.broadcast_to(prior_cases, inputs)[used]) / max(self.count, 1)
         weights = np.zeros(inputs)
         weights[used] = np.linalg.lstsq(correlation, self.covariance[used, -1] / scale, rcond=_COLLINEAR)[0] / scale
         return weights
 
-    def residual_variance(self, inputs: int) -> float:
-        """The variance of the last column that those weights leave unexplained."""
-        return self.covariance[-1, -1] - self.weights(inputs) @ self.covariance[:inputs, -1]
-
 
 def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """Aggregate the moments of finite or null columns, where a null counts as its column's mean.
@@ -77,11 +77,11 @@ class LinearModel:
     terms: tuple[Term, ...] = ()
 
     @classmethod
-    def fit(cls, moments: Moments, inputs: Sequence[str]) -> Self:
+    def fit(cls, moments: Moments, inputs: Sequence[str], prior_cases: float | Sequence[float] = 0) -> Self:
         """Least squares of the last column of ``moments`` on its leading ones, which ``inputs`` names."""
         if moments.count == 0:
             return cls(None)
-        fitted = zip(inputs, moments.mean.tolist(), moments.weights(len(inputs)).tolist())
+        fitted = zip(inputs, moments.mean.tolist(), moments.weights(len(inputs), prior_cases).tolist())
         terms = (Term(name, centre, weight) for name, centre, weight in fitted if weight)
         return cls(float(moments.mean[-1]), tuple(terms))
 

@@ -14,6 +14,7 @@ from gaugeline.operators.columns import derive, derive_once
 from gaugeline.operators.skew import Lookup
 from gaugeline.plant import MEASURES
 
+_VIBRATION_INPUTS = ("volt", "rotate", "pressure")
 # The 99.9th percentile of the chi-squared distribution with four degrees of freedom.
 ANOMALY_LIMIT = 18.47
 # A correlation matrix with a determinant up to this is too close to singular to be inverted.
@@ -63,7 +64,7 @@ def _factored_moments(telemetry: DataFrame, measures: Sequence[str], min_reading
 def fit_regressions(
     telemetry: DataFrame,
     target: str = "vibration",
-    inputs: Sequence[str] = ("volt", "rotate", "pressure"),
+    inputs: Sequence[str] = _VIBRATION_INPUTS,
     min_readings: int = 10,
 ) -> DataFrame:
     """Each machine's least-squares fit of one measure on others, with its ``r2``.
@@ -85,6 +86,11 @@ def fit_regressions(
     )
 
 
+def regression_prediction(inputs: Sequence[str] = _VIBRATION_INPUTS) -> Sql:
+    """The prediction for a reading that is joined with its machine's row of ``fit_regressions``."""
+    return _total(["intercept", *(f"coef_{name} * {name}" for name in inputs)])
+
+
 def fit_normal_behaviour(telemetry: DataFrame, min_readings: int = 20, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per machine whose readings determine an invertible covariance matrix."""
     return _factored_moments(telemetry, measures, min_readings).where(_invertible(len(measures)))

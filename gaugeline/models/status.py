@@ -1,34 +1,37 @@
-"""Whether a shop-floor event counts as producing, judged by its kind, duration, quantity and line."""
+"""Whether a shop-floor event counts as producing, judged by its kind, duration, quantity and line.
+
+The log-odds are a sum of one effect per factor. The kind gives its smoothed rate of producing, and
+each further factor corrects what those before it leave unexplained. Effects are rows of a table,
+so there may be any number of kinds and lines.
+"""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.times import seconds_between
-from gaugeline.functions.values import named, number, present
+from gaugeline.functions.values import Sql, literal, named, number, present
 from gaugeline.operators.columns import derive
 from gaugeline.operators.skew import Lookup
-from gaugeline.storage import exists, materialize
+from gaugeline.sinks.tables import SnapshotTable
+from gaugeline.storage import materialize
+
+
+def _step_of(value: Sql) -> Sql:
+    """A positive number's step on a log scale, or else its sign."""
+    return f"coalesce('~' || floor(log2({value})), string(sign({value})), 'none')"
 
-_DURATION = seconds_between("date_start", "date_finish")
 
-# Numbers are taken in steps on a log scale, so that events collapse into few distinct cases.
-_FEATURES = {
+# Each factor's level for an event, as text that is never null.
+_FACTORS = {
     "kind": "coalesce('=' || data_type, 'none')",
-    "line": "string(line_id)",
-    "duration_sign": f"coalesce(string(sign({_DURATION})), 'none')",
-    "duration": f"rint(4 * ln({_DURATION} / 300)) / 4",
-    "quantity_sign": "coalesce(string(sign(data_quantity)), 'none')",
-    "quantity": "rint(ln(data_quantity)) / 4",
+    "duration": _step_of(seconds_between("date_start", "date_finish")),
+    "quantity": _step_of("data_quantity"),
+    "line": "coalesce(string(line_id), 'none')",
 }
-_SLOTS = 1 << 15
-# The weights' prior variance. It shrinks what is learnt about rarely seen kinds and lines.
-_PRIOR_VARIANCE = 0.5
-_LEAST_PROBABILITY = 1e-12
+_PROBABILITY = "(1 / (1 + exp(-least(greatest(log_odds, -25), 25))))"
 
 
 def distinct_events(shop_floor: DataFrame) -> DataFrame:
@@ -37,71 +40,64 @@ def distinct_events(shop_floor: DataFrame) -> DataFrame:
     return shop_floor.select(*needed).distinct()
 
 
-def _vectorize(cases: DataFrame) -> DataFrame:
-    # Hashing needs no vocabulary, so unseen kinds and any number of lines fit a model of fixed size.
-    return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_SLOTS).transform(cases)
+def _smoothed_rates(cases: DataFrame, factor: str) -> DataFrame:
+    return cases.groupBy(factor).agg(*named(effect="ln((sum(producing) + 1) / (sum(events - producing) + 1))"))
 
 
-def _rates_by_kind(cases: DataFrame) -> DataFrame:
-    kinds = cases.groupBy("kind").agg(*named(events="sum(events)", producing="sum(events * label)"))
-    return derive(kinds, rate="(producing + 1) / (events + 2)")
+def _corrections(cases: DataFrame, factor: str) -> DataFrame:
+    """A Newton step for each level, shrunk by how much more the levels differ than chance would make them.
 
-
-def _fit_if_supported(cases: DataFrame, rates: DataFrame) -> LogisticRegressionModel | None:
-    """The regression, if it beats the rates by more than its further weights would by chance (Akaike)."""
-    loss_of_rates = "-sum(producing * ln(rate) + (events - producing) * ln(1 - rate))"
-    total, producing, simple_loss = rates.selectExpr("sum(events)", "sum(producing)", loss_of_rates).first()
-    if not total or producing in (0, total):
-        return None
-    learner = LogisticRegression(
-        weightCol="events", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
+    That variance is estimated from the levels themselves, less one standard error, so a factor
+    without signal gets effects near 0.
+    """
+    surprise = named(
+        excess=f"sum(producing - events * {_PROBABILITY})", noise=f"sum(events * {_PROBABILITY} * (1 - {_PROBABILITY}))"
     )
-    regression = learner.fit(_vectorize(cases))
-    further_weights = cases.selectExpr("approx_count_distinct(line)").first()[0] + len(_FEATURES)
-    gain = simple_loss - total * regression.summary.objectiveHistory[-1]
-    return regression if gain > further_weights else None
+    levels = cases.groupBy(factor).agg(*surprise)
+    beyond_chance = "try_divide(sum(excess * excess - noise) - sqrt(2 * sum(noise * noise)), sum(noise * noise))"
+    variance = number(levels.selectExpr(f"least(greatest({beyond_chance}, 0D), 1D)").first()[0])
+    return levels.select(factor, *named(effect=f"{variance} * excess / (1 + {variance} * noise)"))
+
+
+def _add_effects(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
+    joined = Lookup(effects, factor).join_to(rows, "left")
+    return derive(joined, log_odds="log_odds + coalesce(effect, 0D)").drop("effect")
 
 
 @dataclass(frozen=True)
 class StatusModel:
-    """Each kind's smoothed rate of producing, and a regression in its place where the data support one."""
+    """The ``effect`` on the log-odds of each ``level`` of each ``factor``. A level not seen in training has none."""
 
-    rates: DataFrame
-    regression: LogisticRegressionModel | None
+    effects: DataFrame
 
     @classmethod
     def train(cls, events: DataFrame) -> Self:
-        """Learn from the events that have a status. The optimiser iterates over cases, not events."""
-        labelled = events.where(present("prod_status"))
-        counted = labelled.groupBy(*named(**_FEATURES, label="double(prod_status)")).agg(*named(events="count(*)"))
-        cases = materialize(counted, "status-cases")
-        rates = _rates_by_kind(cases)
-        return cls(rates.select("kind", "rate"), _fit_if_supported(cases, rates))
+        """Learn from the events that have a status, which are first reduced to their different cases."""
+        counted = events.where(present("prod_status")).groupBy(*named(**_FACTORS))
+        cases = materialize(counted.agg(*named(events="count(*)", producing="count_if(prod_status)")), "status-cases")
+        cases, tables = derive(cases, log_odds="0D"), []
+        for factor in _FACTORS:
+            effects = materialize((_corrections if tables else _smoothed_rates)(cases, factor), "status-effects")
+            tables.append(effects.selectExpr(f"{literal(factor)} AS factor", f"{factor} AS level", "effect"))
+            cases = _add_effects(cases, effects, factor)
+        return cls(reduce(DataFrame.union, tables))
 
     def score(self, events: DataFrame) -> DataFrame:
         """Add the ``probability`` that each event was producing, and the ``predicted`` status."""
-        described = derive(events, **_FEATURES)
-        if self.regression is None:
-            rated = Lookup(self.rates, "kind").join_to(described, "left")
-        else:
-            classified = self.regression.transform(_vectorize(described))
-            rated = classified.withColumn("rate", vector_to_array(classified["probability"])[1])
-        least, greatest = number(_LEAST_PROBABILITY), number(1 - _LEAST_PROBABILITY)
-        probability = named(probability=f"least(greatest(coalesce(rate, 0.5D), {least}), {greatest})")
-        return derive(rated.select(*events.columns, *probability), predicted="probability >= 0.5")
+        rated = derive(events, **_FACTORS, log_odds="0D")
+        for factor in _FACTORS:
+            effects = self.effects.where(f"factor = {literal(factor)}").selectExpr(f"level AS {factor}", "effect")
+            rated = _add_effects(rated, effects, factor)
+        return derive(rated.select(*events.columns, *named(probability=_PROBABILITY)), predicted="probability >= 0.5")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a folder that holds none yet."""
-        self.rates.write.parquet(f"{path}/rates")
-        if self.regression is not None:
-            self.regression.write().session(spark).save(f"{path}/regression")
+        """Store the model in place of any earlier one."""
+        SnapshotTable(spark, path).write(self.effects)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored model."""
-        folder = f"{path}/regression"
-        regression = LogisticRegressionModel.read().session(spark).load(folder) if exists(spark, folder) else None
-        return cls(spark.read.parquet(f"{path}/rates"), regression)
+        return cls(SnapshotTable(spark, path).read())
 
 
 def classification_error(scored: DataFrame) -> DataFrame:

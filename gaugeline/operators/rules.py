@@ -6,13 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gaugeline.functions.values import Sql, all_of, is_finite, literal, named, number, quoted
+from gaugeline.functions.values import is_finite, literal, named, quoted
 from gaugeline.operators.columns import stack_rows
 from gaugeline.plant import PROBE_LIMIT, PROBE_RANGE, VOLT_HIGH, VOLT_ON, VOLT_RANGE, WATCHED_PROBE
 
-# Every rule becomes part of the query plan, so a rule table cannot be arbitrarily long.
-MAX_RULES = 1000
-
 RULE_SCHEMA = """
     rule string, source string, sensor string, band struct<low: double, high: double, inclusive: boolean>
 """
@@ -48,28 +45,23 @@ PLANT_RULES = (
 def rule_hits(tables: Mapping[str, DataFrame], rule_table: DataFrame) -> DataFrame:
     """Count, for every rule, the finite readings that were ``checked`` and the ``hits`` in its band.
 
-    The rules of a table turn into one aggregation over the columns that they name, so each
-    table is scanned once and no reading is joined or shuffled.
+    Each table is scanned once and reduced to the different values of the sensors that rules name.
+    Those are joined with the rules, of which there may be any number.
     """
-    rules = [Rule(*row) for row in rule_table.select(*Rule._fields).take(MAX_RULES + 1)]
-    if not 0 < len(rules) <= MAX_RULES or len({rule.rule for rule in rules}) < len(rules):
-        raise ValueError(f"a rule table holds 1 to {MAX_RULES} rules with different names")
-    sources = dict.fromkeys(rule.source for rule in rules)
-    counts = (_count_hits(tables[name], [rule for rule in rules if rule.source == name]) for name in sources)
-    return reduce(DataFrame.union, counts)
-
-
-def _is_hit(rule: Rule) -> Sql:
-    value, equal = quoted(rule.sensor), "=" if rule.band.inclusive else ""
-    ends = {">": rule.band.low, "<": rule.band.high}
-    inside = [f"{value} {side}{equal} {number(end)}" for side, end in ends.items() if end is not None]
-    return all_of([is_finite(value), *inside])
-
-
-def _count_hits(readings: DataFrame, rules: list[Rule]) -> DataFrame:
-    counts, cases = {}, {}
-    for n, rule in enumerate(rules):
-        counts[f"checked_{n}"] = f"count_if({is_finite(quoted(rule.sensor))})"
-        counts[f"hits_{n}"] = f"count_if({_is_hit(rule)})"
-        cases[rule.rule] = {"sensor": literal(rule.sensor), "checked": f"checked_{n}", "hits": f"hits_{n}"}
-    return stack_rows(readings.agg(*named(**counts)), [], "rule", cases)
+    if rule_table.isEmpty() or not rule_table.groupBy("rule").count().where("count > 1").isEmpty():
+        raise ValueError("a rule table holds one or more rules with different names")
+    watched = rule_table.groupBy("source").agg(*named(sensors="collect_set(sensor)")).collect()
+    values = reduce(DataFrame.union, (_value_counts(tables[name], name, sensors) for name, sensors in watched))
+    above = "band.low IS NULL OR value > band.low OR band.inclusive AND value = band.low"
+    below = "band.high IS NULL OR value < band.high OR band.inclusive AND value = band.high"
+    met = values.join(rule_table, ["source", "sensor"]).selectExpr(
+        "rule", "sensor", "readings", f"if(({above}) AND ({below}), readings, 0) AS hits"
+    )
+    every_rule = met.union(rule_table.selectExpr("rule", "sensor", "0L", "0L"))
+    return every_rule.groupBy("rule", "sensor").agg(*named(checked="sum(readings)", hits="sum(hits)"))
+
+
+def _value_counts(readings: DataFrame, source: str, sensors: list[str]) -> DataFrame:
+    cases = {sensor: {"source": literal(source), "value": f"double({quoted(sensor)})"} for sensor in sensors}
+    values = stack_rows(readings, [], "sensor", cases).where(is_finite("value"))
+    return values.groupBy("source", "sensor", "value").agg(*named(readings="count(*)"))

@@ -8,14 +8,12 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.gaugeline.hotKeyRows"
 # The largest per-key lookup table that is copied to every executor.
 BROADCAST_BYTES = "spark.gaugeline.broadcastBytes"
-# The most numbers of one key that are packed into a single row to be iterated on.
-PACKED_VALUES = "spark.gaugeline.packedValues"
 # Overrides ``state_partitions``.
 STATE_PARTITIONS = "spark.gaugeline.statePartitions"
 # A folder in which named queries leave their models, rejects and other side outputs for good.
 KEEP_DIR = "spark.gaugeline.keepDir"
 
-_DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024, PACKED_VALUES: 100_000}
+_DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024}
 _INPUT_BYTES_PER_STORE = 4 * 1024 * 1024
 
 

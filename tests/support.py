@@ -22,12 +22,7 @@ START = datetime(2025, 3, 1)
 # Keeps the partitions of small shuffles apart, as those of large ones would be.
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # Thresholds so low that small tables take the routes meant for hot keys and huge lookups.
-LARGE_SCALE_PATHS = {
-    **UNCOALESCED,
-    settings.HOT_KEY_ROWS: "5",
-    settings.BROADCAST_BYTES: "0",
-    settings.PACKED_VALUES: "60",
-}
+LARGE_SCALE_PATHS = {**UNCOALESCED, settings.HOT_KEY_ROWS: "5", settings.BROADCAST_BYTES: "0"}
 # A zone with daylight saving and a half-hour offset, and lenient SQL semantics.
 UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
 
