@@ -36,15 +36,24 @@ def rename_and_drop(rows: DataFrame, renames: Mapping[str, str], drops: Sequence
 def filter_rows(rows: DataFrame, condition: Sql, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows that meet a condition given as SQL text, optionally narrowed to some columns.
 
-    Tests on text, times and integers are pushed down to the scan, but not those on floating-point
-    columns. NaN ranks above every number, yet many Parquet writers leave it out of their statistics,
-    so a scan would skip row groups whose only matches are NaN.
+    The condition is pushed down to the scan, except for its tests on floating-point columns in
+    which NaN could meet it. NaN ranks above every number, yet many Parquet writers leave it out of
+    their statistics, so a scan would skip row groups whose only matches are NaN.
     """
-    floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    matching = derive(rows, **{name: f"nanvl({quoted(name)}, {quoted(name)})" for name in floating}).where(condition)
+    risky = [name for name, kind in rows.dtypes if kind in ("float", "double") and _nan_may_meet(rows, name, condition)]
+    matching = derive(rows, **{name: f"nanvl({quoted(name)}, {quoted(name)})" for name in risky}).where(condition)
     return matching if columns is None else select_columns(matching, columns)
 
 
+def _nan_may_meet(rows: DataFrame, column: str, condition: Sql) -> bool:
+    """False if the optimizer can prove that no row meets the condition once the column is NaN."""
+    if rows.isStreaming:
+        return True
+    trial = derive(rows, **{column: "double('NaN')"}).where(condition)
+    most_rows = trial._jdf.queryExecution().optimizedPlan().maxRows()
+    return most_rows.isEmpty() or most_rows.get() > 0
+
+
 def cast_to_declared(rows: DataFrame, schema: str) -> DataFrame:
     """Give columns their declared types; columns that the schema does not name stay as they are."""
     declared = {field.name.lower(): field.dataType.simpleString() for field in StructType.fromDDL(schema)}

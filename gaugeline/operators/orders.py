@@ -8,8 +8,10 @@ from gaugeline import settings
 from gaugeline.functions.times import DAY, MILLISECOND, seconds_between
 from gaugeline.functions.values import has_text, named, only_if, present
 from gaugeline.operators.cleaning import fill_missing
-from gaugeline.operators.columns import derive, derive_once, rename_and_drop, stack_rows
+from gaugeline.operators.columns import derive, rename_and_drop, stack_rows
 from gaugeline.operators.sequences import Sequences
+from gaugeline.operators.skew import Lookup
+from gaugeline.storage import materialize
 
 # An event without a quantity books one piece.
 DEFAULT_QUANTITY = 1
@@ -17,7 +19,8 @@ DEFAULT_QUANTITY = 1
 SETTLING_SECONDS = 7200
 
 _DAY_MS = DAY // MILLISECOND
-_HISTORIES_PER_CHUNK = 256
+_BOOKINGS_PER_CHUNK = 256
+_JOINED_CHUNKS = "flatten(sort_array(collect_list(struct(chunk, bookings))).bookings)"
 
 
 def tidy_events(events: DataFrame) -> DataFrame:
@@ -66,26 +69,36 @@ def aged_quantities(events: DataFrame, min_age: int = SETTLING_SECONDS) -> DataF
     )
 
 
-def _packed_bookings(events: DataFrame) -> DataFrame:
-    """One row per named order with its ``bookings`` in order of time; only for results that are such lists."""
+def _bookings(events: DataFrame) -> DataFrame:
     bookings = events.where(has_text("of_id")).where(present("date_start", "data_quantity"))
-    booking = "struct(date_start, record_id, data_quantity AS quantity, unix_seconds(date_start) AS epoch_second)"
-    return bookings.groupBy("of_id").agg(*named(bookings=f"sort_array(collect_list({booking}))"))
+    return bookings.selectExpr("of_id", "date_start", "record_id", "data_quantity AS quantity")
+
+
+def _in_chunks(bookings: DataFrame) -> DataFrame:
+    """Each order's bookings in order of time, as numbered lists of bounded length. No task sorts a whole hot order."""
+    numbered = Sequences.of(bookings, ["of_id"], ["date_start", "record_id"]).sum_before(earlier="1").rows()
+    booking = "struct(earlier, record_id, quantity, unix_seconds(date_start) AS epoch_second)"
+    chunks = numbered.groupBy("of_id", *named(chunk=f"coalesce(earlier, 0) DIV {_BOOKINGS_PER_CHUNK}"))
+    return chunks.agg(*named(bookings=f"sort_array(collect_list({booking}))"))
 
 
 def running_histories(events: DataFrame) -> DataFrame:
     """Give each booking the quantities and times of its order up to and including itself.
 
-    The result grows with the square of an order's length, so long orders are dealt out to
-    several tasks in chunks before the lists are cut. Use ``aged_quantities`` if a sum will do.
+    The result grows with the square of an order's length. So each chunk of a long order is sent to
+    all later ones, which cut their lists in tasks of their own. Use ``aged_quantities`` if a sum will do.
     """
-    chunks = _packed_bookings(events).selectExpr(
-        "*", f"explode(sequence(1, size(bookings), {_HISTORIES_PER_CHUNK})) AS chunk_start"
+    bookings = _bookings(events)
+    lengths = bookings.groupBy("of_id").agg(*named(last_chunk=f"(count(*) - 1) DIV {_BOOKINGS_PER_CHUNK}"))
+    long_orders = Lookup(materialize(lengths.where("last_chunk > 0"), "long-orders"), "of_id")
+    sent = long_orders.join_to(_in_chunks(bookings), "left").selectExpr(
+        "*", "explode(sequence(chunk, coalesce(last_chunk, 0))) AS reader"
     )
-    needed = derive(chunks, bookings=f"slice(bookings, 1, chunk_start + {_HISTORIES_PER_CHUNK - 1})")
-    lists = needed.select("of_id", "chunk_start", "bookings.record_id", "bookings.quantity", "bookings.epoch_second")
-    spread = lists.repartition(settings.shuffle_partitions(events.sparkSession), "of_id", "chunk_start")
-    return spread.selectExpr("*", "explode(sequence(chunk_start, size(quantity))) AS place").selectExpr(
+    spread = sent.repartition(settings.shuffle_partitions(events.sparkSession), "of_id", "reader")
+    so_far = spread.groupBy("of_id", "reader").agg(*named(bookings=_JOINED_CHUNKS))
+    lists = so_far.select("of_id", "reader", "bookings.record_id", "bookings.quantity", "bookings.epoch_second")
+    places = f"explode(sequence(int(reader * {_BOOKINGS_PER_CHUNK} + 1), size(quantity))) AS place"
+    return lists.selectExpr("*", places).selectExpr(
         "of_id",
         "bigint(place) AS position",
         "element_at(record_id, place) AS record_id",
@@ -95,15 +108,22 @@ def running_histories(events: DataFrame) -> DataFrame:
 
 
 def folded_histories(events: DataFrame, min_age: int = SETTLING_SECONDS) -> DataFrame:
-    """Each order's bookings as one list, with the count and sum of those ``min_age`` older than the last."""
-    histories = derive_once(
-        _packed_bookings(events),
-        history="transform(bookings, b -> struct(b.quantity AS quantity, b.epoch_second AS epoch_second))",
-        aged_until=f"element_at(bookings, -1).epoch_second - {min_age}",
+    """Each order's bookings as one list, with the count and sum of those ``min_age`` older than the last.
+
+    Chunks are sorted and summed side by side, and meet only to form the order's row.
+    """
+    bookings = _bookings(events)
+    ends = bookings.groupBy("of_id").agg(*named(aged_until=f"unix_seconds(max(date_start)) - {min_age}"))
+    chunks = Lookup(materialize(ends, "order-ends"), "of_id").join_to(_in_chunks(bookings))
+    orders = derive(chunks, aged="filter(bookings, b -> b.epoch_second <= aged_until)").groupBy("of_id")
+    aged_sum = "double(sum(aggregate(aged, 0L, (total, b) -> total + b.quantity)))"
+    return orders.agg(
+        *named(
+            history=f"transform({_JOINED_CHUNKS}, b -> struct(b.quantity AS quantity, b.epoch_second AS epoch_second))",
+            aged_entries="sum(size(aged))",
+            aged_sum=only_if("sum(size(bookings)) > 1", aged_sum),
+        )
     )
-    aged = derive(histories, aged="filter(history, entry -> entry.epoch_second <= aged_until)")
-    aged_sum = only_if("size(history) > 1", "double(aggregate(aged, 0L, (total, entry) -> total + entry.quantity))")
-    return aged.selectExpr("of_id", "history", "bigint(size(aged)) AS aged_entries", f"{aged_sum} AS aged_sum")
 
 
 def order_summaries(events: DataFrame) -> DataFrame:

@@ -19,9 +19,11 @@ WITH_LARGE_SCALE_PATH = [
     "line_busy_time",
     "machine_activity_sessions",
     "message_loss_audit",
+    "order_history_fold",
     "overheat_episodes",
     "previous_event_by_start",
     "readings_as_of_alignment",
+    "running_order_history",
     "shop_floor_transitions",
     "stream_range_alerts",
     "stuck_sensor_runs",

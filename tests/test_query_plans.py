@@ -21,7 +21,7 @@ SHUFFLES = {
     "approx_measure_quantiles": 1,
     "telemetry_time_rollup": 1,
     "vibration_regression": 1,
-    "sigma_clipped_baseline": 1,
+    "sigma_clipped_baseline": 0,
     "previous_event_by_start": 1,
     "aged_quantity_sum": 1,
     "line_busy_time": 1,
@@ -50,6 +50,11 @@ def test_a_condition_and_its_columns_reach_the_scan(spark, tiny_dir):
     assert "ReadSchema: struct<datetime:string,machine_id:string,volt:double>" in plan
 
 
+@pytest.mark.parametrize("condition", ["volt < 100", "volt BETWEEN 22 AND 24", "volt < 100 AND machine_id > 'a'"])
+def test_a_condition_that_nan_cannot_meet_reaches_the_scan(spark, tiny_dir, condition):
+    assert re.search(r"PushedFilters: \[[^]]*Than\w*\(volt,", physical_plan(high_voltage_readings(spark, tiny_dir, condition)))
+
+
 def test_parquet_statistics_do_not_hide_nan_from_a_condition(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"telemetry": [(None, "m", volt, None, None, None) for volt in (1.0, NAN)]})
     assert_rows(high_voltage_readings(spark, data_dir), [(None, "m", NAN)])
