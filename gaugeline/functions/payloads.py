@@ -23,8 +23,10 @@ def parse_reading(payload: Sql, member: str) -> Sql:
 
     The fields come from the members ``ts``, ``machine_name`` and ``member``. The struct is null
     unless the payload is exactly one UTF-8 JSON object. A field is null, by itself, if its member
-    is absent or of another JSON type. Payloads in the usual layout are simply cut apart, which is
-    several times faster than parsing them; the JSON parser takes all others.
+    is absent or of another JSON type, or is a name with half a surrogate pair, which no text can hold.
+    Payloads in the usual layout are simply cut apart, which is several times faster than parsing
+    them. Spark's JSON parser takes all others, and to it a payload is no object if it has a number
+    of over 1,000 digits or is nested about 1,000 deep.
     """
     usual = f"string({payload}) RLIKE {_USUAL_LAYOUT}"
     return f"if({usual}, {_cut_usual_layout(payload, member)}, {_parse_any_layout(payload, member)})"
@@ -52,10 +54,19 @@ def _is_one_object(text: Sql) -> Sql:
     return let("items", items, f"size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1).{_END_MARK}")
 
 
+def _has_broken_name(payload: Sql, name: Sql) -> Sql:
+    # The parser turns half a surrogate pair into a question mark. Such a mark is gone when the
+    # payload is read again with other characters in the place of all surrogates.
+    harmless = f"regexp_replace(string({payload}), {literal(r'(?<=\\u)[dD][89a-fA-F]')}, '10')"
+    again = f"from_json({harmless}, 'machine_name string', {_STRICT_JSON}).machine_name"
+    return f"(contains({name}, '?') AND regexp_count({name}, '[?]') > regexp_count({again}, '[?]'))"
+
+
 def _parse_any_layout(payload: Sql, member: str) -> Sql:
     # A string field would accept any JSON value as text; a variant remembers the type.
     schema = literal(f"ts string, machine_name variant, {quoted(member)} double")
-    name = only_if("schema_of_variant(members.machine_name) = 'STRING'", "string(members.machine_name)")
+    text = "string(members.machine_name)"
+    name = only_if(f"schema_of_variant(members.machine_name) = 'STRING' AND NOT {_has_broken_name(payload, text)}", text)
     reading = struct_of(timestamp=parse_precise_time("members.ts"), machine=name, value=f"members.{quoted(member)}")
     return only_if(
         _is_one_object(f"try_validate_utf8(string({payload}))"),

@@ -67,7 +67,8 @@ def decoded_in_python(payload):
     if not isinstance(members, dict):
         return None, None, None, False
     name, value = members.get("machine_name"), members.get("temp")
-    machine, temperature = name if isinstance(name, str) else None, value if isinstance(value, float) else None
+    is_text = isinstance(name, str) and not re.search("[\ud800-\udfff]", name)
+    machine, temperature = name if is_text else None, value if isinstance(value, float) else None
     return real_time(members.get("ts")), machine, temperature, True
 
 
@@ -84,6 +85,21 @@ def test_generated_payloads(spark, generated):
     assert_decoded_as_in_python(spark, generated)
 
 
+def test_half_a_surrogate_pair_spoils_only_the_name_that_has_it(spark):
+    names = [r"a\ud83d", r"\ude00?", r"\ud83d\ude00?", "a?", r"\\ud83d?", r"\ud83dude00", r"\u003f"]
+    sent = [rf'{{"machine_name": "{name}", "temp": 1, "note": "\ud800"}}'.encode() for name in names]
+    assert [decoded_in_python(body)[1] for body in sent] == [None, None, "😀?", "a?", r"\ud83d?", None, "?"]
+    assert_decoded_as_in_python(spark, sent)
+
+
+def test_large_extra_members_are_ignored_up_to_the_limits_of_the_parser(spark):
+    within = ["9" * 1000, "[" * 900 + "]" * 900, f'"{"x" * 1_000_000}"']
+    beyond = ["9" * 2000, "[" * 1200 + "]" * 1200]
+    sent = [("topic-machine1", 0, n, at(0), f'{{"temp": 1, "x": {x}}}'.encode()) for n, x in enumerate(within + beyond)]
+    readings = decoding.decode_readings(literal_table(spark, sent, schemas.MESSAGES))
+    assert_rows(readings.select("msg_offset", "value"), list(enumerate([1.0, 1.0, 1.0, None, None])))
+
+
 def test_odd_payloads(spark):
     assert_decoded_as_in_python(spark, [*ODD_PAYLOADS, b'\xef\xbb\xbf{"temp": 1}', b'{"temp": 1, "temp": 2}'])
 
