@@ -1,187 +1,328 @@
-"""The command line: long-running jobs, the staged plant run and the named queries."""
+"""The command line: long-running jobs, batch jobs on a user's own files, and the named queries."""
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from urllib.parse import urlsplit
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline import schemas, settings
+from gaugeline import schemas, settings, targets
 from gaugeline.formats import JSON_LINES, PARQUET, csv_format
-from gaugeline.jobs.archiving import backfill
-from gaugeline.jobs.loads import validate_telemetry_files
+from gaugeline.jobs import archiving, documents, loads
 from gaugeline.jobs.plant_run import STAGE_NAMES, run_plant
-from gaugeline.plans import catalog
-from gaugeline.plant import MAIN_FEEDS, Feed
+from gaugeline.jobs.retention import expire_readings
+from gaugeline.jobs.scoring import SCORERS
+from gaugeline.operators.lookups import PAGE_SIZE, Span
+from gaugeline.plans import Query, catalog
+from gaugeline.plant import DOCUMENT_BASE_URL, KNOWN_FEEDS, MAIN_FEEDS, Feed
 from gaugeline.session import build_session, session_settings
-from gaugeline.sinks import Sink, connectors
 from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.console import Console
-from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable, file_topic
-from gaugeline.sources.files import read_numbered_lines, read_telemetry_files
-from gaugeline.sources.streams import KAFKA_PREFIX, line_stream, message_stream, parquet_stream
+from gaugeline.sinks.tables import SnapshotTable
+from gaugeline.sources import files, streams
+from gaugeline.sources.tables import read_table
 from gaugeline.streaming.ingest import MESSAGE_KEY, ingest_topics, ingest_with_quarantine, republish
-from gaugeline.streaming.runner import Run
+from gaugeline.streaming.monitoring import departure_report, monitor_vibration
+from gaugeline.streaming.runner import WRITE_INTERVAL, Run
+from gaugeline.streaming.serving import publish_minute_means
 from gaugeline.streaming.telemetry import store_running_profiles, telemetry_folder
-from gaugeline.streaming.views import LIVE_VIEWS, WRITE_INTERVAL
+from gaugeline.streaming.views import LIVE_VIEWS, MINUTE_REPORT
 
-_FORMATS = {"parquet": PARQUET, "json": JSON_LINES, "csv": csv_format(header=True)}
-_SOURCE_HELP = "kafka://host:port, or the path of a message log in Parquet"
-_FOLDER_HELP = "folder of headerless telemetry CSV files"
-_TARGET_HELP = "a folder, mongodb://host/database.collection, cassandra://host/keyspace.table or 'console'"
-
-
-def open_sink(spark: SparkSession, target: str, key: Sequence[str] = (), updates: bool = False) -> Sink:
-    """The sink that a target names. ``key`` identifies a row; with ``updates`` a key is written repeatedly."""
-    if target == "console":
-        return Console()
-    address = urlsplit(target)
-    if address.scheme not in ("mongodb", "mongodb+srv", "cassandra"):
-        return KeyedTable(spark, target, key) if updates else AppendTable(spark, target)
-    database, _, table = address.path.lstrip("/").partition(".")
-    if not (database and table):
-        raise ValueError(f"a {address.scheme} target ends in /database.table")
-    if address.scheme == "cassandra":
-        return connectors.cassandra_table(address.netloc, database, table)
-    return connectors.mongo_collection(address._replace(path="/").geturl(), database, table, key)
-
-
-def open_topic(spark: SparkSession, target: str, topic: str) -> Sink:
-    """An outgoing topic, on a broker or below a folder."""
-    if target.startswith(KAFKA_PREFIX):
-        return connectors.kafka_topic(target.removeprefix(KAFKA_PREFIX), topic)
-    return file_topic(spark, target, topic)
-
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    feeds = [Feed(*feed) for feed in args.feed] if args.feed else MAIN_FEEDS
-    target, run = open_sink(spark, args.target, MESSAGE_KEY), Run(args.checkpoint, args.every)
-    messages = message_stream(spark, args.source, patterns=[feed.pattern for feed in feeds])
-    if args.quarantine:
-        quarantine = open_sink(spark, args.quarantine, MESSAGE_KEY)
-        ingest_with_quarantine(messages, target, quarantine, run, feeds).awaitTermination()
-    else:
-        ingest_topics(messages, target, run, feeds).awaitTermination()
+Arguments = argparse.Namespace
+AddCommand = Callable[..., argparse.ArgumentParser]
 
-
-def _keep_view(spark: SparkSession, args: argparse.Namespace) -> None:
-    view = LIVE_VIEWS[args.view]
-    table = open_sink(spark, args.target, view.key, updates=True)
-    view.keep_current(view.subscribe(spark, args.source), table, args.checkpoint, args.every).awaitTermination()
+_FORMATS = {"parquet": PARQUET, "json": JSON_LINES, "csv": csv_format(header=True)}
+_SOURCE = "kafka://host:port, or the path of a message log in Parquet"
+_DROP_FOLDER = "folder of headerless telemetry CSV files"
+_DATA = "folder with the plant's tables"
+_STORE = "a folder, mongodb://host/database.collection or cassandra://host/keyspace.table"
+_TARGET = f"{_STORE}, or console[:ROWS]"
+_SPAN = "YYYYMMDDHHMMSStoYYYYMMDDHHMMSS"
 
 
-def _profile_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    snapshots = open_sink(spark, args.target, ["batch_id", "machine_id"])
-    run = Run(args.checkpoint, args.every)
-    store_running_profiles(telemetry_folder(spark, args.source), snapshots, run).awaitTermination()
+def _run_of(args: Arguments) -> Run:
+    return Run(args.checkpoint, args.every)
 
 
-def _store_lines(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = Run(args.checkpoint, args.every)
-    run.into(line_stream(spark, args.source), open_sink(spark, args.target)).awaitTermination()
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    feeds = [Feed(*feed) for feed in args.feed] or (KNOWN_FEEDS if args.quarantine else MAIN_FEEDS)
+    if args.provider:
+        messages = streams.provider_messages(spark, args.provider, args.source, dict(args.option), dict(args.column))
+    else:
+        # The quarantine has to see the messages of unknown topics too.
+        patterns = [] if args.quarantine else [feed.pattern for feed in feeds]
+        messages = streams.message_stream(spark, args.source, patterns=patterns)
+    target = targets.open_sink(spark, args.target, MESSAGE_KEY)
+    if args.quarantine:
+        quarantine = targets.open_sink(spark, args.quarantine, MESSAGE_KEY)
+        ingest_with_quarantine(messages, target, quarantine, _run_of(args), feeds).awaitTermination()
+    else:
+        ingest_topics(messages, target, _run_of(args), feeds).awaitTermination()
 
 
-def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
-    readings = parquet_stream(spark, args.source, schemas.STORED_READINGS)
-    topic = open_topic(spark, args.target, args.topic)
-    republish(readings, "doc_id", topic, Run(args.checkpoint, args.every)).awaitTermination()
+def _keep_view(spark: SparkSession, args: Arguments) -> None:
+    view = LIVE_VIEWS[args.view]
+    external = targets.open_external(args.target, view.key)
+    table = view.forwarding_to(spark, external, args.checkpoint) if external else view.table(spark, args.target)
+    view.keep_current(view.subscribe(spark, args.source), table, args.checkpoint, args.every).awaitTermination()
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    accepted, quarantine = (SnapshotTable(spark, f"{args.output}/{name}") for name in ("telemetry", "quarantine"))
-    report = SnapshotTable(spark, f"{args.output}/report")
-    report.write(validate_telemetry_files(read_numbered_lines(spark, args.source), accepted, quarantine))
-    report.read().show(truncate=False)
+def _profile_files(spark: SparkSession, args: Arguments) -> None:
+    snapshots = targets.open_sink(spark, args.target, ["batch_id", "machine_id"])
+    store_running_profiles(telemetry_folder(spark, args.source), snapshots, _run_of(args)).awaitTermination()
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    archive = DailyArchive(spark, args.archive, schemas.ARCHIVED_TELEMETRY)
-    days = backfill(archive, read_telemetry_files(spark, args.source))
-    days.where("rows_added > 0").orderBy("date").show(truncate=False)
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    report = departure_report(spark, args.target)
+    monitor_vibration(telemetry_folder(spark, args.source), args.model, report, _run_of(args)).awaitTermination()
 
 
-def _run_plant(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_plant(spark, args.data, args.output, args.stages).show(truncate=False)
+def _store_lines(spark: SparkSession, args: Arguments) -> None:
+    _run_of(args).into(streams.line_stream(spark, args.source), targets.open_sink(spark, args.target)).awaitTermination()
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    with session_settings(spark, {settings.KEEP_DIR: args.keep} if args.keep else {}):
-        result = catalog()[args.name](spark, args.data)
-    if args.output is None:
-        result.show(truncate=False)
-        return
-    table = SnapshotTable(spark, args.output, file_format=_FORMATS[args.format])
-    table.write(result)
-    print(*table.live_folders())
+def _republish(spark: SparkSession, args: Arguments) -> None:
+    rows = streams.parquet_stream(spark, args.source, spark.read.parquet(args.source, mergeSchema=True).schema)
+    key = args.key or ("doc_id" if "doc_id" in rows.columns else "machine")
+    republish(rows, key, targets.open_topic(spark, args.target, args.topic), _run_of(args)).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gaugeline", description="Factory sensor and shop-floor data on Spark.")
-    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--package", action="append", default=[], help="Maven coordinates of a connector")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _publish_means(spark: SparkSession, args: Arguments) -> None:
+    if (args.span is None) != (args.answer is None):
+        raise ValueError("--span and --answer go together")
+    collection = documents.document_collection(spark, args.target)
+    publish_minute_means(MINUTE_REPORT.subscribe(spark, args.source), collection, _run_of(args)).awaitTermination()
+    if args.span:
+        documents.answer_in_pages(collection.read(), args.span, args.answer, args.size)
 
-    def command(name: str, action: Callable | None, purpose: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(action=action)
-        return subparser
 
-    def stream(
-        name: str, action: Callable, purpose: str, source: str, target: str = _TARGET_HELP
-    ) -> argparse.ArgumentParser:
-        subparser = command(name, action, purpose)
-        subparser.add_argument("--source", required=True, help=source)
-        subparser.add_argument("--target", required=True, help=target)
-        subparser.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
+def _stream_commands(command: AddCommand) -> None:
+    def stream(name: str, action: Callable, purpose: str, **required: str) -> argparse.ArgumentParser:
+        subparser = command(name, action, purpose, **required, checkpoint="shared folder for the job's progress")
         timing = subparser.add_mutually_exclusive_group()
         timing.add_argument("--every", default=WRITE_INTERVAL, help="time between batches (default: %(default)s)")
         timing.add_argument("--once", dest="every", action="store_const", const=None, help="catch up, then stop")
         return subparser
 
-    ingest = stream("ingest", _ingest, "decode sensor topics into one collection", _SOURCE_HELP)
+    ingest = stream("ingest", _ingest, "decode sensor topics into one collection", source=_SOURCE, target=_TARGET)
     ingest.add_argument(
         "--feed",
         nargs=3,
         action="append",
+        default=[],
         metavar=("TOPIC_PATTERN", "MEMBER", "MEASURE"),
-        help="topics, their JSON member and its stored name (default: the three main topics)",
+        help="topics, their JSON member and its stored name (default: the main topics; with --quarantine, all known)",
     )
-    ingest.add_argument("--quarantine", help="keep faulty messages in this target instead of storing nulls")
-    view = stream("view", _keep_view, "keep a live aggregate of the topics in a keyed table", _SOURCE_HELP)
+    ingest.add_argument("--quarantine", help="read every topic, and keep the faulty and unknown messages in this target")
+    ingest.add_argument("--provider", help="name of a stream provider, whose address --source then is")
+    _add_pairs(ingest, "--option", "an option of the provider")
+    _add_pairs(ingest, "--column", "a message column, such as payload, as an expression over the provider's columns")
+    view = stream("view", _keep_view, "keep a live aggregate of the topics", source=_SOURCE, target=_TARGET)
     view.add_argument("view", choices=LIVE_VIEWS)
-    stream("profile", _profile_files, "store running machine profiles", _FOLDER_HELP)
-    stream("lines", _store_lines, "store every line of a text feed", "socket://host:port, or a folder")
+    stream("profile", _profile_files, "store running machine profiles", source=_DROP_FOLDER, target=_TARGET)
+    stream(
+        "monitor",
+        _monitor,
+        "report daily how far machines depart from their vibration models",
+        source=_DROP_FOLDER,
+        target="folder of the report",
+        model="folder with the result of the query vibration_regression",
+    )
+    stream("lines", _store_lines, "store every line of a feed", source="socket://host:port, or a folder", target=_TARGET)
     outgoing = stream(
-        "republish", _republish, "publish stored readings", "readings in Parquet", "kafka://host:port, or a folder"
+        "republish",
+        _republish,
+        "publish every row of a collection as a message",
+        source="a Parquet file or folder",
+        target="kafka://host:port, or a folder",
+        topic="name of the outgoing topic",
+    )
+    outgoing.add_argument("--key", help="column for the message key (default: doc_id if there is one, else machine)")
+    means = stream(
+        "publish-means", _publish_means, "write minute means into documents", source=_SOURCE, target="their folder"
     )
-    outgoing.add_argument("--topic", required=True, help="name of the outgoing topic")
-
-    validate = command("validate", _validate, "sort dropped files into typed rows and quarantined lines")
-    validate.add_argument("--source", required=True, help=_FOLDER_HELP)
-    validate.add_argument("--output", required=True, help="folder for the rows, the quarantine and the report")
-    merge = command("backfill", _backfill, "merge dropped files into the daily archive without duplicates")
-    merge.add_argument("--source", required=True, help=_FOLDER_HELP)
-    merge.add_argument("--archive", required=True, help="folder of the archive; created if there is none")
-    plant = command("run", _run_plant, "run the plant's stages in order and report their row counts")
-    plant.add_argument("--data", required=True, help="folder with the plant's tables")
-    plant.add_argument("--output", required=True, help="folder for the stages' results")
+    _add_paging(means)
+    means.add_argument("--answer", help="with --once: folder for all pages of the span, as JSON")
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    folder = args.output and SnapshotTable(result.sparkSession, args.output, file_format=_FORMATS[args.format])
+    (folder or Console(args.max_rows)).write(result)
+
+
+def _load_process_sensors(spark: SparkSession, args: Arguments) -> None:
+    readings = loads.load_process_sensors(spark, args.source, SnapshotTable(spark, f"{args.output}/summary"))
+    SnapshotTable(spark, f"{args.output}/readings").write(readings)
+
+
+def _load_shop_floor(spark: SparkSession, args: Arguments) -> None:
+    target = targets.open_external(args.target, ["record_id"]) or SnapshotTable(spark, args.target)
+    loads.load_shop_floor(spark, args.source, target)
+
+
+def _inspect(spark: SparkSession, args: Arguments) -> None:
+    _deliver(loads.inspect_csv_files(spark, {path: path for path in args.paths}, args.separator), args)
+
+
+def _validate(spark: SparkSession, args: Arguments) -> None:
+    accepted, quarantine = (SnapshotTable(spark, f"{args.output}/{name}") for name in ("telemetry", "quarantine"))
+    report = loads.validate_telemetry_files(files.read_numbered_lines(spark, args.source), accepted, quarantine)
+    Console(then=SnapshotTable(spark, f"{args.output}/report")).write(report)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    archive = DailyArchive(spark, args.archive, file_format=csv_format(header=False))
+    archiving.archive_telemetry(files.read_telemetry_files(spark, args.source), archive)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    archive = DailyArchive(spark, args.archive, schemas.ARCHIVED_TELEMETRY)
+    days = archiving.backfill(archive, files.read_telemetry_files(spark, args.source))
+    Console().write(days.where("rows_added > 0").orderBy("date"))
+
+
+def _upsert(spark: SparkSession, args: Arguments) -> None:
+    external = targets.open_external(args.target, ["doc_id"], keep_fields=True)
+    updates = targets.read_collection(spark, args.source, schemas.DOCUMENT_UPDATES)
+    collection = external or documents.document_collection(spark, args.target)
+    documents.upsert_documents(updates, collection, SnapshotTable(spark, args.rejects))
+
+
+def _page(spark: SparkSession, args: Arguments) -> None:
+    stored = targets.read_collection(spark, args.collection, schemas.DOCUMENTS)
+    if args.span is None:
+        documents.answer_list_request(stored, args.answer, args.size, args.base_url)
+    elif args.all_pages:
+        documents.answer_in_pages(stored, args.span, args.answer, args.size)
+    else:
+        documents.answer_range_request(stored, args.span, args.answer, args.size, args.base_url)
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    view = LIVE_VIEWS[args.view]
+    _deliver(view.read(view.table(spark, args.table)), args)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    expire_readings(spark, args.collection, datetime.fromisoformat(args.before))
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    table, scorer = SCORERS[args.name]
+    _deliver(scorer(read_table(spark, args.data, table), args.model), args)
+
+
+def _run_plant(spark: SparkSession, args: Arguments) -> None:
+    Console().write(run_plant(spark, args.data, args.output, args.stages))
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    query = catalog()[args.name]
+    with session_settings(spark, {settings.KEEP_DIR: args.keep} if args.keep else {}):
+        result = query(spark, args.data, **{name: _parameter(query, name, text) for name, text in args.set})
+    _deliver(result, args)
+
+
+def _parameter(query: Query, name: str, text: str) -> object:
+    """A parameter's value by its declared type: text as it stands, times in ISO form and all else as JSON."""
+    declared = inspect.signature(query).parameters
+    if name not in declared:
+        raise ValueError(f"{query.__name__} has no parameter {name!r}, only {list(declared)[2:]}")
+    parsers = {str: str, str | None: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    return parsers.get(declared[name].annotation, json.loads)(text)
+
+
+def _batch_commands(command: AddCommand) -> None:
+    export = "CSV file or folder, with a header"
+    command("load-process", _load_process_sensors, "screen and summarise process readings", source=export, output="folder")
+    command("load-events", _load_shop_floor, "link shop-floor events to their predecessors", source=export, target=_TARGET)
+    inspection = _add_output(command("inspect", _inspect, "describe the columns of CSV files of unknown schema"))
+    inspection.add_argument("paths", nargs="+", metavar="PATH", help=export)
+    inspection.add_argument("--separator", default=",")
+    command("validate", _validate, "sort lines into typed rows and a quarantine", source=_DROP_FOLDER, output="folder")
+    command("archive", _archive, "write telemetry as CSV files by day", source=_DROP_FOLDER, archive="folder to replace")
+    command("backfill", _backfill, "merge files into a daily Parquet archive", source=_DROP_FOLDER, archive="its folder")
+    command(
+        "upsert",
+        _upsert,
+        "write incomplete documents into a collection, keeping its other fields",
+        source="the updates, in Parquet",
+        target=_TARGET,
+        rejects="folder for updates without a key",
+    )
+    page = command("page", _page, "answer a request for stored documents", collection=_STORE, answer="folder for the JSON")
+    _add_paging(page)
+    page.add_argument("--all-pages", action="store_true", help="the whole span, newest first, and not just its first page")
+    page.add_argument("--base-url", default=DOCUMENT_BASE_URL)
+    report = _add_output(command("report", _report, "read a live view, newest first", table="the view's folder"))
+    report.add_argument("view", choices=LIVE_VIEWS)
+    command("expire", _expire, "replace old readings by hourly summaries", collection="their folder", before="ISO time")
+    score = _add_output(command("score", _score, "apply a stored model", model="the model's folder", data=_DATA))
+    score.add_argument("name", choices=SCORERS, help="the query that trained the model")
+    plant = command("run", _run_plant, "run the plant's stages in order", data=_DATA, output="folder for their results")
     plant.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES)
-    query = command("query", _query, "run a named query")
+    query = _add_output(command("query", _query, "run a named query", data=_DATA))
     query.add_argument("name", choices=catalog(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder with the plant's tables")
-    query.add_argument("--output", help="folder for the result (default: print its first rows)")
     query.add_argument("--keep", help="folder in which to keep models, rejects and other side outputs")
-    query.add_argument("--format", choices=_FORMATS, default="parquet")
-    command("list", None, "list the named queries")
+    _add_pairs(query, "--set", "a parameter of the query, as shown by the command list")
+
+
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument(flag, action="append", default=[], type=pair, metavar="NAME=VALUE", help=purpose)
+
+
+def _add_paging(parser: argparse.ArgumentParser) -> None:
+    def span(text: str) -> str:
+        Span.parse(text)
+        return text
+
+    parser.add_argument("--span", type=span, help=_SPAN)
+    parser.add_argument("--size", type=int, default=PAGE_SIZE, help="documents per page (default: %(default)s)")
+
+
+def _add_output(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--output", help="folder for the result (default: print it)")
+    parser.add_argument("--format", choices=_FORMATS, default="parquet")
+    parser.add_argument("--max-rows", type=int, help="print no more rows than this")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gaugeline", description="Factory sensor and shop-floor data on Spark.")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--package", action="append", default=[], help="Maven coordinates of a connector")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable | None, purpose: str, **required: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(action=action)
+        for option, meaning in required.items():
+            subparser.add_argument(f"--{option}", required=True, help=meaning)
+        return subparser
+
+    _stream_commands(command)
+    _batch_commands(command)
+    command("list", None, "list the named queries and their parameters")
     return parser
 
 
+def _describe(query: Query) -> str:
+    parameters = "".join(f" [{name}]" for name in list(inspect.signature(query).parameters)[2:])
+    return f"{query.__name__:30} {query.__doc__.splitlines()[0]}{parameters}\n"
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job ends the process with its error."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        print("".join(f"{name:30} {query.__doc__.splitlines()[0]}\n" for name, query in catalog().items()), end="")
+        print("".join(map(_describe, catalog().values())), end="")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gaugeline").setLevel(logging.INFO)

@@ -1,18 +1,25 @@
 """Bulk writes to keyed collections, and the answers of the read service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline import schemas
 from gaugeline.formats import JSON_LINES
 from gaugeline.functions.values import has_text, named, present
-from gaugeline.operators.lookups import PAGE_SIZE, Span, first_page, page_in_span
+from gaugeline.operators.lookups import PAGE_SIZE, Span, all_pages, first_page, page_in_span
 from gaugeline.operators.merging import latest_fields
+from gaugeline.operators.ordering import sort_into_ranges
 from gaugeline.plant import DOCUMENT_BASE_URL, MAIN_FEEDS
 from gaugeline.sinks import Sink
-from gaugeline.sinks.tables import SnapshotTable
+from gaugeline.sinks.tables import KeyedTable, SnapshotTable
 
 READING_KEY = ("machine", "event_time")
 
 
+def document_collection(spark: SparkSession, path: str) -> KeyedTable:
+    """The read service's documents in a folder. A write sets only the fields that it has."""
+    return KeyedTable(spark, path, ["doc_id"], schemas.DOCUMENTS, keep_fields=True)
+
+
 def upsert_documents(updates: DataFrame, collection: Sink, rejects: Sink) -> None:
     """Write incomplete documents to a collection that is keyed by ``doc_id`` and keeps unset fields.
 
@@ -58,6 +65,11 @@ def answer_range_request(
     return written.selectExpr("inline(response)")
 
 
+def answer_in_pages(documents: DataFrame, request: str, path: str, size: int = PAGE_SIZE) -> DataFrame:
+    """Write all documents inside a requested span as JSON, newest first and by page, and return them as written."""
+    return _write_answer(sort_into_ranges(all_pages(documents, Span.parse(request), size), ["position"]), path)
+
+
 def _write_answer(rows: DataFrame, path: str) -> DataFrame:
     answer = SnapshotTable(rows.sparkSession, path, file_format=JSON_LINES)
     answer.write(rows)

@@ -1,18 +1,23 @@
 """Loading the files that the plant's systems export."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.functions.values import literal
 from gaugeline.operators.cleaning import drop_negative, flag_above, flag_range
 from gaugeline.operators.columns import cast_to_declared
+from gaugeline.operators.inspection import inspect_columns
 from gaugeline.operators.orders import link_previous, tidy_events
 from gaugeline.operators.profiles import summarize_columns
 from gaugeline.operators.validation import LINE_FAULTS, file_quality, judge_lines
 from gaugeline.plant import MEASURES, PROBE_LIMIT, PROBE_RANGE, PROCESS_SENSORS, WATCHED_PROBE
 from gaugeline.sinks import Sink
 from gaugeline.sinks.tables import SnapshotTable
-from gaugeline.sources.files import read_csv, read_shop_floor_export
+from gaugeline.sources.files import read_csv, read_csv_as_text, read_shop_floor_export
+from gaugeline.storage import materialize
 
 
 def screen_process_readings(readings: DataFrame) -> DataFrame:
@@ -27,15 +32,28 @@ def load_process_sensors(spark: SparkSession, path: str, summary: Sink) -> DataF
     Types are inferred, so an export may bring further columns. The known ones are then given
     their usual types, since small numbers or an empty column would make them vary from run to run.
     """
-    readings = screen_process_readings(cast_to_declared(read_csv(spark, path), schemas.PROCESS_SENSORS))
+    typed = cast_to_declared(read_csv(spark, path), schemas.PROCESS_SENSORS)
+    readings = materialize(screen_process_readings(typed), "process-readings")
     sensors = [name for name in readings.columns if name.lower() in PROCESS_SENSORS]
     summary.write(summarize_columns(readings, sensors))
     return readings
 
 
 def load_shop_floor(spark: SparkSession, path: str, target: Sink) -> None:
-    """Read the shop-floor export and store its events, each linked to its predecessor by quantity."""
-    target.write(link_previous(tidy_events(read_shop_floor_export(spark, path))))
+    """Read the shop-floor export and store its events, each linked to its predecessor by quantity.
+
+    Linking looks at the events more than once, so the files, which cannot be split, are parsed first.
+    """
+    target.write(link_previous(materialize(tidy_events(read_shop_floor_export(spark, path)), "events")))
+
+
+def inspect_csv_files(spark: SparkSession, sources: Mapping[str, str], separator: str = ",") -> DataFrame:
+    """The result of ``inspect_columns`` for each named CSV file or folder, under that name as ``source``."""
+    reports = (
+        inspect_columns(read_csv_as_text(spark, path, separator)).selectExpr(f"{literal(name)} AS source", "*")
+        for name, path in sources.items()
+    )
+    return reduce(DataFrame.union, reports)
 
 
 def validate_telemetry_files(lines: DataFrame, accepted: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:

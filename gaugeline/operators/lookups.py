@@ -8,8 +8,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from gaugeline.functions.values import literal, named, quoted
+from gaugeline.functions.values import Sql, literal, named, quoted
 from gaugeline.operators.columns import derive
+from gaugeline.operators.ordering import newest_first, with_positions
 from gaugeline.plant import DOCUMENT_BASE_URL
 
 PAGE_SIZE = 10
@@ -46,11 +47,19 @@ class Span:
         """The second bound as a time."""
         return datetime.strptime(self.end_stamp, _STAMP_FORMAT)
 
+    def contains(self, stamp: Sql) -> Sql:
+        """Whether a stamp, as an integer, lies strictly between the bounds."""
+        return f"{stamp} > {int(self.start_stamp)} AND {stamp} < {int(self.end_stamp)}"
+
+
+def _require_page_size(size: int) -> None:
+    if size < 1:
+        raise ValueError(f"a page holds at least one row, not {size}")
+
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in an order, numbered by ``position``. Each task keeps only its own first ones."""
-    if count < 1:
-        raise ValueError(f"a page holds at least one row, not {count}")
+    _require_page_size(count)
     entry = f"struct({', '.join(map(quoted, order))}, struct(*) AS _row)"
     page = rows.orderBy(*map(quoted, order)).limit(count).agg(*named(entries=f"sort_array(collect_list({entry}))"))
     return page.selectExpr("posexplode(entries._row)").selectExpr("pos + 1 AS position", "col.*")
@@ -70,5 +79,13 @@ def page_in_span(
     documents: DataFrame, span: Span, size: int = PAGE_SIZE, base_url: str = DOCUMENT_BASE_URL
 ) -> DataFrame:
     """The earliest documents whose stamp lies strictly inside a span, with links and without keys."""
-    inside = documents.where(f"stamp > {int(span.start_stamp)} AND stamp < {int(span.end_stamp)}")
+    inside = documents.where(span.contains("stamp"))
     return with_links(first_rows(inside, ["stamp", "doc_id"], size), base_url).drop("doc_id")
+
+
+def all_pages(documents: DataFrame, span: Span, size: int = PAGE_SIZE) -> DataFrame:
+    """Every document strictly inside a span, without its key, with its ``position`` from the newest and its ``page``."""
+    _require_page_size(size)
+    numbered = with_positions(documents.where(span.contains("stamp")), newest_first("stamp", "machine", "doc_id"))
+    fields = [quoted(name) for name in documents.columns if name != "doc_id"]
+    return numbered.selectExpr("position", f"(position - 1) DIV {size} + 1 AS page", *fields)

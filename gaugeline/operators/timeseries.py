@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.functions.aggregates import varies
 from gaugeline.functions.times import DAY, HOUR, SECOND, floor_time, micros_between, seconds_between
-from gaugeline.functions.values import finite, is_finite, named, only_if, present, struct_of
+from gaugeline.functions.values import finite, is_finite, literal, named, only_if, present, struct_of
 from gaugeline.operators.cleaning import timed_readings
 from gaugeline.operators.columns import derive, stack_rows
 from gaugeline.operators.profiles import finite_measures
@@ -89,6 +89,35 @@ def reporting_gaps(telemetry: DataFrame, seconds: int) -> DataFrame:
     return gaps.where(f"gap_seconds > {seconds}")
 
 
+def on_regular_grid(telemetry: DataFrame, step: int, max_gap: int, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Each machine's measures every ``step`` seconds, on the line between points at most ``max_gap`` apart.
+
+    A point is the mean of a measure's finite values at one time. Only the first and last point of each
+    step can touch a grid time, so a machine's sequence has one row per step, however often it reports.
+    """
+    readings = timed_readings(finite_measures(telemetry, measures))
+    points = readings.groupBy("machine_id", *named(second="unix_seconds(event_time)")).agg(
+        *named(**{name: f"avg({name})" for name in measures})
+    )
+    ends, segments = {}, {}
+    for name in measures:
+        time = only_if(present(name), "second")
+        ends[f"first_{name}"] = struct_of(time=f"min({time})", value=f"min_by({name}, {time})")
+        latest = struct_of(time=f"max({time})", value=f"max_by({name}, {time})")
+        ends[f"last_{name}"] = only_if(f"count({name}) > 0", latest)
+        segments[name] = {"a": f"before_{name}", "b": f"first_{name}"}
+    cells = points.groupBy("machine_id", *named(cell=f"floor(second / {step})")).agg(*named(**ends))
+    earlier = "OVER (PARTITION BY machine_id ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    linked = derive(cells, **{f"before_{name}": f"last(last_{name}, true) {earlier}" for name in measures})
+
+    first_cell = f"if(b.time - a.time <= {max_gap}, floor(a.time / {step}) + 1, ceil(b.time / {step}))"
+    bridged = stack_rows(linked, ["machine_id", "cell"], "measure", segments).where(f"{first_cell} <= cell")
+    grid = derive(bridged, time=f"explode(sequence({first_cell} * {step}, cell * {step}, {step}))")
+    value = "if(time = b.time, b.value, a.value + (b.value - a.value) * (time - a.time) / (b.time - a.time))"
+    values = {name: f"max({only_if(f'measure = {literal(name)}', value)})" for name in measures}
+    return grid.groupBy("machine_id", *named(grid_time="timestamp_seconds(time)")).agg(*named(**values))
+
+
 def align_as_of(readings: DataFrame, lead: str, others: Sequence[str], tolerance_seconds: int) -> DataFrame:
     """Give each stored ``lead`` reading its machine's latest value of the other measures.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.formats import TEXT, csv_format
+from gaugeline.formats import csv_format
 from gaugeline.jobs import archiving, loads
 from gaugeline.operators.cleaning import clean_telemetry, timed_readings
 from gaugeline.operators.ordering import number_in_file_order, sort_into_ranges
@@ -10,7 +10,7 @@ from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import MEASURES
 from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sources.files import read_telemetry_files
-from gaugeline.sources.replay import as_files
+from gaugeline.sources.replay import as_text_files
 from gaugeline.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def archive_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dropped files into the daily archive without duplicates, and count each day's rows."""
     archive = DailyArchive(spark, Workspace(spark).path("archive"))
     archive.add_missing(archiving.comparable_readings(read_table(spark, data_dir, "telemetry")))
-    dropped = as_files(read_table(spark, data_dir, "telemetry_lines").select("line_text"), TEXT)
+    dropped = as_text_files(read_table(spark, data_dir, "telemetry_lines"), "line_text")
     return archiving.backfill(archive, read_telemetry_files(spark, dropped))
 
 

@@ -1,30 +1,33 @@
 """Queries on the stored document collections."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.formats import JSON_LINES
-from gaugeline.jobs import documents
+from gaugeline.jobs import documents, retention
 from gaugeline.operators.cleaning import compact_copies
-from gaugeline.operators.lookups import PAGE_SIZE
+from gaugeline.operators.lookups import PAGE_SIZE, Span
 from gaugeline.operators.ordering import newest_first, with_positions
 from gaugeline.operators.profiles import document_shapes
 from gaugeline.operators.timeseries import align_as_of
 from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import DOCUMENT_BASE_URL
-from gaugeline.sinks.tables import KeyedTable, wide_column_table
+from gaugeline.sinks.tables import wide_column_table
 from gaugeline.sources.files import read_documents
 from gaugeline.sources.replay import as_files
-from gaugeline.sources.tables import read_table
+from gaugeline.sources.tables import read_table, table_path
+from gaugeline.streaming.serving import publish_minute_means
+from gaugeline.streaming.views import MINUTE_REPORT
 
 
 def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents, write the waiting updates into them, and return the collection."""
     work = Workspace(spark)
-    collection = KeyedTable(spark, work.path("documents"), ["doc_id"], keep_fields=True)
+    collection = documents.document_collection(spark, work.path("documents"))
     collection.write(read_table(spark, data_dir, "iot_documents"))
     documents.upsert_documents(read_table(spark, data_dir, "iot_updates"), collection, work.table("rejects"))
-    collection.compact()
     return collection.read()
 
 
@@ -54,6 +57,19 @@ def document_range_lookup(
     return documents.answer_range_request(collection, span, Workspace(spark).path("answer"))
 
 
+def live_report_serving(
+    spark: SparkSession, data_dir: str, span: str = "20250307060000to20250309180000", size: int = PAGE_SIZE
+) -> DataFrame:
+    """Write live minute means into the read service's documents, then page through a span of them, newest first."""
+    Span.parse(span)
+    work = Workspace(spark)
+    collection = documents.document_collection(spark, work.path("documents"))
+    collection.write(read_table(spark, data_dir, "iot_documents"))
+    messages = MINUTE_REPORT.subscribe(spark, table_path(data_dir, "sensor_messages"))
+    publish_minute_means(messages, collection, work.run).awaitTermination()
+    return documents.answer_in_pages(collection.read(), span, work.path("answer"), size)
+
+
 def mixed_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read documents with different fields as one table, and list the shapes among them."""
     collection = as_files(read_table(spark, data_dir, "stored_readings", spread=True), JSON_LINES)
@@ -75,6 +91,20 @@ def replay_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark).stored(compact_copies(read_table(spark, data_dir, "stored_readings")))
 
 
+def readings_retention(
+    spark: SparkSession,
+    data_dir: str,
+    first_cutoff: datetime = datetime(2025, 2, 25, 9, 40),
+    second_cutoff: datetime = datetime(2025, 3, 3),
+) -> DataFrame:
+    """Store the readings, twice replace those before a cutoff by hourly summaries, and return both tiers."""
+    collection = Workspace(spark).collection("readings")
+    collection.write(read_table(spark, data_dir, "stored_readings"))
+    for cutoff in (first_cutoff, second_cutoff):
+        retention.expire_readings(spark, collection.path, cutoff)
+    return retention.read_tiers(spark, collection.path)
+
+
 def readings_as_of_alignment(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:
     """Each stored temperature with its machine's latest humidity and pressure of the minute before."""
     readings = read_table(spark, data_dir, "stored_readings")

@@ -1,12 +1,13 @@
 """Queries that stream messages into collections and return what was stored."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline import schemas
-from gaugeline.formats import PARQUET, TEXT
+from gaugeline.formats import PARQUET
 from gaugeline.functions.times import instant
 from gaugeline.jobs.plant_run import run_plant
 from gaugeline.operators.clocks import with_latency
@@ -18,9 +19,8 @@ from gaugeline.sinks import Sink
 from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.tables import AppendTable, file_topic
 from gaugeline.sources import streams
-from gaugeline.sources.replay import Deliveries, as_files
-from gaugeline.sources.tables import read_table, spread_single_file, table_path
-from gaugeline.storage import streamable
+from gaugeline.sources.replay import Deliveries, as_text_files
+from gaugeline.sources.tables import read_table, table_path
 from gaugeline.streaming import ingest, recovery
 
 DRILL_CUT_OFF = datetime(2025, 3, 8, 12)
@@ -70,19 +70,37 @@ def csv_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.read()
 
 
-def socket_line_ingest(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
-    """Store every line of a text feed: a socket, a folder, or else the recorded CSV messages."""
-    source = source or as_files(read_table(spark, data_dir, "csv_messages").select("payload").dropna(), TEXT)
-    return Workspace(spark).appended(streams.line_stream(spark, source))
+def socket_line_ingest(
+    spark: SparkSession, data_dir: str, source: str | None = None, follow_seconds: int | None = None
+) -> DataFrame:
+    """Store every line of a text feed: a socket, a folder, or else the recorded CSV messages.
 
+    A socket has no end to catch up with, so it is followed on a timer, by default for a minute.
+    """
+    source = source or as_text_files(read_table(spark, data_dir, "csv_messages").dropna(subset="payload"), "payload")
+    if source.startswith(streams.SOCKET_PREFIX):
+        follow_seconds = follow_seconds or 60
+    return Workspace(spark).appended(streams.line_stream(spark, source), follow_seconds)
 
-def provider_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all known topics through a stream provider that is given by name, address and options."""
-    log = table_path(data_dir, "sensor_messages")
-    options = {"maxFilesPerTrigger": "10000"}
-    rows = streams.provider_stream(spark, "parquet", streamable(spark, log), options, schemas.MESSAGES)
-    messages = spread_single_file(streams.as_messages(rows), log)
-    return Workspace(spark).appended(ingest.topic_readings(messages, KNOWN_FEEDS))
+
+def provider_stream_scan(
+    spark: SparkSession,
+    data_dir: str,
+    provider: str = "parquet",
+    address: str | None = None,
+    options: Mapping[str, str] | None = None,
+    columns: Mapping[str, str] | None = None,
+    follow_seconds: int | None = None,
+) -> DataFrame:
+    """Ingest all known topics through a stream provider that is given by name, address and options.
+
+    By default that is the recorded log. ``columns`` is as in ``as_messages``. A provider without an
+    end is followed on a timer for ``follow_seconds``.
+    """
+    if provider == "parquet":
+        address = address or table_path(data_dir, "sensor_messages")
+    messages = streams.provider_messages(spark, provider, address, options, columns)
+    return Workspace(spark).appended(ingest.topic_readings(messages, KNOWN_FEEDS), follow_seconds)
 
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +123,9 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each streamed reading once, although devices resend their messages."""
     work = Workspace(spark)
-    archive = DailyArchive(spark, work.path("readings"), ingest.UNIQUE_READING)
+    archive = DailyArchive(spark, work.path("readings"), ingest.UNIQUE_READING, hourly=True)
     ingest.ingest_once(streams.stream_table(spark, data_dir, "sensor_messages"), archive, work.run).awaitTermination()
-    return archive.read().drop("date")
+    return archive.read().drop("date", "hour")
 
 
 def readings_republish(spark: SparkSession, data_dir: str, topic: str = "readings") -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries that learn a model. Those that predict train before ``split`` and score from that day on."""
+"""Queries that learn a model. Those that predict train before ``split`` and score from that day on.
+
+A model stored at a ``model_path`` outlasts the run, and ``jobs.scoring`` applies it to other data.
+"""
 
 from datetime import date
 
@@ -9,8 +12,12 @@ from gaugeline.models import clipping, families, forecast, machines, process, st
 from gaugeline.operators.cleaning import timed_readings
 from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import MEASURES, WATCHED_PROBE
+from gaugeline.sinks.tables import SnapshotTable
+from gaugeline.sources.replay import as_text_files
 from gaugeline.sources.tables import read_table
 from gaugeline.storage import materialize
+from gaugeline.streaming.monitoring import departure_report, monitor_vibration
+from gaugeline.streaming.telemetry import telemetry_folder
 
 FIRST_SCORED_DAY = date(2025, 3, 6)
 
@@ -24,10 +31,10 @@ def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipping.clipped_baselines(read_table(spark, data_dir, "telemetry"))
 
 
-def machine_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_profile_clusters(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Five families of machines with similar sensor means, and each machine's place in its family."""
     model, members = families.find_families(families.machine_means(read_table(spark, data_dir, "telemetry")))
-    model.save(spark, Workspace(spark).path("model"))
+    model.save(spark, model_path or Workspace(spark).path("model"))
     return members
 
 
@@ -36,28 +43,46 @@ def vibration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.fit_regressions(read_table(spark, data_dir, "telemetry"))
 
 
-def telemetry_anomaly_model(spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY) -> DataFrame:
+def stored_model_monitoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Store each machine's vibration model, score the dropped files with it, and report its daily error."""
+    work = Workspace(spark)
+    models = SnapshotTable(spark, model_path or work.path("model"))
+    models.write(vibration_regression(spark, data_dir))
+    dropped = telemetry_folder(spark, as_text_files(read_table(spark, data_dir, "telemetry_lines"), "line_text"))
+    report = departure_report(spark, work.path("report"))
+    monitor_vibration(dropped, models.path, report, work.run).awaitTermination()
+    return report.read().select("machine_id", "date", "readings", "avg_vibration", "avg_predicted", "rmse")
+
+
+def telemetry_anomaly_model(
+    spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY, model_path: str | None = None
+) -> DataFrame:
     """Newer readings, scored by how far they break their machine's earlier means and correlations."""
     earlier, newer = _before_and_from(timed_readings(read_table(spark, data_dir, "telemetry")), "event_time", split)
-    models = Workspace(spark).stored(machines.fit_normal_behaviour(earlier))
-    return machines.score_anomalies(newer.select("machine_id", "datetime", *MEASURES), models)
+    models = SnapshotTable(spark, model_path or Workspace(spark).path("model"))
+    models.write(machines.fit_normal_behaviour(earlier))
+    return machines.score_anomalies(newer.select("machine_id", "datetime", *MEASURES), models.read())
 
 
-def vibration_forecast(spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY) -> DataFrame:
+def vibration_forecast(
+    spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY, model_path: str | None = None
+) -> DataFrame:
     """Each machine's hourly mean vibration, beside the forecast made an hour before."""
     cases = materialize(forecast.hourly_cases(read_table(spark, data_dir, "telemetry")), "forecast-cases")
     training, held_out = _before_and_from(cases, "hour_start", split)
     model = forecast.train_forecast(training)
-    model.save(spark, Workspace(spark).path("model"))
+    model.save(spark, model_path or Workspace(spark).path("model"))
     return forecast.forecast(held_out, model)
 
 
-def process_soft_sensor(spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY) -> DataFrame:
+def process_soft_sensor(
+    spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY, model_path: str | None = None
+) -> DataFrame:
     """The watched probe's readings, beside their estimate from the other process sensors."""
     work = Workspace(spark)
     training, held_out = _before_and_from(read_table(spark, data_dir, "process_sensors"), "date_time", split)
     model = process.train_soft_sensor(training)
-    model.save(spark, work.path("model"))
+    model.save(spark, model_path or work.path("model"))
     scored = process.apply_soft_sensor(held_out, model).select("date_time", "unit_id", WATCHED_PROBE, "predicted")
     work.report("soft sensor error", process.soft_sensor_error(scored))
     return scored
@@ -68,13 +93,15 @@ def process_principal_components(spark: SparkSession, data_dir: str) -> DataFram
     return process.principal_components(read_table(spark, data_dir, "process_sensors"))
 
 
-def production_status_classifier(spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY) -> DataFrame:
+def production_status_classifier(
+    spark: SparkSession, data_dir: str, split: date = FIRST_SCORED_DAY, model_path: str | None = None
+) -> DataFrame:
     """Each newer event's recorded status, beside the probability that it was producing."""
     work = Workspace(spark)
     events = status.distinct_events(read_table(spark, data_dir, "shop_floor"))
     training, held_out = _before_and_from(events, "date_start", split)
     model = status.StatusModel.train(training)
-    model.save(spark, work.path("model"))
+    model.save(spark, model_path or work.path("model"))
     scored = work.stored(model.score(held_out).select("record_id", "prod_status", "probability", "predicted"))
     work.report("status classifier error", status.classification_error(scored))
     return scored

@@ -5,19 +5,28 @@ from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.formats import csv_format
-from gaugeline.jobs.loads import load_shop_floor
+from gaugeline.jobs.loads import inspect_csv_files, load_shop_floor
 from gaugeline.operators import orders
 from gaugeline.plans.workspace import Workspace
 from gaugeline.sources.replay import as_files
 from gaugeline.sources.tables import read_table
 
 
+def _event_export(spark: SparkSession, data_dir: str) -> str:
+    events = read_table(spark, data_dir, "shop_floor", spread=True)
+    return as_files(events.toDF(*StructType.fromDDL(schemas.SHOP_FLOOR_EXPORT).names), csv_format(header=True))
+
+
+def csv_folder_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind, missing values, different values and range of every column of the plant's two CSV exports."""
+    readings = as_files(read_table(spark, data_dir, "process_sensors", spread=True), csv_format(header=True))
+    return inspect_csv_files(spark, {"shop_floor": _event_export(spark, data_dir), "process_sensors": readings})
+
+
 def shop_floor_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export, tidy it, link each event to its predecessor by quantity, and store that."""
-    events = read_table(spark, data_dir, "shop_floor", spread=True)
-    export = as_files(events.toDF(*StructType.fromDDL(schemas.SHOP_FLOOR_EXPORT).names), csv_format(header=True))
     transitions = Workspace(spark).table("transitions")
-    load_shop_floor(spark, export, transitions)
+    load_shop_floor(spark, _event_export(spark, data_dir), transitions)
     return transitions.read()
 
 

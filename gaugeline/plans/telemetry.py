@@ -6,7 +6,7 @@ from gaugeline.formats import TEXT
 from gaugeline.functions.times import utc_date
 from gaugeline.operators import correlations, moments, profiles, sketches, timeseries
 from gaugeline.plans.workspace import Workspace
-from gaugeline.sources.replay import Deliveries, as_files
+from gaugeline.sources.replay import Deliveries, as_text_files
 from gaugeline.sources.streams import stream_table
 from gaugeline.sources.tables import read_table
 from gaugeline.streaming import telemetry as folder_jobs
@@ -70,6 +70,13 @@ def telemetry_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.reporting_gaps(read_table(spark, data_dir, "telemetry"), TWO_HOURS)
 
 
+def telemetry_regular_grid(
+    spark: SparkSession, data_dir: str, step_seconds: int = 900, max_gap_seconds: int = TWO_HOURS
+) -> DataFrame:
+    """Every machine's measures at each quarter hour, with gaps of up to two hours bridged by straight lines."""
+    return timeseries.on_regular_grid(read_table(spark, data_dir, "telemetry"), step_seconds, max_gap_seconds)
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a machine's sensor gave the same value five or more times in a row."""
     return timeseries.stuck_runs(read_table(spark, data_dir, "telemetry"))
@@ -86,7 +93,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = as_files(read_table(spark, data_dir, "telemetry_lines").select("line_text"), TEXT)
+    folder = as_text_files(read_table(spark, data_dir, "telemetry_lines"), "line_text")
     return folder_jobs.telemetry_folder(spark, folder)
 
 

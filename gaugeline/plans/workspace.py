@@ -9,7 +9,7 @@ from gaugeline import settings
 from gaugeline.formats import PARQUET, FileFormat, Schema
 from gaugeline.sinks.tables import AppendTable, SnapshotTable
 from gaugeline.storage import scratch_folder
-from gaugeline.streaming.runner import Run
+from gaugeline.streaming.runner import WRITE_INTERVAL, Run
 
 logger = logging.getLogger(__name__)
 
@@ -45,10 +45,14 @@ class Workspace:
         table.write(rows)
         return table.read()
 
-    def appended(self, stream: DataFrame) -> DataFrame:
-        """Append all that a stream has to a collection, and return the collection."""
+    def appended(self, stream: DataFrame, follow_seconds: int | None = None) -> DataFrame:
+        """Append all that a stream has, or what it brings in so many seconds, to a collection, and return that."""
         collection = self.collection("result", stream.schema)
-        self.run.into(stream, collection).awaitTermination()
+        query = Run(self.run.checkpoint, WRITE_INTERVAL if follow_seconds else None).into(stream, collection)
+        try:
+            query.awaitTermination(follow_seconds)
+        finally:
+            query.stop()
         return collection.read()
 
     def report(self, title: str, figures: DataFrame) -> None:

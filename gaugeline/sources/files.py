@@ -29,6 +29,11 @@ def read_csv(
     )
 
 
+def read_csv_as_text(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read CSV files with a header without interpreting any field; an empty one is null. All headers must agree."""
+    return spark.read.options(**CSV_QUOTING).csv(path, enforceSchema=False, header=True, sep=separator, multiLine=True)
+
+
 def read_shop_floor_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the document store's CSV export of events, under the column names of ``schemas.SHOP_FLOOR``."""
     export = read_csv(spark, path, schemas.SHOP_FLOOR_EXPORT, line_breaks=True)

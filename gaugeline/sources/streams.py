@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugeline import schemas
+from gaugeline.formats import Schema
 from gaugeline.functions.values import Sql, literal
 from gaugeline.operators.decoding import topic_matches
 from gaugeline.sources.tables import spread_single_file, table_path
@@ -29,6 +30,9 @@ KAFKA_COLUMNS = {
     "payload": "value",
 }
 
+_FILE_PROVIDERS = ("parquet", "orc", "json")
+# By default Spark silently skips a file that is a week older than the newest it has seen.
+_ALL_FILES = {"maxFileAge": "36500d"}
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 _BATCH_MESSAGES_PER_CORE = 5_000_000
 
@@ -39,14 +43,13 @@ def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamR
     A backlog is worked off in batches sized to the cluster. With ``whole_backlog`` each batch
     takes all files that have arrived, for jobs whose batches have a meaning of their own.
     """
-    # By default Spark silently skips a file that is a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**_ALL_FILES)
     if whole_backlog:
         return reader
     return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a Parquet file, or a growing folder of them, as a stream from its beginning."""
     return spread_single_file(file_stream(spark).schema(schema).parquet(streamable(spark, path)), path)
 
@@ -97,6 +100,20 @@ def provider_stream(
     return spark.readStream.load(address, provider, schema, **(options or {}))
 
 
+def provider_messages(
+    spark: SparkSession,
+    provider: str,
+    address: str | None = None,
+    options: Mapping[str, str] | None = None,
+    columns: Mapping[str, Sql] | None = None,
+) -> DataFrame:
+    """A provider's stream as messages; see ``as_messages``. Files are taken to have that layout already."""
+    if provider not in _FILE_PROVIDERS:
+        return as_messages(provider_stream(spark, provider, address, options), columns)
+    rows = provider_stream(spark, provider, streamable(spark, address), _ALL_FILES | dict(options or {}), schemas.MESSAGES)
+    return spread_single_file(as_messages(rows, columns), address)
+
+
 def as_messages(rows: DataFrame, columns: Mapping[str, Sql] | None = None) -> DataFrame:
     """Bring a provider's rows into the layout of ``schemas.MESSAGES``.
 

@@ -5,18 +5,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
-from gaugeline import cli
+from gaugeline import cli, schemas, targets
 from gaugeline.formats import csv_format
 from gaugeline.jobs import archiving, documents, loads
 from gaugeline.jobs.plant_run import run_plant
+from gaugeline.jobs.retention import read_tiers
+from gaugeline.jobs.scoring import SCORERS
 from gaugeline.models.linear import LinearModel
 from gaugeline.operators.decoding import decode_telemetry_lines
 from gaugeline.operators.ordering import sort_into_ranges
 from gaugeline.plans import catalog
 from gaugeline.plans.sql import statement
 from gaugeline.sinks.archive import DailyArchive
+from gaugeline.sinks.connectors import Connector
 from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable, file_topic, wide_column_table
+from gaugeline.sources.replay import as_files
 from gaugeline.sources.tables import read_table, table_path
 from tests.awkward_tables import awkward_tables
 from tests.support import ask_duckdb, assert_rows, rows_of, write_tables
@@ -71,7 +76,7 @@ def test_archiving_again_leaves_the_same_rows(spark, tmp_path, table, expected):
     for _ in range(2):
         archiving.archive_telemetry(table("telemetry"), archive)
     assert_rows(archive.read(), expected("telemetry_daily_archive"))
-    assert list(tmp_path.glob("*/date=2025-03-02/*.csv"))
+    assert list(tmp_path.glob("date=2025-03-02/*.csv"))
 
 
 def test_merging_the_same_files_again_adds_nothing(spark, tmp_path, table):
@@ -123,6 +128,117 @@ def test_command_ingest_with_own_feeds(spark, tmp_path, awkward_dir, expected):
     assert_rows(stored.select("timestamp", "machine", "heat"), expected("temperature_stream_store"))
 
 
+def test_command_ingest_accepts_or_quarantines_every_message(spark, tmp_path, awkward_dir, expected):
+    log = table_path(awkward_dir, "sensor_messages")
+    cli.main(["ingest", *stream_arguments(tmp_path, log), "--quarantine", str(tmp_path / "bad")])
+    accepted, quarantined = (spark.read.parquet(str(tmp_path / name)) for name in ("out", "bad"))
+    assert_rows(quarantined, expected("message_quarantine"))
+    assert accepted.count() + quarantined.count() == len(awkward_tables()["sensor_messages"])
+
+
+def test_command_ingest_reads_a_named_provider(spark, tmp_path, table, expected):
+    table("sensor_messages").write.orc(str(tmp_path / "log"))
+    provider = ["--provider", "orc", "--option", "maxFilesPerTrigger=2"]
+    cli.main(["ingest", *stream_arguments(tmp_path, str(tmp_path / "log")), *provider])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), expected("multi_topic_ingest"))
+
+
+def printed_rows(capsys) -> list[dict]:
+    return [json.loads(line) for line in capsys.readouterr().out.split("\n") if line.startswith("{")]
+
+
+def test_command_report_prints_a_stored_view_newest_first(spark, tmp_path, tiny_dir, capsys):
+    cli.main(["view", "minute-report", *stream_arguments(tmp_path, table_path(tiny_dir, "sensor_messages"))])
+    cli.main(["report", "minute-report", "--table", str(tmp_path / "out")])
+    minutes = [row["window_start"] for row in printed_rows(capsys)]
+    assert minutes == sorted(minutes, reverse=True)
+    assert len(minutes) == ask_duckdb(tiny_dir, statement("minute_temperature_report")).num_rows
+
+
+def test_command_republish_follows_a_collection_of_this_library(spark, tmp_path, table):
+    collection = AppendTable(spark, str(tmp_path / "readings"))
+    for half in (0, 1):
+        collection.write(table("stored_readings").where(f"pmod(hash(doc_id), 2) = {half}"))
+        cli.main(["republish", *stream_arguments(tmp_path, collection.path), "--topic", "outgoing"])
+    published = spark.read.parquet(str(tmp_path / "out" / "outgoing"))
+    assert_rows(published.select("key"), table("stored_readings").select("doc_id"))
+
+
+def test_commands_load_and_inspect_csv_exports(spark, tmp_path, table, expected, capsys):
+    events = table("shop_floor").toDF(*StructType.fromDDL(schemas.SHOP_FLOOR_EXPORT).names)
+    event_files, reading_files = (as_files(rows, csv_format(header=True)) for rows in (events, table("process_sensors")))
+    cli.main(["load-events", "--source", event_files, "--target", str(tmp_path / "events")])
+    cli.main(["load-process", "--source", reading_files, "--output", str(tmp_path)])
+    cli.main(["inspect", event_files])
+    assert_rows(spark.read.parquet(str(tmp_path / "events")), expected("shop_floor_transitions"))
+    assert_rows(spark.read.parquet(str(tmp_path / "readings")), expected("process_sensor_ingest"))
+    assert sorted(row["column_name"] for row in printed_rows(capsys)) == sorted(events.columns)
+
+
+def test_command_archive_replaces_its_folder(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("2025-03-01 00:00:00,m,1,2,3,4\nnever,m,1,2,3,4\n")
+    for _ in range(2):
+        cli.main(["archive", "--source", str(tmp_path / "a.csv"), "--archive", str(tmp_path / "out")])
+    assert_rows(spark.read.csv(str(tmp_path / "out")).selectExpr("string(date)"), [("2025-03-01",), (None,)])
+
+
+def test_commands_upsert_and_page_a_stored_collection(spark, tmp_path, awkward_dir, table, expected):
+    collection = documents.document_collection(spark, str(tmp_path / "documents"))
+    collection.write(table("iot_documents"))
+    request = ["page", "--collection", collection.path, "--answer", str(tmp_path / "answer"), "--size", "3"]
+    cli.main(request)
+    assert spark.read.json(str(tmp_path / "answer")).count() == 3
+
+    updates = table_path(awkward_dir, "iot_updates")
+    cli.main(["upsert", "--source", updates, "--target", collection.path, "--rejects", str(tmp_path / "rejects")])
+    assert_rows(spark.read.parquet(collection.path), expected("document_upsert"))
+
+    cli.main([*request, "--span", "20250101000000to20260101000000", "--all-pages"])
+    parts = sorted((tmp_path / "answer").glob("part-*"))
+    answer = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    stamps = [stamp for stamp in expected("document_upsert")["stamp"].to_pylist() if (stamp or 0) // 10**10 == 2025]
+    assert [row["stamp"] for row in answer] == sorted(stamps, reverse=True)
+    assert [row["page"] for row in answer] == [place // 3 + 1 for place in range(len(stamps))]
+    with pytest.raises(SystemExit):
+        cli.main([*request, "--span", "20250101to20260101"])
+
+
+def test_a_database_is_read_and_updated_through_its_connector(spark, monkeypatch):
+    address = "mongodb://db.example/plant.documents"
+    assert targets.open_external(address, ["doc_id"], keep_fields=True).options["operationType"] == "update"
+    monkeypatch.setattr(Connector, "read", lambda connector, *_: (connector.provider, connector.options["collection"]))
+    assert targets.read_collection(spark, address, schemas.DOCUMENTS) == ("mongodb", "documents")
+
+
+def test_command_expire_leaves_no_old_document_and_can_be_repeated(spark, tmp_path, table, expected):
+    AppendTable(spark, str(tmp_path)).write(table("stored_readings"))
+    for _ in range(2):
+        cli.main(["expire", "--collection", str(tmp_path), "--before", "2025-03-03"])
+        assert_rows(read_tiers(spark, str(tmp_path)), expected("readings_retention"))
+    in_files = {key for path in tmp_path.rglob("*.parquet") for key in pq.read_table(path)["doc_id"].to_pylist()}
+    assert in_files == set(expected("readings_retention")["doc_id"].to_pylist())
+
+
+@pytest.mark.parametrize("name", SCORERS)
+def test_command_score_repeats_what_the_training_query_gave(spark, tmp_path, tiny_dir, name):
+    model, trained, scored = (str(tmp_path / part) for part in ("model", "trained", "scored"))
+    cli.main(["query", name, "--data", tiny_dir, "--set", f"model_path={model}", "--output", trained])
+    cli.main(["score", name, "--data", tiny_dir, "--model", model, "--output", scored])
+    expected = spark.read.parquet(trained)
+    rounded = [f"round({column}, 6)" if kind == "double" else column for column, kind in expected.dtypes]
+    assert not expected.isEmpty()
+    assert expected.selectExpr(rounded).subtract(spark.read.parquet(scored).selectExpr(rounded)).isEmpty()
+
+
+def test_command_query_takes_parameters(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, {"telemetry": [(None, "m", volt, None, None, None) for volt in (1.0, 300.0)]})
+    request = ["query", "high_voltage_readings", "--data", data_dir]
+    cli.main([*request, "--set", "condition=volt <= 1", "--set", 'names=["volt"]'])
+    assert printed_rows(capsys) == [{"volt": 1.0}]
+    with pytest.raises(ValueError, match="no parameter 'limit'"):
+        cli.main([*request, "--set", "limit=3"])
+
+
 def test_command_view(spark, tmp_path, plant_dir):
     cli.main(["view", "latest-values", *stream_arguments(tmp_path, table_path(plant_dir, "sensor_messages"))])
     stored = KeyedTable(spark, str(tmp_path / "out"), ["machine", "measure"]).read()
@@ -166,9 +282,9 @@ def test_command_run_takes_only_the_chosen_stages(spark, tmp_path, tiny_dir, cap
     assert "transform" in capsys.readouterr().out
 
 
-def test_command_query_stores_its_result(spark, tmp_path, awkward_dir, expected, capsys):
+def test_command_query_stores_its_result(spark, tmp_path, awkward_dir, expected):
     cli.main(["query", "telemetry_distinct_count", "--data", awkward_dir, "--output", str(tmp_path)])
-    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), expected("telemetry_distinct_count"))
+    assert_rows(spark.read.parquet(str(tmp_path)), expected("telemetry_distinct_count"))
 
 
 def test_command_query_can_keep_a_trained_model_and_its_error(spark, tmp_path, tiny_dir):
@@ -184,13 +300,13 @@ def test_command_list_describes_every_query(capsys):
 
 
 def test_targets_name_their_store(spark):
-    mongo = cli.open_sink(spark, "mongodb://db.example:27017/plant.readings?w=1", ["k"])
+    mongo = targets.open_sink(spark, "mongodb://db.example:27017/plant.readings?w=1", ["k"])
     assert mongo.options["connection.uri"] == "mongodb://db.example:27017/?w=1"
     assert mongo.options["collection"] == "readings"
-    assert cli.open_sink(spark, "cassandra://db.example/plant.readings").options["keyspace"] == "plant"
-    assert cli.open_topic(spark, "kafka://broker.example:9092", "outgoing").options == {
+    assert targets.open_sink(spark, "cassandra://db.example/plant.readings").options["keyspace"] == "plant"
+    assert targets.open_topic(spark, "kafka://broker.example:9092", "outgoing").options == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "topic": "outgoing",
     }
     with pytest.raises(ValueError, match="database.table"):
-        cli.open_sink(spark, "mongodb://db.example/plant")
+        targets.open_sink(spark, "mongodb://db.example/plant")

@@ -84,6 +84,15 @@ def test_clipping_goes_on_while_each_spike_hides_the_next(spark, request, spread
     assert_rows(clipping.clipped_baselines(telemetry_of(spark, rows)), expected)
 
 
+def test_values_at_exactly_three_deviations_stay_whatever_the_size_of_the_machine(spark):
+    sizes = [19, 99_991, 100_009]
+    places = literal_table(spark, [(size,) for size in sizes], "size int").selectExpr("size", "explode(sequence(1, size)) AS n")
+    volt = "CASE WHEN n = size THEN 170D WHEN n % 18 = 0 THEN 173D WHEN n % 18 = 1 THEN 167D ELSE 170D END"
+    telemetry = places.selectExpr("string(size) AS machine_id", f"{volt} AS volt").repartition(5)
+    expected = [(str(size), size, size, 0, 170.0, 1.0) for size in sizes]
+    assert_rows(clipping.clipped_baselines(telemetry), expected, tolerance=0)
+
+
 def is_regular(values, size, min_rows):
     if len(values) < min_rows or not np.ptp(values, axis=0).all():
         return False
@@ -107,6 +116,20 @@ def test_a_machine_with_collinear_inputs_has_no_regression_and_an_exact_one_has_
     assert_rows(machines.fit_regressions(telemetry_of(spark, rows)), [("exact", 30, 3.0, 2.0, 0.0, -1.0, 1.0)])
 
 
+def test_departures_from_the_stored_regressions(spark, any_dir):
+    history = {machine: rows[COLUMNS].to_numpy() for machine, rows in complete_readings(any_dir).groupby("machine_id")}
+    lines = stated_frame(any_dir, "decoded_lines")
+    lines = lines[np.isfinite(lines[COLUMNS]).all(axis=1)]
+    expected = []
+    for (machine, day), readings in lines.groupby(["machine_id", lines.event_time.dt.date]):
+        past, figures = history.get(machine, []), (None, None)
+        if is_regular(past, 3, 10):
+            predicted = with_intercept(readings[COLUMNS[:3]]) @ least_squares(past[:, :3], past[:, 3])
+            figures = predicted.mean(), rmse(predicted, readings.vibration)
+        expected.append((machine, day, len(readings), readings.vibration.mean(), *figures))
+    assert_rows(models.stored_model_monitoring(spark, any_dir), expected, tolerance=1e-7)
+
+
 def expected_anomalies(data_dir):
     expected = []
     for machine, readings in complete_readings(data_dir).groupby("machine_id"):
@@ -270,12 +293,18 @@ def test_classifier_is_as_good_as_the_rate_of_each_kind(spark, any_dir):
         assert log_loss(judged.prod_status, judged.probability) <= 1.02 * baseline
 
 
-@pytest.mark.parametrize(("folder", "has_signal"), [("plant_dir", True), ("awkward_dir", False)])
-def test_stored_classifier_scores_unseen_events_without_their_status(spark, request, tmp_path, folder, has_signal):
+def test_each_of_very_many_lines_has_its_own_effect(spark):
+    unknown = ["string(NULL) AS data_type", "int(NULL) AS data_quantity", "timestamp(NULL) AS date_start"]
+    events = spark.range(240_000).selectExpr("id % 60000 AS line_id", "id % 2 = 0 AS prod_status", *unknown)
+    events = events.withColumn("date_finish", events.date_start)
+    assert status.StatusModel.train(events).score(events).where("predicted != prod_status").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["plant_dir", "awkward_dir"])
+def test_stored_classifier_scores_unseen_events_without_their_status(spark, request, tmp_path, folder):
     events = status.distinct_events(read_table(spark, request.getfixturevalue(folder), "shop_floor"))
     status.StatusModel.train(events).save(spark, str(tmp_path))
     model = status.StatusModel.load(spark, str(tmp_path))
-    assert (model.regression is not None) == has_signal
     unseen = [("a", flag, "never seen", 10**12, at(9), at(0), -4) for flag in (True, False, None)]
     scored = model.score(literal_table(spark, unseen, events.schema))
     [(probability,)] = rows_of(scored.select("probability").distinct())

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from itertools import groupby
 
 import pytest
+from pyspark.sql.types import StructType
 
 from gaugeline import schemas
 from gaugeline.functions.times import instant
@@ -13,9 +14,10 @@ from gaugeline.operators import cleaning, clocks, columns, correlations, lookups
 from gaugeline.operators.ordering import sort_into_ranges, with_positions
 from gaugeline.operators.sequences import Sequences
 from gaugeline.operators.skew import Lookup, hot_keys
+from gaugeline.plans.shop_floor import csv_folder_inspection
 from gaugeline.session import session_settings
 from gaugeline.sources.tables import literal_table
-from tests.support import INF, NAN, assert_rows, at, physical_plan, rows_of
+from tests.support import INF, NAN, ask_duckdb, assert_rows, at, physical_plan, rows_of
 
 
 def largest_task(rows) -> int:
@@ -118,6 +120,24 @@ def test_page_size_and_address_are_parameters(spark):
     assert rows_of(page) == [(1, "a b/ü", "https://plant.example/a b/ü"), (2, None, None)]
 
 
+def test_any_number_of_rules_is_checked(spark):
+    table = [rules.Rule(f"above {n}", "t", "x", rules.Band(low=n)) for n in range(1001)]
+    table.append(rules.Rule("unread", "t", "empty", rules.Band()))
+    readings = spark.range(2000).selectExpr("id % 1000 AS x", "double('NaN') AS empty")
+    assert_rows(
+        rules.rule_hits({"t": readings}, literal_table(spark, table, rules.RULE_SCHEMA)),
+        [*((f"above {n}", "x", 2000, max(2 * (999 - n), 0)) for n in range(1001)), ("unread", "empty", 0, 0)],
+    )
+
+
+def test_the_lists_of_a_hot_order_are_whole_across_slices_and_chunks(spark, large_scale_paths):
+    booked = ["'hot' AS of_id", "string(id) AS record_id", "timestamp_seconds(id * 10) AS date_start"]
+    events = spark.range(1000).selectExpr(*booked, "int(id) AS data_quantity").repartition(4)
+    histories = orders.running_histories(events).select("position", "quantities")
+    assert_rows(histories, [(place, list(range(place))) for place in range(1, 1001)])
+    assert_rows(orders.folded_histories(events), [("hot", [(n, 10 * n) for n in range(1000)], 280, 279 * 140.0)])
+
+
 def test_rules_with_the_same_name_are_refused(spark):
     with pytest.raises(ValueError, match="different names"):
         rules.rule_hits({}, literal_table(spark, rules.PLANT_RULES * 2, rules.RULE_SCHEMA))
@@ -175,3 +195,18 @@ def test_a_large_lookup_broadcasts_only_its_hot_keys(spark, large_scale_paths):
         assert "SortMergeJoin" in physical_plan(joined)
         assert largest_task(joined) < 4000
         assert_rows(joined, [(key, -key if key < 20_000 else None) for (key,) in rows_of(rows)])
+
+
+def test_the_inspection_of_the_exports_agrees_with_their_tables(spark, any_dir):
+    kinds = {"int": "integer", "bigint": "integer", "double": "number", "string": "text"}
+    expected = []
+    for source, header in {"shop_floor": schemas.SHOP_FLOOR_EXPORT, "process_sensors": schemas.PROCESS_SENSORS}.items():
+        fields = zip(StructType.fromDDL(header).names, StructType.fromDDL(schemas.TABLES[source]))
+        for position, (name, field) in enumerate(fields, start=1):
+            kind = kinds.get(field.dataType.simpleString(), field.dataType.simpleString())
+            value = f"nullif({field.name}, '')" if kind == "text" else field.name
+            ranged = f"CASE WHEN isfinite({value}::DOUBLE) THEN {value}::DOUBLE END" if kind in ("integer", "number") else "NULL"
+            figures = f"count(*), count(*) - count({value}), count(DISTINCT {value}), min({ranged}), max({ranged})"
+            [row] = rows_of(ask_duckdb(any_dir, f"SELECT {figures} FROM {source}"))
+            expected.append((source, position, name, kind if row[2] else "text", *row))
+    assert_rows(csv_folder_inspection(spark, any_dir), expected)

@@ -5,12 +5,14 @@ import re
 import pytest
 
 from gaugeline import schemas
-from gaugeline.jobs.loads import load_process_sensors
+from gaugeline.jobs.loads import inspect_csv_files, load_process_sensors
+from gaugeline.plans.ingest import provider_stream_scan, socket_line_ingest
 from gaugeline.session import session_settings
 from gaugeline.settings import HOT_KEY_ROWS
 from gaugeline.sinks.tables import SnapshotTable
 from gaugeline.sources import files, streams
 from gaugeline.sources.tables import literal_table, spread_single_file
+from gaugeline.streaming.runner import WRITE_INTERVAL, Run
 from tests.support import NAN, assert_rows, at, physical_plan, write_parquet
 
 EXPORT_HEADER = "_id,ofId,lineId,lineLabel,shopFloorType,dateStart,dateFinish,data.quantity,data.type,_class,prodStatus"
@@ -100,6 +102,47 @@ def test_any_provider_can_supply_messages(spark):
     assert messages.dtypes == literal_table(spark, [], schemas.MESSAGES).dtypes
 
 
+def test_readings_flow_from_a_second_provider_into_the_collection(spark, tmp_path):
+    # The provider counts from 0, and each number is made into a payload.
+    columns = {"topic": "'machine1'", "payload": "to_json(named_struct('machine_name', 'tick', 'temp', value))"}
+    stored = provider_stream_scan(spark, str(tmp_path), "rate-micro-batch", options={"rowsPerBatch": "3"}, columns=columns)
+    assert_rows(stored.select("machine", "temperature"), [("tick", 0.0), ("tick", 1.0), ("tick", 2.0)])
+
+
+def test_a_socket_is_followed_on_a_timer(spark, tmp_path, monkeypatch):
+    # A folder stands in for the socket, so that no port is opened.
+    (tmp_path / "feed.txt").write_text("a\n")
+    lines, timers, into = streams.line_stream(spark, str(tmp_path)), [], Run.into
+
+    def started(run, *arguments):
+        timers.append(run.every)
+        query = into(run, *arguments)
+        query.processAllAvailable()
+        return query
+
+    monkeypatch.setattr(streams, "line_stream", lambda *_: lines)
+    monkeypatch.setattr(Run, "into", started)
+    assert_rows(socket_line_ingest(spark, "", "socket://gateway.example:9999", follow_seconds=1), [("a",)])
+    assert timers == [WRITE_INTERVAL] and not spark.streams.active
+
+
+def test_kinds_and_values_of_unknown_files_do_not_depend_on_the_file_they_stand_in(spark, tmp_path, unusual_session):
+    header = "n;x.y;when;flag;note;void\n"
+    (tmp_path / "a.csv").write_text(f'{header}7;0;2025-03-01 01:00:00;true;1;\n007;-0.0;;TRUE;"a;\n""b""";\n')
+    (tmp_path / "b.csv").write_text(f"{header}-2;NaN;2025-03-01T02:00:00+01:00;false; 1;\n;Infinity;2025-03-01;;1;\n")
+    assert_rows(
+        inspect_csv_files(spark, {"mine": str(tmp_path)}, ";").drop("source"),
+        [
+            (1, "n", "integer", 4, 1, 2, -2.0, 7.0),
+            (2, "x.y", "number", 4, 0, 3, 0.0, 0.0),
+            (3, "when", "timestamp", 4, 1, 2, None, None),
+            (4, "flag", "boolean", 4, 1, 2, None, None),
+            (5, "note", "text", 4, 0, 3, None, None),
+            (6, "void", "text", 4, 4, 0, None, None),
+        ],
+    )
+
+
 def test_a_socket_has_the_columns_of_a_folder(spark, tmp_path):
     assert streams.line_stream(spark, "socket://gateway.example:9999").dtypes == [("value", "string")]
     assert streams.line_stream(spark, str(tmp_path)).dtypes == [("value", "string")]

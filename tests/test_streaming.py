@@ -7,17 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeline import schemas
+from gaugeline.jobs.documents import document_collection
 from gaugeline.operators import moments
 from gaugeline.operators.decoding import decode_readings
 from gaugeline.operators.timeseries import sessions_from_blocks
+from gaugeline.plans.live import console_stream_preview
+from gaugeline.plans.models import stored_model_monitoring
 from gaugeline.sinks.archive import DailyArchive
 from gaugeline.sinks.console import Console
-from gaugeline.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from gaugeline.sinks.tables import AppendTable, SnapshotTable
 from gaugeline.sources.streams import line_stream, message_stream, stream_table
-from gaugeline.sources.tables import read_table
+from gaugeline.sources.tables import literal_table, read_table
 from gaugeline.streaming import aggregates, ingest, telemetry, views
+from gaugeline.streaming.monitoring import departure_report, monitor_vibration
 from gaugeline.streaming.recovery import cut_off_after_write
 from gaugeline.streaming.runner import Run
+from gaugeline.streaming.serving import publish_minute_means
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, at, rows_of, write_parquet
 
@@ -91,7 +96,7 @@ def test_topic_ingest_stores_each_message_once(spark, tmp_path, log, run, expect
 
     collection = AppendTable(spark, str(tmp_path / "out"))
     run_with_a_crash(arrivals(tmp_path, "sensor_messages"), job, collection)
-    assert len(collection.live_folders()) == 3
+    assert len(list((tmp_path / "out" / "_writes").glob("[!.]*"))) == 3
     assert_rows(collection.read(), expected("multi_topic_ingest"))
 
 
@@ -149,9 +154,64 @@ def test_live_views_survive_restarts(spark, tmp_path, log, run, expected, view,
     def job(sink):
         return view.keep_current(view.subscribe(spark, str(log)), sink, run.checkpoint, every=None)
 
-    table = KeyedTable(spark, str(tmp_path / "out"), view.key, max_pending=1)
+    table = view.table(spark, str(tmp_path / "out"))
     run_with_a_crash(arrivals(tmp_path, "sensor_messages"), job, table)
-    assert_rows(sessions_from_blocks(table.read()) if view is views.ACTIVITY_BLOCKS else table.read(), expected(query))
+    stored = view.read(view.table(spark, str(tmp_path / "out")))
+    assert_rows(sessions_from_blocks(stored) if view is views.ACTIVITY_BLOCKS else stored, expected(query))
+
+
+def test_a_message_weeks_late_corrects_its_row_without_state_and_leaves_other_days_alone(spark, tmp_path, log, run):
+    view, folder = views.MINUTE_REPORT, tmp_path / "out"
+    table, weeks_on = view.table(spark, str(folder)), 30 * 86400
+
+    def deliver(*readings):
+        send(log, *readings)
+        query = view.keep_current(message_stream(spark, str(log)), table, run.checkpoint, every=None)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        return set(folder.glob("date=2025-03-31/part-*"))
+
+    assert deliver((0, "m", 1), (1, "m", 2), (weeks_on, "m", 5)) == deliver((59, "m", 9)) != set()
+    assert rows_of(view.read(table).select("window_start", "avg_temperature")) == [(at(weeks_on), 5.0), (at(0), 4.0)]
+
+
+def test_another_store_is_sent_the_changed_minutes_newest_first_also_after_a_crash(spark, log, run):
+    def job(sink):
+        target = views.MINUTE_REPORT.forwarding_to(spark, sink, run.checkpoint)
+        return views.MINUTE_REPORT.keep_current(message_stream(spark, str(log)), target, run.checkpoint, every=None)
+
+    sink = Recorder()
+    send(log, (0, "m", 1), (60, "m", 2))
+    job(sink).awaitTermination()
+    send(log, (1, "m", 3), (120, "m", 7))
+    cut_off_after_write(job, Recorder())
+    job(sink).awaitTermination()
+    sent = [[(row[1], row[-1]) for row in rows] for rows in sink.writes]
+    assert sent == [[(at(60), 2.0), (at(0), 1.0)], [(at(120), 7.0), (at(0), 2.0)]]
+
+
+def test_published_means_keep_other_fields_and_add_a_document_once(spark, tmp_path, log, run):
+    collection = document_collection(spark, str(tmp_path / "out"))
+    known = ("a", "public", 20250301000000, "m", 0.0, 55.0, None, at(0))
+    collection.write(literal_table(spark, [known], schemas.DOCUMENTS))
+    for value in (1, 3):
+        send(log, (5, "m", value), (65, "m", 10 * value))
+        publish_minute_means(message_stream(spark, str(log)), collection, run).awaitTermination()
+    assert_rows(
+        collection.read().drop("doc_id"),
+        [("public", 20250301000000, "m", 2.0, 55.0, None, at(0)), (None, 20250301000100, "m", 20.0, None, None, None)],
+    )
+
+
+def test_the_departure_report_does_not_depend_on_batches_or_crashes(spark, tmp_path, awkward_dir, run):
+    def job(sink):
+        return monitor_vibration(telemetry.telemetry_folder(spark, str(tmp_path / "in")), model_path, sink, run)
+
+    model_path = str(tmp_path / "model")
+    in_one_batch = stored_model_monitoring(spark, awkward_dir, model_path)
+    report = departure_report(spark, str(tmp_path / "out"))
+    run_with_a_crash(dropped_files(tmp_path / "in"), job, report)
+    assert_rows(report.read().select(in_one_batch.columns), in_one_batch)
 
 
 def test_a_view_on_a_timer_writes_only_changed_rows(spark, log, run):
@@ -169,7 +229,7 @@ def test_a_view_on_a_timer_writes_only_changed_rows(spark, log, run):
 
 
 def test_a_late_message_unites_two_sessions(spark, tmp_path, log, run):
-    table = KeyedTable(spark, str(tmp_path / "out"), views.ACTIVITY_BLOCKS.key)
+    table = views.ACTIVITY_BLOCKS.table(spark, str(tmp_path / "out"))
 
     def sessions_after(*readings):
         send(log, *readings)
@@ -198,12 +258,23 @@ def test_closed_minutes_are_emitted_once_and_release_their_state(spark, log, run
 
 
 def test_copies_are_recognised_across_restarts_and_even_without_the_checkpoint(spark, tmp_path, log, run, expected):
-    archive = DailyArchive(spark, str(tmp_path / "out"), ingest.UNIQUE_READING)
+    archive = DailyArchive(spark, str(tmp_path / "out"), ingest.UNIQUE_READING, hourly=True)
     messages = message_stream(spark, str(log))
     for _ in arrivals(tmp_path, "sensor_messages"):
         ingest.ingest_once(messages, archive, run).awaitTermination()
     ingest.ingest_once(messages, archive, Run(str(tmp_path / "again"))).awaitTermination()
-    assert_rows(archive.read().drop("date"), expected("stream_deduplicate_readings"))
+    assert_rows(archive.read().drop("date", "hour"), expected("stream_deduplicate_readings"))
+
+
+def test_deduplication_reads_only_the_hours_of_its_batch(spark, tmp_path, log, run):
+    archive = DailyArchive(spark, str(tmp_path / "out"), ingest.UNIQUE_READING, hourly=True)
+    send(log, (0, "m", 1), (3600, "m", 2))
+    ingest.ingest_once(message_stream(spark, str(log)), archive, run).awaitTermination()
+    # A made-up broken file, which would fail the job if its hour were read.
+    (tmp_path / "out/date=2025-03-01/hour=0/part-broken.parquet").write_text("not Parquet")
+    send(log, (3600, "m", 2), (3601, "m", 3))
+    ingest.ingest_once(message_stream(spark, str(log)), archive, run).awaitTermination()
+    assert_rows(archive.read().where("hour = 1").select("value"), [(2.0,), (3.0,)])
 
 
 def test_a_watermark_alone_drops_nothing(spark, tmp_path, log, run, expected):
@@ -266,6 +337,20 @@ def test_every_line_end_ends_a_line(spark, log, run):
     assert_rows(sink.writes[0], [(" a ",), ("b",), ("c",), ("",), ("é,",)])
 
 
+def test_the_console_prints_a_whole_batch(spark, log, run, capsys):
+    send(log, *((n, "printed-machine", n) for n in range(50)))
+    ingest.ingest_topics(message_stream(spark, str(log)), Console(), run).awaitTermination()
+    _, *lines = capsys.readouterr().out.splitlines()
+    assert [json.loads(line)["temperature"] for line in lines] == list(range(50))
+
+
+@pytest.mark.parametrize(("mode", "rows"), [("complete", 1), ("append", 30)])
+def test_the_preview_prints_the_aggregate_or_the_new_rows(spark, tmp_path, log, capsys, mode, rows):
+    send(log, *((n, "m", n) for n in range(30)))
+    assert console_stream_preview(spark, str(tmp_path), mode).count() == rows
+    assert capsys.readouterr().out.count("topic-machine1") == rows
+
+
 def test_the_console_prints_a_few_rows_and_hands_on_all(spark, log, run, capsys):
     send(log, *((n, "printed-machine", n) for n in range(5)))
     sink = Recorder()
