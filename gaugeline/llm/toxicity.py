@@ -25,7 +25,8 @@ _HOMOGLYPHS = {
     **str.maketrans("αβεζηικμνορτυχı", "abezhikmnoptuxi"),
 }
 # Digits and signs typed for letters. As 1 stands for both i and l, these two become one letter.
-_SUBSTITUTES = str.maketrans("01345789@$!l", "oieastbgasii")
+_SUBSTITUTES = bytes.maketrans(b"01345789@$!l", b"oieastbgasii")
+_LOOK_ALIKES = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]+")
 _UNSEEN = regex.compile(r"[\p{Mn}\p{Cf}]+")
 _WORD = re.compile(r"[@$]?[^\W_]+(?:(?:[@$]+|!)[^\W_]+)*")
 _NUMBER = re.compile(r" [0-9]+(?= )")
@@ -46,8 +47,9 @@ def fold(text: str) -> str:
     Case, width, loose marks and invisible characters go, and look-alikes become the Latin letter. A sign
     counts as a letter only where one follows it, and a number of nothing but digits becomes ``#``.
     """
-    plain = _UNSEEN.sub("", unicodedata.normalize("NFKC", text).casefold()).translate(_HOMOGLYPHS)
-    return _NUMBER.sub(" #", " ".join(["", *_WORD.findall(plain), ""])).translate(_SUBSTITUTES)
+    plain = _UNSEEN.sub("", unicodedata.normalize("NFKC", text).casefold())
+    latin = _LOOK_ALIKES.sub(lambda letters: letters[0].translate(_HOMOGLYPHS), plain)
+    return _NUMBER.sub(" #", " ".join(["", *_WORD.findall(latin), ""])).encode().translate(_SUBSTITUTES).decode()
 
 
 def _without_accents(folded: str) -> str:
