@@ -31,13 +31,12 @@ def profile_parts(
 
 
 def profiles_from_parts(
-    parts: DataFrame, measures: Sequence[str] = MEASURES, pairs: Pairs = MEASURE_PAIRS, allow_infinite: bool = False
+    parts: DataFrame, measures: Sequence[str] = MEASURES, pairs: Pairs = MEASURE_PAIRS
 ) -> DataFrame:
     """Mean and extremes of each measure and the correlation of each pair, per machine.
 
-    A machine is kept only if all of these are finite. That leaves out one with a single reading,
-    and one with a sensor that is constant, is missing or reports NaN or an infinity. With
-    ``allow_infinite``, an infinity that takes part in no correlation does not leave its machine out.
+    A machine is left out if any of these is undefined or NaN: if it has a single reading, or a sensor
+    that is constant, is missing, reports NaN or reports an infinity that enters a correlation.
     """
     statistics = {}
     for name in measures:
@@ -45,8 +44,7 @@ def profiles_from_parts(
         statistics[f"avg_{name}"] = f"sum(readings * avg_{name}) / {readings}"
         statistics |= {f"{kind}_{name}": f"{kind}({kind}_{name})" for kind in ("min", "max")}
     profiles = _merge_parts(parts, measures, pairs, statistics)
-    sound = "x IS NOT NULL AND NOT isnan(x)" if allow_infinite else is_finite("x")
-    return profiles.where(f"forall(array({', '.join(profiles.columns[1:])}), x -> {sound})")
+    return profiles.where(f"forall(array({', '.join(profiles.columns[1:])}), x -> x IS NOT NULL AND NOT isnan(x))")
 
 
 def machine_profiles(

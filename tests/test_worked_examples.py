@@ -28,10 +28,8 @@ def event(record, start, finish=None, quantity=None, kind=None, order="o", line=
 
 def messages(*sent):
     """Temperature messages from (seconds of arrival, machine, seconds on its clock, value)."""
-    return [
-        ("topic-machine1", 0, n, at(arrival), json.dumps({"ts": str(at(time)), "machine_name": name, "temp": value}).encode())
-        for n, (arrival, name, time, value) in enumerate(sent)
-    ]
+    bodies = [json.dumps({"ts": str(at(time)), "machine_name": name, "temp": value}) for _, name, time, value in sent]
+    return [("topic-machine1", 0, n, at(sent[n][0]), body.encode()) for n, body in enumerate(bodies)]
 
 
 def test_line_busy_time(ask):
@@ -82,7 +80,8 @@ def test_overheat_episodes(ask):
 
 def test_event_transition_matrix(ask):
     events = [event("a", 0, 10.9, kind="setup"), *[event("b", 20, kind="make")] * 2, event("c", 30, 50, kind="setup")]
-    events += [event("d", 46, kind="make"), event("e", 0, 1, kind="setup", order="p"), event("f", 0, kind="scrap", order="p")]
+    events += [event("d", 46, kind="make")]
+    events += [event("e", 0, 1, kind="setup", order="p"), event("f", 0, kind="scrap", order="p")]
     assert_rows(
         ask("event_transition_matrix", shop_floor=events),
         [("setup", "make", 2, 2 / 3, 3.0), ("setup", "scrap", 1, 1 / 3, -1.0), ("make", "setup", 1, 1.0, None)],
@@ -94,7 +93,11 @@ def test_shop_floor_transitions(ask):
     linked = ask("shop_floor_transitions", shop_floor=events)
     assert_rows(
         linked.select("record_id", "quantity", "type", "previous_type", "previous_date", "diff_in_seconds"),
-        [("b", 1, "setup", None, None, None), ("a", 5, "make", "setup", at(200), -90), ("c", 5, None, "make", at(100.9), 30)],
+        [
+            ("b", 1, "setup", None, None, None),
+            ("a", 5, "make", "setup", at(200), -90),
+            ("c", 5, None, "make", at(100.9), 30),
+        ],
     )
 
 
@@ -129,7 +132,7 @@ def test_telemetry_reporting_gaps(ask):
 def test_telemetry_time_rollup(ask):
     rows = [reading(0, volt=1.0), reading(3599, volt=3.0), reading(HOUR, volt=8.0), reading(0, "n", volt=NAN)]
     assert_rows(
-        ask("telemetry_time_rollup", telemetry=rows).select("level", "machine_id", "period_start", "readings", "avg_volt"),
+        ask("telemetry_time_rollup", telemetry=rows).drop("avg_rotate", "avg_pressure", "avg_vibration"),
         [
             ("machine_hour", "m", at(0), 2, 2.0),
             ("machine_hour", "m", at(HOUR), 1, 8.0),
@@ -209,9 +212,12 @@ def test_stored_model_monitoring(ask):
     )
 
 
-def test_an_infinity_outside_every_correlation_stays_in_the_running_profile(ask):
-    lines = dropped(*(f",{name},{values}" for name in "mn" for values in ("1,2,3,4", "4,3,2,1")), ",m,1e999,,,", ",n,NaN")
-    profiles = ask("running_telemetry_profile", telemetry_lines=lines)
+@pytest.mark.parametrize("name", ["telemetry_profile", "running_telemetry_profile"])
+def test_an_infinity_outside_every_correlation_stays_in_the_profile(ask, name):
+    rows = [(None, machine, *values) for machine in "mno" for values in ((1, 2, 3, 4), (4, 3, 2, 1))]
+    rows += [(None, "m", INF, None, None, None), (None, "n", NAN, None, None, None), (None, "o", INF, 1, None, None)]
+    lines = [",".join(str(field or "") for field in row).replace("inf", "1e999").replace("nan", "NaN") for row in rows]
+    profiles = ask(name, telemetry=rows, telemetry_lines=dropped(*lines))
     assert_rows(profiles.select("machine_id", "avg_volt", "min_volt", "corr_volt_rotate"), [("m", INF, 1.0, 1.0)])
 
 
