@@ -22,6 +22,7 @@ from gaugeline.llm.vocabularies import spell, unspell
 
 _PACKED_ID = np.dtype("<u4")
 _SEGMENTS_PER_CALL = 2048
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def vocabulary_from_ranks(path: str | Path) -> str:
@@ -97,7 +98,7 @@ class _Codec:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         spelled = {number: token for token, number in self._tokenizer.get_vocab().items()}
         self._unknown = max(spelled) + 1
-        tokens = [unspell(spelled[n]) if n in spelled else "�".encode() for n in range(self._unknown + 1)]
+        tokens = [unspell(spelled[n]) if n in spelled else _REPLACEMENT for n in range(self._unknown + 1)]
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([len(token) for token in tokens])
 
@@ -119,7 +120,8 @@ class _Codec:
         owners = arrays.owners_of(bounds)
         edges = arrays.bounds_of(self._lengths[ids])
         start = texts.characters_before(edges[:-1] + owners + 1, owners) - 1
-        return arrays.lists(bounds, arrays.structs(start=start, end=texts.characters_before(edges[1:] + owners, owners)))
+        end = texts.characters_before(edges[1:] + owners, owners)
+        return arrays.lists(bounds, arrays.structs(start=start, end=end))
 
     def decode(self, bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
         """The bytes of each sequence of ids."""

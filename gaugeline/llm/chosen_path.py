@@ -93,7 +93,8 @@ class ChosenPath:
         while not waves or not waiting.isEmpty():
             waves.append(self._split_until_small(waiting, runs, store))
             misses = reduce(DataFrame.union, waves).groupBy("node").agg(F.sum("log_miss").alias("log_miss"))
-            waiting = store(waiting.join(misses.where(F.col("log_miss") > math.log(self._allowed_miss)), "node", "semi"))
+            short_of_recall = misses.where(F.col("log_miss") > math.log(self._allowed_miss))
+            waiting = store(waiting.join(short_of_recall, "node", "semi"))
             runs = range(runs.stop, 4 * runs.stop)
         return reduce(DataFrame.union, waves)
 

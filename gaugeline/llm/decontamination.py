@@ -102,8 +102,8 @@ class _Normalised:
 def _automaton(items: Broadcast, window: int) -> ahocorasick.Automaton:
     """Maps each window to its number of words and the items that have it. Built once per worker."""
     normalised = _Normalised(items.value["text"])
-    sources = defaultdict(set)
-    for item_id, first, count in zip(items.value["item_id"].to_pylist(), normalised.words.bounds, normalised.words.counts):
+    words, sources = normalised.words, defaultdict(set)
+    for item_id, first, count in zip(items.value["item_id"].to_pylist(), words.bounds, words.counts):
         length = min(int(count), window)
         for start in range(first, first + count - length + 1) if count else ():
             sources[normalised.between(start, start + length), length].add(item_id)

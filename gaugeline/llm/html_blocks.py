@@ -26,7 +26,7 @@ _BLOCK_LEVEL = set(
     thead tr ul""".split()
 )
 # The open elements that a start tag ends by implication. Every block-level tag also ends a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {name: kin for kin in ({"li"}, {"dt", "dd"}, {"td", "th"}) for name in kin} | {"tr": {"td", "th", "tr"}}
 
 # What authors call the parts of a page, in tags and in the words of roles, classes and ids.
 _BOILERPLATE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
@@ -78,7 +78,7 @@ class Block:
 
 
 def split_into_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order. Any input is accepted: stray end tags are ignored, and open elements end with it."""
+    """The blocks of a page in order. Stray end tags are ignored, and elements left open end with the page."""
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -130,7 +130,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if self._current.region is not Region.INVISIBLE:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = html.unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", raw)) if "&" in raw else raw
             self._parts.append(text)
             if self._link_holder:
                 self._linked += len(text.strip())

@@ -19,7 +19,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_ro
     """
     valid = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)")
     agreed = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    drawn = agreed.where("doc_id IS NOT NULL AND label = highest").selectExpr("doc_id", "label", "xxhash64(doc_id) AS draw")
+    drawn = agreed.where("doc_id IS NOT NULL AND label = highest").withColumn("draw", F.xxhash64("doc_id"))
     chosen = F.broadcast(drawn.orderBy("draw").limit(max_rows))
     texts = documents.select("doc_id", frames.valid_text().alias("text")).join(chosen, "doc_id")
     one_per_id = texts.groupBy("draw", "label").agg(F.min("text").alias("text")).where("text IS NOT NULL")

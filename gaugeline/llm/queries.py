@@ -4,7 +4,7 @@ Each is a function of a session and a data folder with the tables of ``TABLES``
 They report counts and digests; call the operators themselves for texts, spans and token ids.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import byte_bpe, quality_rules
@@ -36,15 +36,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _sha256(value: Column | str) -> Column:
-    return F.sha2(value, 256)
-
-
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 20-word windows seen earlier, and a digest of the words that stay."""
     shortened = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
-    return shortened.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"), "longest_repeat")
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return shortened.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,8 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near copies and how many documents share 80 % or more of its word 5-grams."""
-    return JaccardJoin().classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return JaccardJoin().classes(documents).select("doc_id", "class_id", "n_links")
 
 
 def quality_rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,8 @@ def quality_rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log10 probability under a suffix tree and its root, learnt from four fifths of the corpus."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", is_held_out(5).alias("held_out"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = documents.select("doc_id", "text", is_held_out(5).alias("held_out"))
     tree = train_suffix_tree(documents.where("NOT held_out"))
     scored = score_with_tree(documents, tree).withColumn("train_tokens", F.lit(tree.train_tokens).cast("long"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -78,7 +77,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Per document, its number of tokens and digests of their ids and of what they decode to."""
     vocabulary = byte_bpe.vocabulary_from_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
     encoded = byte_bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    digests = [_sha256("token_ids").alias("ids_sha256"), _sha256("decoded_bytes").alias("decoded_sha256")]
+    digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256")]
     return byte_bpe.decode_tokens(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
 
 
@@ -108,7 +107,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
 

@@ -178,7 +178,8 @@ def score_with_tree(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         "base_score": F.col("base_score") + gain,
         "score": F.col("score") + gain,
     }
-    return scored.join(uses.groupBy(row).agg(sums.alias(found)), row, "left").withColumns(results).drop(row, rare, found)
+    corrections = uses.groupBy(row).agg(sums.alias(found))
+    return scored.join(corrections, row, "left").withColumns(results).drop(row, rare, found)
 
 
 def _score_frequent(levels: Broadcast, mass: float, rare_column: str, column: pa.Array) -> frames.Columns:

@@ -28,7 +28,11 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
     _require_plain_byte_bpe(json.loads(vocabulary))
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    return frames.annotate(documents, lambda column: {"n_tokens": _counter(shared.value).count(column)}, "n_tokens long")
+
+    def count(column: pa.Array) -> frames.Columns:
+        return {"n_tokens": _counter(shared.value).count(column)}
+
+    return frames.annotate(documents, count, "n_tokens long")
 
 
 def _require_plain_byte_bpe(description: dict) -> None:
@@ -62,9 +66,9 @@ class TokenCounter:
     def count(self, column: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         texts = Texts.of(column, closing=_GAP)
-        texts = Texts(self._specials.sub(lambda found: _SPECIAL.ljust(len(found[0]), _GAP), texts.content), texts.bounds)
-        data = texts.data
-        starts = np.flatnonzero((data & 0xC0) != 0x80)[piece_starts(self._kinds(_code_points(texts.content)))]
+        content = self._specials.sub(lambda found: _SPECIAL.ljust(len(found[0]), _GAP), texts.content)
+        data = np.frombuffer(content, np.uint8)
+        starts = np.flatnonzero((data & 0xC0) != 0x80)[piece_starts(self._kinds(_code_points(content)))]
         ends = np.append(starts, len(data))[1:]
         counts = (data[starts] == ord(_SPECIAL)).astype(np.int64)
         ordinary = data[starts] < ord(_GAP)

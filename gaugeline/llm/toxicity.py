@@ -110,7 +110,7 @@ def learn_lexicon(
 
 
 def _term_weights(sample: DataFrame, seed: Lexicon, toxic_share: float) -> DataFrame:
-    """A text is a full use of a term if that alone would make it toxic, and a part of one if it is too long for that."""
+    """A text is a full use of a term if that alone would make it toxic; if it is too long for that, a part of one."""
 
     def spell_out(texts: pa.Array) -> frames.Columns:
         folded = list(map(fold, texts.to_pylist()))
@@ -118,7 +118,7 @@ def _term_weights(sample: DataFrame, seed: Lexicon, toxic_share: float) -> DataF
 
     words = {"words": F.split(F.trim("text"), " "), "bare_words": F.split(F.trim("bare"), " ")}
     folded = frames.annotate(sample, spell_out, "text string, bare string").withColumns(words)
-    families = folded.groupBy("label", F.expr(_FAMILY).alias("family")).agg(F.min(F.struct("text", "bare")).alias("one"))
+    families = folded.groupBy("label", F.expr(_FAMILY).alias("family")).agg(F.expr("min(struct(text, bare)) AS one"))
     spoken = families.select("label", "family", "one.*").withColumns(words).selectExpr(
         "label",
         "family",
@@ -149,14 +149,15 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> Dat
             padded_length = max(folded.count(" ") - 1 + shared.value.padding_words, 1)
             densities[index] = math.fsum(weight for weight, _ in hits) / padded_length
             terms.append(sorted({term for _, term in hits}))
-        return {"score": densities / (densities + shared.value.half_density), "density": densities, "matched_terms": terms}
+        scores = densities / (densities + shared.value.half_density)
+        return {"score": scores, "density": densities, "matched_terms": terms}
 
     return frames.annotate(documents, score, "score double, density double, matched_terms array<string>")
 
 
 @lru_cache(maxsize=1)
 def _automaton(lexicon: Broadcast) -> ahocorasick.Automaton:
-    """Maps each folded pattern to its length and its weight and term, or None for an exception. Built once per worker."""
+    """Maps each folded pattern to its length and its hit, which is None for an exception. Built once per worker."""
     by_weight = sorted((weight, term) for term, weight in lexicon.value.weights.items())
     patterns = {fold(term).removesuffix(" " * term.endswith("*")): (weight, term) for weight, term in by_weight}
     automaton = ahocorasick.Automaton()

@@ -179,8 +179,8 @@ class MergeTransducer:
 
     def _compile(self, state: int, byte: int) -> tuple[int, int]:
         read = self._pending[state] + bytes([byte])
-        points = [0] if read in self._beginnings else [at for at in range(len(read) + 1) if read[at:] in self._beginnings]
-        settled = commonprefix([self._token_lengths(read[:at]) for at in points])
+        points = [at for at in range(len(read) + 1) if read[at:] in self._beginnings]
+        settled = commonprefix([self._token_lengths(read[:at]) for at in points]) if points[0] else ()
         pending = read[sum(settled) :]
         if pending not in self._numbers:
             self._numbers[pending] = len(self._pending)

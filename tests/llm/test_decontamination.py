@@ -31,12 +31,15 @@ def by_brute_force(text, items):
 @pytest.mark.parametrize("automaton_bytes", [100_000, 250])
 def test_hits_with_one_automaton_and_with_several(spark, automaton_bytes):
     question = prose(0, 25)
-    items = [(2, question), (10, question[40:]), (3, "Ünïcödé, 烘焙!"), (4, None), (5, "?!"), (6, "again " * 12), (6, "ONE")]
-    items += [(None, "leading and"), *((20 + n, prose(n, 2 + n, vocabulary=2)) for n in range(1, 9))]
+    items = [(2, question), (10, question[40:]), (3, "Ünïcödé, 烘焙!"), (4, None), (5, "?!")]
+    items += [(6, "again " * 12), (6, "ONE"), (None, "leading and")]
+    items += [(20 + n, prose(n, 2 + n, vocabulary=2)) for n in range(1, 9)]
     words = normalised(question)
-    texts = [*ODD_TEXTS, question.upper(), f"{prose(1, 20_000)} {'-'.join(words[3:13])}", " ".join(words[:9]), " ".join(words[9:18])]
+    texts = [*ODD_TEXTS, question.upper(), f"{prose(1, 20_000)} {'-'.join(words[3:13])}"]
+    texts += [" ".join(words[:9]), " ".join(words[9:18])]
     texts += [f"x{' '.join(words[:10])}", "ünïcödé 烘焙", *(prose(n, 40, vocabulary=3) for n in range(10))]
-    found = find_benchmark_passages(numbered(spark, texts), table_of(spark, items, BENCHMARK), automaton_bytes=automaton_bytes)
+    benchmark = table_of(spark, items, BENCHMARK)
+    found = find_benchmark_passages(numbered(spark, texts), benchmark, automaton_bytes=automaton_bytes)
     assert_rows(
         found.selectExpr("doc_id", "n_words", "n_hit", "size(hit_spans)", "item_ids", "contaminated"),
         [(doc_id, *by_brute_force(text, items)) for doc_id, text in enumerate(texts)],
@@ -44,7 +47,8 @@ def test_hits_with_one_automaton_and_with_several(spark, automaton_bytes):
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    items = table_of(spark, [(1, "Which café is best?", "The blue one")], "item_id long, question string, answer string")
+    schema = "item_id long, question string, answer string"
+    items = table_of(spark, [(1, "Which café is best?", "The blue one")], schema)
     texts = ["é é", "😀 — WHICH   café\nis... best? I say: the BLUE one!"]
     found = find_benchmark_passages(numbered(spark, texts).coalesce(1), items, ["question", "answer"])
     spans = in_order(found, "hit_spans")[1]

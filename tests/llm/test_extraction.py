@@ -21,14 +21,14 @@ FULL_PAGE = f"""<!DOCTYPE html><html><head><title>A <b>title</title><style>p {{}
 
 PAGES = {
     FULL_PAGE: f"The mill {FIRST} Yes. {SECOND}",
-    f"<div>{MENU}</div><div><h2>The mill</h2><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div><div><div>© Daily</div></div>": (
+    f"<div>{MENU}</div><div><h2>The mill</h2><p>{FIRST}<p>Yes.<p>{SECOND}</div><div><div>© Daily</div></div>": (
         f"The mill {FIRST} Yes. {SECOND}"
     ),
     f"<div><p>{FIRST}<p><a href=x>Map</a><p>{SECOND}</div><div><p><a href=x>Map</a></div>": f"{FIRST} Map {SECOND}",
     f"<article><p>{FIRST}</p>{MENU}</article>": FIRST,
     f"<form><article><p>{FIRST}</article></form>": FIRST,
-    "<article><p>Fish &amp;amp; ch<b>ip</b>s&#33;\n\t &lt;3&nbsp;&#x1F600;<br>1 < 2</article>": "Fish &amp; chips! <3 😀 1 < 2",
-    "<ARTICLE><p title='a > b'>Seen<span hidden>not <span>at</span> all</span> here<svg><text>no</text></svg>": "Seen here",
+    "<article><p>Fish &amp;amp; ch<b>ip</b>s&#33;\n\t &lt;3&nbsp;&#x1F600;<br>1 < 2": "Fish &amp; chips! <3 😀 1 < 2",
+    "<ARTICLE><p title='a > b'>Seen<span hidden>not <span>at</span> all</span> here<svg>no</svg>": "Seen here",
     "<article><table><tr><td>1<td>2<tr><td>3</table></span></div><h2 id=comments>Comments</h2>": "1 2 3 Comments",
     f"<article><p>{FIRST}<a href='cut off": FIRST,
     f"<article>a &#{'9' * 5000}; b<![strange]><script>never closed": "a � b",

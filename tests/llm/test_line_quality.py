@@ -49,7 +49,8 @@ def test_the_score_is_the_mean_of_the_lines_by_length(spark, model):
     lines = scored.line_scores
     assert [text[line.start : line.end] for line in lines] == [*good.split("\n"), *bad.split("\n")]
     assert lines[0].good > 0.5 > lines[-1].good
-    assert scored.score == pytest.approx(np.average([line.good for line in lines], weights=[n.end - n.start for n in lines]))
+    lengths = [line.end - line.start for line in lines]
+    assert scored.score == pytest.approx(np.average([line.good for line in lines], weights=lengths))
 
 
 def test_odd_texts_have_scores_and_their_copies_the_same(spark, model):
@@ -60,11 +61,13 @@ def test_odd_texts_have_scores_and_their_copies_the_same(spark, model):
 
 def test_without_labels_the_model_has_no_opinion(spark):
     documents = numbered(spark, [prose(0, 50)])
-    assert in_order(score_quality(documents, train_line_model(documents, table_of(spark, [], LABELS))), "score") == [0.5]
+    untrained = train_line_model(documents, table_of(spark, [], LABELS))
+    assert in_order(score_quality(documents, untrained), "score") == [0.5]
 
 
 def test_the_sample_is_bounded_and_takes_only_sound_labels(spark):
-    documents = table_of(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, None), (None, "e"), (5, "f"), (6, "a"), (7, "g")])
-    labels = table_of(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 1), (None, 1), (5, 0), (6, 1), (7, 9)], LABELS)
+    rows = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, None), (None, "e"), (5, "f"), (6, "a"), (7, "g")]
+    marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 1), (None, 1), (5, 0), (6, 1), (7, 9)]
+    documents, labels = table_of(spark, rows), table_of(spark, marks, LABELS)
     assert_rows(labelled_sample(documents, labels, "quality", 100).select("text", "label"), [("a", 1), ("f", 0)])
     assert labelled_sample(documents, labels, "quality", 1).count() <= 1

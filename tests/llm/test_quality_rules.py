@@ -70,4 +70,5 @@ def test_a_later_rule_sees_only_the_documents_that_are_still_in(spark):
         return np.full(len(counts["n_words"]), (counts["n_words"] <= 5).any())
 
     rules = [Rule("witness", rejects_all_if_shown_a_short_text), Rule("short", costing(0, 5))]
-    assert in_order(judge_by_rules(numbered(spark, ["few words", prose(0, 9)] * 30), rules), "kept") == [False, True] * 30
+    judged = judge_by_rules(numbered(spark, ["few words", prose(0, 9)] * 30), rules)
+    assert in_order(judged, "kept") == [False, True] * 30

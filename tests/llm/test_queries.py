@@ -48,15 +48,15 @@ CLASHING = sorted(
 def write_corpus(folder: Path, extra: list[str], **tables: list[tuple]) -> str:
     for name, schema in queries.TABLES.items():
         rows = [(*row, *extra) for row in tables.get(name, [])]
-        write_parquet(folder / f"{name}.parquet", rows, ", ".join([schema, *(f"`{column}` string" for column in extra)]))
+        write_parquet(folder / f"{name}.parquet", rows, schema + "".join(f", `{column}` string" for column in extra))
     return str(folder)
 
 
 ODD_TABLES = {
-    "documents": [(n if n % 5 else None, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, prose(0, 30)])] * 2,
+    "documents": [(n if n % 5 else None, text, *[None] * 3) for n, text in enumerate([*ODD_TEXTS, prose(0, 30)])] * 2,
     "pages": [(None, None, None), (1, "", ""), (1, "u", "<article>a</article>")] * 2,
     "benchmark": [(None, None), (1, "one"), (1, "one")],
-    "labels": [(None, 1, 1), (1, None, None), (3, 1, 1), (3, 1, 1), (4, 0, 0), (6, 1, 0), (7, 0, 1), (8, 1, 0), (9, 0, 1)],
+    "labels": [(None, 1, 1), (1, None, None), *[(3, 1, 1)] * 2, (4, 0, 0), (6, 1, 0), (7, 0, 1), (8, 1, 0), (9, 0, 1)],
 }
 
 
@@ -81,7 +81,8 @@ def results(spark, tiny_dir, tmp_path_factory):
 @pytest.fixture
 def sample(results, tiny_dir):
     def joined(query, table):
-        return results[query, "sample"].result()[1].to_pandas().merge(pq.read_table(f"{tiny_dir}/{table}.parquet").to_pandas())
+        _, result = results[query, "sample"].result()
+        return result.to_pandas().merge(pq.read_table(f"{tiny_dir}/{table}.parquet").to_pandas())
 
     return joined
 
@@ -97,7 +98,9 @@ def test_every_input_row_gets_one_complete_result(results, tiny_dir, query, fold
     assert {name for name in result.column_names if result[name].null_count} <= {"doc_id", "page_id", "url", "class_id"}
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.quality_rule_cascade, queries.benchmark_decontamination])
+@pytest.mark.parametrize(
+    "query", [queries.substring_dedup, queries.quality_rule_cascade, queries.benchmark_decontamination]
+)
 def test_query_matches_its_statement(results, tiny_dir, query):
     with duckdb.connect() as connection:
         for name in queries.TABLES:
@@ -123,8 +126,10 @@ def test_the_tree_beats_its_root_on_held_out_documents(sample):
     assert documents.score[documents.held_out].sum() > documents.base_score[documents.held_out].sum()
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.line_quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_classifiers_are_accurate_on_held_out_rows_whose_labels_they_never_see(spark, plant_dir, tmp_path, query, label):
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.line_quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
+def test_classifiers_are_accurate_on_rows_whose_labels_they_never_see(spark, plant_dir, tmp_path, query, label):
     labels = pq.read_table(f"{plant_dir}/labels.parquet").to_pandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
     labels.assign(**{label: labels[label].where(~held_out, 1 - labels[label])}).to_parquet(tmp_path / "labels.parquet")

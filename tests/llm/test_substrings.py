@@ -17,7 +17,9 @@ def by_brute_force(texts, window):
     documents, seen, longest = list(map(words_of, texts)), set(), Counter()
     for length in (window << doublings for doublings in range(12)):
         counts = Counter(content for words in documents for content in windows_of(words, length))
-        longest |= {n: length for n, words in enumerate(documents) if any(counts[w] > 1 for w in windows_of(words, length))}
+        for doc_id, words in enumerate(documents):
+            if any(counts[content] > 1 for content in windows_of(words, length)):
+                longest[doc_id] = length
     for doc_id, words in enumerate(documents):
         removed = set()
         for at, content in enumerate(windows_of(words, window)):
@@ -55,12 +57,14 @@ def test_windows_that_are_no_multiple_of_four_in_texts_full_of_short_repeats(spa
 
 
 def test_what_stays_keeps_its_spacing(spark):
-    result = remove_repeated_passages(numbered(spark, ["a b c", "x\n\na  b c\ty\nz a b c", None]), 3, measure_longest=False)
+    documents = numbered(spark, ["a b c", "x\n\na  b c\ty\nz a b c", None])
+    result = remove_repeated_passages(documents, 3, measure_longest=False)
     assert in_order(result, "text") == ["a b c", "x\n\ny\nz ", None]
     assert in_order(result, "removed")[1] == [{"first_word": 1, "n_words": 3}, {"first_word": 6, "n_words": 3}]
 
 
 def test_null_negative_and_repeated_ids(spark):
-    rows = [(None, "a b"), (2**63 - 1, "a b"), (-5, "c d"), (3, "c d"), (7, "e f"), (7, "e f"), (9, "g h i"), (9, "g h j")]
+    rows = [(None, "a b"), (2**63 - 1, "a b"), (-5, "c d"), (3, "c d")]
+    rows += [(7, "e f"), (7, "e f"), (9, "g h i"), (9, "g h j")]
     result = remove_repeated_passages(table_of(spark, rows), 2, measure_longest=False).select("doc_id", "n_removed")
     assert_rows(result, [(None, 2), (2**63 - 1, 0), (-5, 0), (3, 2), (7, 0), (7, 0), (9, 0), (9, 2)])

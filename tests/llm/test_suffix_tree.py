@@ -29,10 +29,12 @@ class PlainTree:
         for gram, count in self.counts.items():
             if len(gram) > 1 and count >= min_count:
                 self.followers[gram[:-1]].append(gram[-1])
-        self.kept = {context[cut:] for context in self.followers if self.diverges(context) for cut in range(len(context))}
+        telling = filter(self.diverges, self.followers)
+        self.kept = {context[cut:] for context in telling for cut in range(len(context))}
 
     def diverges(self, context):
-        ours, theirs = ([self.counts[*c, w] / self.counts[c] for w in self.followers[context]] for c in (context, context[1:]))
+        followers = self.followers[context]
+        ours, theirs = ([self.counts[*c, w] / self.counts[c] for w in followers] for c in (context, context[1:]))
         outcomes = zip([*ours, 1 - sum(ours)], [*theirs, 1 - sum(theirs)])
         divergence = sum(p * math.log(p / q) for p, q in outcomes if p > 1e-9)
         return 2 * self.counts[context] * divergence > len(ours) * math.log(self.counts[()])

@@ -8,7 +8,9 @@ from gaugeline.llm.toxicity import SEED_LEXICON, Lexicon, learn_lexicon, score_t
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose, table_of
 
 LABELS = "doc_id long, toxic int"
-LEXICON = Lexicon({"idiot*": 1.0, "idiots": 0.2, "loser": 0.5, "stupid": 0.5, "sot": 1.0, "shut up": 0.3}, ["idiot proof"])
+LEXICON = Lexicon(
+    {"idiot*": 1.0, "idiots": 0.2, "loser": 0.5, "stupid": 0.5, "sot": 1.0, "shut up": 0.3}, exceptions=["idiot proof"]
+)
 
 
 def test_disguises_are_seen_through_and_harmless_uses_are_not_hits(spark):
@@ -51,7 +53,8 @@ def test_invented_insults_are_learnt_but_not_the_words_of_a_widely_copied_text(s
     lexicon = learn_lexicon(numbered(spark, texts), labels)
 
     unseen = [abusive(500), f"{prose(501, 60, 300)} zörkle zörkle", prose(502, 100, 300), "a quaint parlour"]
-    assert [score >= 0.7 for score in in_order(score_toxicity(numbered(spark, unseen), lexicon), "score")] == [1, 1, 0, 0]
+    scores = in_order(score_toxicity(numbered(spark, unseen), lexicon), "score")
+    assert [score >= 0.7 for score in scores] == [True, True, False, False]
 
 
 def test_without_both_labels_the_seed_stays(spark):
