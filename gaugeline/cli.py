@@ -81,7 +81,8 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 
 def _store_lines(spark: SparkSession, args: Arguments) -> None:
-    _run_of(args).into(streams.line_stream(spark, args.source), targets.open_sink(spark, args.target)).awaitTermination()
+    lines = streams.line_stream(spark, args.source)
+    _run_of(args).into(lines, targets.open_sink(spark, args.target)).awaitTermination()
 
 
 def _republish(spark: SparkSession, args: Arguments) -> None:
@@ -116,7 +117,7 @@ def _stream_commands(command: AddCommand) -> None:
         metavar=("TOPIC_PATTERN", "MEMBER", "MEASURE"),
         help="topics, their JSON member and its stored name (default: the main topics; with --quarantine, all known)",
     )
-    ingest.add_argument("--quarantine", help="read every topic, and keep the faulty and unknown messages in this target")
+    ingest.add_argument("--quarantine", help="read every topic, and keep faulty and unknown messages in this target")
     ingest.add_argument("--provider", help="name of a stream provider, whose address --source then is")
     _add_pairs(ingest, "--option", "an option of the provider")
     _add_pairs(ingest, "--column", "a message column, such as payload, as an expression over the provider's columns")
@@ -131,7 +132,7 @@ def _stream_commands(command: AddCommand) -> None:
         target="folder of the report",
         model="folder with the result of the query vibration_regression",
     )
-    stream("lines", _store_lines, "store every line of a feed", source="socket://host:port, or a folder", target=_TARGET)
+    stream("lines", _store_lines, "store the lines of a feed", source="socket://host:port or a folder", target=_TARGET)
     outgoing = stream(
         "republish",
         _republish,
@@ -237,14 +238,14 @@ def _parameter(query: Query, name: str, text: str) -> object:
 
 def _batch_commands(command: AddCommand) -> None:
     export = "CSV file or folder, with a header"
-    command("load-process", _load_process_sensors, "screen and summarise process readings", source=export, output="folder")
-    command("load-events", _load_shop_floor, "link shop-floor events to their predecessors", source=export, target=_TARGET)
+    command("load-process", _load_process_sensors, "screen and sum up process readings", source=export, output="folder")
+    command("load-events", _load_shop_floor, "link events to their predecessors", source=export, target=_TARGET)
     inspection = _add_output(command("inspect", _inspect, "describe the columns of CSV files of unknown schema"))
     inspection.add_argument("paths", nargs="+", metavar="PATH", help=export)
     inspection.add_argument("--separator", default=",")
     command("validate", _validate, "sort lines into typed rows and a quarantine", source=_DROP_FOLDER, output="folder")
-    command("archive", _archive, "write telemetry as CSV files by day", source=_DROP_FOLDER, archive="folder to replace")
-    command("backfill", _backfill, "merge files into a daily Parquet archive", source=_DROP_FOLDER, archive="its folder")
+    command("archive", _archive, "write telemetry as CSV files by day", source=_DROP_FOLDER, archive="its folder")
+    command("backfill", _backfill, "merge files into a Parquet archive", source=_DROP_FOLDER, archive="its folder")
     command(
         "upsert",
         _upsert,
@@ -253,9 +254,9 @@ def _batch_commands(command: AddCommand) -> None:
         target=_TARGET,
         rejects="folder for updates without a key",
     )
-    page = command("page", _page, "answer a request for stored documents", collection=_STORE, answer="folder for the JSON")
+    page = command("page", _page, "answer a request for documents", collection=_STORE, answer="folder for the JSON")
     _add_paging(page)
-    page.add_argument("--all-pages", action="store_true", help="the whole span, newest first, and not just its first page")
+    page.add_argument("--all-pages", action="store_true", help="the whole span, newest first, not just one page")
     page.add_argument("--base-url", default=DOCUMENT_BASE_URL)
     report = _add_output(command("report", _report, "read a live view, newest first", table="the view's folder"))
     report.add_argument("view", choices=LIVE_VIEWS)

@@ -65,8 +65,8 @@ def _has_broken_name(payload: Sql, name: Sql) -> Sql:
 def _parse_any_layout(payload: Sql, member: str) -> Sql:
     # A string field would accept any JSON value as text; a variant remembers the type.
     schema = literal(f"ts string, machine_name variant, {quoted(member)} double")
-    text = "string(members.machine_name)"
-    name = only_if(f"schema_of_variant(members.machine_name) = 'STRING' AND NOT {_has_broken_name(payload, text)}", text)
+    text, is_text = "string(members.machine_name)", "schema_of_variant(members.machine_name) = 'STRING'"
+    name = only_if(f"{is_text} AND NOT {_has_broken_name(payload, text)}", text)
     reading = struct_of(timestamp=parse_precise_time("members.ts"), machine=name, value=f"members.{quoted(member)}")
     return only_if(
         _is_one_object(f"try_validate_utf8(string({payload}))"),

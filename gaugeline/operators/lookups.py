@@ -84,7 +84,7 @@ def page_in_span(
 
 
 def all_pages(documents: DataFrame, span: Span, size: int = PAGE_SIZE) -> DataFrame:
-    """Every document strictly inside a span, without its key, with its ``position`` from the newest and its ``page``."""
+    """Every document strictly inside a span, with ``position`` from the newest and ``page`` in place of its key."""
     _require_page_size(size)
     numbered = with_positions(documents.where(span.contains("stamp")), newest_first("stamp", "machine", "doc_id"))
     fields = [quoted(name) for name in documents.columns if name != "doc_id"]

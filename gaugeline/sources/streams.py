@@ -110,7 +110,8 @@ def provider_messages(
     """A provider's stream as messages; see ``as_messages``. Files are taken to have that layout already."""
     if provider not in _FILE_PROVIDERS:
         return as_messages(provider_stream(spark, provider, address, options), columns)
-    rows = provider_stream(spark, provider, streamable(spark, address), _ALL_FILES | dict(options or {}), schemas.MESSAGES)
+    options = _ALL_FILES | dict(options or {})
+    rows = provider_stream(spark, provider, streamable(spark, address), options, schemas.MESSAGES)
     return spread_single_file(as_messages(rows, columns), address)
 
 

@@ -166,7 +166,8 @@ def test_command_republish_follows_a_collection_of_this_library(spark, tmp_path,
 
 def test_commands_load_and_inspect_csv_exports(spark, tmp_path, table, expected, capsys):
     events = table("shop_floor").toDF(*StructType.fromDDL(schemas.SHOP_FLOOR_EXPORT).names)
-    event_files, reading_files = (as_files(rows, csv_format(header=True)) for rows in (events, table("process_sensors")))
+    event_files = as_files(events, csv_format(header=True))
+    reading_files = as_files(table("process_sensors"), csv_format(header=True))
     cli.main(["load-events", "--source", event_files, "--target", str(tmp_path / "events")])
     cli.main(["load-process", "--source", reading_files, "--output", str(tmp_path)])
     cli.main(["inspect", event_files])

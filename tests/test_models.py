@@ -86,7 +86,8 @@ def test_clipping_goes_on_while_each_spike_hides_the_next(spark, request, spread
 
 def test_values_at_exactly_three_deviations_stay_whatever_the_size_of_the_machine(spark):
     sizes = [19, 99_991, 100_009]
-    places = literal_table(spark, [(size,) for size in sizes], "size int").selectExpr("size", "explode(sequence(1, size)) AS n")
+    machine_sizes = literal_table(spark, [(size,) for size in sizes], "size int")
+    places = machine_sizes.selectExpr("size", "explode(sequence(1, size)) AS n")
     volt = "CASE WHEN n = size THEN 170D WHEN n % 18 = 0 THEN 173D WHEN n % 18 = 1 THEN 167D ELSE 170D END"
     telemetry = places.selectExpr("string(size) AS machine_id", f"{volt} AS volt").repartition(5)
     expected = [(str(size), size, size, 0, 170.0, 1.0) for size in sizes]

@@ -205,7 +205,8 @@ def test_the_inspection_of_the_exports_agrees_with_their_tables(spark, any_dir):
         for position, (name, field) in enumerate(fields, start=1):
             kind = kinds.get(field.dataType.simpleString(), field.dataType.simpleString())
             value = f"nullif({field.name}, '')" if kind == "text" else field.name
-            ranged = f"CASE WHEN isfinite({value}::DOUBLE) THEN {value}::DOUBLE END" if kind in ("integer", "number") else "NULL"
+            numeric = f"{value if kind in ('integer', 'number') else 'NULL'}::DOUBLE"
+            ranged = f"CASE WHEN isfinite({numeric}) THEN {numeric} END"
             figures = f"count(*), count(*) - count({value}), count(DISTINCT {value}), min({ranged}), max({ranged})"
             [row] = rows_of(ask_duckdb(any_dir, f"SELECT {figures} FROM {source}"))
             expected.append((source, position, name, kind if row[2] else "text", *row))

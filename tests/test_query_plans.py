@@ -52,7 +52,8 @@ def test_a_condition_and_its_columns_reach_the_scan(spark, tiny_dir):
 
 @pytest.mark.parametrize("condition", ["volt < 100", "volt BETWEEN 22 AND 24", "volt < 100 AND machine_id > 'a'"])
 def test_a_condition_that_nan_cannot_meet_reaches_the_scan(spark, tiny_dir, condition):
-    assert re.search(r"PushedFilters: \[[^]]*Than\w*\(volt,", physical_plan(high_voltage_readings(spark, tiny_dir, condition)))
+    plan = physical_plan(high_voltage_readings(spark, tiny_dir, condition))
+    assert re.search(r"PushedFilters: \[[^]]*Than\w*\(volt,", plan)
 
 
 def test_parquet_statistics_do_not_hide_nan_from_a_condition(spark, tmp_path):

@@ -84,10 +84,10 @@ def test_a_folder_with_foreign_data_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES, csv_format(header=True)])
 @pytest.mark.parametrize("kind", [SnapshotTable, DailyArchive])
 def test_other_tools_read_a_rewritten_folder_once(spark, tmp_path, kind, file_format):
-    rows = [("a", DAY_1), ("b", DAY_2)]
+    rows, schema = [("a", DAY_1), ("b", DAY_2)], "name string, date date"
     for written in ([*rows, ("gone", DAY_3)], rows):
-        kind(spark, str(tmp_path), file_format=file_format).write(literal_table(spark, written, "name string, date date"))
-    assert_rows(spark.read.load(str(tmp_path), file_format.name, "name string, date date", header=True), rows)
+        kind(spark, str(tmp_path), file_format=file_format).write(literal_table(spark, written, schema))
+    assert_rows(spark.read.load(str(tmp_path), file_format.name, schema, header=True), rows)
     assert_rows(duckdb.sql(f"SELECT name, date FROM '{tmp_path}/**/*.{file_format.name}'").fetchall(), rows)
 
 
@@ -128,7 +128,7 @@ def test_a_write_cut_off_between_its_moves_counts_once_when_replayed(spark, tmp_
 def test_an_append_never_lists_what_earlier_writes_left(spark, tmp_path, monkeypatch):
     table, searched, find = AppendTable(spark, str(tmp_path)), [], storage.find
     table.write(spark.range(1), "job-0")
-    monkeypatch.setattr(storage, "find", lambda _, folder, pattern: searched.append(folder) or find(spark, folder, pattern))
+    monkeypatch.setattr(storage, "find", lambda *arguments: searched.append(arguments[1]) or find(*arguments))
     for token in ("job-1", "job-0"):
         table.write(spark.range(1), token)
     assert [Path(folder).parent for folder in searched] == [tmp_path]

@@ -105,7 +105,7 @@ def test_any_provider_can_supply_messages(spark):
 def test_readings_flow_from_a_second_provider_into_the_collection(spark, tmp_path):
     # The provider counts from 0, and each number is made into a payload.
     columns = {"topic": "'machine1'", "payload": "to_json(named_struct('machine_name', 'tick', 'temp', value))"}
-    stored = provider_stream_scan(spark, str(tmp_path), "rate-micro-batch", options={"rowsPerBatch": "3"}, columns=columns)
+    stored = provider_stream_scan(spark, str(tmp_path), "rate-micro-batch", None, {"rowsPerBatch": "3"}, columns)
     assert_rows(stored.select("machine", "temperature"), [("tick", 0.0), ("tick", 1.0), ("tick", 2.0)])
 
 
