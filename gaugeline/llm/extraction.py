@@ -23,18 +23,28 @@ from gaugeline.llm.min_cut import source_side
 
 # The classifier's features, and what each is taken to be worth in log-odds before any page is seen.
 PRIOR_WEIGHTS = {
-    "bias": -5.0,
+    "bias": -3.9,
     "log_length": 0.8,
-    "link_share": -4.0,
+    "link_share": -8.0,
     "ends_sentence": 0.7,
     "is_paragraph": 0.7,
     "is_heading": 1.5,
-    "family_share": 3.0,
+    "is_headline": 5.0,
+    "family_share": 4.0,
+    "in_largest_family": 4.0,
     "claims_copyright": -2.0,
 }
 
 _MOST_LOG_ODDS = 4.0
-_MARKED_CONTENT, _OUTSIDE_CONTENT, _MARKED_BOILERPLATE = 5.0, -4.5, -10.0
+# What the markup is worth for a block, by the most telling region of the page and by the block's own.
+_MARKUP_LOG_ODDS = {
+    Region.ARTICLE: {Region.ARTICLE: 5.0, Region.MAIN: -1.0, Region.UNMARKED: -4.5},
+    Region.MAIN: {Region.ARTICLE: 1.0, Region.MAIN: 1.0, Region.UNMARKED: -4.5},
+    Region.UNMARKED: {Region.ARTICLE: 1.0, Region.MAIN: 1.0, Region.UNMARKED: 0.0},
+}
+_MARKED_BOILERPLATE = -10.0
+# A region is telling only with this share of the text that is not marked as boilerplate, as teasers are articles too.
+_TELLING_SHARE = 0.15
 # What it costs to label two siblings differently: two such neighbours outweigh the classifier, one does not.
 # The cost falls with the square of the distance in the tree, and to a small share between regions.
 _SIBLING_COST, _ACROSS_REGIONS, _FAR_STEPS = 2.5, 0.05, 8
@@ -44,8 +54,8 @@ _CAPACITY_UNITS = 100
 def fit_block_classifier(pages: DataFrame, sample_pages: int = 500, max_blocks: int = 50_000) -> dict[str, float]:
     """Adapt the classifier's weights to a crawl, from at most ``max_blocks`` blocks of about ``sample_pages`` pages.
 
-    The labels come from pages whose markup names the article or the boilerplate; the features do not
-    look at those names, and so carry over to pages without them. With no such page the prior stays.
+    The labels come from pages whose markup names the article or the boilerplate. The features
+    describe text and structure, and so carry over to pages without such names. With no label the prior stays.
     """
     sample = pages.sample(min(1.0, sample_pages / max(pages.count(), 1)), seed=0).select(frames.valid_text("html"))
     cases = frames.map_batches(sample, _marked_blocks, "features array<double>, is_content boolean")
@@ -67,9 +77,9 @@ def _marked_blocks(column: pa.Array) -> frames.Columns:
     for page in column.drop_null().to_pylist():
         blocks = split_into_blocks(page)
         for block, values in zip(blocks, _features(blocks)):
-            if block.element.region is not Region.UNMARKED:
+            if block.element.region not in (Region.UNMARKED, Region.MAIN):
                 features.append([float(value) for value in values])
-                labels.append(block.element.region is Region.CONTENT)
+                labels.append(block.element.region is Region.ARTICLE)
     return {"features": features, "is_content": labels}
 
 
@@ -90,39 +100,51 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
 
 def _main_text(weights: list[float], page: str) -> str:
     blocks = split_into_blocks(page)
-    has_article = any(block.element.region is Region.CONTENT for block in blocks)
     terminals = []
-    for block, values in zip(blocks, _features(blocks)):
+    for values, markup in zip(_features(blocks), _markup_log_odds(blocks)):
         log_odds = max(-_MOST_LOG_ODDS, min(_MOST_LOG_ODDS, math.sumprod(weights, values)))
-        terminals.append(round(_CAPACITY_UNITS * (log_odds + _markup_log_odds(block, has_article))))
+        terminals.append(round(_CAPACITY_UNITS * (log_odds + markup)))
     return " ".join(blocks[index].text for index in sorted(source_side(terminals, _smoothness_edges(blocks))))
 
 
 def _features(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
-    """The values of ``PRIOR_WEIGHTS``. A family is the blocks under one parent; its share is of the unlinked text."""
+    """The values of ``PRIOR_WEIGHTS``.
+
+    A family is the blocks under one parent, and its share is that of the unlinked text. The largest
+    also takes in the lists, tables and quotations nested in it.
+    """
     families = Counter()
     for block in blocks:
-        families[block.element.parent] += len(block.text) * (1 - block.link_share)
-    unlinked = max(families.total(), 1)
+        if block.element.region in _MARKUP_LOG_ODDS:
+            families[block.element.parent or block.element] += len(block.text) * (1 - block.link_share)
+    largest, unlinked = max(families, key=families.get, default=None), max(families.total(), 1)
     for block in blocks:
+        element = block.element
+        in_largest = element.region in _MARKUP_LOG_ODDS and element.lies_in(largest, 4)
         yield (
             1.0,
-            math.log(len(block.text)),
+            math.log(len(block.text) / 50),
             block.link_share,
             block.text[-1] in ".!?…。！？",
-            block.element.name in ("p", "blockquote", "pre"),
-            block.element.name in ("h1", "h2", "h3", "h4", "h5", "h6"),
-            families[block.element.parent] / unlinked,
+            element.name in ("p", "blockquote", "pre"),
+            element.name in ("h1", "h2", "h3", "h4", "h5", "h6"),
+            element.name == "h1",
+            families[largest if in_largest else element.parent] / unlinked,
+            in_largest,
             "©" in block.text,
         )
 
 
-def _markup_log_odds(block: Block, has_article: bool) -> float:
-    if block.element.region is Region.CONTENT:
-        return _MARKED_CONTENT * (1 - block.link_share / 2)
-    if block.element.region is Region.UNMARKED:
-        return _OUTSIDE_CONTENT if has_article else 0.0
-    return _MARKED_BOILERPLATE
+def _markup_log_odds(blocks: list[Block]) -> Iterator[float]:
+    """Links profit only half from lying in the article, so that a list of them can still be cut out."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.region] += len(block.text)
+    least = _TELLING_SHARE * sum(sizes[region] for region in _MARKUP_LOG_ODDS)
+    worth = next(table for region, table in _MARKUP_LOG_ODDS.items() if sizes[region] >= least)
+    for block in blocks:
+        log_odds = worth.get(block.element.region, _MARKED_BOILERPLATE)
+        yield log_odds * (1 - block.link_share / 2) if log_odds > 0 else log_odds
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

@@ -36,15 +36,20 @@ _BOILERPLATE_WORDS = set(
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split()
 )
-_CONTENT_NAME = re.compile(r"(article|content|entry|main|post|story)([-_]?(body|content|text))?")
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
+_MAIN_NAME = re.compile(r"(main|content|page(?=.))([-_]*(body|content|text))?")
 _DESCRIPTIVE_NAME = re.compile(r"(category|has|is|no|tag|with|without)[-_]")
 
 
 class Region(Enum):
-    """What the markup says about a part of a page. A form is boilerplate unless it wraps an article."""
+    """What the markup says about a part of a page.
+
+    The main column may hold more than the article. A form is boilerplate unless it wraps one of these two.
+    """
 
     UNMARKED = auto()
-    CONTENT = auto()
+    MAIN = auto()
+    ARTICLE = auto()
     FORM = auto()
     BOILERPLATE = auto()
     INVISIBLE = auto()
@@ -67,6 +72,10 @@ class Element:
             steps += 1
         return steps
 
+    def lies_in(self, other: "Element", limit: int) -> bool:
+        """Whether this is the other element or one of its descendants, down to ``limit`` levels."""
+        return 0 <= self.depth - other.depth == self.steps_to(other, limit + 2) <= limit
+
 
 @dataclass(slots=True)
 class Block:
@@ -106,16 +115,18 @@ def _region(name: str, attributes: str, outer: Region) -> Region:
     if name in ("html", "body"):
         return outer
     if "main" in (name, values.get("role")):
-        return Region.CONTENT
+        return outer if outer is Region.ARTICLE else Region.MAIN
     # The id of a heading usually repeats its words, and so says nothing about its role.
     keys = ("role", "class", "itemprop") if re.fullmatch("h[1-6]", name) else ("role", "class", "itemprop", "id")
     names = [word for key in keys for word in values.get(key, "").split() if not _DESCRIPTIVE_NAME.match(word)]
     words = set(re.findall("[a-z]+", " ".join(names)))
-    is_page_header = "header" in {name, *words} and outer is not Region.CONTENT
+    is_page_header = "header" in {name, *words} and outer not in (Region.MAIN, Region.ARTICLE)
     if outer is Region.BOILERPLATE or name in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS or is_page_header:
         return Region.BOILERPLATE
-    if name == "article" or name in _BLOCK_LEVEL and any(map(_CONTENT_NAME.fullmatch, names)):
-        return Region.CONTENT
+    if name == "article" or name in _BLOCK_LEVEL and any(map(_ARTICLE_NAME.fullmatch, names)):
+        return Region.ARTICLE
+    if outer is not Region.ARTICLE and name in _BLOCK_LEVEL and any(map(_MAIN_NAME.fullmatch, names)):
+        return Region.MAIN
     return Region.FORM if name == "form" else outer
 
 

@@ -12,6 +12,9 @@ from tests.llm.corpus import in_order, table_of
 FIRST = "The mill on the river was rebuilt last spring, and its wheel now turns for the first time in forty years."
 SECOND = "Volunteers carried every stone by hand, because the lane is too narrow for anything with an engine."
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/s'>Sport</a></ul>"
+STORY = f"<p>{FIRST}<ul><li>oak<li>slate</ul><p>{SECOND}"
+STORY_TEXT = f"{FIRST} oak slate {SECOND}"
+UNMARKED_COMMENTS = "<div>" + f"<div><b>A reader</b><p>{SECOND}</div>" * 2 + "</div>"
 FULL_PAGE = f"""<!DOCTYPE html><html><head><title>A <b>title</title><style>p {{}}</style><script>w("</p><p>x")</script>
     <body class="has-sidebar"><div id="cookie-notice">{SECOND}</div><header><h1>Daily</h1></header><nav>{MENU}</nav>
     <!-- <p>old --><main><article><header><h1>The mill</h1></header><p>{FIRST}<div class="ad top">Buy now.</div>
@@ -25,6 +28,9 @@ PAGES = {
         f"The mill {FIRST} Yes. {SECOND}"
     ),
     f"<div><p>{FIRST}<p><a href=x>Map</a><p>{SECOND}</div><div><p><a href=x>Map</a></div>": f"{FIRST} Map {SECOND}",
+    f"<div><p>We use cookies.</div><h1>The mill</h1><div>{STORY}</div>{UNMARKED_COMMENTS}": f"The mill {STORY_TEXT}",
+    f"<main><article>{STORY}</article>{UNMARKED_COMMENTS}</main>": STORY_TEXT,
+    f"<div>{STORY}</div><div><article><a href=x>Another story</a></article></div>": STORY_TEXT,
     f"<article><p>{FIRST}</p>{MENU}</article>": FIRST,
     f"<form><article><p>{FIRST}</article></form>": FIRST,
     "<article><p>Fish &amp;amp; ch<b>ip</b>s&#33;\n\t &lt;3&nbsp;&#x1F600;<br>1 < 2": "Fish &amp; chips! <3 😀 1 < 2",
