@@ -1,7 +1,7 @@
 """A machine's normal level of a measure, found by clipping outliers until none is left.
 
 The readings are reduced to each machine's different values with their counts. These stay spread
-over the cluster, and every pass aggregates those of the machines that are not stable yet.
+over the cluster, and every pass reads only what is left of the machines that are not stable yet.
 """
 
 from functools import reduce
@@ -29,23 +29,20 @@ def clipped_baselines(telemetry: DataFrame, measure: str = "volt", deviations: f
         return f"(coalesce(stddev, 0D) = 0 OR abs({value} - mean) <= {number(deviations)} * stddev)"
 
     readings = telemetry.where(present("machine_id")).where(is_finite(measure))
-    values = materialize(readings.groupBy("machine_id", *named(value=measure)).agg(*named(n="count(*)")), "values")
-    is_stable = f"{stays('low')} AND {stays('high')}"
-    remaining, settled = derive(values, readings="bigint(NULL)"), []
+    remaining = readings.groupBy("machine_id", *named(value=measure)).agg(*named(n="count(*)", readings="bigint(NULL)"))
+    is_stable, settled = f"{stays('low')} AND {stays('high')}", []
     for step in count():
-        machines = _describe(remaining, values)
+        values = materialize(remaining, "values")
+        machines = materialize(_describe(values), "clipping")
         settled.append(derive(machines.where(is_stable), rounds=str(step)))
         unstable = Lookup(machines.where(f"NOT ({is_stable})"), "machine_id")
         if unstable.is_empty:
             return reduce(DataFrame.union, settled).select("machine_id", "readings", "kept", "rounds", "mean", "stddev")
-        remaining = unstable.join_to(values).where(f"value BETWEEN low AND high AND {stays('value')}")
+        remaining = unstable.join_to(values.drop("readings")).where(stays("value")).select(values.columns)
 
 
-def _describe(remaining: DataFrame, values: DataFrame) -> DataFrame:
-    """The mean first and the squares around it second, so that the result does not depend on how rows are spread.
-
-    What remains of a machine is always all of its ``values`` from ``low`` to ``high``.
-    """
+def _describe(values: DataFrame) -> DataFrame:
+    """The mean first and the squares around it second, so that the result does not depend on how rows are spread."""
     summary = {
         "readings": "coalesce(max(readings), sum(n))",
         "kept": "sum(n)",
@@ -53,7 +50,6 @@ def _describe(remaining: DataFrame, values: DataFrame) -> DataFrame:
         "high": "max(value)",
         "mean": f"if({varies('value')}, {weighted_mean('value', 'n')}, min(value))",
     }
-    centres = Lookup(materialize(remaining.groupBy("machine_id").agg(*named(**summary)), "means"), "machine_id")
-    centred = centres.join_to(values).where("value BETWEEN low AND high").groupBy("machine_id", *summary)
-    stddev = "sqrt(try_divide(sum(n * (value - mean) * (value - mean)), kept - 1))"
-    return materialize(centred.agg(*named(stddev=stddev)), "clipping")
+    centres = Lookup(materialize(values.groupBy("machine_id").agg(*named(**summary)), "means"), "machine_id")
+    centred = centres.join_to(values.drop("readings")).groupBy("machine_id", *summary)
+    return centred.agg(*named(stddev="sqrt(try_divide(sum(n * (value - mean) * (value - mean)), kept - 1))"))
