@@ -31,7 +31,7 @@ PRIOR_WEIGHTS = {
     "is_heading": 1.5,
     "is_headline": 5.0,
     "family_share": 4.0,
-    "in_largest_family": 4.0,
+    "in_largest_family": 4.5,
     "claims_copyright": -2.0,
 }
 
@@ -68,7 +68,7 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 500, max_blocks:
 
     labels, prior = np.array([row.is_content for row in rows], bool), np.array(list(PRIOR_WEIGHTS.values()))
     # Blocks of one site are far from independent, so the prior keeps a say however many there are.
-    weights = most_probable_parameters(logistic, labels, prior, stiffness=1 + len(rows) / 20)
+    weights = most_probable_parameters(logistic, labels, prior, stiffness=1 + len(rows) / 4)
     return dict(zip(PRIOR_WEIGHTS, weights.tolist()))
 
 
