@@ -193,7 +193,8 @@ class KeyedTable(FileTable):
             self._commit(rows, token)
             return
         with storage.cached(rows):
-            self.rewrite(self.read_partitions_of(rows), lambda stored: rows_in(stored, keys), merged, token)
+            if not rows.isEmpty():
+                self.rewrite(self.read_partitions_of(rows), lambda stored: rows_in(stored, keys), merged, token)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.partitions, *self._order) if self._order else rows
