@@ -25,6 +25,11 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def pattern(self) -> str:
+        """The glob for the names of data files in this format."""
+        return f"[^_.]*.{'txt' if self.name == 'text' else self.name}*"
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer for these rows, which by default refuses a path that exists."""
         return rows.write.format(self.name).options(**self.write_options)

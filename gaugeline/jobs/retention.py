@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline import schemas
+from gaugeline import schemas, storage
 from gaugeline.functions.aggregates import weighted_mean
 from gaugeline.functions.times import HOUR, floor_time, instant
 from gaugeline.functions.values import finite, is_finite, named, only_if
@@ -25,6 +25,8 @@ def expire_readings(spark: SparkSession, path: str, cutoff: datetime) -> None:
     Only files with an expired document, or with a summary that gains one, are rewritten. Documents go
     and summaries grow in the same write, so a stopped run can be repeated without counting any twice.
     """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"there is no collection in {path}")
     collection = AppendTable(spark, path, _BOTH_TIERS)
     is_expired = f"NOT {_IS_SUMMARY} AND event_time IS NOT NULL AND event_time < {instant(cutoff)}"
     hour = named(event_time=floor_time("event_time", HOUR))

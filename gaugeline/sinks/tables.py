@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -23,7 +24,6 @@ from gaugeline.operators.merging import latest_fields, latest_rows
 from gaugeline.operators.skew import rows_in, rows_not_in
 from gaugeline.sources.tables import literal_table
 
-_DATA_FILE = "part-*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -84,7 +84,7 @@ class FileTable:
         """Replace the files in which ``affected`` finds any of the ``stored`` rows by ``change`` of all their rows."""
         name = f"substring_index(_metadata.file_path, '/', {-1 - len(self.partitions)})"
         located = derive(stored, _file=name if stored.inputFiles() else "''")
-        files = [file for (file,) in affected(located).select("_file").distinct().collect()]
+        files = [unquote(file) for (file,) in affected(located).select("_file").distinct().collect()]
         self._commit(change(self._read(files)), token, files)
 
     def _store(self, rows: DataFrame, token: str | None) -> None:
@@ -93,9 +93,14 @@ class FileTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _adopt(self, rows: DataFrame) -> None:
+        """Before the first write to a folder that another tool has filled, make sure that it can lose nothing."""
+        if unknown := set(self.file_format.read(self.spark, self.path, mergeSchema="true").columns) - set(rows.columns):
+            raise FileExistsError(f"{self.path} holds other data, with the columns {sorted(unknown)}")
+
     def _commit(self, rows: DataFrame, token: str | None, replaced: Sequence[str] = ()) -> None:
         if not storage.exists(self.spark, self._finished) and self._data_files(self.path):
-            raise FileExistsError(f"{self.path} holds data files that this library did not write")
+            self._adopt(rows)
         name = storage.own_name(uuid.uuid4().hex)
         staging = f"{self.path}/_{name}"
         try:
@@ -122,10 +127,10 @@ class FileTable:
     def _is_written(self) -> bool:
         if storage.exists(self.spark, self._pending):
             self._finish(json.loads(storage.read_bytes(self.spark, self._pending)))
-        return storage.exists(self.spark, self._finished)
+        return storage.exists(self.spark, self._finished) or bool(self._data_files(self.path))
 
     def _data_files(self, folder: str) -> list[str]:
-        pattern = [*(f"{name}=*" for name in self.partitions), _DATA_FILE]
+        pattern = [*(f"{name}=*" for name in self.partitions), self.file_format.pattern]
         found = storage.find(self.spark, folder, "/".join(pattern))
         return ["/".join(path.split("/")[-len(pattern) :]) for path in found]
 
@@ -133,7 +138,7 @@ class FileTable:
         if names:
             base = {"basePath": self.path} if self.partitions else {}
             paths = [f"{self.path}/{name}" for name in names]
-            return self.file_format.read(self.spark, paths, self.schema, pathGlobFilter=_DATA_FILE, **base)
+            return self.file_format.read(self.spark, paths, self.schema, pathGlobFilter=self.file_format.pattern, **base)
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return literal_table(self.spark, [], self.schema)
@@ -156,6 +161,9 @@ class SnapshotTable(FileTable):
     def _store(self, rows: DataFrame, token: str | None) -> None:
         self._commit(rows, token, self._data_files(self.path))
 
+    def _adopt(self, rows: DataFrame) -> None:
+        raise FileExistsError(f"{self.path} holds data files that this library did not write")
+
 
 class KeyedTable(FileTable):
     """A table with one row per key, in which null is a key like any other.

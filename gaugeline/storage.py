@@ -95,7 +95,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     files, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
     files.mkdirs(destination.getParent())
-    if files.exists(origin) and (files.exists(destination) or not files.rename(origin, destination)):
+    if files.exists(origin) and not files.exists(destination):
+        files.rename(origin, destination)
+    if files.exists(origin):
         raise OSError(f"could not move {source} to {target}")
 
 

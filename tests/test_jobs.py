@@ -204,6 +204,26 @@ def test_commands_upsert_and_page_a_stored_collection(spark, tmp_path, awkward_d
         cli.main([*request, "--span", "20250101to20260101"])
 
 
+def test_command_publish_means_answers_again_when_nothing_is_new(spark, tmp_path, tiny_dir):
+    read_table(spark, tiny_dir, "iot_documents").write.parquet(str(tmp_path / "out"))
+    request = ["--span", "20250307060000to20250309180000", "--answer", str(tmp_path / "answer")]
+    columns = ["position", "page", "stamp", "machine"]
+    for _ in range(2):
+        cli.main(["publish-means", *stream_arguments(tmp_path, table_path(tiny_dir, "sensor_messages")), *request])
+        answer = spark.read.json(str(tmp_path / "answer")).select(columns)
+        assert_rows(answer, ask_duckdb(tiny_dir, statement("live_report_serving")).select(columns))
+
+
+def test_command_monitor_scores_dropped_files_with_stored_regressions(spark, tmp_path):
+    history = [(None, "m", n, n % 4, n % 5, 3 + 2 * n) for n in range(12)]
+    data_dir, model = write_tables(tmp_path, {"telemetry": history}), str(tmp_path / "model")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("2025-03-01 00:00:00,m,1,0,0,7\n")
+    cli.main(["query", "vibration_regression", "--data", data_dir, "--output", model])
+    cli.main(["monitor", *stream_arguments(tmp_path, str(tmp_path / "in")), "--model", model])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("avg_predicted", "rmse"), [(5.0, 2.0)])
+
+
 def test_a_database_is_read_and_updated_through_its_connector(spark, monkeypatch):
     address = "mongodb://db.example/plant.documents"
     assert targets.open_external(address, ["doc_id"], keep_fields=True).options["operationType"] == "update"
@@ -212,11 +232,12 @@ def test_a_database_is_read_and_updated_through_its_connector(spark, monkeypatch
 
 
 def test_command_expire_leaves_no_old_document_and_can_be_repeated(spark, tmp_path, table, expected):
-    AppendTable(spark, str(tmp_path)).write(table("stored_readings"))
+    folder = tmp_path / "readings"
+    table("stored_readings").write.parquet(str(folder))
     for _ in range(2):
-        cli.main(["expire", "--collection", str(tmp_path), "--before", "2025-03-03"])
-        assert_rows(read_tiers(spark, str(tmp_path)), expected("readings_retention"))
-    in_files = {key for path in tmp_path.rglob("*.parquet") for key in pq.read_table(path)["doc_id"].to_pylist()}
+        cli.main(["expire", "--collection", str(folder), "--before", "2025-03-03"])
+        assert_rows(read_tiers(spark, str(folder)), expected("readings_retention"))
+    in_files = {key for path in folder.rglob("*.parquet") for key in pq.read_table(path)["doc_id"].to_pylist()}
     assert in_files == set(expected("readings_retention")["doc_id"].to_pylist())
 
 

@@ -81,6 +81,16 @@ def test_a_folder_with_foreign_data_is_refused(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["part-0.parquet"]
 
 
+def test_a_collection_from_another_tool_is_updated_unless_it_would_lose_a_column(spark, tmp_path):
+    write_parquet(tmp_path / "table" / "my rows.parquet", [("x", 1, 1), ("y", 2, 2)], KEYED)
+    change = literal_table(spark, [("x", 5, 5)], KEYED)
+    with pytest.raises(FileExistsError, match="'b'"):
+        KeyedTable(spark, str(tmp_path / "table"), ["k"]).write(change.drop("b"))
+    KeyedTable(spark, str(tmp_path / "table"), ["k"]).write(change)
+    assert_rows(spark.read.parquet(str(tmp_path / "table")), [("x", 5, 5), ("y", 2, 2)])
+    assert (tmp_path / "table.replaced" / "my rows.parquet").exists()
+
+
 @pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES, csv_format(header=True)])
 @pytest.mark.parametrize("kind", [SnapshotTable, DailyArchive])
 def test_other_tools_read_a_rewritten_folder_once(spark, tmp_path, kind, file_format):
