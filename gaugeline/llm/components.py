@@ -17,21 +17,22 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     links = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root").where("node != root")
     links = store(links.distinct())
     while not _only_stars(links):
-        links = store(_small_star(_large_star(links)))
+        links = store(_small_star(store(_large_star(links, store)), store))
     return links.union(links.selectExpr("root AS node", "root").distinct())
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _least_neighbours(links: DataFrame, store: Store) -> DataFrame:
+    # Stored, they are a plain side of a join, whose hot nodes Spark can then split over tasks.
+    return store(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    above = _least_neighbours(links).withColumnRenamed("node", "root")
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
+    above = _least_neighbours(links, store).withColumnRenamed("node", "root")
     return links.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    beside = links.join(_least_neighbours(links), "node")
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
+    beside = links.join(_least_neighbours(links, store), "node")
     return beside.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
