@@ -2,8 +2,9 @@
 
 Equal texts are reduced to one node first. The chosen-path search then gathers nodes that may be
 similar into groups, and the exact similarities are computed within each group. A group too large
-for one task is dealt into panels, and each pair of panels is a tile of its own. So memory is
-bounded, while the work for a group grows with the square of its number of different texts.
+for one task is dealt into panels, and each pair of panels is a tile of its own. The core of such a
+group, the texts so close to its consensus that any two must be similar, is counted and not compared.
+So a huge family of near copies costs its size times its fringe, and not its size squared.
 
 Words lie between ASCII white space and are compared unchanged. A text with fewer words than an
 n-gram is one n-gram. A null text or one without words is similar to nothing, not even to its copies.
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.values import named
 from gaugeline.llm import arrays, frames
 from gaugeline.llm.chosen_path import SKETCH, ChosenPath, sketch
 from gaugeline.llm.components import connected_components, unite
@@ -52,7 +54,9 @@ class JaccardJoin:
         """
         with frames.working_tables(documents.sparkSession, "join") as store:
             nodes = self._nodes(documents, store)
-            found = self._verify(documents, nodes, self._links, "node binary, root binary, links long", store)
+            candidates = self._mark_cores(self._candidates(documents, nodes, store), store)
+            compared = self._per_tile(candidates, self._links, "node binary, root binary, links long", store)
+            found = store(compared.union(_links_within_cores(candidates, store)))
             totals = found.groupBy("node").agg(F.sum("links").alias("links"))
             linked = totals.join(connected_components(found, store), "node")
             members = nodes.join(linked, "node", "left").selectExpr(
@@ -76,8 +80,8 @@ class JaccardJoin:
     def pairs(self, documents: DataFrame) -> DataFrame:
         """One row per link between different texts: the least ids of their copies, and ``similarity``."""
         with frames.working_tables(documents.sparkSession, "join") as store:
-            schema = "one long, other long, similarity double"
-            found = self._verify(documents, self._nodes(documents, store), self._pairs, schema, store)
+            candidates = self._candidates(documents, self._nodes(documents, store), store)
+            found = self._per_tile(candidates, self._pairs, "one long, other long, similarity double", store)
             ids = ["if(other < one, other, one) AS left_id", "if(other < one, one, other) AS right_id"]
             return frames.keep(found.selectExpr(*ids, "similarity"), "pairs")
 
@@ -107,28 +111,61 @@ class JaccardJoin:
         starts = arrays.ranges(words.bounds[:-1], counts)
         return window_fingerprints(words.fingerprints(), starts, np.repeat(lengths, counts)), arrays.bounds_of(counts)
 
-    def _verify(
-        self,
-        documents: DataFrame,
-        nodes: DataFrame,
-        report: Callable[[pa.Table], frames.Columns],
-        schema: str,
-        store: frames.Store,
-    ) -> DataFrame:
-        """Search for candidates, and store what ``report`` makes of each tile of them."""
+    def _candidates(self, documents: DataFrame, nodes: DataFrame, store: frames.Store) -> DataFrame:
+        """The nodes that may have a link, each with the ``root`` of its group and with its text."""
         groups = self.search.candidate_groups(nodes, store)
-        members = store(groups.join(nodes.select("node", "n_ngrams", "copies", "first_id"), "node"))
-        panels = F.ceil(F.sum(F.greatest("n_ngrams", F.lit(_LEAST_NGRAMS))) / self.panel_ngrams)
-        members = store(members.join(store(members.groupBy("root").agg(panels.alias("panels"))), "root"))
-
+        members = Lookup(store(groups.join(nodes.select("node", "n_ngrams", "copies", "first_id"), "node")), "node")
         texts = documents.select(_node().alias("node"), frames.valid_text().alias("text"))
-        candidates = Lookup(members, "node").join_to(texts).dropDuplicates(["node"])
-        dealt = candidates.selectExpr(
-            "*", "pmod(xxhash64(node), panels) AS panel", "explode(sequence(0, panels - 1)) AS opposite"
-        )
+        return store(members.join_to(texts).dropDuplicates(["node"])).withColumn("is_core", F.lit(False))
+
+    def _in_panels(self, candidates: DataFrame, store: frames.Store) -> DataFrame:
+        """Add each candidate's ``panel``. A group numbers its ``fringe_panels`` before its ``core_panels``."""
+        load = f"least(greatest(n_ngrams, {_LEAST_NGRAMS}), {self.panel_ngrams})"
+        panels = f"ceil(sum(if({{}}, {load}, 0)) / {self.panel_ngrams})"
+        counts = named(fringe_panels=panels.format("NOT is_core"), core_panels=panels.format("is_core"))
+        counted = Lookup(store(candidates.groupBy("root").agg(*counts)), "root").join_to(candidates)
+        panel = "if(is_core, fringe_panels, 0) + pmod(xxhash64(node), if(is_core, core_panels, fringe_panels))"
+        return counted.withColumn("panel", F.expr(panel))
+
+    def _mark_cores(self, candidates: DataFrame, store: frames.Store) -> DataFrame:
+        """Set ``is_core`` in the groups of several panels. Any consensus is sound, so one panel's will do."""
+        samples = self._in_panels(candidates, store).where("fringe_panels > 1 AND panel = 0").select("root", "text")
+        centres = frames.map_groups(samples, ["root"], self._consensus, "root binary, consensus binary")
+        large_groups = Lookup(store(centres), "root")
+        if large_groups.is_empty:
+            return candidates
+        joined = large_groups.join_to(candidates, "left")
+        marked = frames.annotate(joined, self._is_core, "is_core boolean", F.col("text"), F.col("consensus"))
+        return store(marked.drop("consensus"))
+
+    def _consensus(self, panel: pa.Table) -> frames.Columns:
+        """The n-grams that occur more often than in half of the texts."""
+        ngrams, counts = np.unique(self._ngrams(panel["text"])[0], return_counts=True)
+        return {"root": panel["root"][:1].to_pylist(), "consensus": [ngrams[2 * counts > len(panel)].tobytes()]}
+
+    def _is_core(self, texts: pa.Array, consensus: pa.Array) -> frames.Columns:
+        """Whether a text would be similar to another that departs from the consensus as much, but elsewhere.
+
+        Any two such texts are similar, as their worst case lies between those of each with its like.
+        """
+        ngrams, bounds = self._ngrams(texts)
+        owners = arrays.owners_of(bounds)
+        own = arrays.distinct(arrays.scramble(ngrams + owners.view(np.uint64)))
+        edges, agreed = arrays.unpack_blobs(consensus, np.uint64)
+        is_held = np.isin(arrays.scramble(agreed + arrays.owners_of(edges).view(np.uint64)), own.values)
+        size, shared = np.diff(edges), arrays.totals(is_held, edges)
+        missing, extra = size - shared, np.bincount(owners[own.first]) - shared
+        return {"is_core": (size - 2 * missing) / (size + 2 * extra) >= self.search.threshold}
+
+    def _per_tile(
+        self, candidates: DataFrame, report: Callable[[pa.Table], frames.Columns], schema: str, store: frames.Store
+    ) -> DataFrame:
+        """What ``report`` makes of each pair of a group's panels, unless both are of the core."""
+        opposite = "explode(sequence(0, fringe_panels + if(is_core, 0, core_panels) - 1)) AS opposite"
+        dealt = self._in_panels(candidates, store).where("fringe_panels > 0").selectExpr("*", opposite)
         tiles = dealt.selectExpr("*", "least(panel, opposite) AS low", "greatest(panel, opposite) AS high")
         tiles = tiles.select("root", "low", "high", "panel", "node", "first_id", "copies", "text")
-        return store(frames.map_groups(tiles, ["root", "low", "high"], report, schema))
+        return frames.map_groups(tiles, ["root", "low", "high"], report, schema)
 
     def _similar(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows of each similar pair in a tile, and its similarity. Every pair belongs to one tile."""
@@ -156,6 +193,13 @@ class JaccardJoin:
         return {"one": ids.take(left), "other": ids.take(right), "similarity": similarity}
 
 
+def _links_within_cores(candidates: DataFrame, store: frames.Store) -> DataFrame:
+    """Each node of a core is linked to the documents of all its others."""
+    members = candidates.where("is_core").select("root", "node", "copies")
+    cores = store(members.groupBy("root").agg(*named(centre="min(node)", documents="sum(copies)")))
+    return members.join(cores, "root").selectExpr("node", "centre AS root", "documents - copies AS links")
+
+
 def _overlaps(
     elements: np.ndarray, bounds: np.ndarray, in_left: np.ndarray, in_right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
