@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays, frames
 from gaugeline.llm.texts import Texts, window_fingerprints
+from gaugeline.operators.skew import Lookup
 
 _DOCUMENT = ["rank", "variant"]
 _MESSAGES = "block long, shard long, entries binary"
@@ -63,12 +64,12 @@ def remove_repeated_passages(
         verdicts = repeats.groupBy(*_DOCUMENT).agg(cuts.alias("cuts"), F.max("length").alias("longest"))
         verdicts = frames.keep(verdicts, "cuts")
 
-    holder = frames.spare_name()
+    place, holder = frames.spare_name(), frames.spare_name()
     verdict = F.col(holder)
-    same_document = [_place()[name] == verdict[name] for name in _DOCUMENT]
-    judged = documents.join(verdicts.select(F.struct("*").alias(holder)), same_document, "left")
+    by_place = verdicts.selectExpr(f"string(struct(rank, variant)) AS {place}", f"struct(cuts, longest) AS {holder}")
+    judged = Lookup(by_place, place).join_to(documents.withColumn(place, _place().cast("string")), "left")
     shortened = frames.annotate(judged, _cut, _RESULT, frames.valid_text(), verdict["cuts"])
-    return shortened.withColumn("longest_repeat", F.coalesce(verdict["longest"], F.lit(0))).drop(holder)
+    return shortened.withColumn("longest_repeat", F.coalesce(verdict["longest"], F.lit(0))).drop(place, holder)
 
 
 def _place() -> Column:

@@ -63,8 +63,8 @@ def test_what_stays_keeps_its_spacing(spark):
     assert in_order(result, "removed")[1] == [{"first_word": 1, "n_words": 3}, {"first_word": 6, "n_words": 3}]
 
 
-def test_null_negative_and_repeated_ids(spark):
+def test_null_negative_and_repeated_ids_with_too_many_cuts_to_broadcast(spark, large_scale_paths):
     rows = [(None, "a b"), (2**63 - 1, "a b"), (-5, "c d"), (3, "c d")]
-    rows += [(7, "e f"), (7, "e f"), (9, "g h i"), (9, "g h j")]
+    rows += [*[(7, "e f")] * 9, (9, "g h i"), (9, "g h j")]
     result = remove_repeated_passages(table_of(spark, rows), 2, measure_longest=False).select("doc_id", "n_removed")
-    assert_rows(result, [(None, 2), (2**63 - 1, 0), (-5, 0), (3, 2), (7, 0), (7, 0), (9, 0), (9, 2)])
+    assert_rows(result, [(None, 2), (2**63 - 1, 0), (-5, 0), (3, 2), *[(7, 0)] * 9, (9, 0), (9, 2)])
