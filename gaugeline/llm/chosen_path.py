@@ -44,14 +44,15 @@ def sketch(elements: np.ndarray, bounds: np.ndarray) -> frames.Columns:
 class ChosenPath:
     """A search that finds a pair of similarity ``threshold`` with probability ``recall``, and closer pairs more surely.
 
-    Buckets of up to ``bucket_size`` sets are compared. A bucket that is still larger at ``max_depth``
-    consists of sets that splitting does not tell apart, and all of them become candidates.
+    Buckets are measured after as many samples as ``depths`` lists, and those of up to ``bucket_size``
+    sets are compared. A bucket that is still larger in the end consists of sets that splitting does
+    not tell apart, and all of them become candidates.
     """
 
     threshold: float = 0.8
     recall: float = 0.9999
     bucket_size: int = 256
-    max_depth: int = 6
+    depths: tuple[int, ...] = (1, 3, 6)
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -73,17 +74,16 @@ class ChosenPath:
         return math.log(max(1 - self.threshold**depth, self._allowed_miss / 2))
 
     def candidate_groups(self, sets: DataFrame, store: frames.Store) -> DataFrame:
-        """For rows of a unique ``node`` and its ``SKETCH``, the ``root`` that names the group of each candidate.
+        """For rows of a unique number ``node`` and its ``SKETCH``, the ``root`` of each candidate's group.
 
         Candidates are kept as groups, not pairs, so that a large family of similar sets costs a row per member.
         """
         ends = self._run_until_recall(sets, store)
         small = ends.where(F.col("size").between(2, self.bucket_size)).join(sets.select("node", "marks"), "node")
         buckets = small.groupBy("bucket").agg(F.collect_list(F.struct("node", "marks"))).drop("bucket")
-        matches = frames.map_batches(buckets, partial(_compare_all, self._least_agreement), "node binary, root binary")
-        dense = ends.where(F.col("size") > self.bucket_size)
-        centres = store(dense.groupBy("bucket").agg(F.min("node").alias("root")))
-        return connected_components(matches.union(dense.join(centres, "bucket").select("node", "root")), store)
+        matches = frames.map_batches(buckets, partial(_compare_all, self._least_agreement), "node long, root long")
+        dense = ends.where(F.col("size") > self.bucket_size).select("node", "root")
+        return connected_components(store(matches).union(dense), store)
 
     def _run_until_recall(self, sets: DataFrame, store: frames.Store) -> DataFrame:
         """The bucket in which each set ended each of its runs. Runs go in waves, each larger than the last."""
@@ -100,13 +100,14 @@ class ChosenPath:
 
     def _split_until_small(self, sets: DataFrame, runs: range, store: frames.Store) -> DataFrame:
         starts = sets.selectExpr("*", f"explode(sequence({runs.start}, {runs.stop - 1})) AS run")
-        crowded = starts.selectExpr("node", f"{_PATH.format(depth=self.max_depth)} AS path")
+        crowded = starts.selectExpr("node", f"{_PATH.format(depth=self.depths[-1])} AS path")
         ends = []
-        for depth in range(1, self.max_depth + 1):
+        for depth in self.depths:
             members = crowded.selectExpr("node", "path", f"xxhash64(slice(path, 1, {depth + 1})) AS bucket")
+            counted = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("root"))
             # Stored, the sizes are a plain side of the join, whose hot buckets Spark can then split over tasks.
-            sizes = store(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-            goes_on = (F.col("size") > self.bucket_size) & F.lit(depth < self.max_depth)
+            sizes = store(counted.where("size > 1"))
+            goes_on = (F.col("size") > self.bucket_size) & F.lit(depth < self.depths[-1])
             placed = store(members.join(sizes, "bucket", "left").withColumn("path", F.when(goes_on, F.col("path"))))
             ends.append(placed.where("path IS NULL").drop("path").withColumn("log_miss", F.lit(self._log_miss(depth))))
             crowded = placed.where("path IS NOT NULL")

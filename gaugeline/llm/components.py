@@ -1,39 +1,47 @@
 """Connected components, of a table of links and of the few links that one task holds."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import Store
+from gaugeline.llm import arrays, frames
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """For links between ``node`` and ``root``, give each linked ``node`` the least node of its component as ``root``.
+def connected_components(links: DataFrame, store: frames.Store, shard_links: int = 500_000) -> DataFrame:
+    """For stored links between ``node`` and ``root``, give each linked ``node`` its component's least as ``root``.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a number of
-    passes that is about logarithmic in a component's size. Neighbours are only ever aggregated to
-    their minimum, so a node may have any number of them. Links from a node to itself are ignored.
+    Alternates the small-star and large-star steps of Kiveris et al. (2014), which need a number of
+    passes that is about logarithmic in a component's size. A small-star step here unites all that
+    a shard of about ``shard_links`` links connects. Links from a node to itself are ignored.
     """
     links = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root").where("node != root")
-    links = store(links.distinct())
+    shards = max(1, math.ceil(links.count() / shard_links))
+    # Dealt by both ends at first, so that a node with very many lesser neighbours keeps one per shard.
+    links = store(_small_star(links, ["node", "root"], shards))
     while not _only_stars(links):
-        links = store(_small_star(store(_large_star(links, store)), store))
+        links = store(_small_star(_large_star(links, store), ["node"], shards))
     return links.union(links.selectExpr("root AS node", "root").distinct())
 
 
-def _least_neighbours(links: DataFrame, store: Store) -> DataFrame:
-    # Stored, they are a plain side of a join, whose hot nodes Spark can then split over tasks.
-    return store(links.groupBy("node").agg(F.min("root").alias("least")))
+def _small_star(links: DataFrame, dealt_by: list[str], shards: int) -> DataFrame:
+    dealt = links.withColumn("shard", F.pmod(F.xxhash64(*dealt_by), F.lit(shards)))
+    return frames.map_groups(dealt, ["shard"], _as_stars, "node long, root long")
 
 
-def _large_star(links: DataFrame, store: Store) -> DataFrame:
-    above = _least_neighbours(links, store).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+def _as_stars(links: pa.Table) -> frames.Columns:
+    nodes = arrays.distinct(np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()]))
+    roots = nodes.values[unite(np.arange(len(nodes.values)), *np.split(nodes.inverse, 2))]
+    is_leaf = roots != nodes.values
+    return {"node": nodes.values[is_leaf], "root": roots[is_leaf]}
 
 
-def _small_star(links: DataFrame, store: Store) -> DataFrame:
-    beside = links.join(_least_neighbours(links, store), "node")
-    return beside.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+def _large_star(links: DataFrame, store: frames.Store) -> DataFrame:
+    # Stored, the least neighbours are a plain side of the join, whose hot roots Spark can then split over tasks.
+    above = store(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
+    return links.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _only_stars(links: DataFrame) -> bool:

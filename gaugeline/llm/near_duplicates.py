@@ -30,7 +30,7 @@ _LEAST_NGRAMS = 256
 _MATRIX_CELLS = 1 << 22
 
 
-def _node() -> Column:
+def _digest() -> Column:
     return F.expr("substring(unhex(sha2(string(text), 256)), 1, 16)")
 
 
@@ -55,26 +55,26 @@ class JaccardJoin:
         with frames.working_tables(documents.sparkSession, "join") as store:
             nodes = self._nodes(documents, store)
             candidates = self._mark_cores(self._candidates(documents, nodes, store), store)
-            compared = self._per_tile(candidates, self._links, "node binary, root binary, links long", store)
+            compared = self._per_tile(candidates, self._links, "node long, root long, links long", store)
             found = store(compared.union(_links_within_cores(candidates, store)))
             totals = found.groupBy("node").agg(F.sum("links").alias("links"))
             linked = totals.join(connected_components(found, store), "node")
             members = nodes.join(linked, "node", "left").selectExpr(
-                "node", "first_id", "coalesce(root, node) AS class_key", "copies - 1 + coalesce(links, 0) AS n_links"
+                "digest", "first_id", "coalesce(root, node) AS class_key", "copies - 1 + coalesce(links, 0) AS n_links"
             )
             members = store(members.where("n_links > 0"))
             names = store(members.groupBy("class_key").agg(F.min("first_id").alias("class_id")))
             facts = frames.keep(members.join(names, "class_key"), "classes")
 
         key, holder = frames.spare_name(), frames.spare_name()
-        packed = facts.select(F.col("node").alias(key), F.struct("class_id", "class_key", "n_links").alias(holder))
+        packed = facts.select(F.col("digest").alias(key), F.struct("class_id", "class_key", "n_links").alias(holder))
         fact = F.col(holder)
         results = {
             "class_id": F.coalesce(fact["class_id"], "doc_id"),
             "class_key": fact["class_key"],
             "n_links": F.coalesce(fact["n_links"], F.lit(0)),
         }
-        joined = Lookup(packed, key).join_to(documents.withColumn(key, _node()), "left")
+        joined = Lookup(packed, key).join_to(documents.withColumn(key, _digest()), "left")
         return joined.withColumns(results).drop(key, holder)
 
     def pairs(self, documents: DataFrame) -> DataFrame:
@@ -93,16 +93,17 @@ class JaccardJoin:
         return classed.where("n_links = 0").select("row.*").union(leaders.select("row.*"))
 
     def _nodes(self, documents: DataFrame, store: frames.Store) -> DataFrame:
-        """One row per distinct text with words."""
+        """One row per distinct text with words, numbered as ``node``."""
 
         def describe(column: pa.Array) -> frames.Columns:
             ngrams, bounds = self._ngrams(column)
             return {"n_ngrams": np.diff(bounds), **sketch(ngrams, bounds)}
 
-        keyed = documents.select(_node().alias("node"), "doc_id", "text")
+        keyed = documents.select(_digest().alias("digest"), "doc_id", "text")
         described = frames.annotate(keyed, describe, f"n_ngrams long, {SKETCH}").where("n_ngrams > 0")
-        copies = described.groupBy("node", "n_ngrams", "samples", "marks")
-        return store(copies.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")))
+        copies = described.groupBy("digest", "n_ngrams", "samples", "marks")
+        nodes = copies.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+        return store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     def _ngrams(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         words = Texts.of(column).words()
@@ -114,8 +115,8 @@ class JaccardJoin:
     def _candidates(self, documents: DataFrame, nodes: DataFrame, store: frames.Store) -> DataFrame:
         """The nodes that may have a link, each with the ``root`` of its group and with its text."""
         groups = self.search.candidate_groups(nodes, store)
-        members = Lookup(store(groups.join(nodes.select("node", "n_ngrams", "copies", "first_id"), "node")), "node")
-        texts = documents.select(_node().alias("node"), frames.valid_text().alias("text"))
+        members = Lookup(store(groups.join(nodes.drop("samples", "marks"), "node")), "digest")
+        texts = documents.select(_digest().alias("digest"), frames.valid_text().alias("text"))
         return store(members.join_to(texts).dropDuplicates(["node"])).withColumn("is_core", F.lit(False))
 
     def _in_panels(self, candidates: DataFrame, store: frames.Store) -> DataFrame:
@@ -130,7 +131,7 @@ class JaccardJoin:
     def _mark_cores(self, candidates: DataFrame, store: frames.Store) -> DataFrame:
         """Set ``is_core`` in the groups of several panels. Any consensus is sound, so one panel's will do."""
         samples = self._in_panels(candidates, store).where("fringe_panels > 1 AND panel = 0").select("root", "text")
-        centres = frames.map_groups(samples, ["root"], self._consensus, "root binary, consensus binary")
+        centres = frames.map_groups(samples, ["root"], self._consensus, "root long, consensus binary")
         large_groups = Lookup(store(centres), "root")
         if large_groups.is_empty:
             return candidates
