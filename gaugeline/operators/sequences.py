@@ -116,6 +116,8 @@ class Sequences:
         # One row per slice, plus one for each hot key that begins inside a slice: safe to broadcast.
         totals = self._sliced.groupBy(*part).agg(*named(**{name: fold.total(values[name]) for name in values}))
         carried = _over_earlier_rows(totals, self._key, ["_slice"], fold, {name: quoted(name) for name in values})
+        # Stored, it does not bring a second copy of the plan so far into every later fold.
+        carried = materialize(carried, "carried")
         same_part = F.expr(all_of(f"inside.{column} <=> carried.{column}" for column in part))
         return (
             inside.alias("inside")

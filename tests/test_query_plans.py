@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gaugeline.operators.sequences import Sequences
 from gaugeline.plans import catalog
 from gaugeline.plans.cleaning import high_voltage_readings
 from tests.support import NAN, assert_rows, physical_plan, write_tables
@@ -44,6 +45,13 @@ def test_the_final_plan_has_no_extra_shuffle_python_worker_or_nested_loop(spark,
     assert not re.search("Python|Pandas|NestedLoop|Cartesian", plan)
 
 
+def test_chained_folds_read_the_slices_of_a_hot_key_once(spark, large_scale_paths):
+    sequences = Sequences.of(spark.range(100).selectExpr("id DIV 1000 AS key", "id"), ["key"], ["id"])
+    folded = sequences.sum_before(count="1").max_before(most="count").last_before(last="most").rows()
+    assert len(re.findall(r"ReadSchema: .*_row", physical_plan(folded))) == 1
+    assert_rows(folded.select("id", "last"), [(n, n - 2 if n > 2 else None) for n in range(100)])
+
+
 def test_a_condition_and_its_columns_reach_the_scan(spark, tiny_dir):
     plan = physical_plan(high_voltage_readings(spark, tiny_dir, "volt > 200 AND machine_id = 'm-1'"))
     assert "EqualTo(machine_id,m-1)" in plan
