@@ -8,7 +8,7 @@ items, so a text is scanned once however many there are, and nothing is shuffled
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays, frames
 from gaugeline.llm.texts import Texts
+from gaugeline.operators.skew import Lookup
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
@@ -50,7 +51,8 @@ def find_benchmark_passages(
     without id hits words but is not listed. A null text has no words.
 
     An automaton needs some 400 bytes per byte of benchmark. A benchmark beyond ``automaton_bytes`` is
-    therefore dealt into parts of about that size, each with a scan of its own; the result is the same.
+    therefore dealt into parts of about that size, each with a scan of its own. The result is the same, and
+    only the hits are stored between the scans.
     """
     passages = F.explode(F.array(*map(frames.valid_text, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), passages).where("text != ''").distinct()
@@ -58,9 +60,8 @@ def find_benchmark_passages(
     parts = max(1, math.ceil(size / automaton_bytes))
     part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
 
-    found = _scan(documents, items.where(part_of_item == 0), window)
-    for part in range(1, parts):
-        found = _scan_further(frames.keep(found, "scanned"), items.where(part_of_item == part), window)
+    dealt = [items.where(part_of_item == part) for part in range(parts)]
+    found = _scan(documents, items, window) if parts == 1 else _scan_in_parts(documents, dealt, window)
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
@@ -71,12 +72,21 @@ def _scan(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return frames.annotate(documents, lambda column: _hits(_automaton(shared, window), column), schema)
 
 
-def _scan_further(found: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    before = frames.spare_name()
-    scanned = _scan(found.withColumn(before, F.struct("hit_spans", "item_ids")), items, window)
-    spans = F.expr(_MERGED_SPANS.format(spans=f"concat({before}.hit_spans, hit_spans)", type=_SPANS))
-    item_ids = F.array_sort(F.array_union(f"{before}.item_ids", "item_ids"))
-    return scanned.withColumns({"hit_spans": spans, "item_ids": item_ids}).drop(before)
+def _scan_in_parts(documents: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """All scans but the last leave one row per distinct text that they hit, to which the last adds its own hits."""
+    key, before = frames.spare_name(), frames.spare_name()
+    keyed = documents.withColumn(key, frames.text_digest())
+    with frames.working_tables(documents.sparkSession, "parts") as store:
+        scans = (_scan(keyed.select(key, "text"), items, window).where("size(hit_spans) > 0") for items in parts[:-1])
+        hits = [store(scan.select(key, "hit_spans", "item_ids").distinct()) for scan in scans]
+        lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")))
+        earlier = frames.keep(reduce(DataFrame.union, hits).groupBy(key).agg(lists.alias(before)), "hits")
+
+    scanned = _scan(Lookup(earlier, key).join_to(keyed, "left"), parts[-1], window)
+    with_earlier = f"concat(coalesce({before}.{{0}}, array()), {{0}})".format
+    spans = F.expr(_MERGED_SPANS.format(spans=with_earlier("hit_spans"), type=_SPANS))
+    item_ids = F.array_sort(F.array_distinct(F.expr(with_earlier("item_ids"))))
+    return scanned.withColumns({"hit_spans": spans, "item_ids": item_ids}).drop(key, before)
 
 
 class _Normalised:

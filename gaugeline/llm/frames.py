@@ -74,6 +74,11 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
+def text_digest() -> Column:
+    """128 bits that stand for ``text``; null for a null text."""
+    return F.expr("substring(unhex(sha2(string(text), 256)), 1, 16)")
+
+
 def annotate(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from Arrow batches of the inputs, by default the text.
 

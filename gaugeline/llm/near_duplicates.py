@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.values import named
@@ -30,10 +30,6 @@ _LEAST_NGRAMS = 256
 _MATRIX_CELLS = 1 << 22
 
 
-def _digest() -> Column:
-    return F.expr("substring(unhex(sha2(string(text), 256)), 1, 16)")
-
-
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``ngram`` consecutive words have the similarity that ``search`` asks for.
@@ -74,7 +70,7 @@ class JaccardJoin:
             "class_key": fact["class_key"],
             "n_links": F.coalesce(fact["n_links"], F.lit(0)),
         }
-        joined = Lookup(packed, key).join_to(documents.withColumn(key, _digest()), "left")
+        joined = Lookup(packed, key).join_to(documents.withColumn(key, frames.text_digest()), "left")
         return joined.withColumns(results).drop(key, holder)
 
     def pairs(self, documents: DataFrame) -> DataFrame:
@@ -99,7 +95,7 @@ class JaccardJoin:
             ngrams, bounds = self._ngrams(column)
             return {"n_ngrams": np.diff(bounds), **sketch(ngrams, bounds)}
 
-        keyed = documents.select(_digest().alias("digest"), "doc_id", "text")
+        keyed = documents.select(frames.text_digest().alias("digest"), "doc_id", "text")
         described = frames.annotate(keyed, describe, f"n_ngrams long, {SKETCH}").where("n_ngrams > 0")
         copies = described.groupBy("digest", "n_ngrams", "samples", "marks")
         nodes = copies.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
@@ -116,7 +112,7 @@ class JaccardJoin:
         """The nodes that may have a link, each with the ``root`` of its group and with its text."""
         groups = self.search.candidate_groups(nodes, store)
         members = Lookup(store(groups.join(nodes.drop("samples", "marks"), "node")), "digest")
-        texts = documents.select(_digest().alias("digest"), frames.valid_text().alias("text"))
+        texts = documents.select(frames.text_digest().alias("digest"), frames.valid_text().alias("text"))
         return store(members.join_to(texts).dropDuplicates(["node"])).withColumn("is_core", F.lit(False))
 
     def _in_panels(self, candidates: DataFrame, store: frames.Store) -> DataFrame:

@@ -46,6 +46,16 @@ def test_hits_with_one_automaton_and_with_several(spark, automaton_bytes):
     )
 
 
+def test_several_automata_keep_repeated_rows_when_the_hits_are_too_many_to_broadcast(spark, large_scale_paths):
+    items = table_of(spark, list(enumerate(["aa bb", "bb cc", "cc dd", "ff gg"])), BENCHMARK)
+    rows = [*[(None, "aa bb cc dd ee ff gg")] * 9, (1, None), (1, "ee")]
+    found = find_benchmark_passages(table_of(spark, rows), items, automaton_bytes=10)
+    assert_rows(
+        found.selectExpr("doc_id", "n_hit", "size(hit_spans)", "item_ids"),
+        [*[(None, 6, 2, ["0", "1", "2", "3"])] * 9, *[(1, 0, 0, [])] * 2],
+    )
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     schema = "item_id long, question string, answer string"
     items = table_of(spark, [(1, "Which café is best?", "The blue one")], schema)
