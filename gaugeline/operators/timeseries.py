@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline.functions.aggregates import varies
 from gaugeline.functions.times import DAY, HOUR, SECOND, floor_time, micros_between, seconds_between
-from gaugeline.functions.values import finite, is_finite, literal, named, only_if, present, struct_of
+from gaugeline.functions.values import Sql, finite, is_finite, let, literal, named, only_if, present, struct_of
 from gaugeline.operators.cleaning import timed_readings
 from gaugeline.operators.columns import derive, stack_rows
 from gaugeline.operators.profiles import finite_measures
@@ -198,25 +198,46 @@ def stuck_runs(telemetry: DataFrame, min_times: int = 5, measures: Sequence[str]
     return periods.where(f"times >= {min_times}")
 
 
-def activity_blocks(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """First time, last time and number of each machine's messages per block of ``gap_seconds``.
+def sessions_by_day(readings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per machine and ``day``, the list of its ``sessions``, which more than the gap of silence separates.
 
-    Messages of one block are never further apart than the gap, so a block is a piece of exactly
-    one session. Works on streams too.
+    Messages are first reduced to one piece per block of ``gap_seconds``, as those of a block are never
+    further apart. That bounds a day's list however much a machine sends. Midnight cuts a session in two.
     """
-    located = readings.where(present("machine", "timestamp"))
-    return located.groupBy("machine", *named(block=floor_time("timestamp", gap_seconds * SECOND))).agg(
-        *named(first_time="min(timestamp)", last_time="max(timestamp)", messages="count(*)")
+    keys = named(day=floor_time("timestamp", DAY), block=floor_time("timestamp", gap_seconds * SECOND))
+    piece = struct_of(session_start="min(timestamp)", session_end="max(timestamp)", messages="count(*)")
+    pieces = readings.where(present("machine", "timestamp")).groupBy("machine", *keys).agg(*named(piece=piece))
+    return pieces.groupBy("machine", "day").agg(*named(sessions=united_sessions("collect_list(piece)", gap_seconds)))
+
+
+def united_sessions(pieces: Sql, gap_seconds: int = SESSION_GAP_SECONDS) -> Sql:
+    """The sessions that a list of pieces forms, in whatever order they come and however they overlap.
+
+    With starts and ends each sorted by themselves, a session begins where a start is far from the end before it.
+    """
+    is_far = f"{micros_between('get(ends, at - 1)', 'get(pieces, at).session_start')} > {gap_seconds * SECOND}"
+    cuts = f"filter(sequence(0, size(pieces)), at -> coalesce({is_far}, true))"
+    session = struct_of(
+        session_start="pieces[head].session_start",
+        session_end="ends[cuts[n + 1] - 1]",
+        messages="aggregate(slice(pieces, head + 1, cuts[n + 1] - head), 0L, (total, one) -> total + one.messages)",
     )
+    sessions = let("cuts", cuts, f"transform(slice(cuts, 1, size(cuts) - 1), (head, n) -> {session})")
+    return let("pieces", f"sort_array({pieces})", let("ends", "sort_array(pieces.session_end)", sessions))
 
 
-def sessions_from_blocks(blocks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join ``activity_blocks`` into sessions, which more than the gap of silence separates."""
-    in_time = f"{micros_between('before.last_time', 'first_time')} <= {gap_seconds * SECOND}"
+def sessions_across_days(days: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session of ``sessions_by_day``. Only those near midnight, two a day at most, are sorted."""
+    gap = gap_seconds * SECOND
+    pieces = days.selectExpr("machine", "day", "inline(sessions)")
+    start, end = micros_between("day", "session_start"), micros_between("day", "session_end")
+    inside = f"{start} >= {gap} AND {end} < {DAY - gap}"
     runs = (
-        Sequences.of(blocks, ["machine"], ["block"])
-        .previous("before", "last_time")
-        .run_start("first_time", session_start=in_time)
+        Sequences.of(pieces.where(f"NOT ({inside})"), ["machine"], ["session_start"], sized_by=days)
+        .previous("before", "session_end")
+        .run_start("session_start", opened=f"{micros_between('before.session_end', 'session_start')} <= {gap}")
         .rows()
     )
-    return runs.groupBy("machine", "session_start").agg(*named(session_end="max(last_time)", messages="sum(messages)"))
+    totals = named(session_end="max(session_end)", messages="sum(messages)")
+    joined = runs.groupBy("machine", "opened").agg(*totals).withColumnRenamed("opened", "session_start")
+    return pieces.where(inside).drop("day").unionByName(joined)

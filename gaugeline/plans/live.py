@@ -8,7 +8,6 @@ from gaugeline.functions.times import DAY, utc_date
 from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import decode_readings
 from gaugeline.operators.profiles import counts_and_means
-from gaugeline.operators.timeseries import sessions_from_blocks
 from gaugeline.plans.workspace import Workspace
 from gaugeline.plant import KNOWN_FEEDS, TEMPERATURE_FEED
 from gaugeline.sinks.console import Console
@@ -55,7 +54,7 @@ def minute_measures_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's periods of activity; a late message can still extend or unite them."""
-    return sessions_from_blocks(_caught_up(spark, data_dir, views.ACTIVITY_BLOCKS))
+    return _caught_up(spark, data_dir, views.ACTIVITY_SESSIONS)
 
 
 def watermarked_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from gaugeline.operators.columns import derive
 from gaugeline.operators.decoding import decode_readings
 from gaugeline.operators.ordering import newest_first
 from gaugeline.operators.skew import rows_in
-from gaugeline.operators.timeseries import activity_blocks
+from gaugeline.operators.timeseries import sessions_across_days, sessions_by_day, united_sessions
 from gaugeline.plant import MAIN_FEEDS, TEMPERATURE_FEED, Feed
 from gaugeline.sinks import Sink
 from gaugeline.sinks.tables import KeyedTable
@@ -98,6 +98,13 @@ class TimedView(LiveView):
         return newest_first(self.key[-1], *self.key[:-1])
 
 
+class _SessionView(TimedView):
+    """Stores each machine's sessions of a day as one row. Reading joins those that midnight has cut."""
+
+    def read(self, table: KeyedTable) -> DataFrame:
+        return sessions_across_days(table.read()).orderBy(newest_first("session_start", "machine"))
+
+
 @dataclass(frozen=True)
 class _Forwarding:
     """Merges a batch into a view's table and sends on the rows that it changed."""
@@ -143,11 +150,11 @@ MEASURES_BY_MINUTE = TimedView(
     merge={"readings": "sum(readings)", **_merged_means(*_MEASURES)},
     weights=[f"n_{name}" for name in _MEASURES],
 )
-ACTIVITY_BLOCKS = TimedView(
+ACTIVITY_SESSIONS = _SessionView(
     MAIN_FEEDS,
-    activity_blocks,
-    ["machine", "block"],
-    merge={"first_time": "min(first_time)", "last_time": "max(last_time)", "messages": "sum(messages)"},
+    sessions_by_day,
+    ["machine", "day"],
+    merge={"sessions": united_sessions("flatten(collect_list(sessions))")},
 )
 
 LIVE_VIEWS = {
@@ -156,5 +163,5 @@ LIVE_VIEWS = {
     "measure-totals": MEASURE_TOTALS,
     "latest-values": LATEST_VALUES,
     "measures-by-minute": MEASURES_BY_MINUTE,
-    "activity-blocks": ACTIVITY_BLOCKS,
+    "activity-sessions": ACTIVITY_SESSIONS,
 }

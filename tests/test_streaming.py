@@ -10,7 +10,6 @@ from gaugeline import schemas
 from gaugeline.jobs.documents import document_collection
 from gaugeline.operators import moments
 from gaugeline.operators.decoding import decode_readings
-from gaugeline.operators.timeseries import sessions_from_blocks
 from gaugeline.plans.live import console_stream_preview
 from gaugeline.plans.models import stored_model_monitoring
 from gaugeline.sinks.archive import DailyArchive
@@ -147,7 +146,7 @@ def test_a_crash_between_the_two_outputs_of_the_quarantine(spark, tmp_path, log,
         (views.MEASURE_TOTALS, "changed_rows_sink"),
         (views.LATEST_VALUES, "latest_machine_state"),
         (views.MEASURES_BY_MINUTE, "minute_measures_wide"),
-        (views.ACTIVITY_BLOCKS, "machine_activity_sessions"),
+        (views.ACTIVITY_SESSIONS, "machine_activity_sessions"),
     ],
 )
 def test_live_views_survive_restarts(spark, tmp_path, log, run, expected, view, query):
@@ -156,8 +155,7 @@ def test_live_views_survive_restarts(spark, tmp_path, log, run, expected, view,
 
     table = view.table(spark, str(tmp_path / "out"))
     run_with_a_crash(arrivals(tmp_path, "sensor_messages"), job, table)
-    stored = view.read(view.table(spark, str(tmp_path / "out")))
-    assert_rows(sessions_from_blocks(stored) if view is views.ACTIVITY_BLOCKS else stored, expected(query))
+    assert_rows(view.read(view.table(spark, str(tmp_path / "out"))), expected(query))
 
 
 def test_a_message_weeks_late_corrects_its_row_without_state_and_leaves_other_days_alone(spark, tmp_path, log, run):
@@ -228,15 +226,29 @@ def test_a_view_on_a_timer_writes_only_changed_rows(spark, log, run):
     assert sink.writes[1] == [("a", "temperature", 2, 2.0, 1.0, 3.0)]
 
 
-def test_a_late_message_unites_two_sessions(spark, tmp_path, log, run):
-    table = views.ACTIVITY_BLOCKS.table(spark, str(tmp_path / "out"))
+@pytest.fixture
+def sessions_after(spark, tmp_path, log, run):
+    view = views.ACTIVITY_SESSIONS
+    table = view.table(spark, str(tmp_path / "out"))
 
-    def sessions_after(*readings):
+    def deliver(*readings):
         send(log, *readings)
-        messages = message_stream(spark, str(log))
-        views.ACTIVITY_BLOCKS.keep_current(messages, table, run.checkpoint, every=None).awaitTermination()
-        return sessions_from_blocks(table.read())
+        view.keep_current(message_stream(spark, str(log)), table, run.checkpoint, every=None).awaitTermination()
+        return view.read(table)
+
+    return deliver
+
+
+def test_sessions_go_on_past_midnight_and_take_in_late_messages(sessions_after):
+    day = 86400
+    sessions_after(*((second, "m", 1) for second in range(day - 60, 2 * day + 1, 60)), (day - 60.5, "n", 1))
+    assert_rows(
+        sessions_after((day + 90, "m", 1), (day + 9000, "m", 1), (day, "n", 1)),
+        [("m", at(day - 60), at(2 * day), 1444), ("n", at(day - 60.5), at(day - 60.5), 1), ("n", at(day), at(day), 1)],
+    )
+
 
+def test_a_late_message_unites_two_sessions(sessions_after):
     assert sessions_after((10, "m", 1), (130, "m", 1), (190.000001, "m", 1)).count() == 3
     assert_rows(sessions_after((70, "m", 1)), [("m", at(10), at(130), 3), ("m", at(190.000001), at(190.000001), 1)])
 
