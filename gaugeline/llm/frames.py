@@ -116,6 +116,16 @@ def map_groups(rows: DataFrame, key: list[str], compute: Callable[[pa.Table], Co
     return rows.groupBy(*key).applyInArrow(lambda group: pa.table(as_batch(compute(group), fields)), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: list[str], compute: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, for the rows that two tables have under each key. One of the two groups may be empty."""
+    prepare(left.sparkSession)
+    fields = arrow_schema(schema)
+    groups = left.groupBy(*key).cogroup(right.groupBy(*key))
+    return groups.applyInArrow(lambda ours, theirs: pa.table(as_batch(compute(ours, theirs), fields)), schema)
+
+
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared storage for the rest of the application, free their shuffles and read them back."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLES):

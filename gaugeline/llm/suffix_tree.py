@@ -5,19 +5,21 @@ text. The root predicts them from the counts of the whole vocabulary. Every othe
 of preceding tokens that was kept because it predicts the next token differently from its own
 suffix. A token is scored by the longest context that the tree has for it.
 
-The vocabulary grows with the corpus and stays a table. The nodes below the root describe only
-sequences that make up a given share of all tokens, which bounds their number, so they are broadcast.
+The tree grows with the corpus, so all of it stays in tables, keyed by 64-bit fingerprints of token
+sequences. To count sequences or look them up, a block of texts sends one packed message to each
+bucket, a range of keys. A block names a sequence only once, so a common one crowds no bucket.
 """
 
 import math
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import arrays, frames
@@ -26,134 +28,202 @@ from gaugeline.llm.texts import Texts
 # The end of a text. Before the first word it stands for the beginning.
 _END = 0
 _DISCOUNT = 0.75
+# There is a bucket for every so many tokens, which bounds what a task holds at once.
+_BUCKET_TOKENS = 1 << 19
+# The messages outweigh the text, so they are sent in turns, each of which frees its disk space before the next.
+_TURNS = 2
 
 
 @dataclass(frozen=True)
-class Grams:
-    """The frequent token sequences of one length.
+class SuffixTree:
+    """A trained model: a table of single tokens, one of sequences of two, and so on.
 
-    The key of a single token is its fingerprint. The key of a longer sequence packs two positions
-    among the next shorter sequences: of its context (all but the last token) and of its suffix (all
-    but the first). ``own`` is the probability that the context gives the last token from its own
-    counts; ``passed`` is the weight that the sequence, as a context, leaves to its suffix's prediction.
+    Each has the ``key`` and ``count`` of a sequence, and ``passed``: the weight that it leaves, as a
+    context, to its suffix's prediction. That is below 1 just for the contexts that the tree keeps.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    own: np.ndarray | None = None
-    passed: np.ndarray | None = None
-
-    @property
-    def contexts(self) -> np.ndarray:
-        return self.keys.to_numpy() >> 32
+    train_tokens: int
+    distinct_tokens: int
+    levels: list[DataFrame]
 
     @property
-    def suffixes(self) -> np.ndarray:
-        return self.keys.to_numpy() & 0xFFFFFFFF
+    def context_counts(self) -> list[int]:
+        """How many contexts of one token, of two and so on the tree holds."""
+        return [level.where("passed < 1").count() for level in self.levels[:-1]]
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """A trained model: the counts of the rarer tokens, and the frequent sequences by length."""
+class _Block:
+    """The tokens of consecutive rows, of which the first has the number ``first_row``."""
+
+    first_row: int
+    tokens: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.RecordBatch | pa.Table) -> "_Block":
+        _, symbols = arrays.unpack_blobs(row["symbols"], np.uint64)
+        _, codes = arrays.unpack_blobs(row["codes"], np.uint32)
+        _, bounds = arrays.unpack_blobs(row["bounds"], np.int64)
+        return cls(row["block"][0].as_py(), symbols[codes], bounds)
+
+    def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Flags the tokens at which a sequence of this length ends, and gives the keys of these and their contexts."""
+        keys, contexts = self.tokens, np.zeros_like(self.tokens)
+        ends = np.ones(len(keys), bool)
+        for shorter in range(1, length):
+            contexts = np.roll(keys, 1)
+            keys = keys + arrays.scramble(contexts)
+            if shorter > 1:
+                ends = np.roll(ends, 1)
+                ends[self.bounds[:-1]] = False
+        return ends, keys[ends], contexts[ends]
+
+
+def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The keys of sequences without their first token, from those of the whole and of all but the last token."""
+    return keys - arrays.scramble(contexts)
+
+
+def _tokenize(documents: DataFrame, row: str, store: frames.Store) -> tuple[DataFrame, DataFrame, int]:
+    """The documents with a ``row`` number and ``n_tokens`` for their text, their blocks, and the number of tokens."""
+    block = frames.spare_name()
+
+    def pack(column: pa.Array) -> frames.Columns:
+        words = Texts.of(column).lowered().words()
+        codes, symbols = pd.factorize(np.insert(words.fingerprints(), words.bounds[1:], _END))
+        parts = {"symbols": symbols, "codes": codes.astype(np.uint32), "bounds": arrays.bounds_of(words.counts + 1)}
+        # The first row of a batch carries the block for all of them.
+        in_first = np.minimum(np.arange(len(column) + 1), 1)
+        packed = {name: arrays.blobs(in_first * len(values), values) for name, values in parts.items()}
+        return {"n_tokens": words.counts + 1, block: arrays.structs(**packed)}
 
-    train_tokens: int
-    distinct_tokens: int
-    rare_tokens: DataFrame
-    levels: list[Grams]
+    schema = f"n_tokens long, {block} struct<symbols binary, codes binary, bounds binary>"
+    rows = store(frames.annotate(documents, pack, schema).drop("text").withColumn(row, F.monotonically_increasing_id()))
+    blocks = rows.select(F.col(row).alias("block"), f"{block}.*").where("length(bounds) > 0")
+    return rows.drop(block), blocks, rows.agg(F.sum("n_tokens")).first()[0] or 0
 
-    @property
-    def context_counts(self) -> list[int]:
-        """How many contexts of one token, of two and so on the tree holds."""
-        return [int((grams.passed < 1).sum()) for grams in self.levels[:-1]]
 
+def _map_blocks(blocks: DataFrame, compute: Callable[[_Block], frames.Columns], schema: str) -> DataFrame:
+    fields = frames.arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                yield frames.as_batch(compute(_Block.of(batch.slice(at, 1))), fields)
+
+    return blocks.mapInArrow(run, schema)
 
-def train_suffix_tree(documents: DataFrame, depth: int = 3, min_share: float = 1e-6, min_count: int = 3) -> SuffixTree:
-    """Learn contexts of up to ``depth`` tokens from all the documents, with one scan per length.
 
-    A sequence is frequent if it occurs ``min_count`` times and at ``min_share`` of all positions,
-    so there are at most ``1 / min_share`` of each length. A context stays if its divergence from its
-    suffix passes the Bayesian information criterion, or a longer context needs it as a suffix.
+def _bucket_count(blocks: DataFrame, tokens: int) -> int:
+    return max(math.ceil(tokens / _BUCKET_TOKENS), blocks.sparkSession.sparkContext.defaultParallelism)
+
+
+def _ranges_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """In which of so many equal ranges each key lies."""
+    return (keys >> 32) * ranges >> 32
+
+
+def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that get any of the ascending keys, and the bounds of their shares."""
+    owners = _ranges_of(keys, buckets)
+    heads = np.flatnonzero(arrays.changes(owners))
+    return owners[heads], np.append(heads, len(keys))
+
+
+def _ascending_set(keys: np.ndarray) -> np.ndarray:
+    ascending = np.sort(keys)
+    return ascending[arrays.changes(ascending)]
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and the bounds of the runs of equal keys in it."""
+    order = np.argsort(keys)
+    return order, np.append(np.flatnonzero(arrays.changes(keys[order])), len(keys))
+
+
+def _bucket_of_key(buckets: int) -> Column:
+    """The bucket to which ``_deal`` gives the ``key`` of a row."""
+    return F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * buckets, 32)
+
+
+def train_suffix_tree(documents: DataFrame, depth: int = 3, min_count: int = 3) -> SuffixTree:
+    """Learn contexts of up to ``depth`` tokens from all the documents.
+
+    A sequence is frequent if it occurs ``min_count`` times, however large the corpus is. A context stays if its
+    divergence from its suffix passes the Bayesian information criterion, or a longer context needs it as a suffix.
     Repeated rows count each time. A null text is just an end token; no rows give a tree that knows nothing.
     """
-    texts = documents.select(frames.valid_text())
-    vocabulary = frames.keep(_count_candidates(texts, []), "vocabulary")
-    total, size = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
-
-    levels = [_collect(vocabulary.where(is_frequent))]
-    while len(levels) <= depth and len(levels[-1].keys):
-        levels.append(_collect(frames.keep(_count_candidates(texts, levels).where(is_frequent), "sequences")))
-    return SuffixTree(total, size, vocabulary.where(~is_frequent), _smooth(levels, _divergent_contexts(levels, total)))
-
-
-def _count_candidates(texts: DataFrame, levels: list[Grams]) -> DataFrame:
-    """Count the sequences one token longer than those of ``levels`` whose context and suffix are both frequent."""
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
-
-    def count(column: pa.Array) -> frames.Columns:
-        tokens = _Tokens(column)
-        for grams in shared.value:
-            tokens.descend(grams)
-        keys, counts = np.unique(tokens.keys, return_counts=True)
-        return {"key": keys, "count": counts}
-
-    return frames.map_batches(texts, count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _collect(frequent: DataFrame) -> Grams:
-    table = frequent.toArrow().sort_by("key")
-    return Grams(pd.Index(table["key"].to_numpy()), table["count"].to_numpy())
-
-
-def _divergent_contexts(levels: list[Grams], total: int) -> list[np.ndarray]:
-    """For each length but the last, flags the sequences that the tree keeps as contexts."""
-    kept = []
-    shorter_shares = levels[0].counts / max(total, 1)
-    for shorter, grams in zip(levels, levels[1:]):
-        per_context = partial(np.bincount, grams.contexts, minlength=len(shorter.keys))
-        shares, expected = grams.counts / shorter.counts[grams.contexts], shorter_shares[grams.suffixes]
-        # The followers that are not frequent count as one more outcome.
-        others, others_expected = (np.maximum(1 - per_context(part), 1e-12) for part in (shares, expected))
-        divergence = per_context(shares * np.log(shares / expected)) + others * np.log(others / others_expected)
-        kept.append(2 * shorter.counts * divergence > per_context() * math.log(total))
-        shorter_shares = shares
-    for length in reversed(range(1, len(kept))):
-        kept[length - 1][levels[length].suffixes[kept[length]]] = True
-    return kept
-
-
-def _smooth(levels: list[Grams], kept: list[np.ndarray]) -> list[Grams]:
-    """Interpolated absolute discounting. A context that is not kept passes all weight on."""
-    smoothed = list(levels)
-    for length, is_kept in enumerate(kept, start=1):
-        shorter, grams = smoothed[length - 1], smoothed[length]
-        own = is_kept[grams.contexts] * (grams.counts - _DISCOUNT) / shorter.counts[grams.contexts]
-        smoothed[length - 1] = replace(shorter, passed=1 - np.bincount(grams.contexts, own, len(shorter.keys)))
-        smoothed[length] = replace(grams, own=own)
-    return smoothed
-
-
-class _Tokens:
-    """The tokens of a batch, and the ``keys`` of the sequences that end ``at`` some of them, one length at a time."""
-
-    def __init__(self, column: pa.Array):
-        words = Texts.of(column).lowered().words()
-        self.symbols = np.insert(words.fingerprints().view(np.int64), words.bounds[1:], _END)
-        self.bounds = arrays.bounds_of(words.counts + 1)
-        self.keys, self._at = self.symbols, np.arange(len(self.symbols))
-        self._length = 1
-
-    def descend(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, which of the sequences ends at it and which just before it, or -1; then go one longer."""
-        ending = np.full(len(self.symbols), -1)
-        ending[self._at] = grams.keys.get_indexer(self.keys)
-        before = np.roll(ending, 1)
-        if self._length > 1:
-            before[self.bounds[:-1]] = -1
-        self._at = np.flatnonzero((ending >= 0) & (before >= 0))
-        self.keys = before[self._at] << 32 | ending[self._at]
-        self._length += 1
-        return ending, before
+    with frames.working_tables(documents.sparkSession, "sequences") as store:
+        _, blocks, total = _tokenize(documents.select("text"), "row", store)
+        buckets = _bucket_count(blocks, total)
+
+        def count(length: int, at_least: int) -> DataFrame:
+            parts = [store(_count(blocks, length, at_least, buckets, turn)) for turn in range(_TURNS)]
+            return reduce(DataFrame.union, parts)
+
+        counted = [count(1, 1).withColumn("suffix_count", F.lit(total))]
+        for length in range(2, depth + 2):
+            suffixes = counted[-1].selectExpr("key AS suffix", "count AS suffix_count")
+            counted.append(store(count(length, min_count).join(suffixes, "suffix")))
+        levels = [frames.keep(level, "tree") for level in _prune(counted, total, store)]
+    return SuffixTree(total, levels[0].count(), levels)
+
+
+def _count(blocks: DataFrame, length: int, min_count: int, buckets: int, turn: int) -> DataFrame:
+    """The sequences in this turn's range of keys that occur ``min_count`` times, with their context and suffix."""
+
+    def send(block: _Block) -> frames.Columns:
+        _, keys, contexts = block.sequences(length)
+        due = np.flatnonzero(_ranges_of(keys, _TURNS) == turn)
+        order, runs = _runs(keys[due])
+        named = due[order[runs[:-1]]]
+        parts = {"keys": keys[named], "contexts": contexts[named], "counts": np.diff(runs).astype(np.uint32)}
+        bucket, bounds = _deal(parts["keys"], buckets)
+        return {"bucket": bucket} | {name: arrays.blobs(bounds, values) for name, values in parts.items()}
+
+    def add_up(messages: pa.Table) -> frames.Columns:
+        keys, contexts = (arrays.unpack_blobs(messages[name], np.uint64)[1] for name in ("keys", "contexts"))
+        order, runs = _runs(keys)
+        counts = np.diff(arrays.bounds_of(arrays.unpack_blobs(messages["counts"], np.uint32)[1][order])[runs])
+        is_frequent = counts >= min_count
+        named = order[runs[:-1][is_frequent]]
+        keys, contexts = keys[named], contexts[named]
+        parts = {"key": keys, "context": contexts, "suffix": _suffixes(keys, contexts), "count": counts[is_frequent]}
+        return {name: values.view(np.int64) for name, values in parts.items()}
+
+    messages = _map_blocks(blocks, send, "bucket long, keys binary, contexts binary, counts binary")
+    return frames.map_groups(messages, ["bucket"], add_up, "key long, context long, suffix long, count long")
+
+
+def _prune(counted: list[DataFrame], total: int, store: frames.Store) -> list[DataFrame]:
+    """The levels of the tree, decided from the longest contexts down. One that is not kept passes all weight on."""
+    levels = [counted[-1].selectExpr("key", "count", "1D AS passed")]
+    kept = counted[-1].limit(0)
+    for longer, contexts in pairwise(reversed(counted)):
+        kept = store(_kept_contexts(contexts, longer, kept, total))
+        level = contexts.join(kept.select("key", "passed"), "key", "left")
+        levels.insert(0, level.selectExpr("key", "count", "coalesce(passed, 1D) AS passed"))
+    return levels
+
+
+def _kept_contexts(contexts: DataFrame, longer: DataFrame, longer_kept: DataFrame, total: int) -> DataFrame:
+    """The contexts of one length that stay, with the weight that interpolated absolute discounting has them pass on."""
+    followers = longer.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("followers"),
+        F.sum("count").alias("followed"),
+        F.sum("suffix_count").alias("suffix_followed"),
+        F.expr("sum(count * ln(count / suffix_count))").alias("log_ratios"),
+    )
+    # The followers that are not frequent count as one more outcome.
+    others, suffix_others = F.expr("count - followed"), F.expr("suffix_count - suffix_followed")
+    log_ratios = F.col("log_ratios") + F.when(others > 0, others * F.ln(others / suffix_others)).otherwise(0)
+    log_likelihood_gain = log_ratios - F.expr("count * ln(count / suffix_count)")
+    diverges = 2 * log_likelihood_gain > F.col("followers") * math.log(max(total, 1))
+
+    needed = longer_kept.selectExpr("suffix AS key", "true AS is_needed").distinct()
+    kept = contexts.join(followers, "key").join(needed, "key", "left").where(diverges | F.col("is_needed"))
+    return kept.select("key", "suffix", ((others + _DISCOUNT * F.col("followers")) / F.col("count")).alias("passed"))
 
 
 def score_with_tree(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -161,41 +231,78 @@ def score_with_tree(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Both scores are the log10 probability of the whole text: by the root alone, which adds half a count
     to every token and to one unknown token, and by the tree. A null or empty text is one end token.
-    Frequent tokens are looked up in the broadcast, so the join with the vocabulary meets none of them.
     """
-    mass = tree.train_tokens + 0.5 * (tree.distinct_tokens + 1)
-    shared = documents.sparkSession.sparkContext.broadcast(tree.levels)
-    row, rare, found = frames.spare_name(), frames.spare_name(), frames.spare_name()
-    schema = f"n_tokens long, base_score double, score double, {rare} array<long>"
-    scored = frames.annotate(documents, partial(_score_frequent, shared, mass, rare), schema).drop("text")
-    scored = frames.keep(scored.withColumn(row, F.monotonically_increasing_id()), "scores")
-
-    uses = scored.select(row, F.explode(rare).alias("key")).join(tree.rare_tokens, "key")
-    sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain"))
-    known, gain = (F.coalesce(F.col(found)[name], F.lit(0)) for name in ("known", "gain"))
-    results = {
-        "n_known": F.col("n_tokens") - F.size(rare) + known,
-        "base_score": F.col("base_score") + gain,
-        "score": F.col("score") + gain,
-    }
-    corrections = uses.groupBy(row).agg(sums.alias(found))
-    return scored.join(corrections, row, "left").withColumns(results).drop(row, rare, found)
-
-
-def _score_frequent(levels: Broadcast, mass: float, rare_column: str, column: pa.Array) -> frames.Columns:
-    """Score texts as if all but the frequent tokens were unknown, and list those others."""
-    tokens = _Tokens(column)
-    singles = levels.value[0]
-    ending, context = tokens.descend(singles)
-    is_rare = ending < 0
-    probability = root = (np.append(singles.counts, 0)[ending] + 0.5) / mass
-    for shorter, grams in zip(levels.value, levels.value[1:]):
-        passed = np.append(shorter.passed, 1)[context]
-        ending, context = tokens.descend(grams)
-        probability = np.append(grams.own, 0)[ending] + passed * probability
+    row = frames.spare_name()
+    with frames.working_tables(documents.sparkSession, "tokens") as store:
+        rows, blocks, total = _tokenize(documents, row, store)
+        buckets = _bucket_count(blocks, max(total, tree.train_tokens))
+        cuts = map(int, rows.select(row).approxQuantile(row, [turn / _TURNS for turn in range(1, _TURNS)], 0.01))
+        parts = [blocks.where(f"block >= {low} AND block < {high}") for low, high in pairwise([0, *cuts, 2**63 - 1])]
+        scores = reduce(DataFrame.union, [_score_blocks(part, tree, buckets, row, store) for part in parts])
+        return frames.keep(rows.drop("base_score", "score", "n_known").join(scores, row).drop(row), "scores")
+
+
+def _score_blocks(blocks: DataFrame, tree: SuffixTree, buckets: int, row: str, store: frames.Store) -> DataFrame:
+    """The stored scores of the blocks' texts, by ``row`` number."""
+    score = partial(_score, row, len(tree.levels), tree.train_tokens + 0.5 * (tree.distinct_tokens + 1))
+    schema = f"{row} long, base_score double, score double, n_known long"
+    with frames.working_tables(blocks.sparkSession, "lookups") as hold:
+        answers = [hold(_look_up(blocks, length, level, buckets)) for length, level in enumerate(tree.levels, start=1)]
+        return store(frames.map_cogroups(blocks, reduce(DataFrame.union, answers), ["block"], score, schema))
+
+
+def _look_up(blocks: DataFrame, length: int, level: DataFrame, buckets: int) -> DataFrame:
+    """Per block and bucket: which of the block's sequences, in order of key, the level has, and its values for them."""
+
+    def ask(block: _Block) -> frames.Columns:
+        keys = _ascending_set(block.sequences(length)[1])
+        bucket, bounds = _deal(keys, buckets)
+        return {"block": np.full(len(bucket), block.first_row), "bucket": bucket, "keys": arrays.blobs(bounds, keys)}
+
+    def answer(questions: pa.Table, known: pa.Table) -> frames.Columns:
+        bounds, keys = arrays.unpack_blobs(questions["keys"], np.int64)
+        places = pd.Index(known["key"].to_numpy()).get_indexer(keys)
+        found = places >= 0
+        hits, hit_bounds = places[found], arrays.bounds_of(found)[bounds]
+        return {
+            "block": questions["block"].to_numpy(),
+            "bucket": questions["bucket"].to_numpy(),
+            "found": arrays.blobs(bounds, found),
+            "counts": arrays.blobs(hit_bounds, known["count"].to_numpy()[hits]),
+            "passed": arrays.blobs(hit_bounds, known["passed"].to_numpy()[hits]),
+        }
+
+    questions = _map_blocks(blocks, ask, "block long, bucket long, keys binary")
+    known = level.withColumn("bucket", _bucket_of_key(buckets))
+    schema = "block long, bucket long, found binary, counts binary, passed binary"
+    return frames.map_cogroups(questions, known, ["bucket"], answer, schema).withColumn("length", F.lit(length))
+
+
+def _answered(block: _Block, answers: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, ``count`` and ``passed`` of the sequence that ends at it; 0 and 1 if the tree has none."""
+    answers = answers.filter(answers["length"].to_numpy() == length).sort_by("bucket")
+    ends, keys, _ = block.sequences(length)
+    _, found = arrays.unpack_blobs(answers["found"], bool)
+    _, counts = arrays.unpack_blobs(answers["counts"], np.int64)
+    _, passed = arrays.unpack_blobs(answers["passed"], np.float64)
+    hits = np.full(len(ends), -1)
+    hits[ends] = pd.Index(_ascending_set(keys)[found]).get_indexer(keys)
+    return np.append(counts, 0)[hits], np.append(passed, 1)[hits]
+
+
+def _score(row: str, longest: int, mass: float, packed: pa.Table, answers: pa.Table) -> frames.Columns:
+    block = _Block.of(packed)
+    counts, passed = _answered(block, answers, 1)
+    is_known = counts > 0
+    probability = root = (counts + 0.5) / mass
+    for length in range(2, longest + 1):
+        context_counts, weight = np.roll(counts, 1), np.roll(passed, 1)
+        counts, passed = _answered(block, answers, length)
+        own = np.divide(counts - _DISCOUNT, context_counts, out=np.zeros(len(root)), where=(weight < 1) & (counts > 0))
+        probability = own + weight * probability
     return {
-        "n_tokens": np.diff(tokens.bounds),
-        "base_score": arrays.totals(np.log10(root), tokens.bounds),
-        "score": arrays.totals(np.log10(probability), tokens.bounds),
-        rare_column: arrays.lists(arrays.bounds_of(is_rare)[tokens.bounds], tokens.symbols[is_rare]),
+        row: block.first_row + np.arange(len(block.bounds) - 1),
+        "base_score": arrays.totals(np.log10(root), block.bounds),
+        "score": arrays.totals(np.log10(probability), block.bounds),
+        "n_known": arrays.totals(is_known, block.bounds),
     }

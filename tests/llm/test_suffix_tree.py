@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from gaugeline.llm.suffix_tree import score_with_tree, train_suffix_tree
+from gaugeline.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table_of, words_of
 from tests.support import assert_rows
 
@@ -81,6 +82,25 @@ def test_scores_of_seen_unseen_odd_and_repeated_rows(spark, training, tree):
     assert tree.context_counts == [sum(len(context) == length for context in plain.kept) for length in (1, 2, 3)]
 
 
+def test_a_phrase_seen_three_times_is_learnt_among_millions_of_tokens(spark):
+    # Made up for the test: the phrase stands at less than a millionth of all positions.
+    texts = ["a rare telling phrase"] * 3 + ["filler " * 100_000] * 30
+    plain, tree = PlainTree(texts), train_suffix_tree(numbered(spark, texts))
+    assert tree.train_tokens > 3_000_000
+    assert (b"telling",) in plain.kept
+    scored = score_with_tree(numbered(spark, texts[:1]), tree)
+    assert_rows(scored.select("n_tokens", "n_known", "base_score", "score"), [plain.scores(texts[0])])
+
+
+def test_scores_do_not_depend_on_how_rows_are_batched(spark, training):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        documents = numbered(spark, training)
+        scored = score_with_tree(documents, train_suffix_tree(documents))
+    plain = PlainTree(training)
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(training)]
+    assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score", "score"), expected)
+
+
 def test_only_telling_contexts_are_kept_and_each_predicts_a_distribution(training):
     plain = PlainTree(training)
     assert {(b"a", b"b"), (b"x", b"b"), (END,)} <= plain.kept
