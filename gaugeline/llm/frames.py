suffix_tree_scores: keep the token blocks out of the shuffle

Symptom: Scoring shuffled every token of the corpus only to bring each block together with its look-up answers.
Evidence: On 0.51 GB of documents, the two block exchanges wrote 621 of 10272 shuffle MB.
Fix: Write the blocks bucketed by block number, one bucket per shuffle partition, so that only the answers move. The table has a catalog entry while it is in use.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1380 -> 1733 s, shuffle 11.11 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 10.26 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 135 -> 133 MB; at 6 GB of input CPU 9705 -> 9924 s, shuffle 114.61 -> 66.28 GB, spill 0.00 -> 0.00 GB, read 108.75 -> 103.60 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 0.6 GB of input CPU 739 -> 948 s, shuffle 3.09 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline import storage
+from gaugeline import settings, storage
 from gaugeline.session import session_settings
 
 Columns = Mapping[str, ArrayLike]
@@ -144,3 +144,20 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
+
+
+@contextmanager
+def bucketed_table(rows: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
+    """Store rows until the block ends, bucketed so that they need no shuffle to meet other rows by ``key``.
+
+    Spark knows of buckets only through the catalog, so the table has an entry there for that time.
+    """
+    spark, name = rows.sparkSession, f"gaugeline_{uuid.uuid4().hex}"
+    with storage.temporary_folder(spark, purpose) as folder:
+        with session_settings(spark, _FREE_SHUFFLES):
+            writer = rows.write.bucketBy(settings.shuffle_partitions(spark), key)
+            writer.saveAsTable(name, format="parquet", path=f"{folder}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")

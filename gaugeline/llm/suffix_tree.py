@@ -12,6 +12,7 @@ bucket, a range of keys. A block names a sequence only once, so a common one cro
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -85,9 +86,10 @@ def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return keys - arrays.scramble(contexts)
 
 
-def _tokenize(documents: DataFrame, row: str, store: frames.Store) -> tuple[DataFrame, DataFrame, int]:
+@contextmanager
+def _tokenize(documents: DataFrame, row: str) -> Iterator[tuple[DataFrame, DataFrame, int]]:
     """The documents with a ``row`` number and ``n_tokens`` for their text, their blocks, and the number of tokens."""
-    block = frames.spare_name()
+    block, place, first_row = (frames.spare_name() for _ in range(3))
 
     def pack(column: pa.Array) -> frames.Columns:
         words = Texts.of(column).lowered().words()
@@ -96,12 +98,14 @@ def _tokenize(documents: DataFrame, row: str, store: frames.Store) -> tuple[Data
         # The first row of a batch carries the block for all of them.
         in_first = np.minimum(np.arange(len(column) + 1), 1)
         packed = {name: arrays.blobs(in_first * len(values), values) for name, values in parts.items()}
-        return {"n_tokens": words.counts + 1, block: arrays.structs(**packed)}
+        return {"n_tokens": words.counts + 1, place: np.arange(len(column)), block: arrays.structs(**packed)}
 
-    schema = f"n_tokens long, {block} struct<symbols binary, codes binary, bounds binary>"
-    rows = store(frames.annotate(documents, pack, schema).drop("text").withColumn(row, F.monotonically_increasing_id()))
-    blocks = rows.select(F.col(row).alias("block"), f"{block}.*").where("length(bounds) > 0")
-    return rows.drop(block), blocks, rows.agg(F.sum("n_tokens")).first()[0] or 0
+    schema = f"n_tokens long, {place} long, {block} struct<symbols binary, codes binary, bounds binary>"
+    numbered = frames.annotate(documents, pack, schema).drop("text").withColumn(row, F.monotonically_increasing_id())
+    numbered = numbered.withColumn(first_row, F.col(row) - F.col(place)).drop(place)
+    with frames.bucketed_table(numbered, first_row, "blocks") as rows:
+        blocks = rows.select(F.col(first_row).alias("block"), f"{block}.*").where("length(bounds) > 0")
+        yield rows.drop(block, first_row), blocks, rows.agg(F.sum("n_tokens")).first()[0] or 0
 
 
 def _map_blocks(blocks: DataFrame, compute: Callable[[_Block], frames.Columns], schema: str) -> DataFrame:
@@ -154,8 +158,10 @@ def train_suffix_tree(documents: DataFrame, depth: int = 3, min_count: int = 3)
     divergence from its suffix passes the Bayesian information criterion, or a longer context needs it as a suffix.
     Repeated rows count each time. A null text is just an end token; no rows give a tree that knows nothing.
     """
-    with frames.working_tables(documents.sparkSession, "sequences") as store:
-        _, blocks, total = _tokenize(documents.select("text"), "row", store)
+    with (
+        frames.working_tables(documents.sparkSession, "sequences") as store,
+        _tokenize(documents.select("text"), "row") as (_, blocks, total),
+    ):
         buckets = _bucket_count(blocks, total)
 
         def count(length: int, at_least: int) -> DataFrame:
@@ -233,8 +239,10 @@ def score_with_tree(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     to every token and to one unknown token, and by the tree. A null or empty text is one end token.
     """
     row = frames.spare_name()
-    with frames.working_tables(documents.sparkSession, "tokens") as store:
-        rows, blocks, total = _tokenize(documents, row, store)
+    with (
+        frames.working_tables(documents.sparkSession, "tokens") as store,
+        _tokenize(documents, row) as (rows, blocks, total),
+    ):
         buckets = _bucket_count(blocks, max(total, tree.train_tokens))
         cuts = map(int, rows.select(row).approxQuantile(row, [turn / _TURNS for turn in range(1, _TURNS)], 0.01))
         parts = [blocks.where(f"block >= {low} AND block < {high}") for low, high in pairwise([0, *cuts, 2**63 - 1])]

@@ -9,7 +9,7 @@ import pytest
 from gaugeline.llm.suffix_tree import score_with_tree, train_suffix_tree
 from gaugeline.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table_of, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 END = None
 
@@ -119,3 +119,16 @@ def test_word_order_matters_to_the_tree_and_not_to_its_root(spark, tree):
 def test_a_tree_without_training_rows_knows_no_token(spark):
     scored = score_with_tree(numbered(spark, ["a b"]), train_suffix_tree(numbered(spark, [])))
     assert_rows(scored.select("n_tokens", "n_known", "base_score", "score"), [(3, 0, 0.0, 0.0)])
+
+
+def test_the_tokens_of_the_scored_texts_are_not_shuffled(spark, tree):
+    # Made up for the test: so few different words that the look-ups weigh next to nothing.
+    chance, tokens = random.Random(0), 600_000
+    documents = numbered(spark, [" ".join(chance.choices("abcd", k=tokens // 3)) for _ in range(3)])
+    assert shuffled_bytes(spark, lambda: score_with_tree(documents, tree)) < tokens / 2
+
+
+def test_no_rows_give_no_scores_and_no_table_stays_in_the_catalog(spark, tree):
+    tables = spark.catalog.listTables()
+    assert_rows(score_with_tree(numbered(spark, []), tree), [])
+    assert spark.catalog.listTables() == tables

@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -103,3 +104,19 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets its skipped stages first.
+    recorded = filter(tracker.getStageInfo, stages)
+    return sum(jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in recorded)
