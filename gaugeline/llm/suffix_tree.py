suffix_tree_scores: count sequences without their contexts

Symptom: Training sent a second fingerprint, the context, with every sequence, though only the few frequent ones use it.
Evidence: On 0.51 GB of documents, the count messages made 4653 of 10272 shuffle MB.
Fix: Send only keys and counts, and return each frequent sequence to one block that has it, which supplies the context. The messages take half the disk, so a length is counted in one pass instead of two turns.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1380 -> 1733 s, shuffle 11.11 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 10.26 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 135 -> 133 MB; at 6 GB of input CPU 9705 -> 9924 s, shuffle 114.61 -> 66.28 GB, spill 0.00 -> 0.00 GB, read 108.75 -> 103.60 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 0.6 GB of input CPU 739 -> 948 s, shuffle 3.09 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -20,6 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ _END = 0
 _DISCOUNT = 0.75
 # There is a bucket for every so many tokens, which bounds what a task holds at once.
 _BUCKET_TOKENS = 1 << 19
-# The messages outweigh the text, so they are sent in turns, each of which frees its disk space before the next.
+# The look-ups outweigh the text, so they are done in turns, each of which frees its disk space before the next.
 _TURNS = 2
 
 
@@ -163,43 +164,60 @@ def train_suffix_tree(documents: DataFrame, depth: int = 3, min_count: int = 3)
         _tokenize(documents.select("text"), "row") as (_, blocks, total),
     ):
         buckets = _bucket_count(blocks, total)
-
-        def count(length: int, at_least: int) -> DataFrame:
-            parts = [store(_count(blocks, length, at_least, buckets, turn)) for turn in range(_TURNS)]
-            return reduce(DataFrame.union, parts)
-
-        counted = [count(1, 1).withColumn("suffix_count", F.lit(total))]
+        tokens = store(_count(blocks, 1, 1, buckets).selectExpr("inline(arrays_zip(keys, counts)) AS (key, count)"))
+        counted = [tokens.withColumns({"suffix": F.lit(None).cast("long"), "suffix_count": F.lit(total)})]
         for length in range(2, depth + 2):
+            replies = store(_count(blocks, length, min_count, buckets))
             suffixes = counted[-1].selectExpr("key AS suffix", "count AS suffix_count")
-            counted.append(store(count(length, min_count).join(suffixes, "suffix")))
+            counted.append(store(_with_contexts(blocks, replies, length).join(suffixes, "suffix")))
         levels = [frames.keep(level, "tree") for level in _prune(counted, total, store)]
     return SuffixTree(total, levels[0].count(), levels)
 
 
-def _count(blocks: DataFrame, length: int, min_count: int, buckets: int, turn: int) -> DataFrame:
-    """The sequences in this turn's range of keys that occur ``min_count`` times, with their context and suffix."""
+def _count(blocks: DataFrame, length: int, min_count: int, buckets: int) -> DataFrame:
+    """The ``keys`` and ``counts`` of the sequences that occur ``min_count`` times, each under one block that has it."""
 
     def send(block: _Block) -> frames.Columns:
-        _, keys, contexts = block.sequences(length)
-        due = np.flatnonzero(_ranges_of(keys, _TURNS) == turn)
-        order, runs = _runs(keys[due])
-        named = due[order[runs[:-1]]]
-        parts = {"keys": keys[named], "contexts": contexts[named], "counts": np.diff(runs).astype(np.uint32)}
-        bucket, bounds = _deal(parts["keys"], buckets)
-        return {"bucket": bucket} | {name: arrays.blobs(bounds, values) for name, values in parts.items()}
+        keys, counts = np.unique(block.sequences(length)[1], return_counts=True)
+        parts = {"keys": keys, "counts": counts.astype(np.uint32)}
+        bucket, bounds = _deal(keys, buckets)
+        address = {"block": np.full(len(bucket), block.first_row), "bucket": bucket}
+        return address | {name: arrays.blobs(bounds, values) for name, values in parts.items()}
 
     def add_up(messages: pa.Table) -> frames.Columns:
-        keys, contexts = (arrays.unpack_blobs(messages[name], np.uint64)[1] for name in ("keys", "contexts"))
+        bounds, keys = arrays.unpack_blobs(messages["keys"], np.int64)
         order, runs = _runs(keys)
         counts = np.diff(arrays.bounds_of(arrays.unpack_blobs(messages["counts"], np.uint32)[1][order])[runs])
         is_frequent = counts >= min_count
-        named = order[runs[:-1][is_frequent]]
-        keys, contexts = keys[named], contexts[named]
-        parts = {"key": keys, "context": contexts, "suffix": _suffixes(keys, contexts), "count": counts[is_frequent]}
+        totals = np.zeros(len(keys), np.int64)
+        totals[order[runs[:-1][is_frequent]]] = counts[is_frequent]
+        listed = np.flatnonzero(totals)
+        shares = np.searchsorted(listed, bounds)
+        return {
+            "block": messages["block"].to_numpy(),
+            "keys": arrays.lists(shares, keys[listed]),
+            "counts": arrays.lists(shares, totals[listed]),
+        }
+
+    messages = _map_blocks(blocks, send, "block long, bucket long, keys binary, counts binary")
+    return frames.map_groups(messages, ["bucket"], add_up, "block long, keys array<long>, counts array<long>")
+
+
+def _with_contexts(blocks: DataFrame, replies: DataFrame, length: int) -> DataFrame:
+    """The frequent sequences with their context and suffix, from the block under which ``_count`` lists each."""
+
+    def describe(packed: pa.Table, listed: pa.Table) -> frames.Columns:
+        keys, counts = (pc.list_flatten(listed[name]).to_numpy().astype(np.uint64) for name in ("keys", "counts"))
+        _, all_keys, all_contexts = _Block.of(packed).sequences(length)
+        places = pd.Index(keys).get_indexer(all_keys)
+        hits = np.flatnonzero(places >= 0)
+        contexts = np.empty_like(keys)
+        contexts[places[hits]] = all_contexts[hits]
+        parts = {"key": keys, "context": contexts, "suffix": _suffixes(keys, contexts), "count": counts}
         return {name: values.view(np.int64) for name, values in parts.items()}
 
-    messages = _map_blocks(blocks, send, "bucket long, keys binary, contexts binary, counts binary")
-    return frames.map_groups(messages, ["bucket"], add_up, "key long, context long, suffix long, count long")
+    frequent = replies.select("block", "keys", "counts").where("size(keys) > 0")
+    return frames.map_cogroups(blocks, frequent, ["block"], describe, "key long, context long, suffix long, count long")
 
 
 def _prune(counted: list[DataFrame], total: int, store: frames.Store) -> list[DataFrame]:

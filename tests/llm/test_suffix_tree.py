@@ -132,3 +132,14 @@ def test_no_rows_give_no_scores_and_no_table_stays_in_the_catalog(spark, tree):
     tables = spark.catalog.listTables()
     assert_rows(score_with_tree(numbered(spark, []), tree), [])
     assert spark.catalog.listTables() == tables
+
+
+@pytest.fixture(scope="module")
+def unrepeated(spark):
+    """150,000 made-up words, of which hardly any pair comes three times."""
+    return numbered(spark, [prose(seed, 50_000, 1000) for seed in range(3)])
+
+
+def test_rare_sequences_are_counted_without_their_contexts(spark, unrepeated):
+    # With a context, each of the three lengths would take two fingerprints of 8 bytes a word.
+    assert shuffled_bytes(spark, lambda: train_suffix_tree(unrepeated)) < 3 * 12 * 150_000
