telemetry_regular_grid: interpolate within stretches of time

Symptom: The query shuffled more than six times its input, and sorted a machine's whole history in one task.
Evidence: On 55 MB of telemetry, three exchanges wrote 79, 138 and 132 MB. The last two carried wide rows with the first and last point of each step, and hardly fewer rows than there are points.
Fix: Shuffle the narrow points once by machine and stretch of time, with a margin of the longest gap on both sides, and link and pivot them there. Readings at equal times are still combined before the first shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 508 s, shuffle 3.79 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 2838 -> 1963 s, shuffle 22.86 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 638 -> 490 s, shuffle 3.19 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugeline import settings
 from gaugeline.functions.aggregates import varies
 from gaugeline.functions.times import DAY, HOUR, SECOND, floor_time, micros_between, seconds_between
 from gaugeline.functions.values import Sql, finite, is_finite, let, literal, named, only_if, present, struct_of
@@ -14,6 +15,8 @@ from gaugeline.operators.sequences import Sequences
 from gaugeline.plant import MEASURES, PROBE_LIMIT, PROBE_RANGE, WATCHED_PROBE
 
 SESSION_GAP_SECONDS = 60
+# A stretch of time is so many times as long as its margins. More means fewer copied points, but larger groups.
+_STRETCH_MARGINS = 8
 
 
 def time_rollup(telemetry: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -32,6 +35,17 @@ def time_rollup(telemetry: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
     )
 
 
+def _in_stretches(points: DataFrame, length: int, before: int, after: int = 0) -> DataFrame:
+    """Shuffle points by machine and ``stretch`` of ``length`` seconds, with copies of those in its two margins.
+
+    Whatever groups by both needs no further shuffle. The number of partitions is given because Spark would
+    merge them by the size of the points, which is far less than that of the rows made from them.
+    """
+    stretches = f"sequence(floor((second - {after}) / {length}), floor((second + {before}) / {length}))"
+    copies = derive(points, stretch=f"explode({stretches})")
+    return copies.repartition(settings.shuffle_partitions(points.sparkSession), "machine_id", "stretch")
+
+
 def trailing_statistics(telemetry: DataFrame, measure: str, seconds: int) -> DataFrame:
     """Count, mean and maximum of a measure over the trailing span, at every time a machine reported.
 
@@ -92,30 +106,33 @@ def reporting_gaps(telemetry: DataFrame, seconds: int) -> DataFrame:
 def on_regular_grid(telemetry: DataFrame, step: int, max_gap: int, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Each machine's measures every ``step`` seconds, on the line between points at most ``max_gap`` apart.
 
-    A point is the mean of a measure's finite values at one time. Only the first and last point of each
-    step can touch a grid time, so a machine's sequence has one row per step, however often it reports.
+    A point is the mean of a measure's finite values at one time. Only the points within ``max_gap`` of a grid
+    time can touch it, so each stretch of a machine's time is worked out by itself, with that margin on both sides.
     """
     readings = timed_readings(finite_measures(telemetry, measures))
     points = readings.groupBy("machine_id", *named(second="unix_seconds(event_time)")).agg(
         *named(**{name: f"avg({name})" for name in measures})
     )
-    ends, segments = {}, {}
+    margin = max(step, max_gap)
+    length = _STRETCH_MARGINS * 2 * margin
+    earlier = "OVER (PARTITION BY machine_id, stretch ORDER BY second ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before, segments = {}, {}
     for name in measures:
         time = only_if(present(name), "second")
-        ends[f"first_{name}"] = struct_of(time=f"min({time})", value=f"min_by({name}, {time})")
-        latest = struct_of(time=f"max({time})", value=f"max_by({name}, {time})")
-        ends[f"last_{name}"] = only_if(f"count({name}) > 0", latest)
-        segments[name] = {"a": f"before_{name}", "b": f"first_{name}"}
-    cells = points.groupBy("machine_id", *named(cell=f"floor(second / {step})")).agg(*named(**ends))
-    earlier = "OVER (PARTITION BY machine_id ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    linked = derive(cells, **{f"before_{name}": f"last(last_{name}, true) {earlier}" for name in measures})
+        latest = struct_of(time=f"last({time}, true) {earlier}", value=f"last({name}, true) {earlier}")
+        before[f"before_{name}"] = latest
+        segments[name] = {"a": f"before_{name}", "b": struct_of(time=time, value=name)}
+    linked = derive(_in_stretches(points, length, margin, margin), **before)
 
     first_cell = f"if(b.time - a.time <= {max_gap}, floor(a.time / {step}) + 1, ceil(b.time / {step}))"
-    bridged = stack_rows(linked, ["machine_id", "cell"], "measure", segments).where(f"{first_cell} <= cell")
-    grid = derive(bridged, time=f"explode(sequence({first_cell} * {step}, cell * {step}, {step}))")
+    last_cell = f"floor(b.time / {step})"
+    bridged = stack_rows(linked, ["machine_id", "stretch"], "measure", segments).where(f"{first_cell} <= {last_cell}")
+    grid = derive(bridged, time=f"explode(sequence({first_cell} * {step}, {last_cell} * {step}, {step}))")
     value = "if(time = b.time, b.value, a.value + (b.value - a.value) * (time - a.time) / (b.time - a.time))"
     values = {name: f"max({only_if(f'measure = {literal(name)}', value)})" for name in measures}
-    return grid.groupBy("machine_id", *named(grid_time="timestamp_seconds(time)")).agg(*named(**values))
+    own_times = grid.where(f"floor(time / {length}) = stretch")
+    merged = own_times.groupBy("machine_id", "stretch", *named(grid_time="timestamp_seconds(time)"))
+    return merged.agg(*named(**values)).drop("stretch")
 
 
 def align_as_of(readings: DataFrame, lead: str, others: Sequence[str], tolerance_seconds: int) -> DataFrame:
