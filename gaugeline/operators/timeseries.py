rolling_telemetry_stats: carry points on after the shuffle

Symptom: The query shuffled nearly three times its input.
Evidence: On 55 MB of telemetry, the window exchange wrote 110 of 151 MB. Every point was copied for the next block before it, which made 3910166 rows of 1955083 points.
Fix: Shuffle points by machine and stretch of eight blocks, so that only a stretch's last block travels twice, and make the other copies inside the task after the forward totals. Readings at equal times are still combined before the first shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 457 s, shuffle 1.83 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 1840 -> 1412 s, shuffle 10.64 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 462 -> 446 s, shuffle 1.57 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -51,31 +51,34 @@ def trailing_statistics(telemetry: DataFrame, measure: str, seconds: int) -> Dat
 
     Time is cut into blocks as long as the span, so a span is the end of one block and the
     beginning of the next. Both parts are running totals, which makes the cost independent of
-    how many readings a span holds, and a task sees two blocks of one machine at a time.
+    how many readings a span holds. A task gets a few successive blocks of a machine together,
+    so only the points of the last one are shuffled twice.
     """
     readings = timed_readings(telemetry.where(present("machine_id")).where(is_finite(measure)))
     points = readings.groupBy("machine_id", *named(second="unix_seconds(event_time)")).agg(
         *named(n="count(*)", total=f"sum({measure})", peak=f"max({measure})")
     )
+    blocks = derive(
+        _in_stretches(points, _STRETCH_MARGINS * seconds, before=seconds),
+        block=f"floor(second / {seconds})",
+        place=f"2 * pmod(second, {seconds})",
+    )
+    window = "OVER (PARTITION BY machine_id, stretch, block ORDER BY place {} ROWS UNBOUNDED PRECEDING)"
+    so_far, to_come = window.format("ASC"), window.format("DESC")
+    beginnings = derive(
+        blocks, own_n=f"sum(n) {so_far}", own_total=f"sum(total) {so_far}", own_peak=f"max(peak) {so_far}"
+    )
     both_blocks = derive(
-        points.selectExpr("*", "explode(array(false, true)) AS carried"),
-        block=f"floor(second / {seconds}) + int(carried)",
+        beginnings.selectExpr("*", "explode(array(false, true)) AS carried"),
+        block="block + int(carried)",
         # A carried point exactly one span old sorts just before the point it is too old for.
-        place=f"2 * pmod(second, {seconds}) - int(carried)",
+        place="place - int(carried)",
     )
-
-    def span_parts(aggregate: str, value: str) -> tuple[str, str]:
-        window = "OVER (PARTITION BY machine_id, block ORDER BY place {} ROWS UNBOUNDED PRECEDING)"
-        return (
-            f"{aggregate}({only_if('NOT carried', value)}) {window.format('ASC')}",
-            f"{aggregate}({only_if('carried', value)}) {window.format('DESC')}",
-        )
-
     spans = derive(
-        both_blocks,
-        readings="{} + coalesce({}, 0)".format(*span_parts("sum", "n")),
-        span_total="{} + coalesce({}, 0)".format(*span_parts("sum", "total")),
-        span_peak="greatest({}, {})".format(*span_parts("max", "peak")),
+        both_blocks.where(f"floor(block / {_STRETCH_MARGINS}) = stretch"),
+        readings=f"own_n + coalesce(sum({only_if('carried', 'n')}) {to_come}, 0)",
+        span_total=f"own_total + coalesce(sum({only_if('carried', 'total')}) {to_come}, 0)",
+        span_peak=f"greatest(own_peak, max({only_if('carried', 'peak')}) {to_come})",
     )
     return spans.where("NOT carried").selectExpr(
         "machine_id",

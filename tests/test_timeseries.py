@@ -72,3 +72,18 @@ def test_the_grid_bridges_the_same_gaps_wherever_they_lie(readings, telemetry, s
 @pytest.mark.parametrize(("seconds_apart", "most_bytes"), [(1800, 130), (0, 1)])
 def test_the_grid_shuffles_little_more_than_its_points_twice(spark, seconds_apart, most_bytes):
     assert bytes_per_reading(timeseries.on_regular_grid(fleet(spark, seconds_apart), 900, 7200)) < most_bytes
+
+
+@pytest.mark.parametrize("seconds", [1, 10])
+def test_a_trailing_span_holds_the_same_readings_wherever_it_lies(readings, telemetry, seconds):
+    usable = [row[:3] for row in readings if row[2] is not None and math.isfinite(row[2])]
+    expected = []
+    for end, machine in {row[:2] for row in usable}:
+        span = [volt for second, other, volt in usable if other == machine and end - seconds < second <= end]
+        expected.append((machine, time_of(end), len(span), fmean(span), max(span)))
+    assert_rows(timeseries.trailing_statistics(telemetry, "volt", seconds), expected)
+
+
+@pytest.mark.parametrize(("seconds_apart", "most_bytes"), [(1800, 60), (0, 1)])
+def test_trailing_spans_shuffle_little_more_than_their_points_twice(spark, seconds_apart, most_bytes):
+    assert bytes_per_reading(timeseries.trailing_statistics(fleet(spark, seconds_apart), "volt", 7200)) < most_bytes
