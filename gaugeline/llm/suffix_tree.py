suffix_tree_scores: send only sequences that can be frequent

Symptom: Every sequence of three and four tokens was counted and looked up, also where a part of it was already known to be rare.
Evidence: On 0.51 GB of documents, the messages for these two lengths made 5095 of the original 10272 shuffle MB.
Fix: Tell each block which of its sequences are frequent, and let it name only the longer ones whose context and suffix both are. A sequence is never more frequent than its parts, so the tree and the scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1380 -> 1733 s, shuffle 11.11 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 10.26 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 135 -> 133 MB; at 6 GB of input CPU 9705 -> 9924 s, shuffle 114.61 -> 66.28 GB, spill 0.00 -> 0.00 GB, read 108.75 -> 103.60 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 0.6 GB of input CPU 739 -> 948 s, shuffle 3.09 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -8,6 +8,9 @@ suffix. A token is scored by the longest context that the tree has for it.
 The tree grows with the corpus, so all of it stays in tables, keyed by 64-bit fingerprints of token
 sequences. To count sequences or look them up, a block of texts sends one packed message to each
 bucket, a range of keys. A block names a sequence only once, so a common one crowds no bucket.
+
+A sequence is at most as frequent as its context and its suffix. So the buckets tell each block which
+of its sequences are frequent, and from three tokens on it names only those whose two parts both are.
 """
 
 import math
@@ -81,6 +84,25 @@ class _Block:
                 ends[self.bounds[:-1]] = False
         return ends, keys[ends], contexts[ends]
 
+    def extended(self, ends: np.ndarray, keys: np.ndarray, is_frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the end places and keys of pairs or longer sequences, the next longer ones with two frequent parts."""
+        continues = np.ones(len(self.tokens), bool)
+        continues[self.bounds[:-1]] = False
+        contexts = np.flatnonzero(is_frequent[:-1] & is_frequent[1:] & (np.diff(ends) == 1) & continues[ends[1:]])
+        return ends[1:][contexts], keys[1:][contexts] + arrays.scramble(keys[contexts])
+
+    def candidates(self, length: int, found: list[np.ndarray]) -> np.ndarray:
+        """The keys of this length that can be frequent, given which candidates of two tokens, three and so on were."""
+        ends, keys = np.arange(len(self.tokens)), self.sequences(min(length, 2))[1]
+        for flags in found:
+            ends, keys = self.extended(ends, keys, _hits(keys, flags) >= 0)
+        return keys
+
+
+def _hits(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """For each key, its place among the different ones that ``found`` flags in ascending order, or -1."""
+    return pd.Index(_ascending_set(keys).compress(found)).get_indexer(keys)
+
 
 def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """The keys of sequences without their first token, from those of the whole and of all but the last token."""
@@ -109,15 +131,33 @@ def _tokenize(documents: DataFrame, row: str) -> Iterator[tuple[DataFrame, DataF
         yield rows.drop(block, first_row), blocks, rows.agg(F.sum("n_tokens")).first()[0] or 0
 
 
-def _map_blocks(blocks: DataFrame, compute: Callable[[_Block], frames.Columns], schema: str) -> DataFrame:
-    fields = frames.arrow_schema(schema)
+def _map_blocks(
+    blocks: DataFrame,
+    replies: list[DataFrame],
+    compute: Callable[[_Block, list[pa.Table]], frames.Columns],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``compute`` makes of each block and of what the replies so far have ``found``, from pairs on."""
+
+    def with_found(packed: pa.Table, found: pa.Table) -> frames.Columns:
+        return compute(_Block.of(packed), [_of_length(found, length) for length in lengths])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                yield frames.as_batch(compute(_Block.of(batch.slice(at, 1))), fields)
+                yield frames.as_batch(compute(_Block.of(batch.slice(at, 1)), []), fields)
+
+    # The tree has every token of the corpus, so the replies for single tokens would rule out next to nothing.
+    fields, lengths = frames.arrow_schema(schema), range(2, len(replies) + 1)
+    if not lengths:
+        return blocks.mapInArrow(run, schema)
+    found = reduce(DataFrame.union, replies[1:]).select("block", "bucket", "length", "found")
+    return frames.map_cogroups(blocks, found, ["block"], with_found, schema)
 
-    return blocks.mapInArrow(run, schema)
+
+def _of_length(replies: pa.Table, length: int) -> pa.Table:
+    """A block's replies for one length, in order of key."""
+    return replies.filter(replies["length"].to_numpy() == length).sort_by("bucket")
 
 
 def _bucket_count(blocks: DataFrame, tokens: int) -> int:
@@ -164,21 +204,28 @@ def train_suffix_tree(documents: DataFrame, depth: int = 3, min_count: int = 3)
         _tokenize(documents.select("text"), "row") as (_, blocks, total),
     ):
         buckets = _bucket_count(blocks, total)
-        tokens = store(_count(blocks, 1, 1, buckets).selectExpr("inline(arrays_zip(keys, counts)) AS (key, count)"))
+        replies = [_count(blocks, [], 1, buckets)]
+        tokens = store(replies[0].selectExpr("inline(arrays_zip(keys, counts)) AS (key, count)"))
         counted = [tokens.withColumns({"suffix": F.lit(None).cast("long"), "suffix_count": F.lit(total)})]
         for length in range(2, depth + 2):
-            replies = store(_count(blocks, length, min_count, buckets))
+            replies.append(store(_count(blocks, replies, min_count, buckets)))
             suffixes = counted[-1].selectExpr("key AS suffix", "count AS suffix_count")
-            counted.append(store(_with_contexts(blocks, replies, length).join(suffixes, "suffix")))
+            counted.append(store(_with_contexts(blocks, replies[-1], length).join(suffixes, "suffix")))
         levels = [frames.keep(level, "tree") for level in _prune(counted, total, store)]
     return SuffixTree(total, levels[0].count(), levels)
 
 
-def _count(blocks: DataFrame, length: int, min_count: int, buckets: int) -> DataFrame:
-    """The ``keys`` and ``counts`` of the sequences that occur ``min_count`` times, each under one block that has it."""
+def _count(blocks: DataFrame, shorter: list[DataFrame], min_count: int, buckets: int) -> DataFrame:
+    """Count the sequences of the next length, given the replies for all ``shorter`` ones.
+
+    Per block and bucket, ``found`` flags in order of key the candidates that occur ``min_count`` times.
+    Each of these is listed in the ``keys`` and ``counts`` of one block that has it.
+    """
+    length = len(shorter) + 1
 
-    def send(block: _Block) -> frames.Columns:
-        keys, counts = np.unique(block.sequences(length)[1], return_counts=True)
+    def send(block: _Block, replies: list[pa.Table]) -> frames.Columns:
+        found = [pc.list_flatten(reply["found"]).to_numpy() for reply in replies]
+        keys, counts = np.unique(block.candidates(length, found), return_counts=True)
         parts = {"keys": keys, "counts": counts.astype(np.uint32)}
         bucket, bounds = _deal(keys, buckets)
         address = {"block": np.full(len(bucket), block.first_row), "bucket": bucket}
@@ -189,18 +236,22 @@ def _count(blocks: DataFrame, length: int, min_count: int, buckets: int) -> Data
         order, runs = _runs(keys)
         counts = np.diff(arrays.bounds_of(arrays.unpack_blobs(messages["counts"], np.uint32)[1][order])[runs])
         is_frequent = counts >= min_count
-        totals = np.zeros(len(keys), np.int64)
+        found, totals = np.empty(len(keys), bool), np.zeros(len(keys), np.int64)
+        found[order] = np.repeat(is_frequent, np.diff(runs))
         totals[order[runs[:-1][is_frequent]]] = counts[is_frequent]
         listed = np.flatnonzero(totals)
         shares = np.searchsorted(listed, bounds)
         return {
             "block": messages["block"].to_numpy(),
+            "bucket": messages["bucket"].to_numpy(),
+            "found": arrays.lists(bounds, found),
             "keys": arrays.lists(shares, keys[listed]),
             "counts": arrays.lists(shares, totals[listed]),
         }
 
-    messages = _map_blocks(blocks, send, "block long, bucket long, keys binary, counts binary")
-    return frames.map_groups(messages, ["bucket"], add_up, "block long, keys array<long>, counts array<long>")
+    messages = _map_blocks(blocks, shorter, send, "block long, bucket long, keys binary, counts binary")
+    schema = "block long, bucket long, found array<boolean>, keys array<long>, counts array<long>"
+    return frames.map_groups(messages, ["bucket"], add_up, schema).withColumn("length", F.lit(length))
 
 
 def _with_contexts(blocks: DataFrame, replies: DataFrame, length: int) -> DataFrame:
@@ -273,15 +324,21 @@ def _score_blocks(blocks: DataFrame, tree: SuffixTree, buckets: int, row: str, s
     score = partial(_score, row, len(tree.levels), tree.train_tokens + 0.5 * (tree.distinct_tokens + 1))
     schema = f"{row} long, base_score double, score double, n_known long"
     with frames.working_tables(blocks.sparkSession, "lookups") as hold:
-        answers = [hold(_look_up(blocks, length, level, buckets)) for length, level in enumerate(tree.levels, start=1)]
+        answers = []
+        for level in tree.levels:
+            answers.append(hold(_look_up(blocks, answers, level, buckets)))
         return store(frames.map_cogroups(blocks, reduce(DataFrame.union, answers), ["block"], score, schema))
 
 
-def _look_up(blocks: DataFrame, length: int, level: DataFrame, buckets: int) -> DataFrame:
-    """Per block and bucket: which of the block's sequences, in order of key, the level has, and its values for them."""
+def _look_up(blocks: DataFrame, shorter: list[DataFrame], level: DataFrame, buckets: int) -> DataFrame:
+    """Per block and bucket: which of the block's candidates, in order of key, the level has, and its values for them.
 
-    def ask(block: _Block) -> frames.Columns:
-        keys = _ascending_set(block.sequences(length)[1])
+    ``shorter`` has the answers of all levels before it.
+    """
+    length = len(shorter) + 1
+
+    def ask(block: _Block, replies: list[pa.Table]) -> frames.Columns:
+        keys = _ascending_set(block.candidates(length, [_found(reply) for reply in replies]))
         bucket, bounds = _deal(keys, buckets)
         return {"block": np.full(len(bucket), block.first_row), "bucket": bucket, "keys": arrays.blobs(bounds, keys)}
 
@@ -298,32 +355,41 @@ def _look_up(blocks: DataFrame, length: int, level: DataFrame, buckets: int) ->
             "passed": arrays.blobs(hit_bounds, known["passed"].to_numpy()[hits]),
         }
 
-    questions = _map_blocks(blocks, ask, "block long, bucket long, keys binary")
+    questions = _map_blocks(blocks, shorter, ask, "block long, bucket long, keys binary")
     known = level.withColumn("bucket", _bucket_of_key(buckets))
     schema = "block long, bucket long, found binary, counts binary, passed binary"
     return frames.map_cogroups(questions, known, ["bucket"], answer, schema).withColumn("length", F.lit(length))
 
 
-def _answered(block: _Block, answers: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, ``count`` and ``passed`` of the sequence that ends at it; 0 and 1 if the tree has none."""
-    answers = answers.filter(answers["length"].to_numpy() == length).sort_by("bucket")
-    ends, keys, _ = block.sequences(length)
-    _, found = arrays.unpack_blobs(answers["found"], bool)
-    _, counts = arrays.unpack_blobs(answers["counts"], np.int64)
-    _, passed = arrays.unpack_blobs(answers["passed"], np.float64)
-    hits = np.full(len(ends), -1)
-    hits[ends] = pd.Index(_ascending_set(keys)[found]).get_indexer(keys)
-    return np.append(counts, 0)[hits], np.append(passed, 1)[hits]
+def _found(answers: pa.Table) -> np.ndarray:
+    """Flags the keys that a level has, among those that a block asked it for."""
+    return arrays.unpack_blobs(answers["found"], bool)[1]
+
+
+def _answered(block: _Block, answers: pa.Table, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Length by length, ``count`` and ``passed`` of the sequence ending at each token; 0 and 1 if the tree has none."""
+    for length in range(1, longest + 1):
+        if length <= 2:
+            ends, keys = np.arange(len(block.tokens)), block.sequences(length)[1]
+        level = _of_length(answers, length)
+        _, counts = arrays.unpack_blobs(level["counts"], np.int64)
+        _, passed = arrays.unpack_blobs(level["passed"], np.float64)
+        hits = np.full(len(block.tokens), -1)
+        hits[ends] = places = _hits(keys, _found(level))
+        yield np.append(counts, 0)[hits], np.append(passed, 1)[hits]
+        if 2 <= length < longest:
+            ends, keys = block.extended(ends, keys, places >= 0)
 
 
 def _score(row: str, longest: int, mass: float, packed: pa.Table, answers: pa.Table) -> frames.Columns:
     block = _Block.of(packed)
-    counts, passed = _answered(block, answers, 1)
+    levels = _answered(block, answers, longest)
+    counts, passed = next(levels)
     is_known = counts > 0
     probability = root = (counts + 0.5) / mass
-    for length in range(2, longest + 1):
+    for level in levels:
         context_counts, weight = np.roll(counts, 1), np.roll(passed, 1)
-        counts, passed = _answered(block, answers, length)
+        counts, passed = level
         own = np.divide(counts - _DISCOUNT, context_counts, out=np.zeros(len(root)), where=(weight < 1) & (counts > 0))
         probability = own + weight * probability
     return {

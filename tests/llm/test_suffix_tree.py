@@ -143,3 +143,17 @@ def unrepeated(spark):
 def test_rare_sequences_are_counted_without_their_contexts(spark, unrepeated):
     # With a context, each of the three lengths would take two fingerprints of 8 bytes a word.
     assert shuffled_bytes(spark, lambda: train_suffix_tree(unrepeated)) < 3 * 12 * 150_000
+
+
+def test_sequences_with_a_rare_part_are_neither_counted_nor_looked_up(spark, unrepeated, tree):
+    # The pairs take one fingerprint of 8 bytes a word, and so would each further length.
+    assert shuffled_bytes(spark, lambda: train_suffix_tree(unrepeated)) < 2 * 8 * 150_000
+    assert shuffled_bytes(spark, lambda: score_with_tree(unrepeated, tree)) < 2 * 8 * 150_000
+
+
+@pytest.mark.parametrize(("depth", "min_count"), [(1, 1), (4, 2)])
+def test_other_depths_and_counts_lose_no_sequence(spark, training, depth, min_count):
+    texts, plain = [*training, patterned(100)], PlainTree(training, depth, min_count)
+    scored = score_with_tree(numbered(spark, texts), train_suffix_tree(numbered(spark, training), depth, min_count))
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)]
+    assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score", "score"), expected)
